@@ -18,11 +18,6 @@ def iso_seconds(moment: Column) -> Column:
     return F.translate(F.substring(moment.cast("string"), 1, SECONDS_WIDTH), " ", "T")
 
 
-def compact_seconds(moment: Column) -> Column:
-    """A time as 14 digits, from year to second."""
-    return F.translate(F.substring(moment.cast("string"), 1, SECONDS_WIDTH), "- :", "")
-
-
 def as_utc_instant(moment: Column) -> Column:
     """The TIMESTAMP, to the second, at which a UTC clock shows this time. Watermarks need one."""
     return F.timestamp_seconds((moment - local_time(datetime(1970, 1, 1))).cast("bigint"))

@@ -18,15 +18,15 @@ ASSISTANT_MESSAGE = "assistant_message"
 LOOKUP = "lookup_order"
 TOOLS = (SEARCH, ADD, CONTACT, CONFIRM, RESET, USER_MESSAGE, ASSISTANT_MESSAGE, LOOKUP)
 
-# Each argument's type, its default, and the tools that read it.
+# Each argument's type, its default in SQL, and the tools that read it.
 ARGUMENTS = {
-    "query": ("string", None, [SEARCH]),
-    "top_k": ("int", 5, [SEARCH]),
-    "product_id": ("bigint", None, [ADD]),
-    "quantity": ("int", 1, [ADD]),
-    "raw_input": ("string", "", [CONTACT]),
-    "text": ("string", None, [USER_MESSAGE, ASSISTANT_MESSAGE]),
-    "order_id": ("string", None, [LOOKUP]),
+    "query": ("string", "null", [SEARCH]),
+    "top_k": ("int", "5", [SEARCH]),
+    "product_id": ("bigint", "null", [ADD]),
+    "quantity": ("int", "1", [ADD]),
+    "raw_input": ("string", "''", [CONTACT]),
+    "text": ("string", "null", [USER_MESSAGE, ASSISTANT_MESSAGE]),
+    "order_id": ("string", "null", [LOOKUP]),
 }
 
 # The words with which a shopper agrees to an order.
@@ -37,21 +37,30 @@ SESSION_ORDER = ("ts", "command_id")
 
 def parse_commands(log: DataFrame) -> DataFrame:
     """Add `status` and one column per argument, which only 'ok' commands of its tools fill. Works on streams too."""
-    tool, members = F.col("tool"), F.col("_members")
-    values, malformed = {}, members.isNull()
-    for name, (data_type, default, tools) in ARGUMENTS.items():
-        is_read, absent = tool.isin(tools), is_absent(members[name])
-        values[name] = F.when(is_read, F.when(absent, default).otherwise(typed(members[name], data_type)))
-        malformed |= is_read & F.isnull(name) & ~absent
-    status = F.when(tool.isin(*TOOLS), F.when(malformed, "bad_arguments").otherwise("ok")).otherwise("unknown_tool")
-    ok = F.col("status") == "ok"
+    # A tool reads at most one argument of each type, so three values are decoded per row rather than seven.
+    values, malformed = {}, F.isnull("_members")
+    for data_type in ("string", "int", "bigint"):
+        keys = (
+            f"when '{tool}' then '{name}'"
+            for name, (kind, _, tools) in ARGUMENTS.items()
+            for tool in tools
+            if kind == data_type
+        )
+        given = F.expr(f"_members[case tool {' '.join(keys)} end]")
+        values[f"_{data_type}"] = typed(given, data_type)
+        malformed |= F.isnull(f"_{data_type}") & ~is_absent(given)
+    known = F.when(malformed, "bad_arguments").otherwise("ok")
+    filled = {
+        name: F.expr(f"if(status = 'ok' and tool in ({', '.join(map(repr, tools))}), nvl(_{kind}, {default}), null)")
+        for name, (kind, default, tools) in ARGUMENTS.items()
+    }
     return (
         log.withColumn("_members", enclose("arguments"))
-        .withColumn("_members", enclosed_object(members))
+        .withColumn("_members", enclosed_object("_members"))
         .withColumns(values)
-        .withColumn("status", status)
-        .withColumns({name: F.when(ok, F.col(name)) for name in ARGUMENTS})
-        .drop("_members")
+        .withColumn("status", F.when(F.col("tool").isin(*TOOLS), known).otherwise("unknown_tool"))
+        .withColumns(filled)
+        .drop("_members", *values)
     )
 
 
@@ -65,11 +74,10 @@ def command_columns(log: DataFrame) -> DataFrame:
     """Every command once, typed, with its `epoch`: the number of its session's resets so far."""
 
     def with_epoch(commands: DataFrame) -> DataFrame:
-        resets = ((F.col("tool") == RESET) & (F.col("status") == "ok")).cast("int")
-        return running(commands, ["session_id"], SESSION_ORDER, epoch=total(resets))
+        return running(commands, ["session_id"], SESSION_ORDER, epoch=total(f"int(tool = '{RESET}' and status = 'ok')"))
 
-    parsed = parse_commands(log).select("command_id", "session_id", "ts", "tool", "status", *ARGUMENTS)
-    counted = in_sequence(parsed, "session_id", SESSION_ORDER, [with_epoch], drop_copies=True)
+    calls = log.select("command_id", "session_id", "ts", "tool", "arguments")
+    counted = in_sequence(calls, "session_id", SESSION_ORDER, [parse_commands, with_epoch], drop_copies=True)
     return counted.select("command_id", "session_id", "ts", F.col("epoch").cast("int"), "tool", "status", *ARGUMENTS)
 
 

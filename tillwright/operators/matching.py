@@ -13,7 +13,7 @@ from typing import Literal, NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillwright.operators.matrices import rows_by_label, squared_distances, to_matrix, unit_rows
@@ -26,6 +26,7 @@ from tillwright.sources.scratch import materialize
 Metric = Literal["inner_product", "cosine", "distance"]
 
 _MATCHES = "query_id bigint, k bigint, item_id bigint, score double"
+_NO_MATCHES = pa.schema({"query_id": "int64", "k": "int64", "item_id": "int64", "score": "float64"}).empty_table()
 # Scores are compared at six decimals, so that the order in which products were added can't change a rank.
 _SCORE_UNITS = 1e6
 _SCORES_AT_ONCE = 1 << 20
@@ -104,20 +105,21 @@ def _match_blocks(queries: DataFrame, items: DataFrame, metric: Metric, limit: i
     grid = materialize(blocks_of(probes, "query_blocks").join(blocks_of(items, "item_blocks"), "cell"))
     if has_at_most(grid, _MAX_BROADCAST_CELLS):
         grid = F.broadcast(grid)
-    pair = ["cell", "query_block", "item_block"]
 
-    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
-        block = F.pmod(F.xxhash64(f"{own}_id"), F.col(f"{own}_blocks"))
-        partners = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1))
-        return side.join(grid, "cell").withColumn(f"{own}_block", block).withColumn(f"{other}_block", partners)
+    def dealt(side: DataFrame, own: str, other: str) -> GroupedData:
+        block = F.pmod(F.xxhash64(f"{own}_id"), F.col(f"{own}_blocks")).alias(f"{own}_block")
+        partners = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block")
+        rows = side.join(grid, "cell").select(*side.columns, block, partners)
+        # Naming the columns anew tells the two sides apart when they come from one table.
+        return rows.toDF(*rows.columns).groupBy("cell", "query_block", "item_block")
 
     def match_pair(asked: pa.Table, offered: pa.Table) -> pa.Table:
         if not asked.num_rows or not offered.num_rows:
-            return pa.table({name: np.empty(0, np.int64) for name in ("query_id", "k", "item_id")} | {"score": np.empty(0)})
+            return _NO_MATCHES
         return pa.Table.from_batches([_match(_query_block(asked), _item_block(offered, metric), metric)])
 
-    asking = dealt(probes, "query", "item").withColumn("cells", F.array("cell")).groupBy(*pair)
-    return asking.cogroup(dealt(items, "item", "query").groupBy(*pair)).applyInArrow(match_pair, _MATCHES)
+    asking = dealt(probes.withColumn("cells", F.array("cell")), "query", "item")
+    return asking.cogroup(dealt(items, "item", "query")).applyInArrow(match_pair, _MATCHES)
 
 
 class _Block(NamedTuple):
@@ -178,7 +180,8 @@ def _candidates(queries: _Block, items: _Block, metric: Metric) -> Iterator[_Fou
 def _leaders(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The entries that can be among their row's best k. Of those that tie with the last, the first k columns."""
     last = np.partition(scores, -k, axis=1)[:, -k]
-    row, column = np.divmod(np.flatnonzero(scores > np.nextafter(last - 1 / _SCORE_UNITS, -np.inf)[:, None]), scores.shape[1])
+    out_of_reach = np.nextafter(last - 1 / _SCORE_UNITS, -np.inf)
+    row, column = np.divmod(np.flatnonzero(scores > out_of_reach[:, None]), scores.shape[1])
     units, last_units = _to_units(scores[row, column]), _to_units(last)[row]
     keep = units > last_units
     tied = np.flatnonzero(units == last_units)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.operators.clustering import SAMPLE_PER_CELL, cluster_sample
+from tillwright.operators.clustering import cluster_sample
 from tillwright.operators.matching import Metric, top_matches, with_cells
 from tillwright.operators.matrices import to_lists, to_matrix
 from tillwright.operators.ranking import top_per_group
@@ -18,12 +18,13 @@ from tillwright.operators.skew import has_at_most
 from tillwright.session import BLOCK_VECTORS, CELL_VECTORS
 from tillwright.sources.scratch import materialize
 
-DEFAULT_PROBES = 5
+DEFAULT_PROBES = 4
 
 _MAX_LEVELS = 6
-_MAX_CHILDREN = 128
+_MAX_CHILDREN = 256
+_SAMPLE_PER_CHILD = 32
 # Children are aimed this many times below the limit, so that few of them need another level.
-_HEADROOM = 8
+_HEADROOM = 24
 
 
 def approximate_matches(
@@ -53,7 +54,7 @@ def approximate_matches(
 def _train_children(items: DataFrame, crowded: DataFrame, limit: int) -> DataFrame:
     """The centroids that divide each crowded cell, as items of that cell whose ids name the new cells."""
     children = F.least(F.ceil(F.col("count") * _HEADROOM / limit), F.lit(_MAX_CHILDREN))
-    drawn = F.pmod(F.xxhash64("item_id", "cell"), F.col("count")) < F.col("children") * SAMPLE_PER_CELL
+    drawn = F.pmod(F.xxhash64("item_id", "cell"), F.col("count")) < F.col("children") * _SAMPLE_PER_CHILD
     sample = items.join(crowded.withColumn("children", children), "cell").where(drawn)
 
     def train(rows: pa.Table) -> pa.Table:

@@ -67,7 +67,7 @@ def orders_by_customer(orders: DataFrame) -> DataFrame:
     """Each named order under its customer key, numbered within that key. Namesakes share a key."""
 
     def with_order_no(rows: DataFrame) -> DataFrame:
-        return running(rows, ["customer_key"], ["order_id"], order_no=total(F.lit(1)))
+        return running(rows, ["customer_key"], ["order_id"], order_no=total("1"))
 
     keyed = materialize(orders.select("order_id", customer_key("customer_name").alias("customer_key")).dropna())
     resellers = hot_keys(keyed, "customer_key")

@@ -8,7 +8,7 @@ from tillwright.functions.vectors import has_direction, is_usable, text_part
 from tillwright.operators.clustering import vector_sum
 from tillwright.operators.matching import top_matches
 from tillwright.operators.neighbors import DEFAULT_PROBES, approximate_matches
-from tillwright.sources.scratch import materialize
+from tillwright.sources.scratch import checkpoint, materialize
 
 # A lead of this much cosine over the second-best subcategory makes the odds e to 1.
 _CONFIDENCE_SCALE = 0.05
@@ -16,14 +16,14 @@ _CONFIDENCE_SCALE = 0.05
 
 def similar_products(store: DataFrame, count: int = 5, probes: int = DEFAULT_PROBES) -> DataFrame:
     """For every item, the most similar items of other products."""
-    items = _described(store).where(has_direction("vector")).withColumnRenamed("product_id", "owner")
+    items = _described(store).where("has_text").withColumnRenamed("product_id", "owner")
     queries = items.withColumnRenamed("item_id", "query_id").withColumn("k", F.lit(count))
     return approximate_matches(queries, items, "cosine", probes).toDF("item_id", "rank", "neighbor_id", "similarity")
 
 
 def out_of_stock_substitutes(store: DataFrame, probes: int = DEFAULT_PROBES) -> DataFrame:
     """For every sold-out item, the most similar item of its subcategory that is in stock, if there is any."""
-    items = _described(store).where(has_direction("vector") & F.col("subcategory").isNotNull())
+    items = _described(store).where(F.col("has_text") & F.col("subcategory").isNotNull())
     in_stock, shelf = or_zero("stock") > 0, F.xxhash64("subcategory")
     sold_out = items.where(~in_stock).withColumnRenamed("item_id", "query_id")
     queries = sold_out.withColumns({"k": F.lit(1), "cells": F.array(shelf)})
@@ -74,4 +74,7 @@ def suggestion_accuracy(suggestions: DataFrame) -> DataFrame:
 
 def _described(store: DataFrame) -> DataFrame:
     records = store.where(F.col("product_id").isNotNull() & is_usable("embedding"))
-    return records.select("item_id", "product_id", "subcategory", "stock", text_part("embedding").alias("vector"))
+    vector = text_part("embedding").alias("vector")
+    # Matching reads its sides several times, and shouldn't have to check every vector again.
+    checked = records.select("item_id", "product_id", "subcategory", "stock", vector)
+    return checkpoint(checked.withColumn("has_text", has_direction("vector")))

@@ -56,8 +56,10 @@ def sales_lines(
     return details.join(dated, "order_id").select(*LINE_COLUMNS)
 
 
-def sales_totals(lines: DataFrame) -> DataFrame:
+def sales_totals(details: DataFrame, headers: DataFrame, since: datetime = SALES_START) -> DataFrame:
     """Exact totals per product. Nothing is rounded yet, so totals of separate loads can be merged."""
+    # The join's shuffle brings each order's lines together, so counting distinct orders needs none of its own.
+    lines = sales_lines(details, headers.hint("merge"), since)
     return lines.groupBy("product_id").agg(F.count_distinct("order_id").alias("order_count"), *line_totals())
 
 

@@ -6,13 +6,13 @@ consecutive slices: each slice runs its own window, and starts from a summary of
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.functions.numbers import or_zero
+from tillwright.functions.sql import with_sql
 from tillwright.operators.skew import hot_keys
 from tillwright.session import shuffle_width
 from tillwright.sources.scratch import materialize
@@ -24,34 +24,29 @@ Step = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Figure:
-    """How a value accumulates: along a window, over a whole slice, and from earlier slices into a later one."""
+    """How a SQL value accumulates: along a window, over a whole slice, and from earlier slices into a later one."""
 
-    value: Column
-    along: Callable[[Column], Column]
-    summarize: Callable[[Column, Column], Column]
-    carry: Callable[[Column, Column], Column]
-    up_to: int = Window.currentRow
+    value: str
+    along: str
+    summary: str
+    carry: str
+    up_to: str = "current row"
 
 
-def total(value: Column) -> Figure:
+def total(value: str) -> Figure:
     """The sum up to and including each row, with nulls as 0."""
-    return Figure(or_zero(value), F.sum, lambda part, _: F.sum(part), lambda before, own: or_zero(before) + own)
+    return Figure(f"nvl({value}, 0)", "sum({own})", "sum({own})", "nvl({before}, 0) + {own}")
 
 
-def earliest(value: Column) -> Figure:
+def earliest(value: str) -> Figure:
     """The first non-null value up to and including each row."""
-    return Figure(value, lambda part: F.first(part, ignorenulls=True), F.min_by, F.coalesce)
+    return Figure(value, "first({own}) ignore nulls", "min_by({own}, {place})", "nvl({before}, {own})")
 
 
-def latest(value: Column, including_own: bool = True) -> Figure:
+def latest(value: str, including_own: bool = True) -> Figure:
     """The last non-null value up to each row."""
-    return Figure(
-        value,
-        lambda part: F.last(part, ignorenulls=True),
-        F.max_by,
-        lambda before, own: F.coalesce(own, before),
-        Window.currentRow if including_own else -1,
-    )
+    up_to = "current row" if including_own else "1 preceding"
+    return Figure(value, "last({own}) ignore nulls", "max_by({own}, {place})", "nvl({own}, {before})", up_to)
 
 
 def in_sequence(
@@ -81,39 +76,28 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **figure
 
     A row with a null in `keys` is in no group: it is kept, and its figures mean nothing.
     """
-    valued = rows.withColumns({name: figure.value for name, figure in figures.items()})
+    valued = with_sql(rows, **{name: figure.value for name, figure in figures.items()})
     if _SLICE not in rows.columns:
-        return valued.withColumns(_windowed(figures, keys, order))
+        return _accumulate(valued, keys, order, figures)
 
-    valued = materialize(valued)
-    parts = [*keys, _SLICE]
+    valued, parts = materialize(valued), [*keys, _SLICE]
     summaries = valued.groupBy(*parts).agg(
         *(
-            figure.summarize(F.col(name), F.when(F.col(name).isNotNull(), F.struct(*order))).alias(name)
+            F.expr(figure.summary.format(own=name, place=f"nvl2({name}, struct({', '.join(order)}), null)")).alias(name)
             for name, figure in figures.items()
         )
     )
-    earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    starts = summaries.select(
-        *parts,
-        F.struct(*(figure.along(F.col(name)).over(earlier).alias(name) for name, figure in figures.items())).alias(
-            "_start"
-        ),
-    )
-    return (
-        valued.join(starts, parts, "left")
-        .withColumns(_windowed(figures, parts, order))
-        .withColumns({name: figure.carry(F.col("_start")[name], F.col(name)) for name, figure in figures.items()})
-        .drop("_start")
-    )
+    before_slice = {name: replace(figure, up_to="1 preceding") for name, figure in figures.items()}
+    starts = _accumulate(summaries, keys, [_SLICE], before_slice).select(*parts, F.struct(*figures).alias("_start"))
+    within = _accumulate(valued.join(starts, parts, "left"), parts, order, figures)
+    carried = {name: figure.carry.format(own=name, before=f"_start.{name}") for name, figure in figures.items()}
+    return with_sql(within, **carried).drop("_start")
 
 
-def _windowed(figures: dict[str, Figure], keys: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
-    window = Window.partitionBy(*keys).orderBy(*order)
-    return {
-        name: figure.along(F.col(name)).over(window.rowsBetween(Window.unboundedPreceding, figure.up_to))
-        for name, figure in figures.items()
-    }
+def _accumulate(rows: DataFrame, keys: Sequence[str], order: Sequence[str], figures: dict[str, Figure]) -> DataFrame:
+    window = f"partition by {', '.join(keys)} order by {', '.join(order)} rows between unbounded preceding and"
+    columns = {name: f"{figure.along.format(own=name)} over ({window} {figure.up_to})" for name, figure in figures.items()}
+    return with_sql(rows, **columns)
 
 
 def _apply(rows: DataFrame, steps: Sequence[Step]) -> DataFrame:
@@ -126,9 +110,9 @@ def _whole_keys(rows: DataFrame, key: str, order: Sequence[str], drop_copies: bo
     if not drop_copies:
         return rows
     # Copies are neighbors in the sort that the steps need anyway.
-    place = F.struct(*order)
-    repeats = F.lag(place).over(Window.partitionBy(key).orderBy(*order)).eqNullSafe(place)
-    return rows.withColumn("_repeats", repeats).where(~F.col("_repeats")).drop("_repeats")
+    place = ", ".join(order)
+    marked = with_sql(rows, _repeats=f"struct({place}) <=> lag(struct({place})) over (partition by {key} order by {place})")
+    return marked.where("not _repeats").drop("_repeats")
 
 
 def _sliced_keys(rows: DataFrame, key: str, order: Sequence[str], drop_copies: bool) -> DataFrame:

@@ -6,13 +6,15 @@ sessions, and slices for a session too long for one task.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.functions.numbers import AMOUNT, or_zero
-from tillwright.functions.text import or_not_available, squeeze
-from tillwright.functions.times import compact_seconds
+from tillwright.functions.numbers import AMOUNT
+from tillwright.functions.sql import with_sql
+from tillwright.functions.text import NOT_AVAILABLE, squeeze
+from tillwright.functions.times import SECONDS_WIDTH
 from tillwright.operators import commands
 from tillwright.operators.commands import SESSION_ORDER, parse_commands, reads_as_confirmation
 from tillwright.operators.contacts import with_contact
@@ -23,96 +25,100 @@ from tillwright.sources.schemas import HIT
 CURRENCY = "PEN"
 NEW_ORDER_STATUS = "pending_payment"
 
-# `action` is one of search, add, contact, bad_contact, confirm, assent (a confirming message),
-# message, lookup, reset and invalid. `ticket` is the id that a confirmation's order would get.
-# `resets` above 1 and `held_hit` let a few events stand for a session's whole past.
-EVENT_SCHEMA = f"""
-    session_id bigint, ts timestamp_ntz, command_id bigint, action string, resets int,
-    hits array<{HIT}>, requested_id bigint, quantity bigint, held_hit {HIT},
-    contact struct<name: string, phone: string, collected_at: timestamp_ntz>, ticket string"""
-
+# `ticket` is the id that a confirmation's order would get.
+# `resets` above 1 and `held_hit` let a few events stand in for a session's whole past.
+EVENT_FIELDS = {
+    "session_id": "bigint",
+    "ts": "timestamp_ntz",
+    "command_id": "bigint",
+    "action": "string",
+    "resets": "int",
+    "hits": f"array<{HIT}>",
+    "requested_id": "bigint",
+    "quantity": "bigint",
+    "held_hit": HIT,
+    "contact": "struct<name: string, phone: string, collected_at: timestamp_ntz>",
+    "ticket": "string",
+}
+
+_ASKS = "action in ('confirm', 'assent')"
 _SESSION = ["session_id"]
 _CART = ["session_id", "epoch"]
 _LINE = ["session_id", "epoch", "item_id"]
 
 
 def session_events(log: DataFrame, whole_word: bool = False, with_term: bool = False) -> DataFrame:
-    """Reduce commands to what the replay needs, so that no message text is shuffled."""
-    tool = F.col("tool")
-    action = (
-        F.when(F.col("status") != "ok", "invalid")
-        .when(tool == commands.SEARCH, "search")
-        .when(tool == commands.ADD, "add")
-        .when(F.col("contact.status") == "ok", "contact")
-        .when(tool == commands.CONTACT, "bad_contact")
-        .when(tool == commands.CONFIRM, "confirm")
-        .when(tool == commands.RESET, "reset")
-        .when(tool == commands.LOOKUP, "lookup")
-        .when((tool == commands.USER_MESSAGE) & reads_as_confirmation("text", whole_word), "assent")
-        .otherwise("message")
-    )
-    ticket = F.format_string(f"{ORDER_PREFIX}%s-%s-%s", compact_seconds(F.col("ts")), "session_id", "command_id")
-    contact = F.struct("contact.name", "contact.phone", F.col("ts").alias("collected_at"))
-    columns = [
-        "session_id",
-        *SESSION_ORDER,
-        "action",
-        does("reset").cast("int").alias("resets"),
-        F.when(does("search"), F.col("hits")).alias("hits"),
-        F.col("product_id").alias("requested_id"),
-        F.col("quantity").cast("bigint"),
-        F.lit(None).cast(HIT).alias("held_hit"),
-        F.when(does("contact"), contact).alias("contact"),
-        F.when(does("confirm", "assent"), ticket).alias("ticket"),
-    ]
+    """The first step: turn commands into the events that the others work on."""
+    parsed = with_contact(parse_commands(log)).withColumn("agrees", reads_as_confirmation("text", whole_word))
     if with_term:
-        columns.append(F.when(does("search"), squeeze(F.lower(F.coalesce("query", F.lit(""))))).alias("term"))
-    return with_contact(parse_commands(log)).withColumn("action", action).select(*columns)
+        is_search = (F.col("tool") == commands.SEARCH) & (F.col("status") == "ok")
+        parsed = parsed.withColumn("term", F.when(is_search, squeeze(F.lower(F.coalesce("query", F.lit(""))))))
+    action = f"""
+        case
+            when status != 'ok' then 'invalid'
+            when tool = '{commands.SEARCH}' then 'search'
+            when tool = '{commands.ADD}' then 'add'
+            when tool = '{commands.CONTACT}' then if(contact.status = 'ok', 'contact', 'bad_contact')
+            when tool = '{commands.CONFIRM}' then 'confirm'
+            when tool = '{commands.USER_MESSAGE}' and agrees then 'assent'
+            when tool = '{commands.LOOKUP}' then 'lookup'
+            when tool = '{commands.RESET}' then 'reset'
+            else 'message'
+        end"""
+    time_digits = f"translate(left(string(ts), {SECONDS_WIDTH}), '- :', '')"
+    events = with_sql(
+        with_sql(parsed, action=action),
+        resets="int(action = 'reset')",
+        hits="if(action = 'search', hits, null)",
+        requested_id="product_id",
+        quantity="bigint(quantity)",
+        held_hit=f"cast(null as {HIT})",
+        contact="if(action = 'contact', struct(contact.name, contact.phone, ts as collected_at), null)",
+        ticket=f"if({_ASKS}, concat('{ORDER_PREFIX}', {time_digits}, '-', session_id, '-', command_id), null)",
+    )
+    return events.drop("received_at", "tool", "arguments", "status", "agrees", *commands.ARGUMENTS.keys() - {"quantity"})
 
 
-def cart_events(log: DataFrame, with_term: bool = False) -> DataFrame:
-    """Only the events that can change a cart."""
-    touches_cart = F.col("tool").isin(commands.SEARCH, commands.ADD, commands.RESET)
-    return session_events(log.where(touches_cart), with_term=with_term)
+def cart_commands(log: DataFrame) -> DataFrame:
+    """Only the commands that can change a cart."""
+    return log.where(F.col("tool").isin(commands.SEARCH, commands.ADD, commands.RESET))
 
 
 def does(*actions: str) -> Column:
     return F.col("action").isin(*actions)
 
 
-def replay(events: DataFrame, steps: Sequence[Step], hot: Sequence[int] | None = None) -> DataFrame:
-    """Run the steps below over each session's events, in order and each event once."""
-    return in_sequence(events, "session_id", SESSION_ORDER, steps, drop_copies=True, hot=hot)
+def replay(log: DataFrame, steps: Sequence[Step], hot: Sequence[int] | None = None) -> DataFrame:
+    """Run this module's steps over each session's commands, in order and each command once."""
+    return in_sequence(log, "session_id", SESSION_ORDER, steps, drop_copies=True, hot=hot)
 
 
 def resolve_hits(events: DataFrame) -> DataFrame:
     """Add the `epoch`, the latest `search_id`, and the `hit` that an add names: by item id, or else by rank."""
-    search = F.when(does("search", "reset"), F.struct(F.when(does("search"), F.col("command_id")).alias("id"), "hits"))
-    seen = running(events, _SESSION, SESSION_ORDER, epoch=total(F.col("resets")), shown=latest(search))
-    requested, hits = F.col("requested_id"), F.col("shown.hits")
-    by_id = F.nullifzero(F.array_position(hits["item_id"], requested))
-    rank = F.coalesce("id_rank", F.when(requested.between(1, F.array_size(hits)), requested)).cast("int")
-    chosen = seen.withColumn("id_rank", by_id).withColumn("hit", F.coalesce("held_hit", F.try_element_at(hits, rank)))
-    resolved = F.isnotnull("hit.item_id")
-    hit = F.struct(
-        "hit.item_id",
-        or_not_available("hit.name").alias("name"),
-        or_zero("hit.price").alias("price"),
-        or_zero("hit.stock").alias("stock"),
-        or_not_available("hit.color").alias("color"),
-        or_not_available("hit.size").alias("size"),
+    shown = "if(action in ('search', 'reset'), struct(if(action = 'search', command_id, null) as id, hits), null)"
+    rank = "int(nvl(id_rank, if(requested_id between 1 and array_size(shown.hits), requested_id, null)))"
+    hit = f"""
+        struct(
+            hit.item_id, nvl(hit.name, '{NOT_AVAILABLE}') as name,
+            nvl(hit.price, 0) as price, nvl(hit.stock, 0) as stock,
+            nvl(hit.color, '{NOT_AVAILABLE}') as color, nvl(hit.size, '{NOT_AVAILABLE}') as size
+        )"""
+    return (
+        running(events, _SESSION, SESSION_ORDER, epoch=total("resets"), shown=latest(shown))
+        .transform(with_sql, id_rank="nullif(array_position(shown.hits.item_id, requested_id), 0)")
+        .transform(with_sql, hit=f"nvl(held_hit, try_element_at(shown.hits, {rank}))")
+        .transform(
+            with_sql,
+            epoch="int(epoch)",
+            search_id="shown.id",
+            got_hits="nvl(array_size(hits), 0) > 0",
+            matched_by="nvl2(hit.item_id, nvl2(id_rank, 'id', 'rank'), 'unresolved')",
+            hit_rank=f"nvl2(hit.item_id, {rank}, null)",
+            item_id="hit.item_id",
+            hit=f"nvl2(hit.item_id, {hit}, null)",
+        )
+        .drop("shown", "id_rank")
     )
-    return chosen.withColumns(
-        {
-            "epoch": F.col("epoch").cast("int"),
-            "search_id": F.col("shown.id"),
-            "got_hits": or_zero(F.array_size("hits")) > 0,
-            "matched_by": F.when(~resolved, "unresolved").when(F.isnull("id_rank"), "rank").otherwise("id"),
-            "hit_rank": F.when(resolved, rank),
-            "item_id": F.col("hit.item_id"),
-            "hit": F.when(resolved, hit),
-        }
-    ).drop("shown", "id_rank")
 
 
 def forget_hits(resolved: DataFrame) -> DataFrame:
@@ -125,17 +131,19 @@ def open_lines(resolved: DataFrame) -> DataFrame:
 
     An item's first add that its stock covers opens the line and fixes its price. Later adds aren't checked.
     """
-    covered = F.col("quantity") <= F.col("hit.stock")
+    covered = "quantity <= hit.stock"
     lined = running(
-        resolved, _LINE, SESSION_ORDER, line=earliest(F.when(covered, F.col("hit"))), covers=total(covered.cast("int"))
-    )
-    status = (
-        F.when(F.isnull("item_id"), "error")
-        .when(F.isnull("line"), "insufficient_stock")
-        .when(covered & (F.col("covers") == 1), "success")
-        .otherwise("updated")
+        resolved, _LINE, SESSION_ORDER, line=earliest(f"if({covered}, hit, null)"), covers=total(f"int({covered})")
     )
-    return lined.withColumn("add_status", F.when(does("add"), status)).drop("covers")
+    status = f"""
+        case
+            when action != 'add' then null
+            when item_id is null then 'error'
+            when line is null then 'insufficient_stock'
+            when {covered} and covers = 1 then 'success'
+            else 'updated'
+        end"""
+    return with_sql(lined, add_status=status).drop("covers")
 
 
 def track_carts(lined: DataFrame) -> DataFrame:
@@ -145,49 +153,48 @@ def track_carts(lined: DataFrame) -> DataFrame:
     Once there is both a contact and a line, the next confirmation always succeeds. So a session
     is waiting unless a confirmation came after both.
     """
-    place, opens = F.struct(*SESSION_ORDER), F.col("add_status") == "success"
     tracked = running(
         lined,
         _CART,
         SESSION_ORDER,
-        cart_lines=total(opens.cast("int")),
-        cart_total=total((F.col("line.price") * F.col("quantity")).cast(AMOUNT)),
-        customer=latest(F.col("contact")),
-        contact_at=latest(F.when(does("contact"), place)),
-        filled_at=earliest(F.when(opens, place)),
-        asked_at=latest(F.when(does("confirm", "assent"), place), including_own=False),
+        cart_lines=total("int(add_status = 'success')"),
+        cart_total=total(f"cast(line.price * quantity as {AMOUNT})"),
+        customer=latest("contact"),
+        contact_at=latest("if(action = 'contact', struct(ts, command_id), null)"),
+        filled_at=earliest("if(add_status = 'success', struct(ts, command_id), null)"),
+        asked_at=latest(f"if({_ASKS}, struct(ts, command_id), null)", including_own=False),
     )
-    answered = (F.col("asked_at") > F.col("contact_at")) & (F.col("asked_at") > F.col("filled_at"))
-    was_waiting = F.isnotnull("customer") & ~answered.eqNullSafe(True)
-    refusal = F.when(F.col("cart_lines") == 0, "empty_cart").when(F.isnull("customer"), "no_contact")
-    attempt = F.when(does("confirm") | (does("assent") & was_waiting), refusal.otherwise("success"))
-    ordered = attempt.eqNullSafe("success")
-    return tracked.withColumns(
-        {
-            "cart_lines": F.col("cart_lines").cast("int"),
-            "cart_total": F.col("cart_total").cast(AMOUNT),
-            "attempt_status": attempt,
-            "order_id": F.when(ordered, F.col("ticket")),
-            "waiting": was_waiting & ~ordered,
-        }
+    was_waiting = "customer is not null and (asked_at > contact_at and asked_at > filled_at) is not true"
+    attempt = f"""
+        case
+            when not (action = 'confirm' or (action = 'assent' and {was_waiting})) then null
+            when cart_lines = 0 then 'empty_cart'
+            when customer is null then 'no_contact'
+            else 'success'
+        end"""
+    return with_sql(
+        with_sql(tracked, attempt_status=attempt),
+        cart_lines="int(cart_lines)",
+        cart_total=f"cast(cart_total as {AMOUNT})",
+        order_id="if(attempt_status = 'success', ticket, null)",
+        waiting=f"{was_waiting} and attempt_status is distinct from 'success'",
     ).drop("contact_at", "filled_at", "asked_at")
 
 
 def track_lines(carts: DataFrame) -> DataFrame:
     """Add the `line_no` and `line_quantity` of an accepted add's line, after the add."""
-    accepted = F.isnotnull("line")
     tracked = running(
         carts,
         _LINE,
         SESSION_ORDER,
-        line_no=earliest(F.when(F.col("add_status") == "success", F.col("cart_lines"))),
-        line_quantity=total(F.when(accepted, F.col("quantity"))),
+        line_no=earliest("if(add_status = 'success', cart_lines, null)"),
+        line_quantity=total("nvl2(line, quantity, null)"),
     )
-    return tracked.withColumn("line_quantity", F.when(accepted, F.col("line_quantity")))
+    return with_sql(tracked, line_quantity="nvl2(line, line_quantity, null)")
 
 
 def keep_order_parts(carts: DataFrame) -> DataFrame:
-    return carts.where(F.isnotnull("line") | F.isnotnull("order_id"))
+    return carts.where("line is not null or order_id is not null")
 
 
 def snapshot_orders(parts: DataFrame) -> DataFrame:
@@ -196,17 +203,16 @@ def snapshot_orders(parts: DataFrame) -> DataFrame:
     The order's rows are slotted in among the adds of each line. Joining orders to their earlier
     adds instead would grow with the square of a long session.
     """
-    is_order = F.isnotnull("order_id")
-    line_numbers = F.when(is_order, F.sequence(F.lit(1), "cart_lines")).otherwise(F.array("line_no"))
-    slotted = parts.withColumn("line_no", F.explode(line_numbers))
-    version = F.when(~is_order, F.col("line").withField("quantity", F.col("line_quantity")))
-    return running(slotted, [*_CART, "line_no"], SESSION_ORDER, ordered=latest(version)).where(is_order)
+    slotted = with_sql(parts, line_no="explode(nvl2(order_id, sequence(1, cart_lines), array(line_no)))")
+    version = "struct(line.item_id, line.name, line.color, line.size, line.price, line_quantity as quantity)"
+    stood = running(slotted, [*_CART, "line_no"], SESSION_ORDER, ordered=latest(f"nvl2(line, {version}, null)"))
+    return stood.where("order_id is not null")
 
 
-HIT_STEPS = (resolve_hits, forget_hits)
+HIT_STEPS = (session_events, resolve_hits, forget_hits)
 CART_STEPS = (*HIT_STEPS, open_lines, track_carts)
 LINE_STEPS = (*CART_STEPS, track_lines)
-ORDER_STEPS = (*CART_STEPS, keep_order_parts, track_lines, snapshot_orders)
+TERM_STEPS = (partial(session_events, with_term=True), resolve_hits, forget_hits, open_lines)
 
 
 def ordered_lines(snapshots: DataFrame) -> DataFrame:
@@ -218,12 +224,7 @@ def ordered_lines(snapshots: DataFrame) -> DataFrame:
         F.col("ts").alias("created_at"),
         F.col("customer.name").alias("customer_name"),
         F.col("customer.phone").alias("customer_phone"),
-        "ordered.item_id",
-        "ordered.name",
-        "ordered.color",
-        "ordered.size",
-        "ordered.price",
-        "ordered.quantity",
+        "ordered.*",
         (F.col("ordered.price") * F.col("ordered.quantity")).cast(AMOUNT).alias("subtotal"),
         F.col("cart_lines").alias("total_items"),
         F.col("cart_total").alias("total_amount"),
@@ -233,6 +234,7 @@ def ordered_lines(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def chat_order_lines(events: DataFrame) -> DataFrame:
-    """The lines of every order that the events confirm. The cart survives, so it can be ordered again."""
-    return ordered_lines(replay(events, ORDER_STEPS))
+def chat_order_lines(log: DataFrame, whole_word: bool = False) -> DataFrame:
+    """The lines of every order that the log confirms. The cart survives, so it can be ordered again."""
+    to_events = partial(session_events, whole_word=whole_word)
+    return ordered_lines(replay(log, (to_events, *CART_STEPS[1:], keep_order_parts, track_lines, snapshot_orders)))

@@ -16,7 +16,13 @@ _SAMPLED_AT_LIMIT = 200
 
 def has_at_most(rows: DataFrame, limit: int) -> bool:
     """Whether a table is within a size, reading no more of it than it takes to tell."""
-    return rows.offset(limit).isEmpty()
+    return not rows.select().offset(limit).take(1)
+
+
+def spread(scanned: DataFrame, by: str) -> DataFrame:
+    """Deal a scan of few partitions out to all cores, ahead of costly work per row. A large scan isn't shuffled."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores, by) if 2 * scanned.rdd.getNumPartitions() <= cores else scanned
 
 
 def hot_keys(rows: DataFrame, key: str) -> list[Any]:

@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwright.functions.numbers import or_zero
+from tillwright.functions.sql import with_sql
 from tillwright.functions.text import words
 from tillwright.operators.ranking import first_per_group, top_per_group
 from tillwright.operators.search import wanted_hits
-from tillwright.operators.skew import has_at_most, salted_join
+from tillwright.operators.skew import salted_join
 from tillwright.session import GROUP_ROWS, shuffle_width
 from tillwright.sources.scratch import materialize
 
@@ -15,25 +17,46 @@ MAX_TOKENS = 128
 
 
 def description_search(requests: DataFrame, described: DataFrame, max_tokens: int | None = MAX_TOKENS) -> DataFrame:
-    """Each request's best products by the cosine between word counts, among the products that share a word with it."""
-    spark = requests.sparkSession
+    """Each request's best products by the cosine between word counts, among those that share a word with it.
+
+    Requests can't tell apart products that have the same length and the same counts of the words
+    asked for. Such a profile is scored once, which keeps a word that a third of the catalog has
+    from pairing each request with a third of the catalog.
+    """
     asked = requests.withColumn("k", wanted_hits()).where(F.col("k") >= 1)
     terms = materialize(_word_counts(asked, ["query_id", "k"], "query_text", max_tokens, "query"))
-    most_wanted = terms.agg(F.max("k")).first()[0] or 0
-
-    # While the requests are broadcast, everything up to the ranking happens where the product lies.
-    products = described.repartition(shuffle_width(spark), "product_id")
-    postings = _word_counts(products, ["product_id"], "description", max_tokens, "product")
-    if has_at_most(terms, GROUP_ROWS.of(spark)):
+    term_count, most_wanted = terms.agg(F.count("*"), or_zero(F.max("k"))).first()
+    few_terms = term_count <= GROUP_ROWS.of(requests.sparkSession)
+
+    vocabulary = F.broadcast(terms) if few_terms else terms.select("word").distinct()
+    profiled = (
+        _word_counts(described, ["product_id"], "description", max_tokens, "product")
+        .join(vocabulary, "word", "left_semi")
+        .groupBy("product_id", "product_square")
+        .agg(F.sort_array(F.collect_list(F.struct("word", "product_count"))).alias("counts"))
+    )
+    profile = ["product_square", "counts"]
+    # Equal scores go to the lower product, so no request gets past a profile's first few.
+    members = top_per_group(profiled, profile, ["product_id"], most_wanted).drop("rank")
+    members = materialize(members.withColumn("profile_id", F.min("product_id").over(Window.partitionBy(*profile))))
+
+    first_members = members.where(F.col("product_id") == F.col("profile_id"))
+    spread = first_members.repartition(shuffle_width(requests.sparkSession), "profile_id")
+    postings = spread.select("profile_id", "product_square", F.inline("counts"))
+    if few_terms:
         shared = postings.join(F.broadcast(terms), "word")
     else:
-        shared = salted_join(materialize(postings), terms, "word", spread_by="product_id")
-
+        shared = salted_join(postings, terms, "word", spread_by="profile_id")
     lengths = F.sqrt("query_square") * F.sqrt("product_square")
     cosine = F.sum(F.col("query_count") * F.col("product_count")) / F.max(lengths)
-    scored = shared.groupBy("product_id", "query_id", "k").agg((F.floor(cosine * 1e6 + 0.5) / 1e6).alias("score"))
-    ranked = top_per_group(scored, ["query_id"], [F.desc("score"), "product_id"], most_wanted)
-    return ranked.where(F.col("rank") <= F.col("k")).select("query_id", "rank", "product_id", "score")
+    scored = shared.groupBy("profile_id", "query_id", "k").agg((F.floor(cosine * 1e6 + 0.5) / 1e6).alias("score"))
+
+    def best(rows: DataFrame, tie_breaker: str) -> DataFrame:
+        ranked = top_per_group(rows, ["query_id"], [F.desc("score"), tie_breaker], most_wanted)
+        return ranked.where(F.col("rank") <= F.col("k"))
+
+    candidates = best(scored, "profile_id").join(members.select("profile_id", "product_id"), "profile_id")
+    return best(candidates, "product_id").select("query_id", "rank", "product_id", "score")
 
 
 def learn_lexicon(searches: DataFrame, min_searches: int = 2, min_strength: float = 0.3) -> DataFrame:
@@ -85,6 +108,13 @@ def with_meanings(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
 def _word_counts(texts: DataFrame, keys: list[str], column: str, max_tokens: int | None, side: str) -> DataFrame:
     """One row per text and word, with the word's count and the sum of the text's squared counts."""
     tokens = words(column) if max_tokens is None else F.slice(words(column), 1, max_tokens)
-    counts = texts.select(*keys, F.explode(tokens).alias("word")).groupBy(*keys, "word").count()
-    square = F.sum(F.col("count") * F.col("count")).over(Window.partitionBy(*keys))
-    return counts.withColumn(f"{side}_square", square).withColumnRenamed("count", f"{side}_count")
+    counted = "struct(word, array_size(tokens) - array_size(array_remove(tokens, word)) as count)"
+    square = "aggregate(counts, 0L, (sum, entry) -> sum + bigint(entry.count) * entry.count)"
+    return (
+        texts.select(*keys, tokens.alias("tokens"))
+        .transform(with_sql, counts=f"transform(array_distinct(tokens), word -> {counted})")
+        .transform(with_sql, square=square)
+        .select(*keys, "square", F.inline_outer("counts"))
+        .where("word is not null")
+        .withColumnsRenamed({"square": f"{side}_square", "count": f"{side}_count"})
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillwright.operators import catalog, catalog_reports
 from tillwright.operators.catalog import CHUNK_ROWS, CatalogRules
-from tillwright.operators.sales import sales_lines, sales_totals
+from tillwright.operators.sales import sales_totals
 from tillwright.session import concurrently
 from tillwright.sources import files
 from tillwright.sources.catalog_csv import write_chunks
@@ -20,8 +20,8 @@ REPORT_FILE = "_report.json"
 
 def warehouse_metrics(warehouse: Tables, rules: CatalogRules) -> DataFrame:
     """The catalog's figures per sellable product, without the names from the lookup tables."""
-    lines = sales_lines(warehouse["order_detail"], warehouse["order_header"], rules.sales_start)
-    return catalog.product_metrics(warehouse["product"], warehouse["product_inventory"], sales_totals(lines), rules)
+    totals = sales_totals(warehouse["order_detail"], warehouse["order_header"], rules.sales_start)
+    return catalog.product_metrics(warehouse["product"], warehouse["product_inventory"], totals, rules)
 
 
 def with_labels(products: DataFrame, warehouse: Tables) -> DataFrame:

@@ -14,7 +14,7 @@ from tillwright.operators.encoding import DEFAULT_ENCODER, TextEncoder, with_sea
 from tillwright.operators.scaling import FEATURES, Scaler, fit_scaler
 from tillwright.plans.catalog_publish import Layout, publish_catalog
 from tillwright.session import concurrently
-from tillwright.sources.scratch import materialize
+from tillwright.sources.scratch import checkpoint
 from tillwright.sources.tables import replace_table
 from tillwright.sources.vector_index import VectorIndex
 
@@ -51,7 +51,7 @@ class SearchStore:
 
         def publish_vectors() -> None:
             # Encoding is the costly step with a real model, and training reads its result several times.
-            vectors = materialize(with_search_vector(records, encoder).select("item_id", "vector"))
+            vectors = checkpoint(with_search_vector(records, encoder).select("item_id", "vector"))
             self.index.save(vectors, train_search_cells(vectors, max_cells))
 
         concurrently(

@@ -13,7 +13,7 @@ from tillwright.operators.skew import salted_join
 from tillwright.operators.word_search import learn_lexicon, with_meanings
 from tillwright.plans.index_build import SearchStore
 from tillwright.session import concurrently
-from tillwright.sources.scratch import materialize
+from tillwright.sources.scratch import checkpoint, materialize
 from tillwright.sources.vector_index import warn_of_wrong_dimensions
 
 
@@ -47,7 +47,7 @@ def encode_searches(searches: DataFrame, encoder: TextEncoder = DEFAULT_ENCODER,
     if translate:
         texts = with_meanings(texts, learn_lexicon(searches))
     vector = with_zero_features(encoder.encode("expanded" if translate else "query"))
-    return materialize(texts.select("query_id", "query", "k", vector.alias("vector"))).where(has_direction("vector"))
+    return checkpoint(texts.select("query_id", "query", "k", vector.alias("vector"))).where(has_direction("vector"))
 
 
 def answer_searches(

@@ -1,6 +1,7 @@
 """Keeping the catalog's sales figures current from nightly loads, without reading old lines again."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwright.functions.numbers import or_zero
 from tillwright.operators import catalog
 from tillwright.operators.catalog import CatalogRules
-from tillwright.operators.sales import TOTALS_SCHEMA, line_totals, merge_totals
+from tillwright.operators.sales import SALES_START, TOTALS_SCHEMA, line_totals, merge_totals, sales_lines
 from tillwright.sources.change_log import ChangeLog
 from tillwright.sources.tables import read_if_present, replace_table
 
@@ -21,22 +22,27 @@ class SalesLedger:
 
     spark: SparkSession
     folder: str
+    since: datetime = SALES_START
 
     @property
     def totals(self) -> ChangeLog:
         return ChangeLog(self.spark, f"{self.folder}/totals", "product_id", TOTALS_SCHEMA)
 
-    def merge(self, lines: DataFrame, load_no: int) -> None:
-        """Add a load of sales lines. Numbers rise from load to load, and repeating a load changes nothing."""
+    def merge(self, details: DataFrame, headers: DataFrame, load_no: int) -> None:
+        """Add a load of order lines. Numbers rise from load to load, and repeating a load changes nothing."""
+        # A load holds recent orders, so their id range skips most files of headers and of counted orders.
+        in_range = F.col("order_id").between(*details.agg(F.min("order_id"), F.max("order_id")).first())
+        lines = sales_lines(details, headers.where(in_range), self.since)
+
         counted_orders = f"{self.folder}/counted_orders"
         counted = read_if_present(self.spark, counted_orders, "product_id bigint, order_id bigint, load_no bigint")
-        pair = ["product_id", "order_id"]
-        unseen = lines.select(*pair).distinct().join(counted.where(F.col("load_no") < load_no), pair, "left_anti")
+        pairs = lines.select("product_id", "order_id").distinct()
+        unseen = pairs.join(counted.where(in_range & (F.col("load_no") < load_no)), pairs.columns, "left_anti")
         unseen = replace_table(unseen, f"{counted_orders}/load_no={load_no}")
 
         added = lines.groupBy("product_id").agg(*line_totals())
         new_orders = unseen.groupBy("product_id").agg(F.count("*").alias("order_count"))
-        earlier = self.totals.read(before=load_no, keys=lines)
+        earlier = self.totals.read(before=load_no, keys=details)
         self.totals.upsert(merge_totals(earlier.unionByName(added.join(new_orders, "product_id", "left"))), load_no)
 
     def movements(self, load_no: int, products: DataFrame, inventory: DataFrame, rules: CatalogRules) -> DataFrame:

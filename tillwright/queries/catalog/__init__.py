@@ -7,6 +7,7 @@ from tillwright.operators import cleaning, serving, velocity
 from tillwright.operators.descriptions import with_description
 from tillwright.operators.encoding import DEFAULT_ENCODER
 from tillwright.operators.scaling import FEATURES, fit_scaler
+from tillwright.operators.skew import spread
 from tillwright.plans.catalog_export import warehouse_metrics
 from tillwright.plans.catalog_publish import publish_catalog, publish_cells, read_catalog_files, read_manifest
 from tillwright.plans.full_refresh import refresh_from_warehouse
@@ -127,5 +128,5 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 def _feed_files(spark: SparkSession, data_dir: str) -> str:
     """A folder that holds the catalog feed, cell for cell, as CSV files."""
     folder = scratch_folder(spark, "feed")
-    write_csv(open_tables(spark, data_dir)["catalog_feed"], folder)
+    write_csv(spread(open_tables(spark, data_dir)["catalog_feed"], "row_no"), folder)
     return folder

@@ -1,5 +1,7 @@
 """Queries over the log of order writes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tillwright.sources.order_store import OrderStore
 from tillwright.sources.scratch import scratch_folder
 from tillwright.sources.tables import replace_table
 from tillwright.streaming.orders import DailyOrderStats
-from tillwright.streaming.runner import backfill, split_by_arrival
+from tillwright.streaming.runner import backfill, batch_numbers
 
 
 def order_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +36,8 @@ def order_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the writes, and return the stored figures of each day."""
     stats, checkpoint = DailyOrderStats(spark, scratch_folder(spark, "stats")), scratch_folder(spark, "checkpoint")
-    backfill(open_tables(spark, data_dir)["order_writes"], "write_id", lambda writes: stats.start(writes, checkpoint))
+    writes = open_tables(spark, data_dir)["order_writes"]
+    backfill(writes, "write_id", partial(stats.start, checkpoint_folder=checkpoint))
     return stats.read()
 
 
@@ -45,9 +48,10 @@ def store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the writes to an order store in two loads, and return the store."""
-    store = OrderStore(spark, scratch_folder(spark, "orders"))
-    for load in split_by_arrival(open_tables(spark, data_dir)["order_writes"], "write_id", batches=2):
-        store.apply_writes(load)
+    writes, store = open_tables(spark, data_dir)["order_writes"], OrderStore(spark, scratch_folder(spark, "orders"))
+    load_no = batch_numbers(writes, "write_id", batches=2)
+    store.apply_writes(writes.where(load_no == 0))
+    store.apply_writes(writes.where(load_no == 1))
     return store.read().select(*ORDER_FIELDS, "write_id", "write_count")
 
 

@@ -1,6 +1,7 @@
 """Queries that search the store, tune its index and compare its items."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +58,8 @@ def search_hits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the requests as a stream, and return the written hits."""
     requests, store = _requests_and_store(spark, data_dir)
     hits, checkpoint = scratch_folder(spark, "hits"), scratch_folder(spark, "checkpoint")
-    backfill(requests, "query_id", lambda stream: answer_stream(stream, store, hits, checkpoint))
+    answer = partial(answer_stream, store=store, output_folder=hits, checkpoint_folder=checkpoint)
+    backfill(requests, "query_id", answer)
     return read_hits(spark, hits)
 
 

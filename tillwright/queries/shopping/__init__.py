@@ -1,11 +1,13 @@
 """Queries over the shopper command log."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.operators import commands, session_reports, sessions
 from tillwright.operators.contacts import with_contact
 from tillwright.operators.orders import stored_chat_lines
-from tillwright.operators.sessions import cart_events, replay, session_events
+from tillwright.operators.sessions import cart_commands, replay
 from tillwright.plans.chat_orders import merge_chat_orders, store_chat_orders
 from tillwright.plans.product_search import with_live_hits
 from tillwright.queries import SELLER_CONTACT, open_tables, search
@@ -40,17 +42,17 @@ def recent_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cart_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search hit that each add to the cart names."""
-    return session_reports.resolved_adds(replay(cart_events(_log(spark, data_dir)), sessions.HIT_STEPS))
+    return session_reports.resolved_adds(replay(cart_commands(_log(spark, data_dir)), sessions.HIT_STEPS))
 
 
 def cart_additions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each add's outcome, with its line and the cart afterwards."""
-    return session_reports.cart_additions(replay(cart_events(_log(spark, data_dir)), sessions.LINE_STEPS))
+    return session_reports.cart_additions(replay(cart_commands(_log(spark, data_dir)), sessions.LINE_STEPS))
 
 
 def cart_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every cart held in the end, line by line."""
-    return session_reports.cart_lines(replay(cart_events(_log(spark, data_dir)), sessions.LINE_STEPS))
+    return session_reports.cart_lines(replay(cart_commands(_log(spark, data_dir)), sessions.LINE_STEPS))
 
 
 def order_confirmations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,13 +77,12 @@ def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_term_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What shoppers search for, and what comes of it."""
-    events = cart_events(_log(spark, data_dir), with_term=True)
-    return session_reports.search_term_report(replay(events, (*sessions.HIT_STEPS, sessions.open_lines)))
+    return session_reports.search_term_report(replay(cart_commands(_log(spark, data_dir)), sessions.TERM_STEPS))
 
 
 def oversold_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that orders take more of than the store holds."""
-    lines = sessions.chat_order_lines(session_events(_log(spark, data_dir)))
+    lines = sessions.chat_order_lines(_log(spark, data_dir))
     return session_reports.oversold_items(lines, open_tables(spark, data_dir)["product_store"])
 
 
@@ -124,7 +125,8 @@ def cart_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def command_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into a typed table and a quarantine, and return both."""
     landed, checkpoint = scratch_folder(spark, "commands"), scratch_folder(spark, "checkpoint")
-    backfill(_log(spark, data_dir), "received_at", lambda log: ingest_commands(log, landed, checkpoint, "1 hour"))
+    ingest = partial(ingest_commands, output_folder=landed, checkpoint_folder=checkpoint, horizon="1 hour")
+    backfill(_log(spark, data_dir), "received_at", ingest)
     return read_commands(spark, landed).unionByName(read_quarantine(spark, landed), allowMissingColumns=True)
 
 
@@ -133,7 +135,7 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _carts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(session_events(_log(spark, data_dir)), sessions.CART_STEPS)
+    return replay(_log(spark, data_dir), sessions.CART_STEPS)
 
 
 def _new_store(spark: SparkSession) -> OrderStore:

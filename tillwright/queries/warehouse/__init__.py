@@ -1,6 +1,7 @@
 """Queries over the seven warehouse tables."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,15 +71,17 @@ def sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's orders, units, prices, discounts, revenue and recency."""
-    return sales.sales_history(sales.sales_totals(sales_lines(spark, data_dir)), RULES.as_of)
+    tables = open_tables(spark, data_dir)
+    totals = sales.sales_totals(tables["order_detail"], tables["order_header"], RULES.sales_start)
+    return sales.sales_history(totals, RULES.as_of)
 
 
 def sales_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order lines as they were loaded, and return the stored sales history."""
     tables = open_tables(spark, data_dir)
     ledger, checkpoint = SalesLedger(spark, scratch_folder(spark, "sales")), scratch_folder(spark, "checkpoint")
-    headers = tables["order_header"]
-    backfill(tables["order_detail"], "loaded_at", lambda details: track_sales(details, headers, ledger, checkpoint))
+    track = partial(track_sales, headers=tables["order_header"], ledger=ledger, checkpoint_folder=checkpoint)
+    backfill(tables["order_detail"], "loaded_at", track)
     return sales.sales_history(ledger.totals.read(), RULES.as_of)
 
 
@@ -175,8 +178,7 @@ def catalog_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     ledger = SalesLedger(spark, scratch_folder(spark, "sales"))
     is_old = F.col("loaded_at") < local_time(NEW_LOAD_FROM)
     for load_no, in_load in enumerate((is_old, ~is_old)):
-        details = tables["order_detail"].where(in_load)
-        ledger.merge(sales.sales_lines(details, tables["order_header"], RULES.sales_start), load_no)
+        ledger.merge(tables["order_detail"].where(in_load), tables["order_header"], load_no)
     return ledger.movements(load_no, tables["product"], tables["product_inventory"], RULES)
 
 

@@ -33,20 +33,32 @@ def build_session(
     app_name: str = "tillwright", master: str | None = None, conf: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
-    settings = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false", **(conf or {})}
+    settings = {
+        "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # One batch of a stream generates more classes than the default of 100, and would compile them all again.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        # Recording the Python call site of every column expression takes longer than planning the query.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        **(conf or {}),
+    }
     builder = SparkSession.builder.appName(app_name).config(map=settings)
     return apply_defaults((builder.master(master) if master else builder).getOrCreate())
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the tuning options that the session leaves unset. None of them changes a result."""
+    cores = str(spark.sparkContext.defaultParallelism)
     defaults = {
         # Split a skewed join even when the next step has to shuffle again.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # JSON parsing and vector scoring cost much per byte, so small shuffles stay parallel.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-        # List a partitioned table in one wave of tasks rather than with a task per folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        # The JVM never compiles a longer method, so Spark should split such generated code instead.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
+        # Listing a table's folders, and taking its first rows, each start with one full wave of tasks.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.limit.initialNumPartitions": cores,
     }
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:

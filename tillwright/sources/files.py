@@ -30,6 +30,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, so that all its files appear under the new name at once."""
+    file_system, location = resolve(spark, source)
+    if not file_system.rename(location, resolve(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a small UTF-8 JSON file, replacing an earlier one."""
     file_system, location = resolve(spark, path)

@@ -1,26 +1,14 @@
 """Each product's sales totals, kept current as order lines load."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwright.operators.sales import SALES_START, sales_lines
 from tillwright.plans.sales_refresh import SalesLedger
 from tillwright.streaming.runner import start_job
 
 
 def track_sales(
-    details: DataFrame,
-    headers: DataFrame,
-    ledger: SalesLedger,
-    checkpoint_folder: str,
-    since: datetime = SALES_START,
-    interval: str | None = None,
+    details: DataFrame, headers: DataFrame, ledger: SalesLedger, checkpoint_folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Merge every batch of order lines into the ledger. There is no watermark: a line counts however late it loads."""
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        ledger.merge(sales_lines(batch, headers, since), batch_id)
-
-    return start_job(details, merge, checkpoint_folder, interval)
+    return start_job(details, lambda batch, number: ledger.merge(batch, headers, number), checkpoint_folder, interval)
