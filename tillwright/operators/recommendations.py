@@ -36,12 +36,13 @@ def subcategory_suggestions(store: DataFrame, folds: int = 10) -> DataFrame:
     """Suggest each item's subcategory: the one whose mean vector is most similar to the item's.
 
     Items are dealt into folds, and each fold is scored by means taken over the other folds, so
-    a wrong label can't vouch for itself.
+    a wrong label can't vouch for itself. Items without a label make a fold of their own.
     """
-    items = _described(store).withColumn("fold", F.pmod(F.xxhash64("item_id"), F.lit(folds)))
+    fold = F.when(F.isnull("subcategory"), folds).otherwise(F.pmod(F.xxhash64("item_id"), F.lit(folds)))
+    items = _described(store).withColumn("fold", fold)
     by_fold = items.dropna(subset=["subcategory"]).groupBy("subcategory", "fold").agg(vector_sum("vector").alias("sum"))
     models = materialize(
-        by_fold.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))))
+        by_fold.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(folds))))
         .where(F.col("cell") != F.col("fold"))
         .groupBy("subcategory", "cell")
         .agg(vector_sum("sum").cast("array<float>").alias("vector"))

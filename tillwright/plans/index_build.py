@@ -38,6 +38,11 @@ class SearchStore:
         """The serving table: one record per item."""
         return self.spark.read.schema(_RECORDS_SCHEMA).parquet(f"{self.folder}/records")
 
+    def items(self) -> DataFrame:
+        """Every indexed item with its `embedding` and its record: the store that the search operators read."""
+        vectors = self.index.vectors().select("item_id", F.col("vector").alias("embedding"))
+        return vectors.join(self.records(), "item_id", "left")
+
     def publish(
         self, products: DataFrame, encoder: TextEncoder = DEFAULT_ENCODER, max_cells: int = DEFAULT_CELLS
     ) -> None:

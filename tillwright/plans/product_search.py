@@ -31,6 +31,14 @@ def answer_requests(store: DataFrame, requests: DataFrame, output_folder: str) -
     return answers
 
 
+def answer_texts(
+    store: SearchStore, requests: DataFrame, encoder: TextEncoder = DEFAULT_ENCODER, probes: int = DEFAULT_PROBES
+) -> DataFrame:
+    """Answer requests that have only a `query_text`, from the index and with the encoder that built it."""
+    encoded = checkpoint(requests.withColumn("text_vector", encoder.encode("query_text")))
+    return search.search_answers(requests, _indexed_hits(search.searchable_queries(encoded), store, probes))
+
+
 def logged_searches(log: DataFrame) -> DataFrame:
     """The well-formed searches of a command log, computed once."""
     return materialize(ok_commands(log, SEARCH).select("command_id", "session_id", "query", "top_k", "hits"))
@@ -54,7 +62,7 @@ def answer_searches(
     searches: DataFrame, queries: DataFrame, store: SearchStore, probes: int = DEFAULT_PROBES
 ) -> DataFrame:
     """The hits of every logged search. `queries` come from `encode_searches`, with the encoder that built the store."""
-    hits = search.hits_from(store.index.search(search.with_spare_candidates(queries), probes), queries, store.records())
+    hits = _indexed_hits(queries, store, probes)
     by_text = hits.join(queries.select("query_id", "query"), "query_id")
     answered = salted_join(searches.drop("hits"), by_text, "query", spread_by="command_id")
     wanted = answered.where(F.col("rank") <= F.col("top_k"))
@@ -68,3 +76,8 @@ def with_live_hits(log: DataFrame, hits: DataFrame) -> DataFrame:
     is_search = F.col("tool").eqNullSafe(SEARCH)
     searches = log.where(is_search).drop("hits").dropDuplicates(["command_id"])
     return log.where(~is_search).unionByName(materialize(searches.join(lists, "command_id", "left")))
+
+
+def _indexed_hits(queries: DataFrame, store: SearchStore, probes: int) -> DataFrame:
+    candidates = store.index.search(search.with_spare_candidates(queries), probes)
+    return search.hits_from(candidates, queries, store.records())

@@ -20,14 +20,18 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        """The table with its declared schema. A missing table fails here, with its path."""
-        return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+        return read_table(self.spark, self.path(name), name)
 
     def as_stored(self, name: str) -> DataFrame:
         """The table with the schema that its files have."""
         return self.spark.read.parquet(self.path(name))
 
 
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Parquet files with the declared schema of an input table. A missing table fails here, with its path."""
+    return spark.read.schema(TABLES[name]).parquet(path)
+
+
 def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a Snappy Parquet table in place of the earlier one, and return it as read back."""
     writer = partitioned_writer(rows, partition_by) if partition_by else rows.write
