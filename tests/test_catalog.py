@@ -9,7 +9,7 @@ from tests.support import assert_same_rows, frame, records, run_sql, values, wri
 from tillwright.operators import catalog
 from tillwright.operators.catalog import RANKED_SCHEMA, CatalogRules
 from tillwright.operators.sales import sales_history, sales_totals
-from tillwright.plans.catalog_export import REPORT_FILE, export_catalog, warehouse_metrics
+from tillwright.plans.catalog_export import CHUNKS_FOLDER, REPORT_FILE, export_catalog, warehouse_metrics
 from tillwright.plans.sales_refresh import SalesLedger
 from tillwright.queries import warehouse
 from tillwright.sources.catalog_csv import read_csv
@@ -93,12 +93,12 @@ def test_export_writes_ordered_chunks_that_keep_every_character(spark, tmp_path)
     output = tmp_path / "out"
 
     def names_by_chunk() -> list[list[str]]:
-        chunks = [path.read_bytes().decode().splitlines(keepends=True) for path in sorted(output.glob("*/*.csv"))]
+        chunks = [path.read_bytes().decode().splitlines(keepends=True) for path in sorted(output.rglob("*.csv"))]
         return [[row["product_name"] for row in csv.DictReader(chunk)] for chunk in chunks]
 
     exported = export_catalog(Tables(spark, tables), str(output), RULES, chunk_rows=3)
     assert names_by_chunk() == [names[:3], names[3:6], ["", names[7]]]
-    assert_same_rows(records(read_csv(spark, str(output), RANKED_SCHEMA)), records(exported))
+    assert_same_rows(records(read_csv(spark, str(output / CHUNKS_FOLDER), RANKED_SCHEMA)), records(exported))
     report = json.loads((output / REPORT_FILE).read_text(encoding="utf-8"))
     assert report["totals"]["product_count"] == 8
     assert [row["product_id"] for row in report["top_products"]] == [0, 1, 2, 3, 4]

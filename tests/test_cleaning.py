@@ -80,9 +80,10 @@ def test_one_failing_value_keeps_only_its_column_wide(spark):
 
 
 def test_publishing_replaces_the_table_and_keeps_money_exact(spark, tmp_path):
-    source, output = str(tmp_path / "csv"), tmp_path / "out"
+    output = tmp_path / "out"
     rows = [feed_row(1, 1, list_price="24.49", standard_cost="0", stock="3"), feed_row(2, 1), feed_row(3, 2)]
     for part in (rows, rows[:2]):
+        source = str(tmp_path / f"csv{len(part)}")
         write_csv(frame(spark, "catalog_feed", part), source)
         published = publish_catalog(spark, source, str(output))
 

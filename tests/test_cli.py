@@ -26,8 +26,8 @@ def test_from_the_warehouse_to_a_search_and_an_audited_order(spark, tmp_path):
     published, store = f"{tmp_path}/search", f"--store={tmp_path}/orders"
 
     def report(*arguments: str):
-        main(["--save", f"{tmp_path}/report", *arguments])
-        return spark.read.parquet(f"{tmp_path}/report")
+        main(["--save", f"{tmp_path}/{arguments[0]}", *arguments])
+        return spark.read.parquet(f"{tmp_path}/{arguments[0]}")
 
     main(["refresh", "--tables", tables, "--output", published, "--as-of", "2025-11-01"])
     found = report("find", "--published", published, "--top-k", "1", "casco rojo")

@@ -49,6 +49,8 @@ def test_landing_keeps_every_value_and_replaces_the_earlier_copy(spark, tmp_path
     odd = {"color": "", "style": "U ", "list_price": Decimal("0.0001"), "sell_start": datetime(2025, 9, 7, 0, 0, 0, 1)}
     rows = {"product": [{"product_id": 1, **odd}], "product_inventory": [(1, 1, None)] * 2}
     source, output = Tables(spark, write_tables(tmp_path / "in", **rows)), str(tmp_path / "out")
+    with pytest.raises(ValueError, match="read from"):
+        extract_warehouse(source, f"file://{source.folder}/")
     extract_warehouse(source, output)
     report = extract_warehouse(source, output)
     assert values(report.where("row_count > 0"), "*") == [("product", 1, 1, 15), ("product_inventory", 2, 1, 2)]

@@ -62,7 +62,7 @@ def test_every_request_gets_one_response(spark, tmp_path, caplog):
         answer_requests(frame(spark, "product_store", store), frame(spark, "search_requests", requests), str(tmp_path))
     assert "1 vectors don't have 389 values" in caplog.text
 
-    lines = [line for path in tmp_path.glob("*.json") for line in path.read_text(encoding="utf-8").splitlines()]
+    lines = [line for path in tmp_path.rglob("*.json") for line in path.read_text(encoding="utf-8").splitlines()]
     first, *others = sorted(map(json.loads, lines), key=lambda response: response["query_id"])
     assert [(product["id"], product["price"], product["category"]) for product in first["products"]] == [
         (3, "$1234.57", "N/A > N/A"),

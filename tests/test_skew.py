@@ -11,7 +11,7 @@ from tillwright.cli import QUERIES
 from tillwright.operators.ranking import number_rows, top_per_group
 from tillwright.operators.sequences import earliest, in_sequence, latest, running, total
 from tillwright.operators.skew import has_at_most, hot_keys, salted_join, with_group_size
-from tillwright.session import GROUP_ROWS
+from tillwright.session import BROADCAST_ROWS, GROUP_ROWS
 
 ROWS = [(number, 0 if number % 3 == 0 else number % 40) for number in range(600)]
 
@@ -97,5 +97,6 @@ def test_running_figures_carry_across_slices(spark, configure):
     ],
 )
 def test_queries_are_unchanged_when_ordinary_keys_count_as_hot(spark, configure, tiny_tables, name):
+    configure(BROADCAST_ROWS, 3)
     configure(GROUP_ROWS, 1 if name in ("order_lookup", "customer_identities") else 3)
     assert_matches_statement(QUERIES[name](spark, tiny_tables), name, tiny_tables)

@@ -26,7 +26,7 @@ from tillwright.queries import catalog, orders, search, shopping, warehouse
 from tillwright.session import build_session
 from tillwright.sources.database import Database
 from tillwright.sources.order_store import OrderStore
-from tillwright.sources.tables import Tables, read_table, replace_table
+from tillwright.sources.tables import Tables, read_table
 from tillwright.streaming.runner import read_stream
 from tillwright.streaming.session_state import DEFAULT_LATENESS
 from tillwright.streaming.sessions import SessionJob, orders_into
@@ -48,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tillwright").setLevel(logging.INFO)
     report = arguments.job(build_session(master=arguments.master), arguments)
     if report is not None and arguments.save:
-        replace_table(report, arguments.save)
+        report.write.parquet(arguments.save)
     elif report is not None:
         report.show(truncate=60)
 
@@ -152,7 +152,7 @@ def _rules(arguments: Arguments) -> CatalogRules:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tillwright", description="Retail data jobs for Spark.")
     parser.add_argument("--master", help="Spark master, if spark-submit doesn't set one")
-    parser.add_argument("--save", metavar="FOLDER", help="write a report as Parquet instead of showing its first rows")
+    parser.add_argument("--save", metavar="PATH", help="write a report as a new Parquet table instead of showing it")
     commands = parser.add_subparsers(required=True, metavar="JOB")
 
     def add(name: str, job: Job, *paths: str) -> argparse.ArgumentParser:

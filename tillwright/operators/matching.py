@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillwright.operators.matrices import rows_by_label, squared_distances, to_matrix, unit_rows
 from tillwright.operators.skew import has_at_most
-from tillwright.session import BLOCK_VECTORS, shuffle_width
+from tillwright.session import BLOCK_VECTORS, BROADCAST_ROWS, shuffle_width
 from tillwright.sources.scratch import materialize
 
 # Queries are always scaled to length 1. "cosine" scales the items too, and "distance" scores
@@ -30,7 +30,6 @@ _NO_MATCHES = pa.schema({"query_id": "int64", "k": "int64", "item_id": "int64",
 # Scores are compared at six decimals, so that the order in which products were added can't change a rank.
 _SCORE_UNITS = 1e6
 _SCORES_AT_ONCE = 1 << 20
-_MAX_BROADCAST_CELLS = 1_000_000
 
 
 def top_matches(queries: DataFrame, items: DataFrame, metric: Metric = "inner_product") -> DataFrame:
@@ -103,7 +102,7 @@ def _match_blocks(queries: DataFrame, items: DataFrame, metric: Metric, limit: i
         return side.groupBy("cell").agg(F.ceil(F.count("*") / limit).alias(name))
 
     grid = materialize(blocks_of(probes, "query_blocks").join(blocks_of(items, "item_blocks"), "cell"))
-    if has_at_most(grid, _MAX_BROADCAST_CELLS):
+    if has_at_most(grid, BROADCAST_ROWS.of(items.sparkSession)):
         grid = F.broadcast(grid)
 
     def dealt(side: DataFrame, own: str, other: str) -> GroupedData:

@@ -21,15 +21,16 @@ from tillwright.operators.orders import (
 from tillwright.operators.ranking import number_rows
 from tillwright.operators.sequences import in_sequence, running, total
 from tillwright.operators.serving import records_of
-from tillwright.operators.skew import hot_keys, salted_join, with_group_size
+from tillwright.operators.skew import hot_keys, narrowed_to, salted_join, with_group_size
 from tillwright.sources.scratch import materialize
 
 
 def order_listing(orders: DataFrame) -> DataFrame:
     """Every order with its customer, total and time, numbered from the newest id."""
-    # Numbered first, because a sort reads its input twice and parsing is the costly part.
-    numbered = number_rows(confirmed_only(orders), [F.desc("order_id")], "position", start=1)
-    return order_summaries(numbered, "position").drop("customer_phone", "item_count", "status")
+    # A sort reads its input twice, which should be these few columns rather than the documents.
+    listed = materialize(order_summaries(confirmed_only(orders)).drop("customer_phone", "item_count", "status"))
+    numbered = number_rows(listed, [F.desc("order_id")], "position", start=1)
+    return numbered.select("order_id", "position", "source", "customer_name", "total_amount", "created_text")
 
 
 def order_lookup(requests: DataFrame, orders: DataFrame) -> DataFrame:
@@ -37,8 +38,7 @@ def order_lookup(requests: DataFrame, orders: DataFrame) -> DataFrame:
     typed = strip(F.coalesce("order_id", F.lit("")))
     full_id = F.when(typed.startswith(ORDER_PREFIX), typed).otherwise(F.concat(F.lit(ORDER_PREFIX), typed))
     wanted = materialize(requests.select("command_id", full_id.alias("order_id")))
-    # Only the documents that were asked for are parsed, and each of them once.
-    found = order_summaries(orders.join(wanted.select("order_id").distinct(), "order_id", "left_semi"))
+    found = order_summaries(narrowed_to(orders, wanted, "order_id"))
     answers = salted_join(wanted, found, "order_id", spread_by="command_id", how="left")
     return answers.select("command_id", *found.columns).fillna({"source": "missing"})
 
@@ -86,7 +86,8 @@ def orders_by_amount(orders: DataFrame) -> DataFrame:
 
 def latest_order(orders: DataFrame) -> DataFrame:
     """The most recent order, one row per item."""
-    newest = orders.orderBy(F.desc_nulls_last("created_at"), F.desc("order_id")).limit(1)
+    # Found by its id first, so that only this one document is shuffled.
+    newest = orders.where(F.col("order_id") == orders.agg(_newest_id()).first()[0])
     return with_item_rows(with_document(newest)).select(
         "order_id",
         "line_no",
@@ -135,8 +136,7 @@ def store_audit(store: DataFrame, orders: DataFrame, listed_ids: int = 10) -> Da
     ids = records_of(store).select(item_id)
     indexed_count = F.lit(store.count()).cast("bigint")
     lowest = ids.orderBy(item_id).limit(listed_ids).agg(F.sort_array(F.collect_list(item_id)))
-    newest = F.max(F.struct("created_at", "order_id"))["order_id"]
-    order_figures = orders.agg(F.struct(F.count("*").alias("order_count"), newest.alias("latest_order_id")))
+    order_figures = orders.agg(F.struct(F.count("*").alias("order_count"), _newest_id().alias("latest_order_id")))
     product_figures = ids.agg(
         F.count("*").alias("product_count"),
         F.min(item_id).alias("min_item_id"),
@@ -152,3 +152,8 @@ def store_audit(store: DataFrame, orders: DataFrame, listed_ids: int = 10) -> Da
         (indexed_count - F.col("in_range")).alias("missing_count"),
         "orders.*",
     )
+
+
+def _newest_id() -> Column:
+    """Orders without a time count as oldest, and ties go to the greatest id."""
+    return F.max(F.struct("created_at", "order_id"))["order_id"]

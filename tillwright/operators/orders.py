@@ -119,12 +119,11 @@ def item_value(item: Column, field: str) -> Column:
     return or_not_available(value) if ITEM_FIELDS[field] == "string" else value
 
 
-def order_summaries(orders: DataFrame, *extra: str) -> DataFrame:
+def order_summaries(orders: DataFrame) -> DataFrame:
     """Each order for display: from its document if that is valid, else from its flat fields, as `source` says."""
     valid, flat = F.isnotnull("document"), flat_values()
     return with_document(orders).select(
         "order_id",
-        *extra,
         F.when(valid, "document").otherwise("flat").alias("source"),
         *(F.when(valid, value).otherwise(flat[name]).alias(name) for name, value in document_values().items()),
     )

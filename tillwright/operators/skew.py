@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwright.session import GROUP_ROWS, shuffle_width
+from tillwright.session import BROADCAST_ROWS, GROUP_ROWS, shuffle_width
 
 # Any key beyond the heaviest thousand holds less than a thousandth of the rows.
 _MAX_HOT_KEYS = 1_000
@@ -19,6 +19,14 @@ def has_at_most(rows: DataFrame, limit: int) -> bool:
     return not rows.select().offset(limit).take(1)
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Ahead of a join with `wanted`: skip the rows of other keys in the scan, if `wanted` is small enough to broadcast."""
+    keys = wanted.select(key)
+    if not has_at_most(keys, BROADCAST_ROWS.of(rows.sparkSession)):
+        return rows
+    return rows.join(F.broadcast(keys), key, "left_semi")
+
+
 def spread(scanned: DataFrame, by: str) -> DataFrame:
     """Deal a scan of few partitions out to all cores, ahead of costly work per row. A large scan isn't shuffled."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism

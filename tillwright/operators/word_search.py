@@ -9,7 +9,7 @@ from tillwright.functions.text import words
 from tillwright.operators.ranking import first_per_group, top_per_group
 from tillwright.operators.search import wanted_hits
 from tillwright.operators.skew import salted_join
-from tillwright.session import GROUP_ROWS, shuffle_width
+from tillwright.session import BROADCAST_ROWS, shuffle_width
 from tillwright.sources.scratch import materialize
 
 # The context window of the text encoder, which word search shares so that the two are comparable.
@@ -26,7 +26,7 @@ def description_search(requests: DataFrame, described: DataFrame, max_tokens: in
     asked = requests.withColumn("k", wanted_hits()).where(F.col("k") >= 1)
     terms = materialize(_word_counts(asked, ["query_id", "k"], "query_text", max_tokens, "query"))
     term_count, most_wanted = terms.agg(F.count("*"), or_zero(F.max("k"))).first()
-    few_terms = term_count <= GROUP_ROWS.of(requests.sparkSession)
+    few_terms = term_count <= BROADCAST_ROWS.of(requests.sparkSession)
 
     vocabulary = F.broadcast(terms) if few_terms else terms.select("word").distinct()
     profiled = (

@@ -14,8 +14,8 @@ from tillwright.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
-# Readers of the folder skip a name that starts with an underscore.
-REPORT_FILE = "_report.json"
+CHUNKS_FOLDER = "chunks"
+REPORT_FILE = "report.json"
 
 
 def warehouse_metrics(warehouse: Tables, rules: CatalogRules) -> DataFrame:
@@ -37,11 +37,11 @@ def warehouse_catalog(warehouse: Tables, rules: CatalogRules) -> DataFrame:
 def export_catalog(
     warehouse: Tables, output_folder: str, rules: CatalogRules, chunk_rows: int = CHUNK_ROWS
 ) -> DataFrame:
-    """Replace the export in `output_folder`, add a report of totals, classes and top products, and return its rows."""
+    """Replace the chunks in `output_folder` and the report of totals, classes and top products; return the rows."""
     ranked = catalog.ranked_catalog(warehouse_catalog(warehouse, rules), chunk_rows)
     _, totals, classes, top = concurrently(
         warehouse.spark,
-        lambda: write_chunks(ranked, output_folder),
+        lambda: write_chunks(ranked, f"{output_folder}/{CHUNKS_FOLDER}"),
         lambda: catalog_reports.catalog_kpis(ranked).first(),
         lambda: catalog_reports.class_distribution(ranked).collect(),
         lambda: catalog_reports.top_products(ranked).collect(),

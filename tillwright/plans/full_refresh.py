@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwright.operators.catalog import CHUNK_ROWS, CatalogRules
 from tillwright.operators.encoding import DEFAULT_ENCODER, TextEncoder
 from tillwright.operators.scaling import FEATURES
-from tillwright.plans.catalog_export import export_catalog
+from tillwright.plans.catalog_export import CHUNKS_FOLDER, export_catalog
 from tillwright.plans.catalog_publish import publish_catalog, read_published_catalog
 from tillwright.plans.index_build import SearchStore
 from tillwright.sources import files
@@ -53,7 +53,7 @@ def refresh_from_warehouse(
     export, cleaned, store = f"{output_folder}/export", f"{output_folder}/catalog", SearchStore(spark, output_folder)
     stages = {
         "export": lambda: export_catalog(warehouse, export, rules, chunk_rows),
-        "clean": lambda: publish_catalog(spark, export, cleaned, "export"),
+        "clean": lambda: publish_catalog(spark, f"{export}/{CHUNKS_FOLDER}", cleaned, "export"),
         "index": lambda: store.publish(read_published_catalog(spark, cleaned), encoder),
     }
 

@@ -18,7 +18,7 @@ from tillwright.sources.vector_index import warn_of_wrong_dimensions
 
 
 def answer_requests(store: DataFrame, requests: DataFrame, output_folder: str) -> DataFrame:
-    """Write one JSON response per request, and return the same answers as rows.
+    """Replace `responses` in the folder by one JSON line per request, and return the same answers as rows.
 
     Nothing is caught here: a failure ends the job rather than reading as a search without results.
     """
@@ -27,7 +27,7 @@ def answer_requests(store: DataFrame, requests: DataFrame, output_folder: str) -
         lambda: materialize(search.search_answers(requests, search.search_hits(requests, store))),
         lambda: warn_of_wrong_dimensions(store, "embedding"),
     )
-    search.search_responses(answers).write.mode("overwrite").json(output_folder)
+    search.search_responses(answers).write.mode("overwrite").json(f"{output_folder}/responses")
     return answers
 
 

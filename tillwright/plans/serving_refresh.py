@@ -5,16 +5,15 @@ from pyspark.sql import DataFrame
 from tillwright.operators import serving
 from tillwright.operators.cleaning import clean_products
 from tillwright.sources.scratch import materialize
-from tillwright.sources.tables import replace_table
 
 
-def refresh_records(store: DataFrame, cells: DataFrame, output_table: str) -> DataFrame:
-    """Write the refreshed store to `output_table`, and return what happened to each record.
+def refresh_records(store: DataFrame, cells: DataFrame, new_table: str) -> DataFrame:
+    """Write the refreshed store to a path that doesn't exist yet, and return what happened to each record.
 
     The table that is being served stays whole until its readers are pointed at the new one.
     Inserted items have no embedding yet.
     """
     products = materialize(clean_products(cells).select("product_id", "row_no", *serving.RECORD_FIELDS))
     changes = materialize(serving.record_changes(store, products))
-    replace_table(serving.apply_changes(store, changes), output_table)
+    serving.apply_changes(store, changes).write.parquet(new_table)
     return serving.change_summary(changes)

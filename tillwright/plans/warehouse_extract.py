@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwright.session import concurrently
+from tillwright.sources import files
 from tillwright.sources.database import Database
 from tillwright.sources.schemas import WAREHOUSE_TABLES, schema_of
 from tillwright.sources.tables import Tables, replace_table
@@ -18,6 +19,8 @@ def extract_warehouse(source: Database | Tables, output_folder: str) -> DataFram
     Every schema is checked before any table is written.
     """
     spark, landing = source.spark, Tables(source.spark, output_folder)
+    if isinstance(source, Tables) and files.is_same_path(spark, source.folder, output_folder):
+        raise ValueError("The tables can't be landed in the folder that they are read from.")
     checked = concurrently(spark, *(partial(_checked, source, name) for name in WAREHOUSE_TABLES))
     loads = (partial(_land, table, name, landing) for table, name in zip(checked, WAREHOUSE_TABLES, strict=True))
     return reduce(DataFrame.unionByName, concurrently(spark, *loads))

@@ -19,5 +19,5 @@ CHAT_LINK_BASE = f"https://chat.invalid/{SELLER_CONTACT}?text="
 
 
 def open_tables(spark: SparkSession, data_dir: str) -> Tables:
-    """The input tables, in a session that has the library's tuning defaults."""
+    """The input tables, in a session that has the library's default options."""
     return Tables(apply_defaults(spark), data_dir)

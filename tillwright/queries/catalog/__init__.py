@@ -103,7 +103,7 @@ def warehouse_to_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def serving_refresh_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the live records in line with the catalog file, keeping their item ids."""
     tables = open_tables(spark, data_dir)
-    return refresh_records(tables["product_store"], tables["catalog_feed"], scratch_folder(spark, "store"))
+    return refresh_records(tables["product_store"], tables["catalog_feed"], f"{scratch_folder(spark, 'store')}/items")
 
 
 def category_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +127,6 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _feed_files(spark: SparkSession, data_dir: str) -> str:
     """A folder that holds the catalog feed, cell for cell, as CSV files."""
-    folder = scratch_folder(spark, "feed")
+    folder = f"{scratch_folder(spark, 'feed')}/files"
     write_csv(spread(open_tables(spark, data_dir)["catalog_feed"], "row_no"), folder)
     return folder

@@ -23,6 +23,8 @@ class Limit:
 
 # A key with more rows than this is hot, and is spread over many tasks.
 GROUP_ROWS = Limit("spark.tillwright.maxGroupRows", 100_000)
+# Most rows of a few short columns that are broadcast.
+BROADCAST_ROWS = Limit("spark.tillwright.maxBroadcastRows", 200_000)
 # Most vectors that are broadcast, or that one side of a scoring task holds: 6 MB at 389 floats each.
 BLOCK_VECTORS = Limit("spark.tillwright.maxBlockVectors", 4_096)
 # Approximate search splits a cell that holds more vectors than this.
@@ -47,18 +49,22 @@ def build_session(
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Fill in the tuning options that the session leaves unset. None of them changes a result."""
+    """Fill in the SQL options below, where the session leaves them unset."""
     cores = str(spark.sparkContext.defaultParallelism)
     defaults = {
         # Split a skewed join even when the next step has to shuffle again.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # JSON parsing and vector scoring cost much per byte, so small shuffles stay parallel.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        # A sketch or vector sum per subcategory and year is a few hundred small buffers, which need no sort.
+        "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
         # The JVM never compiles a longer method, so Spark should split such generated code instead.
         "spark.sql.codegen.hugeMethodLimit": "8000",
         # Listing a table's folders, and taking its first rows, each start with one full wave of tasks.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
         "spark.sql.limit.initialNumPartitions": cores,
+        # JSON that repeats a key is valid, and its last value counts.
+        "spark.sql.variant.allowDuplicateKeys": "true",
     }
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:

@@ -21,8 +21,8 @@ _READ_OPTIONS = _DIALECT | {
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Replace a folder of CSV files, one per partition."""
-    rows.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(folder)
+    """Write a new folder of CSV files, one per partition."""
+    rows.write.options(**_WRITE_OPTIONS).csv(folder)
 
 
 def write_chunks(catalog: DataFrame, folder: str) -> None:

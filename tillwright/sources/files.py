@@ -17,6 +17,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_same_path(spark: SparkSession, first: str, second: str) -> bool:
+    resolved = (resolve(spark, path) for path in (first, second))
+    return len({file_system.makeQualified(location).toString() for file_system, location in resolved}) == 1
+
+
 def is_complete(spark: SparkSession, table: str) -> bool:
     """Whether a Spark write to this folder has committed."""
     return exists(spark, f"{table}/_SUCCESS")
