@@ -68,7 +68,8 @@ def test_files_may_have_a_byte_order_mark_but_not_another_header(spark, tmp_path
 
 
 def test_one_failing_value_keeps_only_its_column_wide(spark):
-    table = frame(spark, "product_id bigint, stock bigint, margin_pct double", [(2**31 - 1, None, 1e39), (-5, 2**31, 1.0)])
+    rows = [(2**31 - 1, None, 1e39), (-5, 2**31, 1.0)]
+    table = frame(spark, "product_id bigint, stock bigint, margin_pct double", rows)
     report = cleaning.narrowing_report(table)
     assert values(report, "column_name", "null_count", "failed_count", "narrowed") == [
         ("margin_pct", 0, 1, False),
@@ -140,7 +141,7 @@ def test_scaler_uses_the_population_deviation_and_zero_for_what_is_absent(spark)
 
 def test_a_refresh_keeps_item_ids_and_a_second_changes_nothing(spark, tmp_path):
     def item(item_id: int, product_id: int | None, price: int = 10) -> dict:
-        return {"item_id": item_id, "product_id": product_id, **LABELS, "list_price": Decimal(price), "embedding": [1.0]}
+        return LABELS | {"item_id": item_id, "product_id": product_id, "list_price": Decimal(price), "embedding": [1]}
 
     store = frame(spark, "product_store", [item(0, 1), item(1, 2, 11), item(2, 1), item(3, 9), item(6, None)])
     feed = frame(spark, "catalog_feed", [feed_row(1, 1), feed_row(2, 2), feed_row(3, 5), feed_row(4, 4)])

@@ -103,8 +103,6 @@ def test_json_values_are_never_converted(spark):
 def test_a_time_that_the_session_zone_skips_is_written_unchanged(spark):
     skipped = [datetime(2025, 9, 7, 0, 30, 5, 999_999)]
     assert evaluate(spark, times.iso_seconds(F.col("x")), skipped, "timestamp_ntz") == ["2025-09-07T00:30:05"]
-    seconds = F.unix_seconds(times.as_utc_instant(F.col("x")))
-    assert evaluate(spark, seconds, skipped, "timestamp_ntz") == [1_757_205_005]
 
 
 def test_a_usable_vector_has_its_width_and_only_finite_values(spark):

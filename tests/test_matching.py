@@ -175,9 +175,7 @@ def test_suggestions_are_accurate_and_ignore_partitioning(spark, small_tables):
 
 
 def test_a_label_never_vouches_for_itself(spark):
-    rows = [
-        {"item_id": number, "product_id": number, "subcategory": "Lamps" if number == 0 else None, "embedding": [1.0] * 389}
-        for number in range(30)
-    ]
+    rows = [{"item_id": number, "product_id": number, "embedding": [1.0] * 389} for number in range(30)]
+    rows[0]["subcategory"] = "Lamps"
     suggestions = records(recommendations.subcategory_suggestions(frame(spark, "product_store", rows)), "item_id")
     assert [row["suggested_subcategory"] for row in suggestions] == [None] + ["Lamps"] * 29

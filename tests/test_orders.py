@@ -140,7 +140,7 @@ def test_a_chat_order_is_stored_once_with_its_document_and_indexes(spark, tmp_pa
         "created_at": "2025-11-02T09:04:00.000000",
         "seller_contact": "000000009",
     }
-    indexed = [values(spark.read.parquet(str(tmp_path / name)), "*") for name in ("by_date", "by_customer", "by_amount")]
+    indexed = [values(spark.read.parquet(f"{tmp_path}/by_{name}"), "*") for name in ("date", "customer", "amount")]
     assert [row[1:] for (row,) in indexed] == [(1, date(2025, 11, 2)), ("ana_ruiz", 1, 1), (1, Decimal("48.98"))]
 
 

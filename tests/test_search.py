@@ -119,7 +119,8 @@ def test_the_built_index_holds_each_product_in_its_best_cell(spark, small_tables
 
 def test_a_stopped_refresh_resumes_and_leaves_orders_alone(spark, tmp_path):
     def warehouse(name: str) -> Tables:
-        row = {"product_id": 1, "product_code": "C", "product_name": name, "subcategory_id": 1, "list_price": Decimal(5)}
+        row = {"product_id": 1, "product_code": "C", "product_name": name, "subcategory_id": 1}
+        row["list_price"] = Decimal(5)
         labels = {"product_subcategory": [(1, 1, "Lamps")], "product_category": [(1, "Accessories")]}
         return Tables(spark, write_tables(tmp_path / "in", product=[row], **labels))
 
@@ -137,7 +138,8 @@ def test_a_stopped_refresh_resumes_and_leaves_orders_alone(spark, tmp_path):
 
 
 def test_trained_cells_are_close_to_converged_k_means(spark, small_tables):
-    vectors, trained = stored_vectors(spark, small_tables), records(search.vector_cluster(spark, small_tables), "cell_id")
+    vectors = stored_vectors(spark, small_tables)
+    trained = records(search.vector_cluster(spark, small_tables), "cell_id")
     centroids = np.array([row["centroid"] for row in trained])
     assert [row["item_count"] for row in trained] == cell_sizes(vectors, centroids) and len(trained) == 50
 
@@ -225,5 +227,6 @@ def test_live_search_orders_what_the_new_index_finds(spark, tmp_path):
         command(5, "collect_customer_data", raw_input="ana ruiz, 000111222"),
         command(6, "confirm_order"),
     ]
-    lines = shopping.chat_orders_live_search(spark, write_tables(tmp_path, catalog_feed=feed, chat_commands=log + log[:1]))
+    folder = write_tables(tmp_path, catalog_feed=feed, chat_commands=log + log[:1])
+    lines = shopping.chat_orders_live_search(spark, folder)
     assert values(lines, "item_id", "name", "quantity", "total_amount") == [(1, "Dome", 2, 60)]

@@ -26,7 +26,7 @@ def to_cents(amount: Column | str) -> Column:
 def quotient_to_cents(dividend: Column, divisor: Column) -> Column:
     """The exact quotient of two decimals with two decimals, or null for a zero divisor.
 
-    Decimal division already rounds at its own scale, which can push a value onto a half.
+    A decimal quotient is already rounded at its own scale, which can push a value onto a half.
     Taking the remainder off first cuts the quotient at three decimals instead.
     """
     scaled = dividend * 1000

@@ -16,8 +16,3 @@ def local_time(moment: datetime) -> Column:
 def iso_seconds(moment: Column) -> Column:
     """A time written like 2025-01-31T09:05:00, with its fraction cut."""
     return F.translate(F.substring(moment.cast("string"), 1, SECONDS_WIDTH), " ", "T")
-
-
-def as_utc_instant(moment: Column) -> Column:
-    """The TIMESTAMP, to the second, at which a UTC clock shows this time. Watermarks need one."""
-    return F.timestamp_seconds((moment - local_time(datetime(1970, 1, 1))).cast("bigint"))

@@ -64,7 +64,8 @@ class TextEncoder:
             model = load(max_tokens)
             for batch in batches:
                 texts = batch.to_pylist()
-                vectors = np.concatenate([model(texts[at : at + batch_size]) for at in range(0, len(texts), batch_size)])
+                starts = range(0, len(texts), batch_size)
+                vectors = np.concatenate([model(texts[start : start + batch_size]) for start in starts])
                 if vectors.shape != (len(texts), TEXT_WIDTH) or not np.isfinite(vectors).all():
                     raise ValueError(f"The encoder must return {TEXT_WIDTH} finite values per text.")
                 yield to_lists(unit_rows(vectors).astype(np.float32))

@@ -58,7 +58,8 @@ def _train_children(items: DataFrame, crowded: DataFrame, limit: int) -> DataFra
     sample = items.join(crowded.withColumn("children", children), "cell").where(drawn)
 
     def train(rows: pa.Table) -> pa.Table:
-        centroids = cluster_sample(to_matrix(rows.sort_by("item_id")["vector"], np.float32), rows["children"][0].as_py())
+        vectors = to_matrix(rows.sort_by("item_id")["vector"], np.float32)
+        centroids = cluster_sample(vectors, rows["children"][0].as_py())
         cell = np.full(len(centroids), rows["cell"][0].as_py())
         return pa.table({"cell": cell, "child": np.arange(len(centroids)), "vector": to_lists(centroids)})
 

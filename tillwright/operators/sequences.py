@@ -95,8 +95,11 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **figure
 
 
 def _accumulate(rows: DataFrame, keys: Sequence[str], order: Sequence[str], figures: dict[str, Figure]) -> DataFrame:
-    window = f"partition by {', '.join(keys)} order by {', '.join(order)} rows between unbounded preceding and"
-    columns = {name: f"{figure.along.format(own=name)} over ({window} {figure.up_to})" for name, figure in figures.items()}
+    window = f"partition by {', '.join(keys)} order by {', '.join(order)}"
+    columns = {
+        name: f"{figure.along.format(own=name)} over ({window} rows between unbounded preceding and {figure.up_to})"
+        for name, figure in figures.items()
+    }
     return with_sql(rows, **columns)
 
 
@@ -111,8 +114,8 @@ def _whole_keys(rows: DataFrame, key: str, order: Sequence[str], drop_copies: bo
         return rows
     # Copies are neighbors in the sort that the steps need anyway.
     place = ", ".join(order)
-    marked = with_sql(rows, _repeats=f"struct({place}) <=> lag(struct({place})) over (partition by {key} order by {place})")
-    return marked.where("not _repeats").drop("_repeats")
+    repeats = f"struct({place}) <=> lag(struct({place})) over (partition by {key} order by {place})"
+    return with_sql(rows, _repeats=repeats).where("not _repeats").drop("_repeats")
 
 
 def _sliced_keys(rows: DataFrame, key: str, order: Sequence[str], drop_copies: bool) -> DataFrame:

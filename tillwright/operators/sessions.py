@@ -48,7 +48,7 @@ _LINE = ["session_id", "epoch", "item_id"]
 
 
 def session_events(log: DataFrame, whole_word: bool = False, with_term: bool = False) -> DataFrame:
-    """The first step: turn commands into the events that the others work on."""
+    """Turn commands into the events that the steps work on. `with_term` adds each search's normalized `term`."""
     parsed = with_contact(parse_commands(log)).withColumn("agrees", reads_as_confirmation("text", whole_word))
     if with_term:
         is_search = (F.col("tool") == commands.SEARCH) & (F.col("status") == "ok")
@@ -76,7 +76,8 @@ def session_events(log: DataFrame, whole_word: bool = False, with_term: bool = F
         contact="if(action = 'contact', struct(contact.name, contact.phone, ts as collected_at), null)",
         ticket=f"if({_ASKS}, concat('{ORDER_PREFIX}', {time_digits}, '-', session_id, '-', command_id), null)",
     )
-    return events.drop("received_at", "tool", "arguments", "status", "agrees", *commands.ARGUMENTS.keys() - {"quantity"})
+    spent_arguments = commands.ARGUMENTS.keys() - EVENT_FIELDS.keys()
+    return events.drop("received_at", "tool", "arguments", "status", "agrees", *spent_arguments)
 
 
 def cart_commands(log: DataFrame) -> DataFrame:
@@ -88,9 +89,16 @@ def does(*actions: str) -> Column:
     return F.col("action").isin(*actions)
 
 
-def replay(log: DataFrame, steps: Sequence[Step], hot: Sequence[int] | None = None) -> DataFrame:
-    """Run this module's steps over each session's commands, in order and each command once."""
-    return in_sequence(log, "session_id", SESSION_ORDER, steps, drop_copies=True, hot=hot)
+def replay(log: DataFrame, steps: Sequence[Step], whole_word: bool = False, with_term: bool = False) -> DataFrame:
+    """Run this module's steps over each session's commands, in order and each command once.
+
+    Commands are parsed after the shuffle, where the work is spread evenly and the copies are gone.
+    """
+    return replay_events(log, [partial(session_events, whole_word=whole_word, with_term=with_term), *steps])
+
+
+def replay_events(events: DataFrame, steps: Sequence[Step], hot: Sequence[int] | None = None) -> DataFrame:
+    return in_sequence(events, "session_id", SESSION_ORDER, steps, drop_copies=True, hot=hot)
 
 
 def resolve_hits(events: DataFrame) -> DataFrame:
@@ -209,10 +217,11 @@ def snapshot_orders(parts: DataFrame) -> DataFrame:
     return stood.where("order_id is not null")
 
 
-HIT_STEPS = (session_events, resolve_hits, forget_hits)
-CART_STEPS = (*HIT_STEPS, open_lines, track_carts)
+HIT_STEPS = (resolve_hits, forget_hits)
+ADD_STEPS = (*HIT_STEPS, open_lines)
+CART_STEPS = (*ADD_STEPS, track_carts)
 LINE_STEPS = (*CART_STEPS, track_lines)
-TERM_STEPS = (partial(session_events, with_term=True), resolve_hits, forget_hits, open_lines)
+ORDER_STEPS = (*CART_STEPS, keep_order_parts, track_lines, snapshot_orders)
 
 
 def ordered_lines(snapshots: DataFrame) -> DataFrame:
@@ -236,5 +245,4 @@ def ordered_lines(snapshots: DataFrame) -> DataFrame:
 
 def chat_order_lines(log: DataFrame, whole_word: bool = False) -> DataFrame:
     """The lines of every order that the log confirms. The cart survives, so it can be ordered again."""
-    to_events = partial(session_events, whole_word=whole_word)
-    return ordered_lines(replay(log, (to_events, *CART_STEPS[1:], keep_order_parts, track_lines, snapshot_orders)))
+    return ordered_lines(replay(log, ORDER_STEPS, whole_word))

@@ -20,17 +20,17 @@ def has_at_most(rows: DataFrame, limit: int) -> bool:
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Ahead of a join with `wanted`: skip the rows of other keys in the scan, if `wanted` is small enough to broadcast."""
+    """Ahead of a join with `wanted`: skip the rows of other keys in the scan, if its keys can be broadcast."""
     keys = wanted.select(key)
     if not has_at_most(keys, BROADCAST_ROWS.of(rows.sparkSession)):
         return rows
     return rows.join(F.broadcast(keys), key, "left_semi")
 
 
-def spread(scanned: DataFrame, by: str) -> DataFrame:
+def spread(scanned: DataFrame) -> DataFrame:
     """Deal a scan of few partitions out to all cores, ahead of costly work per row. A large scan isn't shuffled."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores, by) if 2 * scanned.rdd.getNumPartitions() <= cores else scanned
+    return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() <= cores else scanned
 
 
 def hot_keys(rows: DataFrame, key: str) -> list[Any]:

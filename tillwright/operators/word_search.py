@@ -59,12 +59,15 @@ def description_search(requests: DataFrame, described: DataFrame, max_tokens: in
     return best(candidates, "product_id").select("query_id", "rank", "product_id", "score")
 
 
-def learn_lexicon(searches: DataFrame, min_searches: int = 2, min_strength: float = 0.3) -> DataFrame:
+def learn_lexicon(
+    searches: DataFrame, min_searches: int = 2, min_strength: float = 0.3, min_share: float = 0.6
+) -> DataFrame:
     """For each word that shoppers search by, the word of product names that it goes with most.
 
     `searches` has a `query` and the `hits` that it showed. Strength is the Dice coefficient of the two
     words over those searches, a standard measure for aligning words across languages (Smadja et al., 1996).
-    Only a search's best hit is read, and numbers are no words.
+    The meaning must also name the best hit of `min_share` of the word's searches, which leaves
+    out words like "de" that go with many products. Numbers are no words.
     """
 
     def vocabulary(text: Column) -> Column:
@@ -86,14 +89,17 @@ def learn_lexicon(searches: DataFrame, min_searches: int = 2, min_strength: floa
         .join(asked.groupBy("word").agg(F.sum("count").alias("asked")), "word")
         .join(shown.groupBy("meaning").agg(F.sum("count").alias("shown")), "meaning")
         .withColumn("strength", 2 * F.col("searches") / (F.col("asked") + F.col("shown")))
-        .where(F.col("strength") >= min_strength)
+        .where((F.col("strength") >= min_strength) & (F.col("searches") / F.col("asked") >= min_share))
     )
     strongest = first_per_group(together, ["word"], [F.desc("strength"), "meaning"])
     return strongest.select("word", "meaning", "searches", "strength")
 
 
-def with_meanings(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Add `expanded` to a table of distinct `query` texts: the text, then what its words mean in the catalog."""
+def with_meanings(texts: DataFrame, lexicon: DataFrame, weight: int = 2) -> DataFrame:
+    """Add `expanded` to a table of distinct `query` texts: what its words mean in the catalog, then the text.
+
+    A meaning tends to name the kind of product. It is repeated `weight` times to count for more than a color.
+    """
     translations = lexicon.where(F.col("word") != F.col("meaning")).select("word", "meaning")
     used = texts.select("query", F.explode(F.array_distinct(words("query"))).alias("word"))
     meanings = (
@@ -101,8 +107,8 @@ def with_meanings(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
         .groupBy("query")
         .agg(F.sort_array(F.collect_set("meaning")).alias("meanings"))
     )
-    expanded = texts.join(meanings, "query", "left").withColumn("expanded", F.concat_ws(" ", "query", "meanings"))
-    return expanded.drop("meanings")
+    expanded = F.concat_ws(" ", *["meanings"] * weight, "query")
+    return texts.join(meanings, "query", "left").withColumn("expanded", expanded).drop("meanings")
 
 
 def _word_counts(texts: DataFrame, keys: list[str], column: str, max_tokens: int | None, side: str) -> DataFrame:

@@ -128,5 +128,5 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 def _feed_files(spark: SparkSession, data_dir: str) -> str:
     """A folder that holds the catalog feed, cell for cell, as CSV files."""
     folder = f"{scratch_folder(spark, 'feed')}/files"
-    write_csv(spread(open_tables(spark, data_dir)["catalog_feed"], "row_no"), folder)
+    write_csv(spread(open_tables(spark, data_dir)["catalog_feed"]), folder)
     return folder

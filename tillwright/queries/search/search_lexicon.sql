@@ -16,5 +16,5 @@ FROM pairs
 JOIN (SELECT word, count(*) AS asked FROM (SELECT unnest(sides[1]) AS word FROM examples) GROUP BY 1) USING (word)
 JOIN (SELECT meaning, count(*) AS shown FROM (SELECT unnest(sides[2]) AS meaning FROM examples) GROUP BY 1)
     USING (meaning)
-WHERE searches >= 2 AND strength >= 0.3
+WHERE searches >= 2 AND strength >= 0.3 AND searches / asked >= 0.6
 QUALIFY row_number() OVER (PARTITION BY word ORDER BY strength DESC, meaning) = 1

@@ -14,7 +14,7 @@ from tillwright.queries import SELLER_CONTACT, open_tables, search
 from tillwright.sources.order_store import OrderStore
 from tillwright.sources.scratch import scratch_folder
 from tillwright.streaming import sessions as session_streams
-from tillwright.streaming.commands import ingest_commands, read_commands, read_quarantine
+from tillwright.streaming.commands import LandedCommands
 from tillwright.streaming.runner import backfill
 from tillwright.streaming.sessions import Publisher, SessionJob
 
@@ -77,7 +77,8 @@ def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_term_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What shoppers search for, and what comes of it."""
-    return session_reports.search_term_report(replay(cart_commands(_log(spark, data_dir)), sessions.TERM_STEPS))
+    replayed = replay(cart_commands(_log(spark, data_dir)), sessions.ADD_STEPS, with_term=True)
+    return session_reports.search_term_report(replayed)
 
 
 def oversold_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,10 +125,9 @@ def cart_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def command_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into a typed table and a quarantine, and return both."""
-    landed, checkpoint = scratch_folder(spark, "commands"), scratch_folder(spark, "checkpoint")
-    ingest = partial(ingest_commands, output_folder=landed, checkpoint_folder=checkpoint, horizon="1 hour")
-    backfill(_log(spark, data_dir), "received_at", ingest)
-    return read_commands(spark, landed).unionByName(read_quarantine(spark, landed), allowMissingColumns=True)
+    landed, checkpoint = LandedCommands(spark, scratch_folder(spark, "commands")), scratch_folder(spark, "checkpoint")
+    backfill(_log(spark, data_dir), "received_at", partial(landed.start, checkpoint_folder=checkpoint))
+    return landed.commands().unionByName(landed.quarantine(), allowMissingColumns=True)
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:

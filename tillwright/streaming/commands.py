@@ -1,58 +1,71 @@
 """Landing the command stream as a typed table, with a quarantine beside it."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwright.functions.times import as_utc_instant
+from tillwright.functions.times import local_time
 from tillwright.operators.commands import ARGUMENTS, parse_commands
-from tillwright.sources.tables import read_if_present
+from tillwright.sources import files
+from tillwright.sources.tables import empty_table, read_if_present
 from tillwright.streaming.runner import start_job
 
+_OWN_FIELDS = ("command_id", "session_id", "ts", "received_at", "tool")
 _LANDED_SCHEMA = f"""
     command_id bigint, session_id bigint, ts timestamp_ntz, received_at timestamp_ntz, tool string, status string,
-    {", ".join(f"{name} {data_type}" for name, (data_type, _, _) in ARGUMENTS.items())}, raw_arguments string"""
+    {", ".join(f"{name} {data_type}" for name, (data_type, _, _) in ARGUMENTS.items())}, raw_arguments string,
+    received_on date, batch_id bigint, landed_in string"""
 
 
-def ingest_commands(
-    log: DataFrame, output_folder: str, checkpoint_folder: str, horizon: str | None = None, interval: str | None = None
-) -> StreamingQuery:
-    """Append each command once: to the partition `landed_in=commands` if it is ok, else to `landed_in=quarantine`.
+@dataclass(frozen=True)
+class LandedCommands:
+    """A Parquet table partitioned by day of receipt, by batch, and into `commands` and `quarantine`.
 
-    By default every id is remembered. If the source delivers in `received_at` order to within a
-    `horizon` such as "1 hour", older ids are forgotten, as copies of a command share that time.
-    A command's own `ts` may be as late as it likes.
+    Copies of a command share their `received_at`, so a batch finds its repeats among the few
+    files of its own time span. A watermark would bound the work too, but lose a file that comes late.
     """
-    if horizon:
-        log = log.withColumn("logged_at", as_utc_instant(F.col("received_at"))).withWatermark("logged_at", horizon)
-    unique = log.dropDuplicates(["command_id", "logged_at"] if horizon else ["command_id"])
-    ok = F.col("status") == "ok"
-    landed = parse_commands(unique).select(
-        "command_id",
-        "session_id",
-        "ts",
-        "received_at",
-        "tool",
-        "status",
-        *ARGUMENTS,
-        F.when(~ok, F.col("arguments")).alias("raw_arguments"),
-        F.when(ok, "commands").otherwise("quarantine").alias("landed_in"),
-    )
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("landed_in").parquet(f"{output_folder}/batch_id={batch_id}")
 
-    return start_job(landed, land, checkpoint_folder, interval)
+    spark: SparkSession
+    folder: str
 
+    def start(self, log: DataFrame, checkpoint_folder: str, interval: str | None = None) -> StreamingQuery:
+        return start_job(log.select(*_OWN_FIELDS, "arguments"), self._land, checkpoint_folder, interval)
 
-def read_commands(spark: SparkSession, folder: str) -> DataFrame:
-    return _read_landed(spark, folder, "commands").drop("raw_arguments")
+    def commands(self) -> DataFrame:
+        """The well-formed commands with their typed arguments."""
+        return self._read("commands").select(*_OWN_FIELDS, "status", *ARGUMENTS)
 
+    def quarantine(self) -> DataFrame:
+        """The unknown and malformed commands, with their arguments as they came."""
+        return self._read("quarantine").select(*_OWN_FIELDS, "status", "raw_arguments")
 
-def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return _read_landed(spark, folder, "quarantine").drop(*ARGUMENTS)
+    def _land(self, batch: DataFrame, batch_id: int) -> None:
+        first, last = batch.agg(F.min("received_at"), F.max("received_at")).first()
+        if first is None:
+            return
+        days = [
+            f"{self.folder}/{name}"
+            for name in files.list_names(self.spark, self.folder)
+            if f"received_on={first.date()}" <= name <= f"received_on={last.date()}"
+        ]
+        reader = self.spark.read.schema(_LANDED_SCHEMA).option("basePath", self.folder)
+        nearby = reader.parquet(*days) if days else empty_table(self.spark, _LANDED_SCHEMA)
+        in_span = F.col("received_at").between(local_time(first), local_time(last))
+        known = nearby.where(in_span & (F.col("batch_id") < batch_id)).select("command_id", "batch_id")
 
+        # Spark would move an anti join ahead of the deduplication, and shuffle every copy.
+        unseen = batch.dropDuplicates(["command_id"]).join(known, "command_id", "left").where(F.isnull("batch_id"))
+        ok = F.col("status") == "ok"
+        partitions = {
+            "received_on": F.col("received_at").cast("date"),
+            "batch_id": F.lit(batch_id),
+            "landed_in": F.when(ok, "commands").otherwise("quarantine"),
+        }
+        landed = parse_commands(unseen).withColumns({"raw_arguments": F.when(~ok, F.col("arguments")), **partitions})
+        writer = landed.drop("arguments").write.partitionBy(*partitions)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder)
 
-def _read_landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    landed = read_if_present(spark, folder, f"{_LANDED_SCHEMA}, batch_id bigint, landed_in string")
-    return landed.where(F.col("landed_in") == table).drop("batch_id", "landed_in")
+    def _read(self, table: str) -> DataFrame:
+        return read_if_present(self.spark, self.folder, _LANDED_SCHEMA).where(F.col("landed_in") == table)
