@@ -14,7 +14,7 @@ from tillwright.operators.scaling import Scaler, fit_scaler
 from tillwright.operators.velocity import estimated_speed_bins, with_sales_velocity
 from tillwright.plans.catalog_publish import publish_catalog, read_catalog_files
 from tillwright.plans.serving_refresh import refresh_records
-from tillwright.session import GROUP_ROWS
+from tillwright.session import SUMMARY_ROWS
 from tillwright.sources.catalog_csv import write_csv
 from tillwright.sources.schemas import schema_of
 from tillwright.sources.tables import read_table
@@ -96,9 +96,9 @@ def test_publishing_replaces_the_table_and_keeps_money_exact(spark, tmp_path):
     assert manifest["run_time"]
 
 
-@pytest.mark.parametrize("limit", [GROUP_ROWS.default, 5])
+@pytest.mark.parametrize("limit", [SUMMARY_ROWS.default, 5])
 def test_sales_speeds_agree_with_pandas(spark, configure, limit):
-    configure(GROUP_ROWS, limit)
+    configure(SUMMARY_ROWS, limit)
     units = np.random.default_rng(2).integers(-5, 60, 203).tolist()
     bins = [row["bin"] for row in records(with_sales_velocity(sold(spark, [*units, None])), "product_id")]
     assert bins == [*pd.qcut(units, 5, labels=False).tolist(), None]
@@ -139,6 +139,11 @@ def test_scaler_uses_the_population_deviation_and_zero_for_what_is_absent(spark)
     assert set(values(fit_scaler(products.limit(0)), "row_count", "mean", "scale")) == {(0, 0, 1)}
 
 
+def test_a_constant_feature_has_scale_one_however_it_is_partitioned(spark):
+    constants = spark.range(0, 77, numPartitions=7).selectExpr("0.1d as margin_pct", "59.14d as priority_score")
+    assert set(values(fit_scaler(constants), "scale")) == {(1,)}
+
+
 def test_a_refresh_keeps_item_ids_and_a_second_changes_nothing(spark, tmp_path):
     def item(item_id: int, product_id: int | None, price: int = 10) -> dict:
         return LABELS | {"item_id": item_id, "product_id": product_id, "list_price": Decimal(price), "embedding": [1]}

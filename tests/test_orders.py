@@ -15,7 +15,7 @@ from tillwright.operators.notifications import order_notifications
 from tillwright.plans.chat_orders import store_chat_orders
 from tillwright.queries.orders import order_store_merge
 from tillwright.queries.statements import statement
-from tillwright.session import GROUP_ROWS
+from tillwright.session import SUMMARY_ROWS
 from tillwright.sources import order_store
 from tillwright.sources.order_store import OrderStore
 
@@ -56,9 +56,9 @@ def test_statistics_of_no_orders(spark):
     assert values(order_reports.order_stats(drafts, date(2025, 1, 1)), "*") == [(0, 0, 0, None)]
 
 
-@pytest.mark.parametrize("limit", [GROUP_ROWS.default, 20], ids=["small", "contracted"])
+@pytest.mark.parametrize("limit", [SUMMARY_ROWS.default, 20], ids=["small", "contracted"])
 def test_a_long_chain_is_one_customer_and_placeholders_link_nothing(spark, configure, limit):
-    configure(GROUP_ROWS, limit)
+    configure(SUMMARY_ROWS, limit)
     chain = [
         write(n, f"A{n * 37 % 200:03}", customer_name=f"Name {n // 2}", customer_phone=f"7{(n + 1) // 2}")
         for n in range(200)
@@ -109,6 +109,7 @@ def test_a_swap_that_was_cut_short_is_finished_and_other_days_are_not_rewritten(
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(order_store, "partitioned_writer", stop_after_clearing_a_day)
         store.upsert(frame(spark, "order_writes", [write(4, "A", 2)]))
+    assert values(store.read(), "order_id", "write_id") == [("A", 4), ("B", 2), ("C", 3)]
     store.upsert(frame(spark, "order_writes", [write(5, "D", 4)]))
     assert values(store.read(), "order_id", "write_id") == [("A", 4), ("B", 2), ("C", 3), ("D", 5)]
     assert set(tmp_path.glob("orders/order_date=2025-01-03/*")) == untouched

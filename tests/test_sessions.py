@@ -7,7 +7,7 @@ from tests.support import assert_matches_statement, frame, plan_of, values, writ
 from tillwright.cli import QUERIES
 from tillwright.operators import commands, session_reports, sessions
 from tillwright.operators.contacts import with_contact
-from tillwright.session import GROUP_ROWS
+from tillwright.session import HOT_KEY_ROWS
 from tillwright.sources.scratch import materialize
 
 CONTACT_CASES = [
@@ -101,9 +101,9 @@ def test_whole_word_matching_stops_an_accidental_order(spark):
     assert counts == [1, 0]
 
 
-@pytest.mark.parametrize("limit", [GROUP_ROWS.default, 200], ids=["whole", "sliced"])
+@pytest.mark.parametrize("limit", [HOT_KEY_ROWS.default, 200], ids=["whole", "sliced"])
 def test_replay_agrees_with_applying_commands_one_by_one(spark, configure, limit):
-    configure(GROUP_ROWS, limit)
+    configure(HOT_KEY_ROWS, limit)
     rows = random_log(seed=1, size=1500)
     log, expected = frame(spark, "chat_commands", rows), Expected(rows)
     replayed = sessions.replay(log, sessions.CART_STEPS)

@@ -11,14 +11,14 @@ from tillwright.cli import QUERIES
 from tillwright.operators.ranking import number_rows, top_per_group
 from tillwright.operators.sequences import earliest, in_sequence, latest, running, total
 from tillwright.operators.skew import has_at_most, hot_keys, salted_join, with_group_size
-from tillwright.session import BROADCAST_ROWS, GROUP_ROWS
+from tillwright.session import BROADCAST_ROWS, HOT_KEY_ROWS, SUMMARY_ROWS
 
 ROWS = [(number, 0 if number % 3 == 0 else number % 40) for number in range(600)]
 
 
 @pytest.fixture
 def skewed(spark, configure):
-    configure(GROUP_ROWS, 50)
+    configure(HOT_KEY_ROWS, 50)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     return frame(spark, "id bigint, key bigint", ROWS)
@@ -33,6 +33,12 @@ def test_sizes_and_hot_keys_are_measured(skewed):
     assert hot_keys(skewed, "key") == [0]
 
 
+def test_by_default_a_key_is_hot_only_if_it_would_hold_up_a_stage(spark):
+    keys = spark.range(6_000_000).selectExpr("case when id % 3 = 0 then 0 when id % 30 = 1 then 1 else id end as key")
+    assert hot_keys(keys, "key") == [0]
+    assert hot_keys(keys.limit(1000), "key") == hot_keys(keys.limit(0), "key") == []
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_a_plain_join(spark, skewed, how):
     lookup = frame(spark, "key bigint, label string", [(0, "a"), (0, "b"), (1, "c"), (99, "d"), (None, "e")])
@@ -60,7 +66,7 @@ def test_top_rows_are_cut_before_the_shuffle(skewed):
 
 
 def test_running_figures_carry_across_slices(spark, configure):
-    configure(GROUP_ROWS, 50)
+    configure(HOT_KEY_ROWS, 50)
     dice = random.Random(3)
     rows = [(key, number, number // 150 % 2, dice.choice([None] * 12 + [-2, 5, 7])) for number, key in ROWS]
 
@@ -97,6 +103,6 @@ def test_running_figures_carry_across_slices(spark, configure):
     ],
 )
 def test_queries_are_unchanged_when_ordinary_keys_count_as_hot(spark, configure, tiny_tables, name):
-    configure(BROADCAST_ROWS, 3)
-    configure(GROUP_ROWS, 1 if name in ("order_lookup", "customer_identities") else 3)
+    for limit in (BROADCAST_ROWS, HOT_KEY_ROWS, SUMMARY_ROWS):
+        configure(limit, 1 if name in ("order_lookup", "customer_identities") else 3)
     assert_matches_statement(QUERIES[name](spark, tiny_tables), name, tiny_tables)

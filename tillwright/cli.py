@@ -109,11 +109,13 @@ def _chat_orders(spark: SparkSession, arguments: Arguments) -> None:
 
 def _stream_orders(spark: SparkSession, arguments: Arguments) -> None:
     """Store the orders of the command files that arrive in a folder."""
-    publish = orders_into(OrderStore(spark, arguments.store), arguments.seller_contact)
-    job = SessionJob(spark, publish, arguments.checkpoint, timedelta(seconds=arguments.lateness_seconds))
+    store, lateness = OrderStore(spark, arguments.store), timedelta(seconds=arguments.lateness_seconds)
+    publish = orders_into(store, arguments.seller_contact)
+    job = SessionJob(spark, publish, arguments.checkpoint, lateness, arguments.whole_word)
     job.start(read_stream(spark, arguments.inbox, "chat_commands"), arguments.interval).awaitTermination()
     if arguments.flush:
         job.flush()
+    index_orders(store)
 
 
 def _load_orders(spark: SparkSession, arguments: Arguments) -> None:
@@ -186,13 +188,13 @@ def _parser() -> argparse.ArgumentParser:
     add("answer-requests", _answer_requests, "products", "requests", "output")
 
     replay = add("chat-orders", _chat_orders, "log", "store")
-    replay.add_argument("--whole-word", action="store_true", help="don't let a word inside another confirm an order")
     stream = add("stream-orders", _stream_orders, "inbox", "store", "checkpoint")
     stream.add_argument("--interval", help='keep running, with a batch every "1 minute" for instance')
     stream.add_argument("--lateness-seconds", type=float, default=DEFAULT_LATENESS.total_seconds())
     stream.add_argument("--flush", action="store_true", help="at the end, stop waiting for late commands")
     for command in (replay, stream):
         command.add_argument("--seller-contact", required=True)
+        command.add_argument("--whole-word", action="store_true", help="a word inside another confirms no order")
 
     add("load-orders", _load_orders, "writes", "store")
     add("list-orders", _list_orders, "store")

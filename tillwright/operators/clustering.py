@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.operators.matrices import rows_by_label, squared_distances, squared_lengths, to_lists, to_matrix
+from tillwright.session import shuffle_width
 
-SAMPLE_PER_CELL = 64
-
+_SAMPLE_PER_CELL = 64
 _MAX_SAMPLE = 65_536
 _SEED_TRIALS = 6
 _SAMPLE_PASSES = 12
@@ -26,7 +26,7 @@ def train_centroids(
     items: DataFrame, item_count: int, cell_count: int, tolerance: float = 0.01, max_passes: int = 20
 ) -> np.ndarray:
     """Train `cell_count` centroids on `item_count` items, until a pass gains less than `tolerance` of the cost."""
-    size = min(_MAX_SAMPLE, SAMPLE_PER_CELL * cell_count)
+    size = min(_MAX_SAMPLE, _SAMPLE_PER_CELL * cell_count)
     sample = items.orderBy(F.xxhash64("item_id"), "item_id").select("vector")
     if item_count > 2 * size:
         sample = sample.where(F.pmod(F.xxhash64("item_id"), F.lit(item_count)) < 2 * size)
@@ -97,6 +97,7 @@ def _improve(items: DataFrame, centroids: np.ndarray) -> tuple[np.ndarray, float
     schema = "cell bigint, size double, cost double, reach double, total array<double>, farthest array<double>"
     cells = (
         items.select("vector")
+        .coalesce(4 * shuffle_width(items.sparkSession))
         .mapInArrow(summarize, schema)
         .groupBy("cell")
         .agg(

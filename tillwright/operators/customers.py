@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwright.functions.numbers import TOTAL, or_zero
 from tillwright.operators.orders import customer_key
 from tillwright.operators.skew import has_at_most, salted_join
-from tillwright.session import GROUP_ROWS
+from tillwright.session import SUMMARY_ROWS
 from tillwright.sources.scratch import materialize
 
 
@@ -49,7 +49,7 @@ def connected_components(links: DataFrame, level: int = 0) -> DataFrame:
     """
     ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
     edges = materialize(links.where(F.col("node") != F.col("other")).select(*ends).distinct())
-    if has_at_most(edges, GROUP_ROWS.of(links.sparkSession)):
+    if has_at_most(edges, SUMMARY_ROWS.of(links.sparkSession)):
         return edges.coalesce(1).mapInArrow(_label_small_graph, "node string, root string")
 
     hashed = (F.struct(F.xxhash64(end, F.lit(level)).alias("hash"), F.col(end).alias("id")) for end in edges.columns)

@@ -44,9 +44,9 @@ def top_matches(queries: DataFrame, items: DataFrame, metric: Metric = "inner_pr
     items = items.select("item_id", "vector", "cell", *owned)
 
     limit = BLOCK_VECTORS.of(queries.sparkSession)
-    if has_at_most(queries.select("query_id"), limit):
+    if has_at_most(queries, limit):
         candidates = _scan_items(queries.toArrow(), items, metric)
-    elif has_at_most(items.select("item_id"), limit):
+    elif has_at_most(items, limit):
         candidates = _scan_queries(queries, items.toArrow(), metric)
     else:
         candidates = _match_blocks(queries, items, metric, limit)

@@ -2,7 +2,8 @@
 
 Scoring a cell costs its queries times its items. Crowded cells are therefore split by k-means,
 level by level, as in the hierarchical k-means tree of Muja and Lowe (2009). An item goes to its
-best child and a query follows its best few, so the work per query hardly grows with the table.
+best child and a query follows its best few. How few depends on the data, so it is measured:
+some trial queries are answered exactly, and show how far down their true matches lie.
 """
 
 import numpy as np
@@ -18,42 +19,74 @@ from tillwright.operators.skew import has_at_most
 from tillwright.session import BLOCK_VECTORS, CELL_VECTORS
 from tillwright.sources.scratch import materialize
 
-DEFAULT_PROBES = 4
+DEFAULT_RECALL = 0.9
 
+_TRIAL_QUERIES = 500
 _MAX_LEVELS = 6
 _MAX_CHILDREN = 256
 _SAMPLE_PER_CHILD = 32
-# Children are aimed this many times below the limit, so that few of them need another level.
-_HEADROOM = 24
+# A level has its price, so splitting starts only at the limit. Once started, it goes this many times lower.
+_HEADROOM = 8
+# Children come out uneven. Aiming them at a third of the crowded size keeps most of them below it.
+_CHILDREN_PER_CROWDED_SIZE = 3
 
 
 def approximate_matches(
-    queries: DataFrame, items: DataFrame, metric: Metric = "cosine", probes: int = DEFAULT_PROBES
+    queries: DataFrame, items: DataFrame, metric: Metric = "cosine", recall: float = DEFAULT_RECALL
 ) -> DataFrame:
-    """Like `top_matches`, with true scores, but a query searches only `probes` children of its crowded cells.
+    """Like `top_matches`, with true scores, but expected to find only about `recall` of its matches, or more.
 
-    The result is exact while the queries are few or no cell is crowded.
+    The result is exact while the queries are few, the cells are small, or splitting them doesn't pay.
     """
-    spark = items.sparkSession
+    block, limit = BLOCK_VECTORS.of(items.sparkSession), CELL_VECTORS.of(items.sparkSession)
     queries, items = with_cells(queries, items)
-    if has_at_most(queries.select("query_id"), BLOCK_VECTORS.of(spark)):
+    if has_at_most(queries, block) or _typical_cell_size(items) <= limit:
         return top_matches(queries, items, metric)
 
-    limit = CELL_VECTORS.of(spark)
-    for level in range(_MAX_LEVELS):
-        crowded = items.groupBy("cell").count().where(F.col("count") > limit)
-        if crowded.isEmpty():
+    items = _without_spare_copies(items, queries.agg(F.max("k")).first()[0])
+    shuffled_ids = queries.select("query_id").orderBy(F.xxhash64("query_id"))
+    trial_ids = materialize(shuffled_ids.limit(min(_TRIAL_QUERIES, block)))
+    truth = materialize(top_matches(queries.join(F.broadcast(trial_ids), "query_id"), items, metric))
+    spare_misses = (1 - recall) * truth.count()
+
+    crowded_above = max(1, limit // _HEADROOM)
+    for _ in range(_MAX_LEVELS):
+        if _typical_cell_size(items) <= crowded_above:
+            break
+        children, homes = _split_crowded_cells(items, crowded_above)
+        trials = queries.join(F.broadcast(trial_ids), "query_id")
+        misses = _misses_by_probes(trials, truth.join(homes, "item_id"), children)
+        # Half of the misses that are left are kept for deeper levels.
+        probes = next(count for count in range(1, len(misses)) if misses[count] <= spare_misses / 2)
+        if 2 * probes >= len(misses):
             break
-        if level == 1:
-            items = _without_spare_copies(items, queries.agg(F.max("k")).first()[0])
-            crowded = items.groupBy("cell").count().where(F.col("count") > limit)
-        queries, items = _split_cells(queries, items, _train_children(items, materialize(crowded), limit), probes)
+        spare_misses -= misses[probes]
+        queries = _routed(queries, children, probes)
+        items = items.join(homes, "item_id", "left").withColumn("cell", F.coalesce("child", "cell")).drop("child")
     return top_matches(queries, items, metric)
 
 
-def _train_children(items: DataFrame, crowded: DataFrame, limit: int) -> DataFrame:
+def _typical_cell_size(items: DataFrame) -> float:
+    """The size of the average item's cell, which is what a probe costs."""
+    size = F.col("count").cast("double")
+    return items.groupBy("cell").count().agg(F.sum(size * size) / F.sum(size)).first()[0] or 0
+
+
+def _split_crowded_cells(items: DataFrame, crowded_above: int) -> tuple[DataFrame, DataFrame]:
+    """The centroids of the new cells, and the `child` that each item of a crowded cell moves to."""
+    children = _train_children(items, crowded_above)
+    as_queries = items.selectExpr("item_id as query_id", "1 as k", "vector", "array(cell) as cells")
+    homes = top_matches(as_queries, children, "cosine").selectExpr("query_id as item_id", "item_id as child")
+    homes = materialize(homes)
+    # Queries only go where there are items, so one that had a candidate keeps one.
+    inhabited = children.join(homes.selectExpr("child as item_id").distinct(), "item_id", "left_semi")
+    return materialize(inhabited), homes
+
+
+def _train_children(items: DataFrame, crowded_above: int) -> DataFrame:
     """The centroids that divide each crowded cell, as items of that cell whose ids name the new cells."""
-    children = F.least(F.ceil(F.col("count") * _HEADROOM / limit), F.lit(_MAX_CHILDREN))
+    crowded = materialize(items.groupBy("cell").count().where(F.col("count") > crowded_above))
+    children = F.least(F.ceil(F.col("count") * _CHILDREN_PER_CROWDED_SIZE / crowded_above), F.lit(_MAX_CHILDREN))
     drawn = F.pmod(F.xxhash64("item_id", "cell"), F.col("count")) < F.col("children") * _SAMPLE_PER_CHILD
     sample = items.join(crowded.withColumn("children", children), "cell").where(drawn)
 
@@ -71,28 +104,21 @@ def _train_children(items: DataFrame, crowded: DataFrame, limit: int) -> DataFra
     return materialize(trained.select(F.xxhash64("cell", "child").alias("item_id"), "cell", "vector"))
 
 
-def _split_cells(queries: DataFrame, items: DataFrame, children: DataFrame, probes: int) -> tuple[DataFrame, DataFrame]:
-    as_queries = items.select(
-        F.col("item_id").alias("query_id"), F.lit(1).alias("k"), "vector", F.array("cell").alias("cells")
-    )
-    homes = materialize(
-        top_matches(as_queries, children, "cosine").select(
-            F.col("query_id").alias("item_id"), F.col("item_id").alias("child")
-        )
-    )
-    # Queries only go where there are items, so one that had a candidate keeps one.
-    inhabited = children.join(homes.select(F.col("child").alias("item_id")).distinct(), "item_id", "left_semi")
-    routes = materialize(
-        top_matches(queries.withColumn("k", F.lit(probes)), materialize(inhabited), "cosine")
-        .groupBy("query_id")
-        .agg(F.collect_list("item_id").alias("children"))
-    )
+def _misses_by_probes(trials: DataFrame, moved_truth: DataFrame, children: DataFrame) -> list[int]:
+    """How many true matches the trial queries lose by following 0, 1, 2 and so on of their children, up to all."""
+    preferences = top_matches(trials.withColumn("k", F.lit(np.iinfo(np.int32).max)), children, "cosine")
+    ranked = preferences.selectExpr("query_id", "item_id as child", "rank")
+    found = ranked.join(moved_truth.select("query_id", "child", "item_id"), ["query_id", "child"], "left")
+    at_rank = [count for _, count in sorted(found.groupBy("rank").agg(F.count("item_id")).collect())] or [0]
+    return (sum(at_rank) - np.cumsum([0, *at_rank])).tolist()
+
+
+def _routed(queries: DataFrame, children: DataFrame, probes: int) -> DataFrame:
+    """The queries with their best children added to their cells."""
+    chosen = top_matches(queries.withColumn("k", F.lit(probes)), children, "cosine")
+    routes = materialize(chosen.groupBy("query_id").agg(F.collect_list("item_id").alias("children")))
     routed = queries.join(routes, "query_id", "left")
-    moved = items.join(homes, "item_id", "left")
-    return (
-        routed.withColumn("cells", F.coalesce(F.concat("cells", "children"), "cells")).drop("children"),
-        moved.withColumn("cell", F.coalesce("child", "cell")).drop("child"),
-    )
+    return routed.withColumn("cells", F.coalesce(F.concat("cells", "children"), "cells")).drop("children")
 
 
 def _without_spare_copies(items: DataFrame, k: int) -> DataFrame:

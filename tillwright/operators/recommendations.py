@@ -7,27 +7,27 @@ from tillwright.functions.numbers import or_zero
 from tillwright.functions.vectors import has_direction, is_usable, text_part
 from tillwright.operators.clustering import vector_sum
 from tillwright.operators.matching import top_matches
-from tillwright.operators.neighbors import DEFAULT_PROBES, approximate_matches
+from tillwright.operators.neighbors import DEFAULT_RECALL, approximate_matches
 from tillwright.sources.scratch import checkpoint, materialize
 
 # A lead of this much cosine over the second-best subcategory makes the odds e to 1.
 _CONFIDENCE_SCALE = 0.05
 
 
-def similar_products(store: DataFrame, count: int = 5, probes: int = DEFAULT_PROBES) -> DataFrame:
+def similar_products(store: DataFrame, count: int = 5, recall: float = DEFAULT_RECALL) -> DataFrame:
     """For every item, the most similar items of other products."""
     items = _described(store).where("has_text").withColumnRenamed("product_id", "owner")
     queries = items.withColumnRenamed("item_id", "query_id").withColumn("k", F.lit(count))
-    return approximate_matches(queries, items, "cosine", probes).toDF("item_id", "rank", "neighbor_id", "similarity")
+    return approximate_matches(queries, items, "cosine", recall).toDF("item_id", "rank", "neighbor_id", "similarity")
 
 
-def out_of_stock_substitutes(store: DataFrame, probes: int = DEFAULT_PROBES) -> DataFrame:
+def out_of_stock_substitutes(store: DataFrame, recall: float = DEFAULT_RECALL) -> DataFrame:
     """For every sold-out item, the most similar item of its subcategory that is in stock, if there is any."""
     items = _described(store).where(F.col("has_text") & F.col("subcategory").isNotNull())
     in_stock, shelf = or_zero("stock") > 0, F.xxhash64("subcategory")
     sold_out = items.where(~in_stock).withColumnRenamed("item_id", "query_id")
     queries = sold_out.withColumns({"k": F.lit(1), "cells": F.array(shelf)})
-    best = approximate_matches(queries, items.where(in_stock).withColumn("cell", shelf), "cosine", probes)
+    best = approximate_matches(queries, items.where(in_stock).withColumn("cell", shelf), "cosine", recall)
     offers = sold_out.select("query_id", "subcategory").join(best.drop("rank"), "query_id", "left")
     return offers.toDF("item_id", "subcategory", "substitute_id", "similarity")
 
@@ -62,7 +62,7 @@ def subcategory_suggestions(store: DataFrame, folds: int = 10) -> DataFrame:
     )
     labels = models.select("item_id", "subcategory").toDF("label_id", "suggested_subcategory").distinct()
     suggested = items.join(choices, "item_id", "left").join(labels, "label_id", "left")
-    return suggested.select("item_id", "subcategory", "suggested_subcategory", "confidence")
+    return suggested.select("item_id", "subcategory", "suggested_subcategory", "confidence").fillna({"confidence": 0.0})
 
 
 def suggestion_accuracy(suggestions: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwright.functions.numbers import or_zero
+
 # The features in vector order, and the column that holds each once standardized.
 FEATURES = {
     "list_price": "price_z",
@@ -21,20 +23,21 @@ def fit_scaler(products: DataFrame) -> DataFrame:
 
     A constant feature gets scale 1. MLlib's scaler isn't used because it takes the sample deviation.
     """
-    values = products.select(*(_value(products, feature).alias(feature) for feature in FEATURES))
-    fits = (
-        F.struct(
+
+    def fit(position: int, feature: str) -> Column:
+        # Merging partial results can leave a constant column a tiny deviation, but never a range.
+        varies = F.min(feature) < F.max(feature)
+        return F.struct(
             F.lit(feature).alias("feature"),
             F.lit(position).alias("position"),
             F.count("*").alias("row_count"),
-            F.when(F.min(feature) < F.max(feature), F.avg(feature))
-            .otherwise(F.coalesce(F.min(feature), F.lit(0.0)))
-            .alias("mean"),
-            F.when(F.stddev_pop(feature) > 0, F.stddev_pop(feature)).otherwise(1.0).alias("scale"),
+            F.when(varies, F.avg(feature)).otherwise(or_zero(F.min(feature))).alias("mean"),
+            F.coalesce(F.when(varies, F.nullifzero(F.stddev_pop(feature))), F.lit(1.0)).alias("scale"),
         )
-        for position, feature in enumerate(FEATURES, start=1)
-    )
-    return values.agg(F.array(*fits).alias("fits")).select(F.inline("fits"))
+
+    values = products.select(*(_value(products, feature).alias(feature) for feature in FEATURES))
+    fits = F.array(*(fit(position, feature) for position, feature in enumerate(FEATURES, start=1)))
+    return values.agg(fits.alias("fits")).select(F.inline("fits"))
 
 
 @dataclass(frozen=True)
@@ -61,4 +64,4 @@ class Scaler:
 def _value(products: DataFrame, feature: str) -> Column:
     if feature not in products.columns:
         return F.lit(0.0)
-    return F.nanvl(F.coalesce(F.col(feature).cast("double"), F.lit(0.0)), F.lit(0.0))
+    return F.nanvl(or_zero(F.col(feature).cast("double")), F.lit(0.0))

@@ -16,6 +16,8 @@ from tillwright.functions.vectors import (
     with_zero_features,
 )
 from tillwright.operators.matching import top_matches
+from tillwright.operators.serving import records_of
+from tillwright.sources.scratch import materialize
 
 DEFAULT_TOP_K = 5
 # A request fetches this many candidates per wanted hit, to make up for items that lost their record.
@@ -72,8 +74,8 @@ def best_by_distance(requests: DataFrame, store: DataFrame) -> DataFrame:
 
 def best_in_stock(requests: DataFrame, store: DataFrame) -> DataFrame:
     """Each request's exact best among the items that can be bought now."""
-    on_offer = store.where(F.col("product_id").isNotNull() & (F.col("stock") > 0) & (F.col("list_price") > 0))
-    matches = best_by_inner_product(requests, on_offer).join(on_offer, "item_id")
+    on_offer = records_of(store).where((F.col("stock") > 0) & (F.col("list_price") > 0))
+    matches = _with_records(best_by_inner_product(requests, on_offer), on_offer)
     return matches.select("query_id", "rank", "item_id", "product_id", "list_price", "stock", "score")
 
 
@@ -89,7 +91,7 @@ def search_hits(requests: DataFrame, store: DataFrame) -> DataFrame:
 
 def hits_from(candidates: DataFrame, queries: DataFrame, store: DataFrame) -> DataFrame:
     """The first k of each query's candidates that have a record, with placeholders for its missing fields."""
-    with_record = candidates.join(store.where(F.col("product_id").isNotNull()), "item_id")
+    with_record = _with_records(candidates, store)
     ranked = with_record.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("rank")))
     return (
         ranked.join(queries.select("query_id", "k"), "query_id")
@@ -163,3 +165,8 @@ def vector_health(items: DataFrame) -> DataFrame:
         length_of(text_part(healthy)).alias("text_norm"),
         feature_part(healthy).alias("features"),
     )
+
+
+def _with_records(matches: DataFrame, store: DataFrame) -> DataFrame:
+    # Once written, the matches have a known size, and Spark broadcasts few of them rather than shuffle the store.
+    return materialize(matches).join(records_of(store), "item_id")

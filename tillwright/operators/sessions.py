@@ -85,6 +85,11 @@ def cart_commands(log: DataFrame) -> DataFrame:
     return log.where(F.col("tool").isin(commands.SEARCH, commands.ADD, commands.RESET))
 
 
+def order_commands(log: DataFrame) -> DataFrame:
+    """Only the commands that can have a part in an order."""
+    return log.where(~F.col("tool").isin(commands.ASSISTANT_MESSAGE, commands.LOOKUP))
+
+
 def does(*actions: str) -> Column:
     return F.col("action").isin(*actions)
 
@@ -245,4 +250,4 @@ def ordered_lines(snapshots: DataFrame) -> DataFrame:
 
 def chat_order_lines(log: DataFrame, whole_word: bool = False) -> DataFrame:
     """The lines of every order that the log confirms. The cart survives, so it can be ordered again."""
-    return ordered_lines(replay(log, ORDER_STEPS, whole_word))
+    return ordered_lines(replay(order_commands(log), ORDER_STEPS, whole_word))

@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwright.session import BROADCAST_ROWS, GROUP_ROWS, shuffle_width
+from tillwright.session import BROADCAST_ROWS, HOT_KEY_ROWS, shuffle_width
 
 # Any key beyond the heaviest thousand holds less than a thousandth of the rows.
 _MAX_HOT_KEYS = 1_000
@@ -36,13 +36,17 @@ def spread(scanned: DataFrame) -> DataFrame:
 def hot_keys(rows: DataFrame, key: str) -> list[Any]:
     """The non-null values of `key` that have too many rows for one task.
 
-    The estimate comes from a sample. It only chooses how rows are spread, never which are kept.
+    By default those above both the limit and half the rows of an average task. The estimate comes
+    from a sample, which only chooses how rows are spread, never which are kept.
     """
-    limit = GROUP_ROWS.of(rows.sparkSession)
+    spark = rows.sparkSession
+    limit = HOT_KEY_ROWS.of(spark)
     fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
-    counts = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
-    heaviest = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-    return [row[key] for row in heaviest]
+    counts = rows.select(key).dropna().sample(fraction, seed=0).rollup(key).count()
+    heaviest = dict(counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
+    sampled = heaviest.pop(None, 0)
+    bearable = 0 if HOT_KEY_ROWS.is_set(spark) else sampled / shuffle_width(spark) / 2
+    return [value for value, count in heaviest.items() if count > bearable]
 
 
 def salted_join(

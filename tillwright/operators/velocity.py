@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.operators.ranking import number_rows
-from tillwright.session import GROUP_ROWS
+from tillwright.session import SUMMARY_ROWS
 
 # The sales speeds, slowest first.
 SPEEDS = ("Muy_Lenta", "Lenta", "Media", "Rápida", "Muy_Rápida")
@@ -29,7 +29,7 @@ def quintile_floors(rows: DataFrame, column: str) -> list[int]:
     `percentile` would gather all distinct values in one task. Here they are only collected
     while they are few, and are otherwise picked by position from a parallel sort.
     """
-    limit = GROUP_ROWS.of(rows.sparkSession)
+    limit = SUMMARY_ROWS.of(rows.sparkSession)
     present = rows.where(F.col(column).isNotNull())
     histogram = sorted(present.groupBy(column).count().take(limit + 1))
     if not histogram:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwright.operators import commands, session_reports, sessions
 from tillwright.operators.contacts import with_contact
 from tillwright.operators.orders import stored_chat_lines
-from tillwright.operators.sessions import cart_commands, replay
+from tillwright.operators.sessions import cart_commands, order_commands, replay
 from tillwright.plans.chat_orders import merge_chat_orders, store_chat_orders
 from tillwright.plans.product_search import with_live_hits
 from tillwright.queries import SELLER_CONTACT, open_tables, search
@@ -57,22 +57,22 @@ def cart_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_confirmations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every attempt to confirm an order, by tool or by message."""
-    return session_reports.order_confirmations(_carts(spark, data_dir))
+    return session_reports.order_confirmations(replay(order_commands(_log(spark, data_dir)), sessions.CART_STEPS))
 
 
 def cart_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's final cart, customer and order."""
-    return session_reports.cart_totals(_carts(spark, data_dir))
+    return session_reports.cart_totals(replay(_log(spark, data_dir), sessions.CART_STEPS))
 
 
 def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many visits searched, found something, added it, left a contact and ordered."""
-    return session_reports.session_funnel(_carts(spark, data_dir))
+    return session_reports.session_funnel(replay(_log(spark, data_dir), sessions.CART_STEPS))
 
 
 def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carts that were filled and never ordered."""
-    return session_reports.abandoned_carts(_carts(spark, data_dir))
+    return session_reports.abandoned_carts(replay(order_commands(_log(spark, data_dir)), sessions.CART_STEPS))
 
 
 def search_term_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,10 +134,6 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_tables(spark, data_dir)["chat_commands"]
 
 
-def _carts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(_log(spark, data_dir), sessions.CART_STEPS)
-
-
 def _new_store(spark: SparkSession) -> OrderStore:
     return OrderStore(spark, scratch_folder(spark, "orders"))
 

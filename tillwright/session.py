@@ -20,14 +20,19 @@ class Limit:
     def of(self, spark: SparkSession) -> int:
         return int(spark.conf.get(self.key, str(self.default)))
 
+    def is_set(self, spark: SparkSession) -> bool:
+        return spark.conf.get(self.key, None) is not None
 
-# A key with more rows than this is hot, and is spread over many tasks.
-GROUP_ROWS = Limit("spark.tillwright.maxGroupRows", 100_000)
+
+# A key with more rows than this is hot, and is spread over many tasks. Unless set, it grows with the table.
+HOT_KEY_ROWS = Limit("spark.tillwright.hotKeyRows", 100_000)
+# Most rows of a summary, such as a histogram or a contracted graph, that are finished in one place.
+SUMMARY_ROWS = Limit("spark.tillwright.maxSummaryRows", 100_000)
 # Most rows of a few short columns that are broadcast.
 BROADCAST_ROWS = Limit("spark.tillwright.maxBroadcastRows", 200_000)
 # Most vectors that are broadcast, or that one side of a scoring task holds: 6 MB at 389 floats each.
 BLOCK_VECTORS = Limit("spark.tillwright.maxBlockVectors", 4_096)
-# Approximate search splits a cell that holds more vectors than this.
+# Approximate search starts to split cells once the typical one holds more vectors than this.
 CELL_VECTORS = Limit("spark.tillwright.maxCellVectors", 16_384)
 
 
