@@ -83,10 +83,9 @@ def command_columns(log: DataFrame) -> DataFrame:
 
 def reads_as_confirmation(text: Column | str, whole_word: bool = False) -> Column:
     """Whether the text holds a confirmation word. Unless `whole_word` is set, even "necesito" does."""
+    found = F.lower(text).rlike("|".join(CONFIRMATION_WORDS))
     if whole_word:
-        found = F.arrays_overlap(words(text), F.lit(list(CONFIRMATION_WORDS)))
-    else:
-        found = F.lower(text).rlike("|".join(CONFIRMATION_WORDS))
+        found &= F.arrays_overlap(words(text), F.lit(list(CONFIRMATION_WORDS)))
     return F.coalesce(found, F.lit(False))
 
 

@@ -2,7 +2,7 @@
 
 A window holds all the rows of a key in one task. That suits ordinary keys, which pass through
 any number of `running` steps after a single shuffle. The rows of hot keys are instead cut into
-consecutive slices: each slice runs its own window, and starts from a summary of the slices before it.
+consecutive slices: each runs its own window, which opens with a row that sums up the slices before it.
 """
 
 from collections.abc import Callable, Sequence
@@ -24,29 +24,28 @@ Step = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Figure:
-    """How a SQL value accumulates: along a window, over a whole slice, and from earlier slices into a later one."""
+    """How a SQL value accumulates along a window, and over a whole slice whose rows are at some `place`."""
 
     value: str
     along: str
     summary: str
-    carry: str
     up_to: str = "current row"
 
 
 def total(value: str) -> Figure:
     """The sum up to and including each row, with nulls as 0."""
-    return Figure(f"nvl({value}, 0)", "sum({own})", "sum({own})", "nvl({before}, 0) + {own}")
+    return Figure(f"nvl({value}, 0)", "sum({value})", "sum({value})")
 
 
 def earliest(value: str) -> Figure:
     """The first non-null value up to and including each row."""
-    return Figure(value, "first({own}) ignore nulls", "min_by({own}, {place})", "nvl({before}, {own})")
+    return Figure(value, "first({value}) ignore nulls", "min_by({value}, {place})")
 
 
 def latest(value: str, including_own: bool = True) -> Figure:
     """The last non-null value up to each row."""
     up_to = "current row" if including_own else "1 preceding"
-    return Figure(value, "last({own}) ignore nulls", "max_by({own}, {place})", "nvl({own}, {before})", up_to)
+    return Figure(value, "last({value}) ignore nulls", "max_by({value}, {place})", up_to)
 
 
 def in_sequence(
@@ -80,24 +79,25 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **figure
     if _SLICE not in rows.columns:
         return _accumulate(valued, keys, order, figures)
 
-    valued, parts = materialize(valued), [*keys, _SLICE]
+    # Ranges are drawn from a sample, so the slices only stay the same for both readers once they are written.
+    valued, parts, place = materialize(valued), [*keys, _SLICE], f"struct({', '.join(order)})"
     summaries = valued.groupBy(*parts).agg(
         *(
-            F.expr(figure.summary.format(own=name, place=f"nvl2({name}, struct({', '.join(order)}), null)")).alias(name)
+            F.expr(figure.summary.format(value=name, place=f"nvl2({name}, {place}, null)")).alias(name)
             for name, figure in figures.items()
         )
     )
     before_slice = {name: replace(figure, up_to="1 preceding") for name, figure in figures.items()}
-    starts = _accumulate(summaries, keys, [_SLICE], before_slice).select(*parts, F.struct(*figures).alias("_start"))
-    within = _accumulate(valued.join(starts, parts, "left"), parts, order, figures)
-    carried = {name: figure.carry.format(own=name, before=f"_start.{name}") for name, figure in figures.items()}
-    return with_sql(within, **carried).drop("_start")
+    openings = _accumulate(summaries, keys, [_SLICE], before_slice).withColumn("_opens", F.lit(True))
+    opened = valued.unionByName(openings, allowMissingColumns=True)
+    slices = opened.repartitionById(shuffle_width(rows.sparkSession), _SLICE)
+    return _accumulate(slices, parts, ["_opens desc", *order], figures).where("_opens is null").drop("_opens")
 
 
 def _accumulate(rows: DataFrame, keys: Sequence[str], order: Sequence[str], figures: dict[str, Figure]) -> DataFrame:
     window = f"partition by {', '.join(keys)} order by {', '.join(order)}"
     columns = {
-        name: f"{figure.along.format(own=name)} over ({window} rows between unbounded preceding and {figure.up_to})"
+        name: f"{figure.along.format(value=name)} over ({window} rows between unbounded preceding and {figure.up_to})"
         for name, figure in figures.items()
     }
     return with_sql(rows, **columns)
@@ -121,6 +121,5 @@ def _whole_keys(rows: DataFrame, key: str, order: Sequence[str], drop_copies: bo
 def _sliced_keys(rows: DataFrame, key: str, order: Sequence[str], drop_copies: bool) -> DataFrame:
     if drop_copies:
         rows = rows.dropDuplicates([key, *order])
-    # The first `running` step writes these rows, which fixes the sampled ranges for good.
-    ranges = rows.repartitionByRange(4 * shuffle_width(rows.sparkSession), key, *order)
+    ranges = rows.repartitionByRange(shuffle_width(rows.sparkSession), key, *order)
     return ranges.withColumn(_SLICE, F.spark_partition_id())

@@ -96,19 +96,19 @@ def learn_lexicon(
 
 
 def with_meanings(texts: DataFrame, lexicon: DataFrame, weight: int = 2) -> DataFrame:
-    """Add `expanded` to a table of distinct `query` texts: what its words mean in the catalog, then the text.
+    """Add `expanded` to a table of `query_id` and `query`: what its words mean in the catalog, then the text.
 
     A meaning tends to name the kind of product. It is repeated `weight` times to count for more than a color.
     """
     translations = lexicon.where(F.col("word") != F.col("meaning")).select("word", "meaning")
-    used = texts.select("query", F.explode(F.array_distinct(words("query"))).alias("word"))
+    used = texts.select("query_id", F.explode(F.array_distinct(words("query"))).alias("word"))
     meanings = (
-        salted_join(used, translations, "word", spread_by="query")
-        .groupBy("query")
+        salted_join(used, translations, "word", spread_by="query_id")
+        .groupBy("query_id")
         .agg(F.sort_array(F.collect_set("meaning")).alias("meanings"))
     )
     expanded = F.concat_ws(" ", *["meanings"] * weight, "query")
-    return texts.join(meanings, "query", "left").withColumn("expanded", expanded).drop("meanings")
+    return texts.join(meanings, "query_id", "left").withColumn("expanded", expanded).drop("meanings")
 
 
 def _word_counts(texts: DataFrame, keys: list[str], column: str, max_tokens: int | None, side: str) -> DataFrame:

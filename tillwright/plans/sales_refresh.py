@@ -10,7 +10,9 @@ from tillwright.functions.numbers import or_zero
 from tillwright.operators import catalog
 from tillwright.operators.catalog import CatalogRules
 from tillwright.operators.sales import SALES_START, TOTALS_SCHEMA, line_totals, merge_totals, sales_lines
+from tillwright.session import concurrently
 from tillwright.sources.change_log import ChangeLog
+from tillwright.sources.scratch import materialize
 from tillwright.sources.tables import read_if_present, replace_table
 
 _MOVING_FIGURES = ("order_count", "revenue", "sales_class", "priority_score")
@@ -38,12 +40,15 @@ class SalesLedger:
         counted = read_if_present(self.spark, counted_orders, "product_id bigint, order_id bigint, load_no bigint")
         pairs = lines.select("product_id", "order_id").distinct()
         unseen = pairs.join(counted.where(in_range & (F.col("load_no") < load_no)), pairs.columns, "left_anti")
-        unseen = replace_table(unseen, f"{counted_orders}/load_no={load_no}")
+        newly_counted, added = concurrently(
+            self.spark,
+            lambda: replace_table(unseen, f"{counted_orders}/load_no={load_no}"),
+            lambda: materialize(lines.groupBy("product_id").agg(*line_totals())),
+        )
 
-        added = lines.groupBy("product_id").agg(*line_totals())
-        new_orders = unseen.groupBy("product_id").agg(F.count("*").alias("order_count"))
-        earlier = self.totals.read(before=load_no, keys=details)
-        self.totals.upsert(merge_totals(earlier.unionByName(added.join(new_orders, "product_id", "left"))), load_no)
+        new_orders = newly_counted.groupBy("product_id").agg(F.count("*").alias("order_count"))
+        parts = added.unionByName(new_orders, allowMissingColumns=True)
+        self.totals.upsert(merge_totals(self.totals.read(before=load_no, keys=added).unionByName(parts)), load_no)
 
     def movements(self, load_no: int, products: DataFrame, inventory: DataFrame, rules: CatalogRules) -> DataFrame:
         """The catalog figures of the products in a merged load, before and after it."""
