@@ -18,11 +18,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     folder = f"{_shared_root(spark)}/tillwright-{purpose}-{uuid.uuid4().hex}"
     file_system, location = files.resolve(spark, folder)
     file_system.mkdirs(location)
-    made = _made_in_scope.get()
-    if made is None:
-        file_system.deleteOnExit(location)
-    else:
-        made.append(folder)
+    _remove_later(spark, folder)
     return folder
 
 
@@ -39,7 +35,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(_shared_root(rows.sparkSession))
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    # Spark would leave the folder that this call made behind.
+    _remove_later(rows.sparkSession, saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return saved
 
 
 @contextmanager
@@ -56,6 +55,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
+def _remove_later(spark: SparkSession, own_folder: str) -> None:
+    made = _made_in_scope.get()
+    if made is None:
+        file_system, location = files.resolve(spark, own_folder)
+        file_system.deleteOnExit(location)
+    else:
+        made.append(own_folder)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
