@@ -6,14 +6,15 @@ from decimal import Decimal
 from urllib.parse import unquote
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.shoppers import command, hit
-from tests.support import assert_same_rows, frame, records, run_sql, values
+from tests.support import assert_same_rows, frame, records, run_sql, values, write_tables
 from tillwright.operators import order_reports, orders
 from tillwright.operators.customers import customer_identities
 from tillwright.operators.notifications import order_notifications
 from tillwright.plans.chat_orders import store_chat_orders
-from tillwright.queries.orders import order_store_merge
+from tillwright.queries.orders import order_store_merge, store_audit
 from tillwright.queries.statements import statement
 from tillwright.session import SUMMARY_ROWS
 from tillwright.sources import order_store
@@ -51,6 +52,15 @@ def test_wrongly_typed_values_are_missing_and_leave_their_neighbors_alone(spark)
     assert unquote(link.removeprefix("https://chat.invalid/?text=")) == message
 
 
+def test_the_audit_measures_gaps_and_names_a_store_that_is_missing(spark, tmp_path):
+    items = [{"item_id": item_id, "product_id": product_id} for item_id, product_id in [(0, None), (2, 5), (9, 6)]]
+    writes = [write(1, "ORD-A", 9), write(2, "ORD-A", 1), write(3, "TMP-B", 2), write(4, "ORD-Z", None)]
+    folder = write_tables(tmp_path, product_store=items, order_writes=writes)
+    assert values(store_audit(spark, folder), "*") == [(3, 2, 2, 9, [2, 9], 2, 3, "TMP-B")]
+    with pytest.raises(AnalysisException, match="product_store"):
+        store_audit(spark, str(tmp_path / "elsewhere"))
+
+
 def test_statistics_of_no_orders(spark):
     drafts = frame(spark, "order_writes", [write(1, "TMP-1"), write(2, "ord-2")])
     assert values(order_reports.order_stats(drafts, date(2025, 1, 1)), "*") == [(0, 0, 0, None)]

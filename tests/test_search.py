@@ -16,9 +16,10 @@ from tillwright.operators.encoding import DEFAULT_ENCODER, TextEncoder
 from tillwright.operators.matrices import squared_distances
 from tillwright.operators.scaling import FEATURES
 from tillwright.operators.search import best_by_distance, best_by_inner_product, searchable_items
+from tillwright.operators.word_search import learn_lexicon
 from tillwright.plans.catalog_publish import read_published_catalog
 from tillwright.plans.full_refresh import refresh_from_warehouse
-from tillwright.plans.product_search import answer_requests
+from tillwright.plans.product_search import answer_requests, logged_searches
 from tillwright.queries import catalog, search, shopping
 from tillwright.queries.statements import statement
 from tillwright.sources.tables import Tables
@@ -212,6 +213,15 @@ def test_spanish_searches_find_products_that_are_only_described_in_english(spark
         assert np.mean([found == subcategory for _, _, query, found in hits if query == word]) >= 0.9
 
 
+def test_the_lexicon_predicts_the_hits_of_sessions_that_it_never_saw(spark, small_tables):
+    searches = logged_searches(Tables(spark, small_tables)["chat_commands"])
+    lexicon = dict(values(learn_lexicon(searches.where("session_id % 2 = 0")), "word", "meaning"))
+    held_out = records(searches.where("session_id % 2 = 1 and query is not null and get(hits, 0).name is not null"))
+    meanings = [[lexicon[word] for word in row["query"].lower().split() if word in lexicon] for row in held_out]
+    names = [row["hits"][0]["name"].lower() for row in held_out]
+    assert np.mean([any(word in name for word in words) for words, name in zip(meanings, names, strict=True)]) >= 0.85
+
+
 def test_live_search_orders_what_the_new_index_finds(spark, tmp_path):
     labels = {"product_code": "C", "category": "Accessories", "stock": "9"}
     feed = [

@@ -18,6 +18,17 @@ def test_change_log_replaces_whole_keys_through_compactions_and_repeats(spark, t
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"000000000002-full", "000000000005-changes"}
 
 
+def test_reading_a_change_log_spreads_a_key_with_very_many_rows(spark, configure, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = spark.range(50_000).selectExpr("if(id % 100 = 0, id, 0) as key", "id as value")
+    table = ChangeLog(spark, str(tmp_path), "key", "key bigint, value bigint")
+    table.upsert(rows, 0)
+    placed = table.read(keys=rows).selectExpr("key", "value", "spark_partition_id()").collect()
+    assert len(placed) == 50_000 and len({task for key, _, task in placed if key == 0}) > 1
+
+
 def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
     outside = scratch_folder(spark, "kept")
     with scratch_scope(spark):

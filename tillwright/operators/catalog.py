@@ -176,8 +176,8 @@ def product_metrics(products: DataFrame, inventory: DataFrame, totals: DataFrame
 
 
 def catalog_order() -> list[Column]:
-    """Highest unrounded revenue first, then highest stock."""
-    return [F.desc("exact_revenue"), F.desc("stock"), F.asc("product_id")]
+    """Ascending sort keys that put the highest unrounded revenue first, then the highest stock."""
+    return [-F.col("exact_revenue"), -F.col("stock"), F.col("product_id")]
 
 
 def with_published_prices(products: DataFrame) -> DataFrame:

@@ -41,18 +41,20 @@ def class_distribution(catalog: DataFrame) -> DataFrame:
 def top_products(catalog: DataFrame, count: int = 5) -> DataFrame:
     """The products that earn most. A ranked catalog is taken in its own order."""
     order = [F.col("catalog_pos")] if "catalog_pos" in catalog.columns else catalog_order()
-    best = catalog.orderBy(*order).limit(count)
-    return best.select(
-        F.row_number().over(Window.orderBy(*order)).alias("position"),
+    product = F.struct(
         "product_id",
         "product_name",
         "category",
-        F.col("list_price").cast("double"),
+        F.col("list_price").cast("double").alias("list_price"),
         "stock",
         "margin_pct",
         "avg_discount_pct",
         "priority_score",
     )
+    best = catalog.select(F.struct(*order).alias("place"), product.alias("product")).orderBy("place").limit(count)
+    in_order = best.agg(F.sort_array(F.collect_list(F.struct("place", "product")))["product"].alias("products"))
+    numbered = in_order.select(F.posexplode("products").alias("index", "product"))
+    return numbered.select((F.col("index") + 1).alias("position"), "product.*")
 
 
 def priority_by_subcategory(catalog: DataFrame, count: int = 10) -> DataFrame:

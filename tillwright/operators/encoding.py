@@ -16,6 +16,9 @@ from tillwright.functions.vectors import TEXT_WIDTH, VECTOR_WIDTH, is_usable
 from tillwright.operators.matrices import to_lists, unit_rows
 from tillwright.operators.scaling import FEATURES
 
+# The context window of the sentence models that the index is laid out for.
+MAX_TOKENS = 128
+
 Model = Callable[[list[str]], np.ndarray]
 
 
@@ -53,7 +56,7 @@ class TextEncoder:
 
     load: Callable[[int], Model] = load_hashing_model
     batch_size: int = 32
-    max_tokens: int = 128
+    max_tokens: int = MAX_TOKENS
 
     def encode(self, text: Column | str) -> Column:
         """The text as a vector of length 1, or of zeros if the model makes nothing of it. Null is the empty text."""

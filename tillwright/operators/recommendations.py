@@ -60,8 +60,8 @@ def subcategory_suggestions(store: DataFrame, folds: int = 10) -> DataFrame:
             (1 / (1 + F.exp(-lead / _CONFIDENCE_SCALE))).alias("confidence"),
         )
     )
-    labels = models.select("item_id", "subcategory").toDF("label_id", "suggested_subcategory").distinct()
-    suggested = items.join(choices, "item_id", "left").join(labels, "label_id", "left")
+    labels = models.select("item_id", "cell", "subcategory").toDF("label_id", "fold", "suggested_subcategory")
+    suggested = items.join(choices, "item_id", "left").join(labels, ["label_id", "fold"], "left")
     return suggested.select("item_id", "subcategory", "suggested_subcategory", "confidence").fillna({"confidence": 0.0})
 
 

@@ -6,15 +6,13 @@ from pyspark.sql import functions as F
 from tillwright.functions.numbers import or_zero
 from tillwright.functions.sql import with_sql
 from tillwright.functions.text import words
+from tillwright.operators.encoding import MAX_TOKENS
 from tillwright.operators.ranking import first_per_group, top_per_group
 from tillwright.operators.search import wanted_hits
 from tillwright.operators.skew import salted_join
 from tillwright.session import BROADCAST_ROWS, shuffle_width
 from tillwright.sources.scratch import materialize
 
-# The context window of the text encoder, which word search shares so that the two are comparable.
-MAX_TOKENS = 128
-
 
 def description_search(requests: DataFrame, described: DataFrame, max_tokens: int | None = MAX_TOKENS) -> DataFrame:
     """Each request's best products by the cosine between word counts, among those that share a word with it.
@@ -28,25 +26,19 @@ def description_search(requests: DataFrame, described: DataFrame, max_tokens: in
     term_count, most_wanted = terms.agg(F.count("*"), or_zero(F.max("k"))).first()
     few_terms = term_count <= BROADCAST_ROWS.of(requests.sparkSession)
 
-    vocabulary = F.broadcast(terms) if few_terms else terms.select("word").distinct()
-    profiled = (
-        _word_counts(described, ["product_id"], "description", max_tokens, "product")
-        .join(vocabulary, "word", "left_semi")
-        .groupBy("product_id", "product_square")
-        .agg(F.sort_array(F.collect_list(F.struct("word", "product_count"))).alias("counts"))
+    def join_by_word(postings: DataFrame, lookup: DataFrame, spread_by: str) -> DataFrame:
+        if few_terms:
+            return postings.join(F.broadcast(lookup), "word")
+        return salted_join(materialize(postings), lookup, "word", spread_by)
+
+    all_words = _word_counts(described, ["product_id"], "description", max_tokens, "product")
+    members = _profile_members(join_by_word(all_words, terms.select("word").distinct(), "product_id"), most_wanted)
+    profile_words = (
+        members.where(F.col("product_id") == F.col("profile_id"))
+        .repartition(shuffle_width(requests.sparkSession), "profile_id")
+        .select("profile_id", "product_square", F.inline("counts"))
     )
-    profile = ["product_square", "counts"]
-    # Equal scores go to the lower product, so no request gets past a profile's first few.
-    members = top_per_group(profiled, profile, ["product_id"], most_wanted).drop("rank")
-    members = materialize(members.withColumn("profile_id", F.min("product_id").over(Window.partitionBy(*profile))))
-
-    first_members = members.where(F.col("product_id") == F.col("profile_id"))
-    spread = first_members.repartition(shuffle_width(requests.sparkSession), "profile_id")
-    postings = spread.select("profile_id", "product_square", F.inline("counts"))
-    if few_terms:
-        shared = postings.join(F.broadcast(terms), "word")
-    else:
-        shared = salted_join(postings, terms, "word", spread_by="profile_id")
+    shared = join_by_word(profile_words, terms, "profile_id")
     lengths = F.sqrt("query_square") * F.sqrt("product_square")
     cosine = F.sum(F.col("query_count") * F.col("product_count")) / F.max(lengths)
     scored = shared.groupBy("profile_id", "query_id", "k").agg((F.floor(cosine * 1e6 + 0.5) / 1e6).alias("score"))
@@ -111,6 +103,18 @@ def with_meanings(texts: DataFrame, lexicon: DataFrame, weight: int = 2) -> Data
     return texts.join(meanings, "query_id", "left").withColumn("expanded", expanded).drop("meanings")
 
 
+def _profile_members(asked_words: DataFrame, most_wanted: int) -> DataFrame:
+    """Products with their `counts` and the `profile_id`, which is the lowest product with that profile.
+
+    Equal scores go to the lower product, so no request gets past a profile's first `most_wanted`.
+    """
+    counts = F.sort_array(F.collect_list(F.struct("word", "product_count")))
+    profiled = asked_words.groupBy("product_id", "product_square").agg(counts.alias("counts"))
+    profile = ["product_square", "counts"]
+    members = top_per_group(profiled, profile, ["product_id"], most_wanted).drop("rank")
+    return materialize(members.withColumn("profile_id", F.min("product_id").over(Window.partitionBy(*profile))))
+
+
 def _word_counts(texts: DataFrame, keys: list[str], column: str, max_tokens: int | None, side: str) -> DataFrame:
     """One row per text and word, with the word's count and the sum of the text's squared counts."""
     tokens = words(column) if max_tokens is None else F.slice(words(column), 1, max_tokens)

@@ -59,8 +59,8 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     defaults = {
         # Split a skewed join even when the next step has to shuffle again.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # JSON parsing and vector scoring cost much per byte, so small shuffles stay parallel.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        # Parsing JSON and writing a file per day cost much per byte, so small shuffles stay parallel.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         # A sketch or vector sum per subcategory and year is a few hundred small buffers, which need no sort.
         "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
         # The JVM never compiles a longer method, so Spark should split such generated code instead.
