@@ -1,4 +1,4 @@
-"""Adding columns that are written in SQL."""
+"""Adding columns: those written in SQL, and working columns that must not replace a caller's."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,3 +11,12 @@ def with_sql(rows: DataFrame, **expressions: str) -> DataFrame:
     for long rules that a stream plans again for every batch.
     """
     return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
+
+
+def free_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the table's own columns has."""
+    taken = {name.lower() for name in rows.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name

@@ -1,16 +1,12 @@
 """Grouping orders into customers by chains of shared names and phones."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.numbers import TOTAL, or_zero
+from tillwright.operators.graph import connected_components
 from tillwright.operators.orders import customer_key
-from tillwright.operators.skew import has_at_most, salted_join
-from tillwright.session import SUMMARY_ROWS
+from tillwright.operators.skew import salted_join
 from tillwright.sources.scratch import materialize
 
 
@@ -38,42 +34,3 @@ def customer_identities(orders: DataFrame) -> DataFrame:
         or_zero(F.sum("total_amount")).cast(TOTAL).alias("customer_sales"),
     )
     return salted_join(grouped.drop("total_amount"), customers, "root", spread_by="order_id").drop("root")
-
-
-def connected_components(links: DataFrame, level: int = 0) -> DataFrame:
-    """For text nodes linked as `node` and `other`, a `root` that just the nodes of one component share.
-
-    Randomized contraction (Bögeholz et al., 2020): every node merges into the neighbor with the
-    lowest hash, which shrinks the graph by a constant share however long its chains are. A graph
-    that has become small is finished in a single task. A node that isn't listed is its own root.
-    """
-    ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
-    edges = materialize(links.where(F.col("node") != F.col("other")).select(*ends).distinct())
-    if has_at_most(edges, SUMMARY_ROWS.of(links.sparkSession)):
-        return edges.coalesce(1).mapInArrow(_label_small_graph, "node string, root string")
-
-    hashed = (F.struct(F.xxhash64(end, F.lit(level)).alias("hash"), F.col(end).alias("id")) for end in edges.columns)
-    offers = edges.select(F.explode(F.array("node", "other")).alias("node"), F.least(*hashed).alias("offer"))
-    parents = materialize(offers.groupBy("node").agg(F.min("offer")["id"].alias("parent")))
-
-    merged = edges
-    for _ in ends:
-        relabelled = salted_join(merged, parents, "node", spread_by="other")
-        merged = relabelled.select(F.col("other").alias("node"), F.col("parent").alias("other"))
-    roots = connected_components(merged, level + 1).withColumnRenamed("node", "parent")
-    rooted = salted_join(parents, roots, "parent", spread_by="node", how="left")
-    return materialize(rooted.select("node", F.coalesce("root", "parent").alias("root")))
-
-
-def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    edges = list(batches)
-    if not edges:
-        return
-    ends = pa.concat_arrays([batch[end] for end in ("node", "other") for batch in edges]).dictionary_encode()
-    left, right = np.split(ends.indices.to_numpy(), 2)
-    roots = np.arange(len(ends.dictionary))
-    while (roots[left] != roots[right]).any():
-        np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    yield pa.record_batch({"node": ends.dictionary, "root": ends.dictionary.take(roots)})

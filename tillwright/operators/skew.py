@@ -6,6 +6,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwright.functions.sql import free_name
 from tillwright.session import BROADCAST_ROWS, HOT_KEY_ROWS, shuffle_width
 
 # Any key beyond the heaviest thousand holds less than a thousandth of the rows.
@@ -50,9 +51,14 @@ def hot_keys(rows: DataFrame, key: str) -> list[Any]:
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner", hot: Sequence[Any] | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: Column | str,
+    how: str = "inner",
+    hot: Sequence[Any] | None = None,
 ) -> DataFrame:
-    """Inner or left join in which the facts of a hot key are spread over all tasks.
+    """Inner, left, semi or anti join in which the facts of a hot key are spread over all tasks.
 
     Hot facts are salted by their `spread_by` column, and only their lookup rows are repeated.
     `hot` names the hot keys if the caller has already looked for them.
@@ -60,10 +66,20 @@ def salted_join(
     hot = hot_keys(facts, key) if hot is None else hot
     if not hot:
         return facts.join(lookup, key, how)
+    salt = free_name(facts, "salt")
     salts = F.when(F.col(key).isin(list(hot)), shuffle_width(facts.sparkSession)).otherwise(1)
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    salted = facts.withColumn(salt, F.pmod(F.xxhash64(spread_by), salts).cast("int"))
+    repeated = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [key, salt], how).drop(salt)
+
+
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, key: str, spread_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Join a stored lookup table: without moving the facts if it is small enough to broadcast, else salted."""
+    if has_at_most(lookup, BROADCAST_ROWS.of(facts.sparkSession)):
+        return facts.join(F.broadcast(lookup), key, how)
+    return salted_join(facts, lookup, key, spread_by, how)
 
 
 def with_group_figure(
