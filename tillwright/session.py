@@ -1,7 +1,8 @@
 """Spark sessions, the library's size limits, and running independent jobs side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from dataclasses import dataclass
 from typing import Any
@@ -77,6 +78,21 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, a job's shuffle files go when it ends, rather than at some later garbage collection.
+
+    For steps that store their results, so that the disk holds one step's shuffles at a time.
+    """
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    earlier = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, earlier)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a large table."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
