@@ -112,17 +112,19 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
         for route in routes
     ]
 
-    shared = F.col("fingerprint").bitwiseAND(F.col("mask"))
-    routed = fingerprints.select("fingerprint", F.posexplode(_masks(routes)).alias("route", "mask"))
-    blocks = routed.withColumn("block", F.xxhash64("mask", shared))
-    crowded = materialize(blocks.groupBy("block").count().where(F.col("count") > BLOCK_FINGERPRINTS.of(spark)))
+    def block(mask: str) -> Column:
+        return F.xxhash64("route", mask, F.col("fingerprint").bitwiseAND(F.col(mask)))
+
+    members = fingerprints.select("fingerprint", F.posexplode(_masks(routes)).alias("route", "mask"))
+    members = members.withColumn("block", block("mask"))
+    crowded = materialize(members.groupBy("block").count().where(F.col("count") > BLOCK_FINGERPRINTS.of(spark)))
     if not crowded.isEmpty():
-        masks = F.when(F.isnull("count"), F.array("mask")).otherwise(F.array(*finer)[F.col("route")])
-        routed = lookup_join(blocks, crowded, "block", "fingerprint", "left").withColumn("mask", F.explode(masks))
+        cuts = F.when(F.isnull("count"), F.array("mask")).otherwise(F.array(*finer)[F.col("route")])
+        members = lookup_join(members, crowded, "block", "fingerprint", "left").withColumn("cut", F.explode(cuts))
+        members = members.withColumn("block", block("cut"))
 
-    members = routed.select("mask", shared.alias("shared"), "fingerprint")
-    together = members.repartition(shuffle_width(spark), "mask", "shared").sortWithinPartitions("mask", "shared")
-    return together.mapInArrow(partial(_link_blocks, max_bits=max_bits), "node long, other long")
+    together = members.select("block", "mask", "fingerprint").repartition(shuffle_width(spark), "block")
+    return together.sortWithinPartitions("block").mapInArrow(partial(_link_blocks, max_bits), "node long, other long")
 
 
 def _with_group_first(prints: DataFrame, order: str, max_bits: int) -> DataFrame:
@@ -142,10 +144,10 @@ def _masks(choices: Iterable[set[int]]) -> Column:
     return F.lit(np.frombuffer(b"".join(filled), "<i8"))
 
 
-def _link_blocks(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.RecordBatch]:
-    for batch in whole_groups(batches, ["mask", "shared"]):
+def _link_blocks(max_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in whole_groups(batches, ["block"]):
         mask, prints = batch["mask"].to_numpy(), batch["fingerprint"].to_numpy()
-        block = np.cumsum(run_starts(mask, batch["shared"].to_numpy()))
+        block = np.cumsum(run_starts(batch["block"].to_numpy()))
         in_route = _bytes_of(mask) > 0
         routed_bytes = in_route.sum(axis=1)
         roots = np.arange(len(prints))
