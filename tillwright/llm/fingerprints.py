@@ -96,7 +96,7 @@ def _described(found: Column, old_paragraphs: Column) -> Column:
     return _record(
         removed=F.sort_array(found["removed"]),
         added=F.sort_array(found["added"]),
-        likeness=F.coalesce(F.try_divide(shared, either), F.lit(1.0)),
+        likeness=F.when(either > 0, shared / either).otherwise(1.0),
         width=found["width"],
     )
 
