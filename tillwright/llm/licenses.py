@@ -179,8 +179,8 @@ def _examples(
 
     def varied(template: str) -> str:
         words = template.split()
-        if len(words) > 2 * _PIECE_PAIRS and draw.random() < 0.5:
-            start = draw.randrange(len(words) - _PIECE_PAIRS)
+        if len(words) > 2 * _PIECE_PAIRS and draw.random() < 0.8:
+            start = max(0, draw.randrange(-_PIECE_PAIRS // 2, len(words) - _PIECE_PAIRS))
             words = words[start : start + draw.randint(_PIECE_PAIRS + 1, 2 * _PIECE_PAIRS)]
         if len(words) > 3 and draw.random() < 0.3:
             words[draw.randrange(len(words) // 2)] = some_prose(1)[0]
@@ -188,7 +188,10 @@ def _examples(
         return " ".join(before + words + after)
 
     for label, family in enumerate(templates.values(), 1):
-        yield from ((varied(family[turn % len(family)]), label) for turn in range(max(_VARIANTS_PER_FAMILY, len(family))))
+        for template in family:
+            # A long template has many pieces, and each must be seen.
+            variants = _VARIANTS_PER_FAMILY // len(family) + 4 * max(len(template.split()) - _PIECE_PAIRS, 1)
+            yield from ((varied(template), label) for _ in range(variants))
     yield from ((text, 0) for text in ordinary)
     for _ in range(_VARIANTS_PER_FAMILY):
         unlisted = f"the {' '.join(some_prose(2))} {draw.choice(['License', 'Public License', 'License, Version 2.0'])}"
