@@ -57,6 +57,13 @@ def test_unreadable_cells_are_counted_and_missing_ones_are_not(spark):
     assert values(typed, "color", "size", "stock", "list_price", "bad_cells") == [(" NA", None, None, 10, 3)]
 
 
+def test_no_text_cell_is_mistaken_for_a_null(spark, tmp_path):
+    names = [None, "", "\uffff", "\0", '""']
+    rows = [feed_row(number, number, product_name=name) for number, name in enumerate(names)]
+    write_csv(frame(spark, "catalog_feed", rows), f"{tmp_path}/csv")
+    assert values(read_catalog_files(spark, f"{tmp_path}/csv"), "row_no", "product_name") == list(enumerate(names))
+
+
 def test_files_may_have_a_byte_order_mark_but_not_another_header(spark, tmp_path):
     header = ",".join(schema_of("catalog_feed").names)
     (tmp_path / "good.csv").write_bytes(f'{header}\r\n1,7,C,"a ""b"",\nc\\",,,,,,,,,,,\r\n'.encode("utf-8-sig"))

@@ -85,6 +85,8 @@ def test_doubles_must_be_finite_numbers(spark):
 def test_only_one_whole_json_object_is_valid(spark):
     valid = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}']
     invalid = [None, "", "null", "[]", "7", '"{}"', '{"a": 1', "{'a': 1}", '{"a": NaN}', "{} x", "{}]", "{}, {}"]
+    invalid.append('{},"end of document"] junk')
+    json_values.accepting_repeated_keys(spark.range(0))
     is_object = json_values.enclosed_object(json_values.enclose("x")).isNotNull()
     assert evaluate(spark, is_object, valid + invalid) == [True] * len(valid) + [False] * len(invalid)
 

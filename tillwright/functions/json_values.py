@@ -4,10 +4,22 @@
 Here a wrongly typed value is null and leaves its neighbors alone.
 """
 
-from pyspark.sql import Column
+import uuid
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_END = "end of document"
+# Drawn anew in every process, so that no text can bring it along.
+_END = uuid.uuid4().hex
+
+
+def accepting_repeated_keys(rows: DataFrame) -> DataFrame:
+    """Ahead of `enclose`: JSON that repeats a key is valid, and its last value counts.
+
+    Spark has this only as a session option. It is the one option that operators set, since results depend on it.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return rows
 
 
 def enclose(text: Column | str) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwright.functions.json_values import enclose, enclosed_object, is_absent, typed
+from tillwright.functions.json_values import accepting_repeated_keys, enclose, enclosed_object, is_absent, typed
 from tillwright.functions.text import words
 from tillwright.operators.ranking import top_per_group
 from tillwright.operators.sequences import in_sequence, running, total
@@ -55,7 +55,8 @@ def parse_commands(log: DataFrame) -> DataFrame:
         for name, (kind, default, tools) in ARGUMENTS.items()
     }
     return (
-        log.withColumn("_members", enclose("arguments"))
+        accepting_repeated_keys(log)
+        .withColumn("_members", enclose("arguments"))
         .withColumn("_members", enclosed_object("_members"))
         .withColumns(values)
         .withColumn("status", F.when(F.col("tool").isin(*TOOLS), known).otherwise("unknown_tool"))

@@ -15,7 +15,7 @@ from tillwright.session import concurrently
 from tillwright.sources import files
 from tillwright.sources.catalog_csv import read_csv
 from tillwright.sources.schemas import TABLES
-from tillwright.sources.scratch import materialize
+from tillwright.sources.scratch import materialize, scratch_scope
 from tillwright.sources.tables import replace_table
 
 logger = logging.getLogger(__name__)
@@ -37,7 +37,9 @@ def read_catalog_files(spark: SparkSession, csv_folder: str, layout: Layout = "f
 
 def publish_catalog(spark: SparkSession, csv_folder: str, output_folder: str, layout: Layout = "feed") -> DataFrame:
     """Clean the files in `csv_folder`, replace the catalog in `output_folder`, and return it."""
-    return publish_cells(read_catalog_files(spark, csv_folder, layout), output_folder)
+    with scratch_scope(spark):
+        # The files can't be split, so they are parsed once, for both cleaning and counting.
+        return publish_cells(materialize(read_catalog_files(spark, csv_folder, layout)), output_folder)
 
 
 def publish_cells(cells: DataFrame, output_folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Catalog files: headed UTF-8 CSV whose text keeps its padding, commas, quotes and line breaks."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,8 +17,8 @@ _READ_OPTIONS = _DIALECT | {
     "recursiveFileLookup": True,
     # Fail on a file whose header differs from the schema, instead of reading shifted columns.
     "enforceSchema": False,
-    # Naming a noncharacter as the null keeps a quoted empty cell apart from an absent one.
-    "nullValue": "￿",
+    # Naming a token that no file holds as the null keeps a quoted empty cell apart from an absent one.
+    "nullValue": uuid.uuid4().hex,
 }
 
 
