@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwright.session import shuffle_width
 from tillwright.sources.scratch import materialize
 
 # `monotonically_increasing_id` holds the row's place in its low 33 bits, and the partition above them.
@@ -32,8 +33,13 @@ def top_per_group(
     """The first `limit` rows of each group, ranked from 1.
 
     Spark applies a literal limit in every input partition before the shuffle, so a hot group
-    reaches its task already cut down.
+    reaches its task already cut down. Above a threshold it stops doing so, and each group is first cut down in parts.
     """
+    spark = rows.sparkSession
+    if limit > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        part = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_width(spark)))
+        in_part = F.row_number().over(Window.partitionBy(*keys, part).orderBy(*order))
+        rows = rows.withColumn("_in_part", in_part).where(F.col("_in_part") <= limit).drop("_in_part")
     ranked = rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.where(F.col(name) <= limit)
 

@@ -1,4 +1,10 @@
-"""Reports over sales lines. A best seller's lines are salted wherever they meet their product."""
+"""Reports over sales lines.
+
+The lines of `best_sellers` are salted wherever they meet their product. Find those with `hot_keys` in the
+order lines as stored: a sample of the joined sales lines would run their join a second time.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,13 +12,16 @@ from pyspark.sql import functions as F
 from tillwright.functions.numbers import or_zero
 from tillwright.functions.text import or_not_available
 from tillwright.operators.catalog_reports import ALL
-from tillwright.operators.skew import salted_join
+from tillwright.operators.ranking import top_per_group
+from tillwright.operators.skew import MAX_HOT_KEYS, lookup_join, salted_join
+from tillwright.session import HOT_KEY_ROWS
+from tillwright.sources.scratch import materialize
 
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 
-def discount_band_breaches(lines: DataFrame, priced_products: DataFrame) -> DataFrame:
+def discount_band_breaches(lines: DataFrame, priced_products: DataFrame, best_sellers: Sequence[int]) -> DataFrame:
     """Per product, the sales given a larger discount than its margin suggests, and those made below cost."""
     limits = priced_products.select(
         "product_id",
@@ -23,7 +32,7 @@ def discount_band_breaches(lines: DataFrame, priced_products: DataFrame) -> Data
     discount = or_zero("discount")
     breach = (discount > 0) & (discount * 100 > F.col("exact_max_pct"))
     return (
-        salted_join(lines.where(F.col("quantity") > 0), limits, "product_id", spread_by="line_id")
+        salted_join(lines.where(F.col("quantity") > 0), limits, "product_id", spread_by="line_id", hot=best_sellers)
         .groupBy("product_id", "suggested_max_pct")
         .agg(
             F.count("*").alias("line_count"),
@@ -34,10 +43,10 @@ def discount_band_breaches(lines: DataFrame, priced_products: DataFrame) -> Data
     )
 
 
-def monthly_category_sales(lines: DataFrame, products: DataFrame) -> DataFrame:
+def monthly_category_sales(lines: DataFrame, products: DataFrame, best_sellers: Sequence[int]) -> DataFrame:
     """Orders, products, units and revenue per category and month, and the change from the month before."""
     monthly = (
-        _with_label(lines, products, "category")
+        _with_label(lines, products, "category", best_sellers)
         .groupBy("category", F.trunc(F.col("order_date").cast("date"), "month").alias("month"))
         .agg(
             F.count_distinct("order_id").alias("order_count"),
@@ -52,13 +61,13 @@ def monthly_category_sales(lines: DataFrame, products: DataFrame) -> DataFrame:
     return monthly.withColumn("revenue_change", F.when(follows_a_month, change))
 
 
-def order_reach(lines: DataFrame, products: DataFrame) -> DataFrame:
+def order_reach(lines: DataFrame, products: DataFrame, best_sellers: Sequence[int]) -> DataFrame:
     """Estimated distinct orders and products per subcategory, for each year and for all years.
 
     The lines are read once: the all-years figures merge the yearly HyperLogLog sketches.
     """
     yearly = (
-        _with_label(lines, products, "subcategory")
+        _with_label(lines, products, "subcategory", best_sellers)
         .groupBy("subcategory", F.year("order_date").alias("year"))
         .agg(
             F.count("*").alias("lines"),
@@ -77,6 +86,35 @@ def order_reach(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _with_label(lines: DataFrame, products: DataFrame, label: str) -> DataFrame:
-    labelled = salted_join(lines, products.select("product_id", label), "product_id", spread_by="line_id", how="left")
+def bought_together(lines: DataFrame, count: int = 5) -> DataFrame:
+    """For each product, those that most orders hold beside it, with the confidence and lift of offering them.
+
+    A basket is an order's distinct products with a positive quantity. Each pair is counted in one direction,
+    ahead of the shuffle, and the pairs of a very large basket are made by many tasks.
+    """
+    baskets = materialize(lines.where(F.col("quantity") > 0).select("order_id", "product_id").distinct())
+    popularity = materialize(baskets.groupBy("product_id").agg(F.count("*").alias("orders")))
+    sizes = materialize(baskets.groupBy("order_id").count())
+    crowded = sizes.where(F.col("count") ** 2 > HOT_KEY_ROWS.of(lines.sparkSession)).orderBy(F.desc("count"))
+    largest = [order_id for order_id, _ in crowded.take(MAX_HOT_KEYS)]
+
+    pairs = salted_join(baskets, baskets.toDF("order_id", "other_id"), "order_id", "product_id", hot=largest)
+    shared = pairs.where(F.col("product_id") < F.col("other_id")).groupBy("product_id", "other_id").count()
+    both_ways = shared.selectExpr("stack(2, product_id, other_id, other_id, product_id) as (product_id, other_id)", "count")
+    best = materialize(top_per_group(both_ways, ["product_id"], [F.desc("count"), "other_id"], count))
+
+    offered = lookup_join(best, popularity.toDF("other_id", "other_orders"), "other_id", "product_id")
+    confidence = F.col("count") / F.col("orders")
+    return offered.join(popularity, "product_id").select(
+        "product_id",
+        "rank",
+        "other_id",
+        F.col("count").alias("shared_orders"),
+        confidence.alias("confidence"),
+        (confidence / (F.col("other_orders") / sizes.count())).alias("lift"),
+    )
+
+
+def _with_label(lines: DataFrame, products: DataFrame, label: str, best_sellers: Sequence[int]) -> DataFrame:
+    labelled = salted_join(lines, products.select("product_id", label), "product_id", "line_id", "left", best_sellers)
     return labelled.withColumn(label, or_not_available(label))

@@ -10,7 +10,7 @@ from tillwright.functions.sql import free_name
 from tillwright.session import BROADCAST_ROWS, HOT_KEY_ROWS, shuffle_width
 
 # Any key beyond the heaviest thousand holds less than a thousandth of the rows.
-_MAX_HOT_KEYS = 1_000
+MAX_HOT_KEYS = 1_000
 # How many rows a key that is just at the limit is expected to have in the sample.
 _SAMPLED_AT_LIMIT = 200
 
@@ -44,7 +44,7 @@ def hot_keys(rows: DataFrame, key: str) -> list[Any]:
     limit = HOT_KEY_ROWS.of(spark)
     fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
     counts = rows.select(key).dropna().sample(fraction, seed=0).rollup(key).count()
-    heaviest = dict(counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
+    heaviest = dict(counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
     sampled = heaviest.pop(None, 0)
     bearable = 0 if HOT_KEY_ROWS.is_set(spark) else sampled / shuffle_width(spark) / 2
     return [value for value, count in heaviest.items() if count > bearable]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.times import local_time
 from tillwright.operators import catalog, catalog_reports, sales, sales_reports
+from tillwright.operators.skew import hot_keys
 from tillwright.plans.catalog_export import export_catalog, warehouse_catalog, warehouse_metrics, with_labels
 from tillwright.plans.sales_refresh import SalesLedger
 from tillwright.plans.warehouse_extract import extract_warehouse
@@ -156,20 +157,27 @@ def reorder_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discount_band_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, the sales beyond its discount band and those below cost."""
-    return sales_reports.discount_band_breaches(sales_lines(spark, data_dir), _priced_products(spark, data_dir))
+    lines, products = sales_lines(spark, data_dir), _priced_products(spark, data_dir)
+    return sales_reports.discount_band_breaches(lines, products, _best_sellers(spark, data_dir))
 
 
 def monthly_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, units and revenue per category and month."""
     tables = open_tables(spark, data_dir)
-    return sales_reports.monthly_category_sales(sales_lines(spark, data_dir), with_labels(tables["product"], tables))
+    products = with_labels(tables["product"], tables)
+    return sales_reports.monthly_category_sales(sales_lines(spark, data_dir), products, _best_sellers(spark, data_dir))
 
 
 def order_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct orders and products per subcategory and year."""
     tables = open_tables(spark, data_dir)
     products = tables["product"].join(tables["product_subcategory"], "subcategory_id", "left")
-    return sales_reports.order_reach(sales_lines(spark, data_dir), products)
+    return sales_reports.order_reach(sales_lines(spark, data_dir), products, _best_sellers(spark, data_dir))
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product, the five most often bought in the same order, to offer with it."""
+    return sales_reports.bought_together(sales_lines(spark, data_dir))
 
 
 def catalog_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,6 +190,10 @@ def catalog_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     return ledger.movements(load_no, tables["product"], tables["product_inventory"], RULES)
 
 
+def _best_sellers(spark: SparkSession, data_dir: str) -> list[int]:
+    return hot_keys(open_tables(spark, data_dir)["order_detail"], "product_id")
+
+
 def _stocked_products(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
     return catalog.with_stock(catalog.sellable(tables["product"], RULES), tables["product_inventory"], RULES)
