@@ -1,5 +1,7 @@
 """Similarity joins and clustering against brute force."""
 
+import logging
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -12,9 +14,9 @@ from tillwright.operators import recommendations
 from tillwright.operators.clustering import train_centroids
 from tillwright.operators.matching import _leaders, top_matches
 from tillwright.operators.matrices import squared_distances, unit_rows
-from tillwright.operators.neighbors import approximate_matches
+from tillwright.operators.neighbors import DEFAULT_RECALL, approximate_matches
 from tillwright.queries import search
-from tillwright.session import BLOCK_VECTORS, CELL_VECTORS
+from tillwright.session import BLOCK_VECTORS
 from tillwright.sources.tables import Tables
 
 QUERIES = "query_id bigint, k bigint, vector array<float>, cells array<int>, owner bigint"
@@ -91,15 +93,16 @@ def test_screening_keeps_the_best_of_scores_that_differ_below_the_last_decimal(s
         assert set(np.argsort(-np.round(own, 6), kind="stable")[:k]) <= set(column[row == number])
 
 
-def test_splitting_cells_keeps_recall_when_a_third_of_the_vectors_are_copies(spark, configure):
+def test_cells_keep_recall_and_skip_most_pairs_when_a_third_of_the_vectors_are_copies(spark, configure):
     configure(BLOCK_VECTORS, 200)
-    configure(CELL_VECTORS, 300)
     vectors = blobs(1200, 16, seed=5)
     vectors[::3] = vectors[0]
     items = frame(spark, "item_id bigint, vector array<float>", enumerate(vectors.tolist()))
     items = items.withColumn("owner", F.expr("item_id div 6"))
     queries = items.withColumnRenamed("item_id", "query_id").withColumn("k", F.lit(5))
-    found = values(approximate_matches(queries, items), "query_id", "rank", "item_id", "score")
+    neighbors = approximate_matches(queries, items)
+    found = values(neighbors.matches, "query_id", "rank", "item_id", "score")
+    assert 0 < neighbors.scored_share < 0.2
 
     exact = unit_rows(vectors.astype(float)) @ unit_rows(vectors.astype(float)).T
     exact[np.arange(1200)[:, None] // 6 == np.arange(1200) // 6] = -2
@@ -122,30 +125,31 @@ def test_training_copes_with_fewer_distinct_vectors_than_cells(spark):
     assert train_centroids(items, 40, cell_count=4).tolist() == [[2, 1]] * 4
 
 
-@pytest.mark.parametrize(("limit", "least_recall"), [(CELL_VECTORS.default, 1), (600, 0.8)])
-def test_similar_products_are_the_nearest_of_other_products(spark, configure, small_tables, limit, least_recall):
-    configure(CELL_VECTORS, limit)
-    configure(BLOCK_VECTORS, 600)
+def test_similar_products_are_the_nearest_of_other_products_under_any_plan(spark, configure, small_tables, caplog):
     rows, vectors = text_vectors(records(Tables(spark, small_tables)["product_store"]))
     place = {row["item_id"]: number for number, row in enumerate(rows)}
     owners = np.array([row["product_id"] for row in rows])
     exact = np.where(owners[:, None] == owners, -2, vectors @ vectors.T)
     fifth = np.sort(exact)[:, -5]
 
-    found = values(search.similar_products(spark, small_tables), "item_id", "neighbor_id", "similarity")
+    with caplog.at_level(logging.INFO, "tillwright"):
+        found = values(search.similar_products(spark, small_tables), "item_id", "neighbor_id", "similarity")
+    assert "cells per query scores" in caplog.text
     assert len({pair[:2] for pair in found}) == len(found) <= 5 * len(rows)
     assert all(score == pytest.approx(exact[place[item], place[other]], abs=1e-6) for item, other, score in found)
-    assert sum(score >= fifth[place[item]] - 1e-6 for item, _, score in found) >= least_recall * 5 * len(rows)
+    assert sum(score >= fifth[place[item]] - 1e-6 for item, _, score in found) >= 0.8 * 5 * len(rows)
+
+    configure(BLOCK_VECTORS, 40)
+    assert values(search.similar_products(spark, small_tables), "item_id", "neighbor_id", "similarity") == found
 
 
-@pytest.mark.parametrize(("limit", "least_recall"), [(CELL_VECTORS.default, 1), (90, 0.8)])
-def test_substitutes_come_from_the_same_shelf(spark, configure, small_tables, limit, least_recall):
-    configure(CELL_VECTORS, limit)
+@pytest.mark.parametrize(("recall", "least_recall"), [(1, 1), (DEFAULT_RECALL, 0.8)])
+def test_substitutes_come_from_the_same_shelf(spark, configure, small_tables, recall, least_recall):
     configure(BLOCK_VECTORS, 80)
     store = Tables(spark, small_tables)["product_store"]
     store = store.withColumn("stock", F.when(F.col("subcategory") != "Lamps", F.col("stock")))
     rows, vectors = text_vectors(records(store))
-    offers = {row["item_id"]: row for row in records(recommendations.out_of_stock_substitutes(store))}
+    offers = {row["item_id"]: row for row in records(recommendations.out_of_stock_substitutes(store, recall))}
 
     best_found = []
     for row, vector in zip(rows, vectors, strict=True):

@@ -15,13 +15,14 @@ from tillwright.operators.catalog import CatalogRules
 from tillwright.operators.encoding import DEFAULT_ENCODER, TextEncoder
 from tillwright.operators.matrices import squared_distances
 from tillwright.operators.scaling import FEATURES
-from tillwright.operators.search import best_by_distance, best_by_inner_product, searchable_items
-from tillwright.operators.word_search import learn_lexicon
+from tillwright.operators.search import best_by_distance, best_by_inner_product, searchable_items, searchable_queries
+from tillwright.operators.word_search import description_search, learn_lexicon
 from tillwright.plans.catalog_publish import read_published_catalog
 from tillwright.plans.full_refresh import refresh_from_warehouse
 from tillwright.plans.product_search import answer_requests, logged_searches
 from tillwright.queries import catalog, search, shopping
 from tillwright.queries.statements import statement
+from tillwright.session import BLOCK_VECTORS
 from tillwright.sources.tables import Tables
 from tillwright.sources.vector_index import VectorIndex
 
@@ -50,6 +51,33 @@ def test_product_numbers_count_in_distance_but_not_in_inner_product(spark):
     assert values(best_by_distance(requests, store), "rank", "item_id", "distance") == [(1, 2, 0.8), (2, 1, 9)]
 
 
+def test_query_vectors_have_length_one_or_say_what_is_wrong(spark, tmp_path):
+    requests = [request(1, 30, 40), request(2), request(3, float("nan"), top_k=0), request(4, 1, top_k=0)]
+    requests += [request(5, None, query_text="\u3000"), request(6, 1) | {"text_vector": [1.0]}]
+    found = values(search.query_vectors(spark, write_tables(tmp_path, search_requests=requests)), "*")
+    assert [row[1:3] for row in found] == [(5, "ok"), (5, "ok"), (0, "bad_vector"), (0, "bad_k"), (5, "blank"), (5, "bad_vector")]
+    assert [row[3] for row in found] == [pytest.approx(embedding(0.6, 0.8)), embedding(), None, None, None, None]
+
+
+def test_items_that_cannot_be_bought_never_shorten_a_list(spark, tmp_path):
+    offers = [(None, 1, 1, 0.9), (1, 0, 1, 0.9), (1, None, 1, 0.9), (1, 1, 0, 0.9), (1, 1, 1, 0.5), (2, 7, 3, 0.5), (3, 1, 1, 0.25)]
+    store = [
+        {"item_id": n, "product_id": product_id, "stock": stock, "list_price": Decimal(price), "embedding": embedding(score)}
+        for n, (product_id, stock, price, score) in enumerate(offers)
+    ]
+    folder = write_tables(tmp_path, product_store=store, search_requests=[request(1, 2, top_k=2)])
+    assert values(search.in_stock_search(spark, folder), "*") == [(1, 1, 4, 1, 1, 1, 0.5), (1, 2, 5, 2, 3, 7, 0.5)]
+
+
+@pytest.mark.parametrize("top_k", [3, 5_000])
+def test_word_search_scores_the_cosine_of_word_counts(spark, top_k):
+    descriptions = ["casco rojo", "ROJO, casco!", "casco casco azul", "cascó", "x " * 128 + "casco"]
+    described = frame(spark, "product_id bigint, description string", enumerate(descriptions))
+    requests = [request(1, query_text="Casco  rojo", top_k=top_k), request(2, query_text="¿?"), request(3, top_k=0)]
+    found = description_search(frame(spark, "search_requests", requests), described)
+    assert values(found, "*") == [(1, 1, 0, 1), (1, 2, 1, 1), (1, 3, 2, 0.632456)]
+
+
 def test_every_request_gets_one_response(spark, tmp_path, caplog):
     store = [
         {"item_id": 1, "embedding": embedding(0.9)},
@@ -79,6 +107,12 @@ def test_encoding_depends_on_the_words_in_the_context_window_alone(spark):
     assert (overlong == fitting).all() and not np.any(empty)
 
 
+def test_a_whole_text_is_the_sum_of_its_context_windows(spark):
+    texts = [" ".join(f"w{number}," for number in range(300)), "casco", "", None]
+    unlimited = evaluate(spark, TextEncoder(max_tokens=1_000).encode("x"), texts)
+    np.testing.assert_allclose(evaluate(spark, DEFAULT_ENCODER.encode("x", whole=True), texts), unlimited, atol=1e-6)
+
+
 def test_a_supplied_model_gets_batches_and_is_checked(spark):
     def load(_max_tokens: int):
         return lambda texts: np.full((len(texts), 384), 2.0 if len(texts) <= 3 else np.nan)
@@ -135,7 +169,8 @@ def test_a_stopped_refresh_resumes_and_leaves_orders_alone(spark, tmp_path):
     assert values(refresh_from_warehouse(warehouse("second"), str(output), rules), "product_name") == [("First",)]
     assert values(refresh_from_warehouse(warehouse("second"), str(output), rules), "product_name") == [("Second",)]
     assert len(read_published_catalog(spark, str(output / "catalog")).drop("row_no").columns) == 52
-    assert {"orders", "records", "item_ids", "by_category", "by_price"} <= {path.name for path in output.iterdir()}
+    published = {path.name for path in max(output.glob("editions/*")).iterdir()}
+    assert (output / "orders").exists() and {"records", "item_ids", "by_category", "by_price"} <= published
 
 
 def test_trained_cells_are_close_to_converged_k_means(spark, small_tables):
@@ -153,10 +188,32 @@ def test_trained_cells_are_close_to_converged_k_means(spark, small_tables):
 
 
 def test_few_items_make_one_cell_and_an_exact_search(spark, tiny_tables):
-    assert [cells.cell_count_for(count) for count in (0, 1, 999, 1000, 10**9)] == [0, 1, 1, 50, 50]
+    assert [cells.cell_count_for(count, max_cells=50) for count in (0, 1, 999, 1000, 10**9)] == [0, 1, 1, 50, 50]
     assert_same_rows(records(search.knn_indexed(spark, tiny_tables)), run_sql(tiny_tables, statement("knn_exact")))
 
 
+def test_the_searched_share_of_the_cells_falls_as_the_store_grows():
+    counts = [cells.cell_count_for(10**power) for power in range(3, 8)]
+    shares = [cells.probes_for(count) / count for count in counts]
+    assert counts == [50, 100, 316, 1000, 3162] and shares == sorted(set(shares), reverse=True) and shares[-1] < 0.05
+
+
+def test_a_request_gets_the_same_hits_alone_and_in_a_large_batch(spark, configure, small_tables, tmp_path):
+    tables, index = Tables(spark, small_tables), VectorIndex(spark, str(tmp_path))
+    items, queries = searchable_items(tables["product_store"]), searchable_queries(tables["search_requests"])
+    index.save(items, cells.train_search_cells(items))
+    configure(BLOCK_VECTORS, 40)
+    together = values(index.search(queries, probes=3), "*")
+    stored, centroids = records(index.vectors()), index.centroids()
+    for query in records(queries.where("k = 5"), "query_id")[:2]:
+        alone = values(index.search(queries.where(f"query_id = {query['query_id']}"), probes=3), "*")
+        probed = np.argsort(-(centroids @ query["vector"]))[:3]
+        scores = [np.dot(row["vector"], query["vector"]) for row in stored if row["cell_id"] in probed]
+        best = np.sort(scores)[::-1][:5] / np.linalg.norm(query["vector"])
+        assert alone == [row for row in together if row[0] == query["query_id"]]
+        assert [row[3] for row in alone] == pytest.approx(best, abs=1e-6)
+
+
 def test_indexed_search_finds_nine_in_ten_exact_hits(spark, small_tables):
     exact = sorted(run_sql(small_tables, statement("knn_exact")), key=lambda row: row["rank"])
     lowest = {row["query_id"]: row["score"] for row in exact}

@@ -1,5 +1,6 @@
 """The cells of an inverted-file index (Jégou et al., 2011): training them, filling them and searching them."""
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -10,25 +11,28 @@ from tillwright.functions.vectors import FEATURE_WIDTH, VECTOR_WIDTH, text_part
 from tillwright.operators.clustering import best_cells, train_centroids
 from tillwright.operators.matching import Metric, top_matches
 from tillwright.operators.matrices import unit_rows
-from tillwright.operators.neighbors import approximate_matches
 from tillwright.sources.scratch import materialize
 
-DEFAULT_CELLS = 50
-DEFAULT_PROBES = 10
+# Centroids travel to every task. This many take 12 MB.
+MAX_CELLS = 8_192
 # Below this many items one cell holds everything, which makes search exact.
 MIN_ITEMS_FOR_CELLS = 1_000
 MIN_ITEMS_PER_CELL = 10
 
 
-def cell_count_for(item_count: int, max_cells: int = DEFAULT_CELLS, min_items: int = MIN_ITEMS_FOR_CELLS) -> int:
+def cell_count_for(item_count: int, max_cells: int = MAX_CELLS, min_items: int = MIN_ITEMS_FOR_CELLS) -> int:
+    """Cells grow with the root of the items, which balances choosing cells against searching them."""
     if item_count < max(min_items, MIN_ITEMS_PER_CELL):
         return min(item_count, 1)
-    return min(max_cells, item_count // MIN_ITEMS_PER_CELL)
+    return min(max_cells, item_count // MIN_ITEMS_PER_CELL, max(50, math.isqrt(item_count)))
 
 
-def train_whole_cells(
-    items: DataFrame, max_cells: int = DEFAULT_CELLS, min_items: int = MIN_ITEMS_FOR_CELLS
-) -> np.ndarray:
+def probes_for(cell_count: int) -> int:
+    """How many cells to search by default: more as the index grows, but an ever smaller share of it."""
+    return math.ceil(max(cell_count, 1) ** 0.6)
+
+
+def train_whole_cells(items: DataFrame, max_cells: int = MAX_CELLS, min_items: int = MIN_ITEMS_FOR_CELLS) -> np.ndarray:
     """K-means centroids of the whole vectors, which group products by their numbers as much as by their text."""
     count = items.count()
     if count == 0:
@@ -36,7 +40,7 @@ def train_whole_cells(
     return train_centroids(items, count, cell_count_for(count, max_cells, min_items))
 
 
-def train_search_cells(items: DataFrame, max_cells: int = DEFAULT_CELLS) -> np.ndarray:
+def train_search_cells(items: DataFrame, max_cells: int = MAX_CELLS) -> np.ndarray:
     """Unit-length centroids of the text values alone, with zeros for the product numbers.
 
     The five numbers vary far more than the text and would decide the cells, yet no query looks
@@ -59,16 +63,17 @@ def search_cells(
     queries: DataFrame,
     celled_items: DataFrame,
     centroids: np.ndarray,
-    probes: int = DEFAULT_PROBES,
+    probes: int | None = None,
     metric: Metric = "inner_product",
 ) -> DataFrame:
-    """Each query's best items within its `probes` best cells."""
+    """Each query's best of all the items in its `probes` best cells. Other queries have no part in its answer."""
+    probes = probes_for(len(centroids)) if probes is None else probes
     if probes < 1:
         raise ValueError(f"A search looks in at least one cell, not {probes}.")
     if len(centroids) <= probes:
         return top_matches(queries, celled_items, metric)
     probing = queries.withColumn("cells", best_cells("vector", centroids, probes))
-    return approximate_matches(probing, celled_items.withColumnRenamed("cell_id", "cell"), metric)
+    return top_matches(probing, celled_items.withColumnRenamed("cell_id", "cell"), metric)
 
 
 def recall_by_probes(

@@ -4,6 +4,7 @@ Centroids are seeded from a sample of fixed size, and refined by Lloyd passes ov
 A pass multiplies whole Arrow batches, and shuffles one partial sum per task and cell.
 """
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,10 +17,14 @@ from pyspark.sql import functions as F
 from tillwright.operators.matrices import rows_by_label, squared_distances, squared_lengths, to_lists, to_matrix
 from tillwright.session import shuffle_width
 
+logger = logging.getLogger(__name__)
+
 _SAMPLE_PER_CELL = 64
 _MAX_SAMPLE = 65_536
 _SEED_TRIALS = 6
 _SAMPLE_PASSES = 12
+# Vectors that are held against all centroids at a time.
+_VECTORS_AT_ONCE = 1_024
 
 
 def train_centroids(
@@ -35,16 +40,21 @@ def train_centroids(
         centroids, gain = _improve(items, centroids)
         if gain <= tolerance:
             break
+    else:
+        logger.warning("Training stopped at %d passes while cells were still improving.", max_passes)
     return centroids.astype(np.float32)
 
 
 def best_cells(vector: Column | str, centroids: np.ndarray, count: int = 1) -> Column:
     """The `count` cells whose centroids have the greatest inner product with the vector, ties to the lower cell."""
 
+    def best(scores: np.ndarray) -> np.ndarray:
+        ranked = scores.argmax(axis=1)[:, None] if count == 1 else np.argsort(-scores, axis=1, kind="stable")
+        return ranked[:, :count].astype(np.int32)
+
     @F.arrow_udf("array<int>")
     def rank_cells(vectors: pa.Array) -> pa.Array:
-        scores = to_matrix(vectors) @ centroids.T
-        return to_lists(np.argsort(-scores, axis=1, kind="stable")[:, :count].astype(np.int32))
+        return to_lists(np.concatenate([best(part @ centroids.T) for part in _parts(to_matrix(vectors))]))
 
     return rank_cells(vector)
 
@@ -70,19 +80,23 @@ def cluster_sample(sample: np.ndarray, cell_count: int) -> np.ndarray:
 
     centroids = sample[chosen]
     for _ in range(_SAMPLE_PASSES):
-        for cell, members in rows_by_label(squared_distances(centroids, sample).argmin(axis=0)).items():
+        nearest = np.concatenate([squared_distances(centroids, part).argmin(axis=0) for part in _parts(sample)])
+        for cell, members in rows_by_label(nearest).items():
             centroids[cell] = sample[members].mean(axis=0)
     return centroids
 
 
+def _parts(vectors: np.ndarray) -> list[np.ndarray]:
+    return np.split(vectors, range(_VECTORS_AT_ONCE, len(vectors), _VECTORS_AT_ONCE))
+
+
 def _improve(items: DataFrame, centroids: np.ndarray) -> tuple[np.ndarray, float]:
     """One pass over all items. Returns better centroids, and the share of the cost that they are sure to save."""
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes, costs, reaches = np.zeros((3, len(centroids)))
         sums, farthest = np.zeros((2, *centroids.shape))
-        for batch in batches:
-            vectors = to_matrix(batch["vector"])
+        for vectors in (part for batch in batches for part in _parts(to_matrix(batch["vector"]))):
             distances = squared_distances(centroids, vectors)
             for cell, members in rows_by_label(distances.argmin(axis=0)).items():
                 errors = distances[cell, members]

@@ -6,6 +6,7 @@ import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ from tillwright.operators.scaling import FEATURES
 # The context window of the sentence models that the index is laid out for.
 MAX_TOKENS = 128
 
+_WORD = r"[^\W_]+"
+
 Model = Callable[[list[str]], np.ndarray]
 
 
@@ -28,7 +31,7 @@ def load_hashing_model(max_tokens: int) -> Model:
     This is random indexing (Kanerva et al., 2000). Texts lie close if they share words,
     whatever their case and accents.
     """
-    word = re.compile(r"[^\W_]+")
+    word = re.compile(_WORD)
 
     @lru_cache(maxsize=20_000)
     def direction(token: str) -> bytes:
@@ -52,25 +55,44 @@ class TextEncoder:
 
     `load(max_tokens)` runs once per task, and returns a function from a list of at most
     `batch_size` texts to one row of 384 numbers each. `max_tokens` is the model's context window.
+    `label` tells apart models that one function loads.
     """
 
     load: Callable[[int], Model] = load_hashing_model
     batch_size: int = 32
     max_tokens: int = MAX_TOKENS
+    label: str | None = None
+
+    @property
+    def name(self) -> str:
+        """What a store records of the encoder that built it."""
+        return f"{self.label or getattr(self.load, '__name__', type(self.load).__name__)}/{self.max_tokens}"
+
+    @property
+    def knows_meaning(self) -> bool:
+        """Whether it can place a word that the catalog doesn't have."""
+        return self.load is not load_hashing_model
+
+    def encode(self, text: Column | str, whole: bool = False) -> Column:
+        """The text as a vector of length 1, or of zeros if the model makes nothing of it. Null is the empty text.
 
-    def encode(self, text: Column | str) -> Column:
-        """The text as a vector of length 1, or of zeros if the model makes nothing of it. Null is the empty text."""
+        The model reads one context window. With `whole`, a longer text is the sum of all its windows.
+        """
         load, batch_size, max_tokens = self.load, self.batch_size, self.max_tokens
+        window = re.compile(rf"(?:{_WORD}+[\W_]*+){{1,{max_tokens}}}")
 
         @F.arrow_udf("array<float>")
         def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             model = load(max_tokens)
             for batch in batches:
-                texts = batch.to_pylist()
+                windows = [(window.findall(text) if whole else None) or [text] for text in batch.to_pylist()]
+                texts = list(chain.from_iterable(windows))
                 starts = range(0, len(texts), batch_size)
                 vectors = np.concatenate([model(texts[start : start + batch_size]) for start in starts])
                 if vectors.shape != (len(texts), TEXT_WIDTH) or not np.isfinite(vectors).all():
                     raise ValueError(f"The encoder must return {TEXT_WIDTH} finite values per text.")
+                if len(texts) > len(windows):
+                    vectors = np.add.reduceat(vectors, np.cumsum([0, *map(len, windows[:-1])]))
                 yield to_lists(unit_rows(vectors).astype(np.float32))
 
         return encode_texts(F.coalesce(text, F.lit("")))

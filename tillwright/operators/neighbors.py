@@ -1,128 +1,100 @@
-"""Approximate top-k matching between two large tables of vectors.
+"""Approximate top-k matching between two large tables of vectors, by one method at every size.
 
-Scoring a cell costs its queries times its items. Crowded cells are therefore split by k-means,
-level by level, as in the hierarchical k-means tree of Muja and Lowe (2009). An item goes to its
-best child and a query follows its best few. How few depends on the data, so it is measured:
-some trial queries are answered exactly, and show how far down their true matches lie.
+The items are cut into about √n cells by k-means, and each query searches only its best few. How few
+depends on the data, so it is measured: some trial queries are answered exactly, and show how far down
+their true matches lie. The share of all pairs that this leaves to be scored is reported.
 """
 
+import logging
+from typing import NamedTuple
+
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.operators.clustering import cluster_sample
-from tillwright.operators.matching import Metric, top_matches, with_cells
-from tillwright.operators.matrices import to_lists, to_matrix
+from tillwright.operators.cells import MAX_CELLS, cell_count_for
+from tillwright.operators.clustering import best_cells, train_centroids, vector_sum
+from tillwright.operators.matching import top_matches, with_cells
+from tillwright.operators.matrices import unit_rows
 from tillwright.operators.ranking import top_per_group
-from tillwright.operators.skew import has_at_most
-from tillwright.session import BLOCK_VECTORS, CELL_VECTORS
-from tillwright.sources.scratch import materialize
+from tillwright.session import concurrently
+from tillwright.sources.scratch import checkpoint, materialize
+
+logger = logging.getLogger(__name__)
 
 DEFAULT_RECALL = 0.9
 
-_TRIAL_QUERIES = 500
-_MAX_LEVELS = 6
-_MAX_CHILDREN = 256
-_SAMPLE_PER_CHILD = 32
-# A level has its price, so splitting starts only at the limit. Once started, it goes this many times lower.
-_HEADROOM = 8
-# Children come out uneven. Aiming them at a third of the crowded size keeps most of them below it.
-_CHILDREN_PER_CROWDED_SIZE = 3
 
+class Neighbors(NamedTuple):
+    matches: DataFrame
+    # How many cells each query searched, and their share of the pairs that an exact search scores.
+    probes: int
+    scored_share: float
 
-def approximate_matches(
-    queries: DataFrame, items: DataFrame, metric: Metric = "cosine", recall: float = DEFAULT_RECALL
-) -> DataFrame:
-    """Like `top_matches`, with true scores, but expected to find only about `recall` of its matches, or more.
 
-    The result is exact while the queries are few, the cells are small, or splitting them doesn't pay.
+def approximate_matches(
+    queries: DataFrame,
+    items: DataFrame,
+    recall: float = DEFAULT_RECALL,
+    trial_queries: int = 500,
+    max_cells: int = MAX_CELLS,
+) -> Neighbors:
+    """Like `top_matches` by cosine, with true scores, but expected to find only `recall` of its matches or more.
+
+    Every item of a searched cell is scored, and queries only go where there are items that they may match.
     """
-    block, limit = BLOCK_VECTORS.of(items.sparkSession), CELL_VECTORS.of(items.sparkSession)
+    spark = items.sparkSession
     queries, items = with_cells(queries, items)
-    if has_at_most(queries, block) or _typical_cell_size(items) <= limit:
-        return top_matches(queries, items, metric)
-
-    items = _without_spare_copies(items, queries.agg(F.max("k")).first()[0])
-    shuffled_ids = queries.select("query_id").orderBy(F.xxhash64("query_id"))
-    trial_ids = materialize(shuffled_ids.limit(min(_TRIAL_QUERIES, block)))
-    truth = materialize(top_matches(queries.join(F.broadcast(trial_ids), "query_id"), items, metric))
-    spare_misses = (1 - recall) * truth.count()
-
-    crowded_above = max(1, limit // _HEADROOM)
-    for _ in range(_MAX_LEVELS):
-        if _typical_cell_size(items) <= crowded_above:
-            break
-        children, homes = _split_crowded_cells(items, crowded_above)
-        trials = queries.join(F.broadcast(trial_ids), "query_id")
-        misses = _misses_by_probes(trials, truth.join(homes, "item_id"), children)
-        # Half of the misses that are left are kept for deeper levels.
-        probes = next(count for count in range(1, len(misses)) if misses[count] <= spare_misses / 2)
-        if 2 * probes >= len(misses):
-            break
-        spare_misses -= misses[probes]
-        queries = _routed(queries, children, probes)
-        items = items.join(homes, "item_id", "left").withColumn("cell", F.coalesce("child", "cell")).drop("child")
-    return top_matches(queries, items, metric)
-
-
-def _typical_cell_size(items: DataFrame) -> float:
-    """The size of the average item's cell, which is what a probe costs."""
-    size = F.col("count").cast("double")
-    return items.groupBy("cell").count().agg(F.sum(size * size) / F.sum(size)).first()[0] or 0
-
-
-def _split_crowded_cells(items: DataFrame, crowded_above: int) -> tuple[DataFrame, DataFrame]:
-    """The centroids of the new cells, and the `child` that each item of a crowded cell moves to."""
-    children = _train_children(items, crowded_above)
-    as_queries = items.selectExpr("item_id as query_id", "1 as k", "vector", "array(cell) as cells")
-    homes = top_matches(as_queries, children, "cosine").selectExpr("query_id as item_id", "item_id as child")
-    homes = materialize(homes)
-    # Queries only go where there are items, so one that had a candidate keeps one.
-    inhabited = children.join(homes.selectExpr("child as item_id").distinct(), "item_id", "left_semi")
-    return materialize(inhabited), homes
-
-
-def _train_children(items: DataFrame, crowded_above: int) -> DataFrame:
-    """The centroids that divide each crowded cell, as items of that cell whose ids name the new cells."""
-    crowded = materialize(items.groupBy("cell").count().where(F.col("count") > crowded_above))
-    children = F.least(F.ceil(F.col("count") * _CHILDREN_PER_CROWDED_SIZE / crowded_above), F.lit(_MAX_CHILDREN))
-    drawn = F.pmod(F.xxhash64("item_id", "cell"), F.col("count")) < F.col("children") * _SAMPLE_PER_CHILD
-    sample = items.join(crowded.withColumn("children", children), "cell").where(drawn)
-
-    def train(rows: pa.Table) -> pa.Table:
-        vectors = to_matrix(rows.sort_by("item_id")["vector"], np.float32)
-        centroids = cluster_sample(vectors, rows["children"][0].as_py())
-        cell = np.full(len(centroids), rows["cell"][0].as_py())
-        return pa.table({"cell": cell, "child": np.arange(len(centroids)), "vector": to_lists(centroids)})
-
-    trained = (
-        sample.select("cell", "children", "item_id", "vector")
-        .groupBy("cell")
-        .applyInArrow(train, "cell bigint, child bigint, vector array<float>")
+    count, (k,), all_pairs = concurrently(
+        spark, items.count, queries.agg(F.max("k")).first, lambda: _pair_count(queries, _sizes(items))
+    )
+    if not all_pairs:
+        return Neighbors(top_matches(queries, items, "cosine"), 0, 0.0)
+
+    centroids, reachable = concurrently(
+        spark,
+        lambda: unit_rows(train_centroids(items, count, cell_count_for(count, max_cells, min_items=0), tolerance=0.05)),
+        lambda: _without_spare_copies(items, k),
     )
-    return materialize(trained.select(F.xxhash64("cell", "child").alias("item_id"), "cell", "vector"))
+    housed = checkpoint(reachable.withColumn("home", F.xxhash64("cell", best_cells("vector", centroids)[0])))
+    # The new cells are themselves items, which a query is matched with to choose among them.
+    center = vector_sum("vector").cast("array<float>").alias("vector")
+    homes = materialize(housed.groupBy(F.col("home").alias("item_id"), "cell").agg(center, F.count("*").alias("size")))
 
+    trial_ids = queries.select("query_id").orderBy(F.xxhash64("query_id")).limit(trial_queries)
+    probes = _probes_needed(materialize(queries.join(F.broadcast(trial_ids), "query_id")), housed, homes, recall)
+    chosen = top_matches(queries.withColumn("k", F.lit(probes)), homes, "cosine")
+    routes = materialize(chosen.groupBy("query_id").agg(F.collect_list("item_id").alias("cells")))
 
-def _misses_by_probes(trials: DataFrame, moved_truth: DataFrame, children: DataFrame) -> list[int]:
-    """How many true matches the trial queries lose by following 0, 1, 2 and so on of their children, up to all."""
-    preferences = top_matches(trials.withColumn("k", F.lit(np.iinfo(np.int32).max)), children, "cosine")
-    ranked = preferences.selectExpr("query_id", "item_id as child", "rank")
-    found = ranked.join(moved_truth.select("query_id", "child", "item_id"), ["query_id", "child"], "left")
-    at_rank = [count for _, count in sorted(found.groupBy("rank").agg(F.count("item_id")).collect())] or [0]
-    return (sum(at_rank) - np.cumsum([0, *at_rank])).tolist()
+    share = _pair_count(routes, homes.selectExpr("item_id as cell", "size")) / all_pairs
+    # Vectors without clusters leave little to skip, and the cost then nears that of all pairs.
+    level = logging.WARNING if share > 0.5 and all_pairs > 10**9 else logging.INFO
+    logger.log(level, "Searching %d cells per query scores %.2f%% of %d pairs.", probes, 100 * share, all_pairs)
+    routed = queries.drop("cells").join(routes, "query_id")
+    return Neighbors(top_matches(routed, housed.withColumn("cell", F.col("home")), "cosine"), probes, share)
 
 
-def _routed(queries: DataFrame, children: DataFrame, probes: int) -> DataFrame:
-    """The queries with their best children added to their cells."""
-    chosen = top_matches(queries.withColumn("k", F.lit(probes)), children, "cosine")
-    routes = materialize(chosen.groupBy("query_id").agg(F.collect_list("item_id").alias("children")))
-    routed = queries.join(routes, "query_id", "left")
-    return routed.withColumn("cells", F.coalesce(F.concat("cells", "children"), "cells")).drop("children")
+def _sizes(items: DataFrame) -> DataFrame:
+    return items.groupBy("cell").agg(F.count("*").alias("size"))
+
+
+def _pair_count(queries: DataFrame, sizes: DataFrame) -> float:
+    visits = queries.select(F.explode("cells").alias("cell")).groupBy("cell").count()
+    return visits.join(sizes, "cell").agg(F.sum(F.col("count").cast("double") * F.col("size"))).first()[0] or 0
+
+
+def _probes_needed(trials: DataFrame, housed: DataFrame, homes: DataFrame, recall: float) -> int:
+    """The fewest cells, best first, that hold `recall` of the trial queries' true matches."""
+    truth = top_matches(trials, housed, "cosine").join(housed.select("item_id", "home"), "item_id")
+    preferences = top_matches(trials.withColumn("k", F.lit(np.iinfo(np.int32).max)), homes, "cosine")
+    found = preferences.selectExpr("query_id", "item_id as home", "rank").join(
+        truth.select("query_id", "home"), ["query_id", "home"]
+    )
+    return int(found.agg(F.expr(f"percentile_disc({float(recall)}) within group (order by rank)")).first()[0] or 1)
 
 
 def _without_spare_copies(items: DataFrame, k: int) -> DataFrame:
-    """Leave out the copies of a vector that no query can reach, since no split would ever part them.
+    """Leave out the copies of a vector that no query can reach, since no cell would ever part them.
 
     Copies tie, and ties go to the lower item. So the lowest k can win, or, when a query skips
     the items of one owner, the lowest 2k of every owner's lowest k.

@@ -18,7 +18,7 @@ def similar_products(store: DataFrame, count: int = 5, recall: float = DEFAULT_R
     """For every item, the most similar items of other products."""
     items = _described(store).where("has_text").withColumnRenamed("product_id", "owner")
     queries = items.withColumnRenamed("item_id", "query_id").withColumn("k", F.lit(count))
-    return approximate_matches(queries, items, "cosine", recall).toDF("item_id", "rank", "neighbor_id", "similarity")
+    return approximate_matches(queries, items, recall).matches.toDF("item_id", "rank", "neighbor_id", "similarity")
 
 
 def out_of_stock_substitutes(store: DataFrame, recall: float = DEFAULT_RECALL) -> DataFrame:
@@ -27,7 +27,7 @@ def out_of_stock_substitutes(store: DataFrame, recall: float = DEFAULT_RECALL) -
     in_stock, shelf = or_zero("stock") > 0, F.xxhash64("subcategory")
     sold_out = items.where(~in_stock).withColumnRenamed("item_id", "query_id")
     queries = sold_out.withColumns({"k": F.lit(1), "cells": F.array(shelf)})
-    best = approximate_matches(queries, items.where(in_stock).withColumn("cell", shelf), "cosine", recall)
+    best = approximate_matches(queries, items.where(in_stock).withColumn("cell", shelf), recall).matches
     offers = sold_out.select("query_id", "subcategory").join(best.drop("rank"), "query_id", "left")
     return offers.toDF("item_id", "subcategory", "substitute_id", "similarity")
 

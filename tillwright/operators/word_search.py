@@ -13,6 +13,8 @@ from tillwright.operators.skew import salted_join
 from tillwright.session import BROADCAST_ROWS, shuffle_width
 from tillwright.sources.scratch import materialize
 
+GLOSSARY_SCHEMA = "word string, terms array<string>"
+
 
 def description_search(requests: DataFrame, described: DataFrame, max_tokens: int | None = MAX_TOKENS) -> DataFrame:
     """Each request's best products by the cosine between word counts, among those that share a word with it.
@@ -87,20 +89,26 @@ def learn_lexicon(
     return strongest.select("word", "meaning", "searches", "strength")
 
 
-def with_meanings(texts: DataFrame, lexicon: DataFrame, weight: int = 2) -> DataFrame:
-    """Add `expanded` to a table of `query_id` and `query`: what its words mean in the catalog, then the text.
+def glossary_of(described: DataFrame, lexicon: DataFrame | None = None, weight: int = 3) -> DataFrame:
+    """Every `word` that can lead to a product, and the `terms` of descriptions that it stands for.
 
-    A meaning tends to name the kind of product. It is repeated `weight` times to count for more than a color.
+    A word of a description stands for itself, and one of the lexicon for its meaning, if a description has that.
+    A meaning tends to name the kind of product, so it is listed `weight` times to count for more than a color.
     """
-    translations = lexicon.where(F.col("word") != F.col("meaning")).select("word", "meaning")
-    used = texts.select("query_id", F.explode(F.array_distinct(words("query"))).alias("word"))
-    meanings = (
-        salted_join(used, translations, "word", spread_by="query_id")
-        .groupBy("query_id")
-        .agg(F.sort_array(F.collect_set("meaning")).alias("meanings"))
-    )
-    expanded = F.concat_ws(" ", *["meanings"] * weight, "query")
-    return texts.join(meanings, "query_id", "left").withColumn("expanded", expanded).drop("meanings")
+    used = described.select(F.explode(words("description")).alias("word")).distinct()
+    entries = used.withColumn("terms", F.array("word"))
+    if lexicon is not None:
+        meant = salted_join(lexicon, used.toDF("meaning"), "meaning", "word", "left_semi")
+        entries = entries.union(meant.select("word", F.array_repeat("meaning", weight)))
+    return entries.groupBy("word").agg(F.sort_array(F.flatten(F.collect_list("terms"))).alias("terms"))
+
+
+def in_catalog_terms(texts: DataFrame, glossary: DataFrame) -> DataFrame:
+    """Restate each whole `query` by the glossary's terms for its words. A text without a known word is left out."""
+    used = materialize(texts.select("query_id", F.explode(F.array_distinct(words("query"))).alias("word")))
+    known = salted_join(used, glossary, "word", spread_by="query_id")
+    terms = F.array_join(F.sort_array(F.flatten(F.collect_list("terms"))), " ")
+    return texts.drop("query").join(known.groupBy("query_id").agg(terms.alias("query")), "query_id")
 
 
 def _profile_members(asked_words: DataFrame, most_wanted: int) -> DataFrame:

@@ -73,4 +73,4 @@ def refresh_from_warehouse(
     features = read_published_catalog(spark, cleaned).select(
         "product_id", F.col("row_no").alias("catalog_pos"), "price_cost_ratio", "sales_velocity"
     )
-    return store.records().join(features, "product_id").select(*_ITEM_COLUMNS)
+    return store.current().records().join(features, "product_id").select(*_ITEM_COLUMNS)

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwright.operators import serving
-from tillwright.operators.cells import DEFAULT_CELLS, train_search_cells
+from tillwright.operators.cells import MAX_CELLS, train_search_cells
 from tillwright.operators.descriptions import with_description
 from tillwright.operators.encoding import DEFAULT_ENCODER, TextEncoder, with_search_vector
 from tillwright.operators.scaling import FEATURES, Scaler, fit_scaler
+from tillwright.operators.word_search import GLOSSARY_SCHEMA, glossary_of
 from tillwright.plans.catalog_publish import Layout, publish_catalog
 from tillwright.session import concurrently
-from tillwright.sources.scratch import checkpoint
+from tillwright.sources import files
+from tillwright.sources.scratch import checkpoint, scratch_scope
 from tillwright.sources.tables import replace_table
 from tillwright.sources.vector_index import VectorIndex
 
@@ -24,11 +26,12 @@ _RECORDS_SCHEMA = ", ".join([serving.SERVING_SCHEMA, *(f"{column} double" for co
 
 
 @dataclass(frozen=True)
-class SearchStore:
-    """A folder of published search tables. Publishing replaces only these, so orders may be kept beside them."""
+class Edition:
+    """The search tables of one build. They share its item ids, and never change once it is published."""
 
     spark: SparkSession
     folder: str
+    encoder_name: str
 
     @property
     def index(self) -> VectorIndex:
@@ -43,43 +46,52 @@ class SearchStore:
         vectors = self.index.vectors().select("item_id", F.col("vector").alias("embedding"))
         return vectors.join(self.records(), "item_id", "left")
 
+    def glossary(self) -> DataFrame:
+        """Every word that search knows, with the catalog's words for it."""
+        return self.spark.read.schema(GLOSSARY_SCHEMA).parquet(f"{self.folder}/glossary")
+
+
+@dataclass(frozen=True)
+class SearchStore:
+    """A folder with one subfolder of `editions` per build. Orders may be kept beside it.
+
+    An edition is published by its last file, `edition.json`, once its tables have been read back.
+    Until then, and for good if its build fails, search is served by the edition before it.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    def current(self) -> Edition:
+        """The newest published edition."""
+        for number in reversed(self._numbers()):
+            if note := files.read_json(self.spark, f"{self._path(number)}/edition.json"):
+                return Edition(self.spark, self._path(number), note["encoder"])
+        raise FileNotFoundError(f"There is no published search store at {self.folder}.")
+
     def publish(
-        self, products: DataFrame, encoder: TextEncoder = DEFAULT_ENCODER, max_cells: int = DEFAULT_CELLS
-    ) -> None:
-        """Replace the index, the records, their category and price indexes and the id map."""
-        items, scaler = concurrently(
-            self.spark,
-            lambda: serving.with_item_ids(with_description(products)),
-            lambda: Scaler.from_table(self.index.save_scaler(fit_scaler(products))),
-        )
-        records = scaler.standardize(items).select(*StructType.fromDDL(_RECORDS_SCHEMA).names)
-
-        def publish_vectors() -> None:
-            # Encoding is the costly step with a real model, and training reads its result several times.
-            vectors = checkpoint(with_search_vector(records, encoder).select("item_id", "vector"))
-            self.index.save(vectors, train_search_cells(vectors, max_cells))
-
-        concurrently(
-            self.spark,
-            publish_vectors,
-            lambda: replace_table(records, f"{self.folder}/records"),
-            lambda: replace_table(serving.item_id_map(records), f"{self.folder}/item_ids"),
-            lambda: replace_table(serving.category_members(records), f"{self.folder}/by_category", "facet"),
-            lambda: replace_table(serving.products_by_price(records), f"{self.folder}/by_price"),
-        )
-        self._check(records)
-
-    def _check(self, expected: DataFrame) -> None:
-        """Read records and vectors back: both must hold just the expected items."""
-
-        def fingerprint(table: DataFrame) -> DataFrame:
-            return table.agg(F.count("*"), F.bit_xor(F.xxhash64("item_id")))
-
-        tables = (expected, self.records(), self.index.vectors())
-        wanted, *published = concurrently(self.spark, *(fingerprint(table).first for table in tables))
-        if any(found != wanted for found in published):
-            raise RuntimeError(f"The tables published in {self.folder} don't hold the expected {wanted[0]} items.")
-        logger.info("Published %d items to %s.", wanted[0], self.folder)
+        self,
+        products: DataFrame,
+        encoder: TextEncoder = DEFAULT_ENCODER,
+        max_cells: int = MAX_CELLS,
+        lexicon: DataFrame | None = None,
+    ) -> Edition:
+        """Publish the index, the records, their category and price indexes, the id map and the glossary together.
+
+        `lexicon` comes from `learn_lexicon`, and adds the shoppers' own words to the glossary.
+        """
+        edition = Edition(self.spark, self._path(max(self._numbers(), default=0) + 1), encoder.name)
+        with scratch_scope(self.spark):
+            count = _checked_count(edition, _write_tables(edition, products, encoder, max_cells, lexicon))
+        files.write_json(self.spark, f"{edition.folder}/edition.json", {"encoder": encoder.name, "items": count})
+        logger.info("Published %d items to %s.", count, edition.folder)
+        return edition
+
+    def _numbers(self) -> list[int]:
+        return sorted(int(name) for name in files.list_names(self.spark, f"{self.folder}/editions") if name.isdigit())
+
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/editions/{number:06d}"
 
 
 def build_search_index(
@@ -88,9 +100,50 @@ def build_search_index(
     output_folder: str,
     encoder: TextEncoder = DEFAULT_ENCODER,
     layout: Layout = "feed",
-    max_cells: int = DEFAULT_CELLS,
-) -> SearchStore:
+    max_cells: int = MAX_CELLS,
+    lexicon: DataFrame | None = None,
+) -> Edition:
     """Clean the catalog files, encode the products and publish the search tables."""
-    store = SearchStore(spark, output_folder)
-    store.publish(publish_catalog(spark, csv_folder, f"{output_folder}/catalog", layout), encoder, max_cells)
-    return store
+    products = publish_catalog(spark, csv_folder, f"{output_folder}/catalog", layout)
+    return SearchStore(spark, output_folder).publish(products, encoder, max_cells, lexicon)
+
+
+def _write_tables(
+    edition: Edition, products: DataFrame, encoder: TextEncoder, max_cells: int, lexicon: DataFrame | None
+) -> DataFrame:
+    """Write all of an edition's tables, and return the records that it should hold."""
+    items, scaler = concurrently(
+        edition.spark,
+        lambda: serving.with_item_ids(with_description(products)),
+        lambda: Scaler.from_table(edition.index.save_scaler(fit_scaler(products))),
+    )
+    records = scaler.standardize(items).select(*StructType.fromDDL(_RECORDS_SCHEMA).names)
+
+    def write_vectors() -> None:
+        # Encoding is the costly step with a real model, and training reads its result several times.
+        vectors = checkpoint(with_search_vector(records, encoder).select("item_id", "vector"))
+        edition.index.save(vectors, train_search_cells(vectors, max_cells))
+
+    concurrently(
+        edition.spark,
+        write_vectors,
+        lambda: replace_table(records, f"{edition.folder}/records"),
+        lambda: replace_table(serving.item_id_map(records), f"{edition.folder}/item_ids"),
+        lambda: replace_table(serving.category_members(records), f"{edition.folder}/by_category", "facet"),
+        lambda: replace_table(serving.products_by_price(records), f"{edition.folder}/by_price"),
+        lambda: replace_table(glossary_of(records, lexicon), f"{edition.folder}/glossary"),
+    )
+    return records
+
+
+def _checked_count(edition: Edition, expected: DataFrame) -> int:
+    """Read records and vectors back: both must hold just the expected items."""
+
+    def fingerprint(table: DataFrame) -> DataFrame:
+        return table.agg(F.count("*"), F.bit_xor(F.xxhash64("item_id")))
+
+    tables = (expected, edition.records(), edition.index.vectors())
+    wanted, *written = concurrently(edition.spark, *(fingerprint(table).first for table in tables))
+    if any(found != wanted for found in written):
+        raise RuntimeError(f"The tables written to {edition.folder} don't hold the expected {wanted[0]} items.")
+    return wanted[0]

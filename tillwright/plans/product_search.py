@@ -1,17 +1,17 @@
 """Answering search requests, and the searches in the shopper log."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.functions.text import is_blank
+from tillwright.functions.text import is_blank, squeeze
 from tillwright.functions.vectors import has_direction, with_zero_features
-from tillwright.operators import search
-from tillwright.operators.cells import DEFAULT_PROBES
-from tillwright.operators.commands import SEARCH, ok_commands
+from tillwright.operators import search, sessions
+from tillwright.operators.commands import ADD, SEARCH, ok_commands
 from tillwright.operators.encoding import DEFAULT_ENCODER, TextEncoder
+from tillwright.operators.session_reports import resolved_adds
 from tillwright.operators.skew import salted_join
-from tillwright.operators.word_search import learn_lexicon, with_meanings
-from tillwright.plans.index_build import SearchStore
+from tillwright.operators.word_search import in_catalog_terms
+from tillwright.plans.index_build import Edition, SearchStore
 from tillwright.session import concurrently
 from tillwright.sources.scratch import checkpoint, materialize
 from tillwright.sources.vector_index import warn_of_wrong_dimensions
@@ -31,12 +31,42 @@ def answer_requests(store: DataFrame, requests: DataFrame, output_folder: str) -
     return answers
 
 
+def text_hits(
+    edition: Edition, texts: DataFrame, encoder: TextEncoder = DEFAULT_ENCODER, probes: int | None = None
+) -> DataFrame:
+    """The hits of each whole text, in a table of `query_id`, `query` and `k`, from one published edition alone.
+
+    An encoder that only matches words gets the text in the catalog's terms, and so a text without
+    any known word has no hits. An encoder other than the one that built the store is refused.
+    """
+    if edition.encoder_name != encoder.name:
+        raise ValueError(f"The store was built with the encoder {edition.encoder_name}, not {encoder.name}.")
+    wanted = texts.where(~is_blank("query") & (F.col("k") >= 1))
+    if not encoder.knows_meaning:
+        wanted = in_catalog_terms(wanted, edition.glossary())
+    vector = with_zero_features(encoder.encode("query", whole=True))
+    queries = checkpoint(wanted.select("query_id", "k", vector.alias("vector"))).where(has_direction("vector"))
+    candidates = edition.index.search(search.with_spare_candidates(queries), probes)
+    return search.hits_from(candidates, queries, edition.records())
+
+
+def find_products(
+    store: SearchStore, requests: DataFrame, encoder: TextEncoder = DEFAULT_ENCODER, probes: int | None = None
+) -> DataFrame:
+    """The records that each request's `query_text` finds, best first, or a single 'no_results' row of rank 0."""
+    edition = store.current()
+    hits = text_hits(edition, _request_texts(requests), encoder, probes).select("query_id", "rank", "item_id")
+    found = materialize(hits).join(edition.records(), "item_id").withColumn("status", F.lit("success"))
+    answers = requests.select("query_id").join(found, "query_id", "left").fillna({"rank": 0, "status": "no_results"})
+    fields = "item_id", "product_id", "product_name", "category", "subcategory", "list_price", "stock"
+    return answers.select("query_id", "rank", "status", *fields)
+
+
 def answer_texts(
-    store: SearchStore, requests: DataFrame, encoder: TextEncoder = DEFAULT_ENCODER, probes: int = DEFAULT_PROBES
+    store: SearchStore, requests: DataFrame, encoder: TextEncoder = DEFAULT_ENCODER, probes: int | None = None
 ) -> DataFrame:
-    """Answer requests that have only a `query_text`, from the index and with the encoder that built it."""
-    encoded = checkpoint(requests.withColumn("text_vector", encoder.encode("query_text")))
-    return search.search_answers(requests, _indexed_hits(search.searchable_queries(encoded), store, probes))
+    """Display-ready answers to requests that have only a `query_text`."""
+    return search.search_answers(requests, text_hits(store.current(), _request_texts(requests), encoder, probes))
 
 
 def logged_searches(log: DataFrame) -> DataFrame:
@@ -44,40 +74,50 @@ def logged_searches(log: DataFrame) -> DataFrame:
     return materialize(ok_commands(log, SEARCH).select("command_id", "session_id", "query", "top_k", "hits"))
 
 
-def encode_searches(searches: DataFrame, encoder: TextEncoder = DEFAULT_ENCODER, translate: bool = True) -> DataFrame:
-    """One query per distinct text, with the most hits that it was asked for.
-
-    With `translate`, texts first gain the catalog's words for theirs, as learned from these searches.
-    That carries the default encoder across languages; a multilingual model doesn't need it.
-    """
-    wanted = searches.where(~is_blank("query") & (F.col("top_k") >= 1))
-    texts = wanted.groupBy("query").agg(F.min("command_id").alias("query_id"), F.max("top_k").alias("k"))
-    if translate:
-        texts = with_meanings(texts, learn_lexicon(searches))
-    vector = with_zero_features(encoder.encode("expanded" if translate else "query"))
-    return checkpoint(texts.select("query_id", "query", "k", vector.alias("vector"))).where(has_direction("vector"))
-
-
 def answer_searches(
-    searches: DataFrame, queries: DataFrame, store: SearchStore, probes: int = DEFAULT_PROBES
+    store: SearchStore, searches: DataFrame, encoder: TextEncoder = DEFAULT_ENCODER, probes: int | None = None
 ) -> DataFrame:
-    """The hits of every logged search. `queries` come from `encode_searches`, with the encoder that built the store."""
-    hits = _indexed_hits(queries, store, probes)
-    by_text = hits.join(queries.select("query_id", "query"), "query_id")
+    """The hits of every logged search. Each distinct text is searched once, for the most hits that it was asked for."""
+    texts = materialize(searches.groupBy("query").agg(F.min("command_id").alias("query_id"), F.max("top_k").alias("k")))
+    hits = text_hits(store.current(), texts, encoder, probes)
+    by_text = hits.join(texts.select("query_id", "query"), "query_id")
     answered = salted_join(searches.drop("hits"), by_text, "query", spread_by="command_id")
     wanted = answered.where(F.col("rank") <= F.col("top_k"))
     return wanted.select("command_id", "session_id", "query", *hits.drop("query_id").columns)
 
 
 def with_live_hits(log: DataFrame, hits: DataFrame) -> DataFrame:
-    """The log with the hits of `answer_searches` in place of those that were shown at the time."""
-    ranked = F.struct("rank", F.struct("item_id", "name", "price", "stock", "color", "size").alias("hit"))
-    lists = hits.groupBy("command_id").agg(F.sort_array(F.collect_list(ranked))["hit"].alias("hits"))
-    is_search = F.col("tool").eqNullSafe(SEARCH)
-    searches = log.where(is_search).drop("hits").dropDuplicates(["command_id"])
-    return log.where(~is_search).unionByName(materialize(searches.join(lists, "command_id", "left")))
+    """The log with the hits of `answer_searches` in place of those that were shown, and with its choices kept.
 
-
-def _indexed_hits(queries: DataFrame, store: SearchStore, probes: int) -> DataFrame:
-    candidates = store.index.search(search.with_spare_candidates(queries), probes)
-    return search.hits_from(candidates, queries, store.records())
+    A logged add names a hit by an old item id or by its rank, and neither means the same in the new list.
+    So it is resolved against the logged hits first, and then names that hit's counterpart by its new id.
+    """
+    ranked = F.struct("rank", F.struct("item_id", "name", "price", "stock", "color", "size").alias("hit"))
+    lists = materialize(hits.groupBy("command_id").agg(F.sort_array(F.collect_list(ranked))["hit"].alias("hits")))
+    searches = log.where(F.col("tool") == SEARCH).drop("hits").dropDuplicates(["command_id"])
+    adds = log.where(F.col("tool") == ADD).dropDuplicates(["command_id"])
+    restated = adds.join(_live_choices(log, lists), "command_id", "left")
+    restated = restated.withColumn("arguments", F.coalesce("choice", "arguments")).drop("choice")
+    changed = materialize(searches.join(lists, "command_id", "left").unionByName(restated))
+    return log.where(F.isnull("tool") | ~F.col("tool").isin(SEARCH, ADD)).unionByName(changed)
+
+
+def _request_texts(requests: DataFrame) -> DataFrame:
+    return requests.select("query_id", F.col("query_text").alias("query"), search.wanted_hits().alias("k"))
+
+
+def _live_choices(log: DataFrame, lists: DataFrame) -> DataFrame:
+    """Each well-formed add's new arguments: the live hit of the chosen product's name, or else the one in its place."""
+
+    def folded(text: Column) -> Column:
+        return F.lower(squeeze(text))
+
+    adds = materialize(resolved_adds(sessions.replay(sessions.cart_commands(log), sessions.HIT_STEPS)))
+    shown = salted_join(adds.dropna(subset=["search_id"]), lists.toDF("search_id", "hits"), "search_id", "command_id")
+    namesakes = F.filter("hits", lambda hit: folded(hit["name"]) == folded(F.col("name")))
+    twins = F.filter(namesakes, lambda hit: (hit["color"] == F.col("color")) & (hit["size"] == F.col("size")))
+    # A number that named no logged hit can only be meant as a place.
+    place = F.coalesce("hit_rank", "requested_id")
+    in_place = F.when(place.between(1, F.size("hits")), F.get("hits", (place - 1).cast("int")))
+    chosen = F.coalesce(F.get(twins, 0), F.get(namesakes, 0), in_place)["item_id"]
+    return shown.select("command_id", F.to_json(F.struct(chosen.alias("product_id"), "quantity")).alias("choice"))

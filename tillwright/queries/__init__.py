@@ -16,6 +16,8 @@ from tillwright.sources.tables import Tables
 RULES = CatalogRules(as_of=datetime(2025, 11, 1))
 SELLER_CONTACT = "000000001"
 CHAT_LINK_BASE = f"https://chat.invalid/{SELLER_CONTACT}?text="
+# The index builds and tuning reports among the queries keep to this many cells, so that runs can be compared.
+FIXED_CELLS = 50
 
 
 def open_tables(spark: SparkSession, data_dir: str) -> Tables:

@@ -13,7 +13,7 @@ from tillwright.plans.catalog_publish import publish_catalog, publish_cells, rea
 from tillwright.plans.full_refresh import refresh_from_warehouse
 from tillwright.plans.index_build import build_search_index
 from tillwright.plans.serving_refresh import refresh_records
-from tillwright.queries import RULES, open_tables
+from tillwright.queries import FIXED_CELLS, RULES, open_tables
 from tillwright.sources.catalog_csv import write_csv
 from tillwright.sources.scratch import materialize, scratch_folder
 from tillwright.sources.tables import replace_table
@@ -91,8 +91,9 @@ def feature_scaler_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the search index from the catalog files, and return its records with their vectors and cells."""
-    store = build_search_index(spark, _feed_files(spark, data_dir), scratch_folder(spark, "search"))
-    return store.records().join(store.index.vectors(), "item_id")
+    feed, folder = _feed_files(spark, data_dir), scratch_folder(spark, "search")
+    edition = build_search_index(spark, feed, folder, max_cells=FIXED_CELLS)
+    return edition.records().join(edition.index.vectors(), "item_id")
 
 
 def warehouse_to_search_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ from tillwright.operators.cleaning import clean_products
 from tillwright.operators.commands import SEARCH, ok_commands
 from tillwright.operators.descriptions import with_description
 from tillwright.plans.index_build import SearchStore
-from tillwright.plans.product_search import answer_requests, answer_searches, encode_searches, logged_searches
-from tillwright.queries import open_tables
+from tillwright.plans.product_search import answer_requests, answer_searches, find_products, logged_searches
+from tillwright.queries import FIXED_CELLS, open_tables
 from tillwright.session import concurrently
 from tillwright.sources.scratch import materialize, scratch_folder
 from tillwright.sources.vector_index import VectorIndex
@@ -77,23 +77,21 @@ def search_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def semantic_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the catalog and search it, across languages, for every logged search: one row per search and hit."""
-    tables = open_tables(spark, data_dir)
-    store = SearchStore(spark, scratch_folder(spark, "search"))
+    searches = logged_searches(open_tables(spark, data_dir)["chat_commands"])
+    return answer_searches(_taught_store(spark, data_dir, searches), searches)
 
-    def prepare_searches() -> tuple[DataFrame, DataFrame]:
-        searches = logged_searches(tables["chat_commands"])
-        return searches, encode_searches(searches)
 
-    _, (searches, queries) = concurrently(
-        spark, lambda: store.publish(materialize(clean_products(tables["catalog_feed"]))), prepare_searches
-    )
-    return answer_searches(searches, queries, store)
+def store_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a store that has learned the shoppers' words, and answer each request's plain text from it."""
+    tables = open_tables(spark, data_dir)
+    store = _taught_store(spark, data_dir, ok_commands(tables["chat_commands"], SEARCH))
+    return find_products(store, tables["search_requests"])
 
 
 def vector_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the stored vectors, save them by cell, and return each cell's centroid and size."""
     items, index = _items(spark, data_dir), _new_index(spark)
-    index.save(items, cells.train_whole_cells(items))
+    index.save(items, cells.train_whole_cells(items, FIXED_CELLS))
     sizes = index.vectors().groupBy("cell_id").agg(F.count("*").alias("item_count"))
     return index.cells().join(sizes, "cell_id", "left").fillna(0)
 
@@ -103,7 +101,7 @@ def vector_index_append(spark: SparkSession, data_dir: str) -> DataFrame:
     store, index = open_tables(spark, data_dir)["product_store"], _new_index(spark)
     in_base = or_zero("stock") > 0
     base = search.searchable_items(store.where(in_base))
-    centroids = cells.train_whole_cells(base, min_items=0)
+    centroids = cells.train_whole_cells(base, FIXED_CELLS, min_items=0)
     index.save(base, centroids)
     if len(centroids):
         index.append(search.searchable_items(store.where(~in_base)))
@@ -134,7 +132,7 @@ def knn_recall_by_probes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How recall and the scanned share grow with the number of cells searched."""
     items = _items(spark, data_dir)
     queries = search.searchable_queries(open_tables(spark, data_dir)["search_requests"])
-    return cells.recall_by_probes(queries, items, cells.train_search_cells(items))
+    return cells.recall_by_probes(queries, items, cells.train_search_cells(items, FIXED_CELLS))
 
 
 def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,6 +153,18 @@ def subcategory_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggestions
 
 
+def _taught_store(spark: SparkSession, data_dir: str, searches: DataFrame) -> SearchStore:
+    """The catalog, published with the lexicon that some logged searches give."""
+    products, lexicon = concurrently(
+        spark,
+        lambda: materialize(clean_products(open_tables(spark, data_dir)["catalog_feed"])),
+        lambda: materialize(word_search.learn_lexicon(searches)),
+    )
+    store = SearchStore(spark, scratch_folder(spark, "search"))
+    store.publish(products, lexicon=lexicon)
+    return store
+
+
 def _requests_and_store(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     tables = open_tables(spark, data_dir)
     return tables["search_requests"], tables["product_store"]

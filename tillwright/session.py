@@ -33,8 +33,6 @@ SUMMARY_ROWS = Limit("spark.tillwright.maxSummaryRows", 100_000)
 BROADCAST_ROWS = Limit("spark.tillwright.maxBroadcastRows", 200_000)
 # Most vectors that are broadcast, or that one side of a scoring task holds: 6 MB at 389 floats each.
 BLOCK_VECTORS = Limit("spark.tillwright.maxBlockVectors", 4_096)
-# Approximate search starts to split cells once the typical one holds more vectors than this.
-CELL_VECTORS = Limit("spark.tillwright.maxCellVectors", 16_384)
 
 
 def build_session(
@@ -55,7 +53,7 @@ def build_session(
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Fill in the SQL options below, where the session leaves them unset."""
+    """Fill in the SQL options below, where the session leaves them unset. They change speed, never results."""
     cores = str(spark.sparkContext.defaultParallelism)
     defaults = {
         # Split a skewed join even when the next step has to shuffle again.
@@ -69,8 +67,6 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
         # Listing a table's folders, and taking its first rows, each start with one full wave of tasks.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
         "spark.sql.limit.initialNumPartitions": cores,
-        # JSON that repeats a key is valid, and its last value counts.
-        "spark.sql.variant.allowDuplicateKeys": "true",
     }
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.functions.vectors import VECTOR_WIDTH
-from tillwright.operators.cells import DEFAULT_PROBES, search_cells, with_cell
+from tillwright.operators.cells import search_cells, with_cell
 from tillwright.operators.matching import Metric
 from tillwright.operators.matrices import to_lists, to_matrix
 from tillwright.operators.scaling import SCALER_SCHEMA, Scaler
@@ -75,7 +75,7 @@ class VectorIndex:
         cells = self.cells().toArrow().sort_by("cell_id")
         return to_matrix(cells["centroid"], np.float32) if cells.num_rows else np.empty((0, VECTOR_WIDTH), np.float32)
 
-    def search(self, queries: DataFrame, probes: int = DEFAULT_PROBES, metric: Metric = "inner_product") -> DataFrame:
+    def search(self, queries: DataFrame, probes: int | None = None, metric: Metric = "inner_product") -> DataFrame:
         """Each query's best items in its `probes` best cells."""
         return search_cells(queries, self.vectors(), self.centroids(), probes, metric)
 
