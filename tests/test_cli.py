@@ -34,9 +34,16 @@ def test_from_the_warehouse_to_a_search_and_an_audited_order(spark, tmp_path):
     assert values(found, "color", "price_text") == [("Red", "$30.00")]
 
     main(["load-orders", store, "--writes", f"{tables}/order_writes.parquet"])
-    stream = [f"--inbox={tmp_path}/inbox", f"--checkpoint={tmp_path}/checkpoint", "--seller-contact=0", "--flush"]
+    stream = [f"--inbox={tmp_path}/inbox", f"--checkpoint={tmp_path}/checkpoint", "--seller-contact=0"]
     main(["stream-orders", store, *stream])
     assert values(report("order-stats", store, "--today", "2025-11-02"), "*") == [(2, 1, 30, 15)]
     assert values(report("show-orders", store, " 1 ", "2"), "command_id", "source") == [(1, "flat"), (2, "missing")]
     audit = report("audit", store, "--published", published)
-    assert values(audit, "product_count", "missing_count", "latest_order_id") == [(2, 0, "ORD-20251102090400-1-4")]
+    assert values(audit, "product_count", "missing_count", "order_id", "name") == [(2, 0, "ORD-20251102090400-1-4", "Casco")]
+
+
+def test_a_report_is_printed_whole(spark, tmp_path, capsys):
+    writes = [{"write_id": number, "order_id": f"ORD-{number:02}", "customer_name": "n" * 99} for number in range(30)]
+    main(["query", "order_listing", "--tables", write_tables(tmp_path, order_writes=writes)])
+    header, *rows = capsys.readouterr().out.splitlines()
+    assert header.startswith("order_id\tposition") and len(rows) == 30 and all("n" * 99 in row for row in rows)

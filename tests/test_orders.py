@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, frame, records, run_sql, values, wri
 from tillwright.operators import order_reports, orders
 from tillwright.operators.customers import customer_identities
 from tillwright.operators.notifications import order_notifications
-from tillwright.plans.chat_orders import store_chat_orders
+from tillwright.plans.chat_orders import read_receipts, store_chat_orders
 from tillwright.queries.orders import order_store_merge, store_audit
 from tillwright.queries.statements import statement
 from tillwright.session import SUMMARY_ROWS
@@ -125,7 +125,94 @@ def test_a_swap_that_was_cut_short_is_finished_and_other_days_are_not_rewritten(
     assert set(tmp_path.glob("orders/order_date=2025-01-03/*")) == untouched
 
 
-def test_a_chat_order_is_stored_once_with_its_document_and_indexes(spark, tmp_path):
+def test_a_small_load_reads_and_indexes_only_its_own_days(spark, tmp_path):
+    def monthly(write_id: int, month: int, **fields) -> dict:
+        return write(write_id, f"ORD-2025{month:02}01090500") | {"created_at": datetime(2025, month, 1), **fields}
+
+    store = OrderStore(spark, str(tmp_path))
+    store.apply_writes(frame(spark, "order_writes", [monthly(month, month) for month in range(1, 10)]))
+    store.update_indexes()
+    others = {path: path.read_bytes() for path in tmp_path.glob("*/order_date=*/*.parquet") if "2025-03" not in str(path)}
+    for path in others:
+        path.write_bytes(b"spoiled on purpose")
+
+    store.apply_writes(frame(spark, "order_writes", [monthly(20, 3, created_at=datetime(2025, 3, 2)), monthly(21, 12)]))
+    store.update_indexes()
+    for path, content in others.items():
+        path.write_bytes(content)
+    days = values(store.indexes().where("index_name = 'day'"), "order_id", "order_date")
+    assert days == values(store.read(), "order_id", "order_date") and len(days) == 10 and days[2][1] == date(2025, 3, 2)
+
+
+def test_a_store_that_lost_its_notes_finds_its_orders_again(spark, tmp_path):
+    store = OrderStore(spark, str(tmp_path))
+    store.upsert(frame(spark, "order_writes", [write(1, "A", 1), write(2, "B", None)]))
+    for note in tmp_path.glob("notes/*"):
+        note.unlink()
+    store.upsert(frame(spark, "order_writes", [write(3, "B", 2)]))
+    store.update_indexes()
+    assert values(store.read(), "order_id", "write_id") == [("A", 1), ("B", 3)] and store.indexes().count() == 4
+
+
+def test_a_lookup_shows_every_item_of_the_current_version(spark):
+    items = [{"item_id": 3, "name": "Aero", "quantity": 2, "subtotal": 9}] * 2
+    document = json.dumps({"customer": {"email": "a@shop.invalid"}, "items": items})
+    writes = [write(1, "ORD-1", order_json=document), write(2, "ORD-2", order_json=document)]
+    writes += [write(3, "ORD-2", order_json="{", customer_email=""), write(4, "ORD-3", order_json='{"customer": {"email": 5}}')]
+    requests = frame(spark, "command_id bigint, order_id string", enumerate([" 1", "ORD-2", "3", "ord-1"]))
+    found = order_reports.order_lookup_lines(requests, orders.current_orders(frame(spark, "order_writes", writes)))
+    assert values(found, "command_id", "line_no", "source", "customer_email", "item_count", "name", "subtotal") == [
+        (0, 1, "document", "a@shop.invalid", 2, "Aero", 9),
+        (0, 2, "document", "a@shop.invalid", 2, "Aero", 9),
+        (1, 0, "flat", None, 0, None, None),
+        (2, 0, "document", None, 0, None, None),
+        (3, 0, "missing", None, None, None, None),
+    ]
+
+
+def test_the_store_check_shows_the_items_of_the_latest_order(spark):
+    document = json.dumps({"items": [{"name": "Aero", "quantity": 2, "subtotal": 9}, {}]})
+    writes = [write(1, "ORD-Z", None), write(2, "ORD-B", 5), write(3, "ORD-a", 5, order_json=document), write(4, "TMP", 4)]
+    stored, items = frame(spark, "order_writes", writes), frame(spark, "product_store", [{"item_id": 1, "product_id": 5}])
+    columns = "line_no", "missing_count", "order_count", "order_id", "name", "quantity"
+    assert values(order_reports.store_check(items, stored), *columns) == [(1, 1, 4, "ORD-a", "Aero", 2), (2, 1, 4, "ORD-a", "N/A", None)]
+    assert values(order_reports.store_check(items, stored.limit(0)), *columns) == [(0, 1, 0, None, None, None)]
+    assert values(order_reports.latest_order(stored.where("write_id < 3")), "order_id", "line_no", "name") == [("ORD-B", 0, None)]
+
+
+def test_only_the_product_links_an_old_item_to_a_new_one(spark):
+    document = json.dumps({"items": [{"item_id": item_id} for item_id in (None, 1, 9, 2, 3, 4)]})
+    stored = frame(spark, "order_writes", [write(1, "ORD-1", order_json=document), write(2, "ORD-2", order_json="{}")])
+    old, new = (frame(spark, "item_id bigint, product_id bigint", rows) for rows in ([(1, None), (2, 50), (3, 60), (4, 60)], [(2, 60)]))
+    assert values(order_reports.relinked_lines(stored, old, new), "line_no", "product_id", "new_item_id", "status") == [
+        (1, None, None, "no_item"),
+        (2, None, None, "no_record"),
+        (3, None, None, "no_record"),
+        (4, 50, None, "not_in_catalog"),
+        (5, 60, 2, "linked"),
+        (6, 60, 2, "linked"),
+    ]
+
+
+def test_reconciliation_names_the_first_disagreement_beyond_a_cent(spark):
+    def order(subtotal: float = 10, flat: str = "10", **fields) -> dict:
+        document = json.dumps({"items": [{"subtotal": subtotal}, {}], "total_amount": 10, "status": "paid"})
+        return {"order_json": document, "total_amount": Decimal(flat), "total_items": 2, "status": "PAID"} | fields
+
+    cases = {
+        "no_document": order(order_json=None),
+        "broken_document": order(order_json="[]"),
+        "item_count": order(flat="99", total_items=None),
+        "flat_total": order(subtotal=99, flat="10.0101"),
+        "lines_total": order(subtotal=9.9899, status=None),
+        "status": order(status=None),
+        "ok": order(subtotal=9.99, flat="10.01"),
+    }
+    stored = frame(spark, "order_writes", [write(1, verdict, **fields) for verdict, fields in cases.items()])
+    assert values(order_reports.order_reconciliation(stored), "order_id", "verdict") == [(name, name) for name in sorted(cases)]
+
+
+def test_a_chat_order_is_stored_once_with_its_document_indexes_and_receipt(spark, tmp_path):
     log = [
         command(1, "search_products", hits=[hit(7, "24.49", 5, 'Aro 26"')]),
         command(2, "add_to_cart", product_id=7, quantity=2),
@@ -134,7 +221,7 @@ def test_a_chat_order_is_stored_once_with_its_document_and_indexes(spark, tmp_pa
     ]
     store = OrderStore(spark, str(tmp_path))
     for _ in range(2):
-        store_chat_orders(frame(spark, "chat_commands", log), store, seller_contact="000000009")
+        store_chat_orders(frame(spark, "chat_commands", log), store, seller_contact="000000009", link_base="chat:")
 
     (stored,) = records(store.read())
     assert (stored["customer_email"], stored["customer_address"]) == ("", "")
@@ -151,8 +238,11 @@ def test_a_chat_order_is_stored_once_with_its_document_and_indexes(spark, tmp_pa
         "created_at": "2025-11-02T09:04:00.000000",
         "seller_contact": "000000009",
     }
-    indexed = [values(spark.read.parquet(f"{tmp_path}/by_{name}"), "*") for name in ("date", "customer", "amount")]
-    assert [row[1:] for (row,) in indexed] == [(1, date(2025, 11, 2)), ("ana_ruiz", 1, 1), (1, Decimal("48.98"))]
+    indexed = values(store.indexes(), "index_name", "index_key", "total_amount")
+    assert indexed == [("amount", None, Decimal("48.98")), ("customer", "ana_ruiz", None), ("day", "2025-11-02", None)]
+    (receipt,) = records(read_receipts(store))
+    assert (receipt["command_id"], receipt["total_text"]) == (4, "S/ 48.98")
+    assert '• Aro 26" x2 = S/ 48.98' in receipt["message"] and unquote(receipt["link"]) == f"chat:{receipt['message']}"
 
 
 def test_merging_adds_the_chat_orders_and_keeps_the_others(spark, tiny_tables):

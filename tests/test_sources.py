@@ -15,7 +15,20 @@ def test_change_log_replaces_whole_keys_through_compactions_and_repeats(spark, t
         assert values(table.upsert(frame(spark, table.schema, batches[batch_id]), batch_id), "*") == batches[batch_id]
     assert values(table.read(), "*") == [(1, "d"), (2, "f"), (2, "g"), (3, "e")]
     assert values(table.read(before=2), "*") == [(1, "d"), (2, "c")]
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"000000000002-full", "000000000005-changes"}
+    assert {path.split("/")[-3] for path in table.read().inputFiles()} == {"000000000002-full", "000000000005-changes"}
+
+
+def test_a_small_batch_neither_reads_nor_compacts_the_rest_of_a_large_table(spark, tmp_path):
+    table = ChangeLog(spark, str(tmp_path), "key", "key bigint, value bigint", compact_after=2)
+    table.upsert(spark.range(0, 2_000_000, 1_000).selectExpr("id as key", "0L as value"), 0)
+    touched = frame(spark, table.schema, [(0, 1), (1_999_000, 1)])
+    assert len(table.read().inputFiles()) > 30 and len(table.read(keys=touched).inputFiles()) == 2
+
+    table.upsert(touched, 1)
+    table.upsert(touched, 2)
+    assert {path.name for path in tmp_path.glob("*-full/zone=*")} == {"zone=0", "zone=30"}
+    assert table.upsert_changed(touched, 3).count() == 0 and not list(tmp_path.glob("*3-changes/*/*.parquet"))
+    assert tuple(table.read().selectExpr("count(*)", "sum(value)").first()) == (2_000, 2)
 
 
 def test_reading_a_change_log_spreads_a_key_with_very_many_rows(spark, configure, tmp_path):

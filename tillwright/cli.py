@@ -1,9 +1,11 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import csv
 import inspect
 import json
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -12,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.operators import order_reports
 from tillwright.operators.catalog import CHUNK_ROWS, CatalogRules
-from tillwright.operators.cells import DEFAULT_CELLS, DEFAULT_PROBES
+from tillwright.operators.cells import MAX_CELLS
+from tillwright.operators.commands import SEARCH, ok_commands
 from tillwright.operators.sales import SALES_START
 from tillwright.operators.search import DEFAULT_TOP_K
+from tillwright.operators.word_search import learn_lexicon
 from tillwright.plans.catalog_export import export_catalog
 from tillwright.plans.catalog_publish import publish_catalog
-from tillwright.plans.chat_orders import index_orders, store_chat_orders
+from tillwright.plans.chat_orders import store_chat_orders
 from tillwright.plans.full_refresh import refresh_from_warehouse
 from tillwright.plans.index_build import SearchStore, build_search_index
 from tillwright.plans.product_search import answer_requests, answer_texts
@@ -26,6 +30,7 @@ from tillwright.queries import catalog, orders, search, shopping, warehouse
 from tillwright.session import build_session
 from tillwright.sources.database import Database
 from tillwright.sources.order_store import OrderStore
+from tillwright.sources.scratch import scratch_scope
 from tillwright.sources.tables import Tables, read_table
 from tillwright.streaming.runner import read_stream
 from tillwright.streaming.session_state import DEFAULT_LATENESS
@@ -46,11 +51,20 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillwright").setLevel(logging.INFO)
-    report = arguments.job(build_session(master=arguments.master), arguments)
-    if report is not None and arguments.save:
-        report.write.parquet(arguments.save)
-    elif report is not None:
-        report.show(truncate=60)
+    spark = build_session(master=arguments.master)
+    with scratch_scope(spark):
+        report = arguments.job(spark, arguments)
+        if report is not None and arguments.save:
+            report.write.parquet(arguments.save)
+        elif report is not None:
+            _print(report)
+
+
+def _print(report: DataFrame) -> None:
+    """Print every row in full as tab-separated text, fetching one partition at a time."""
+    output = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    output.writerow(report.columns)
+    output.writerows(report.toLocalIterator())
 
 
 def _query(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -76,9 +90,18 @@ def _publish_catalog(spark: SparkSession, arguments: Arguments) -> None:
     publish_catalog(spark, arguments.csv, arguments.output, arguments.layout)
 
 
+def _learn_words(spark: SparkSession, arguments: Arguments) -> None:
+    """Learn from a command log which catalog words the shoppers' words stand for."""
+    searches = ok_commands(read_table(spark, arguments.log, "chat_commands"), SEARCH)
+    learn_lexicon(searches).write.parquet(arguments.output)
+
+
 def _build_index(spark: SparkSession, arguments: Arguments) -> None:
     """Clean catalog CSV files and publish the search tables."""
-    build_search_index(spark, arguments.csv, arguments.output, layout=arguments.layout, max_cells=arguments.cells)
+    lexicon = spark.read.parquet(arguments.lexicon) if arguments.lexicon else None
+    build_search_index(
+        spark, arguments.csv, arguments.output, layout=arguments.layout, max_cells=arguments.cells, lexicon=lexicon
+    )
 
 
 def _refresh(spark: SparkSession, arguments: Arguments) -> None:
@@ -104,25 +127,22 @@ def _answer_requests(spark: SparkSession, arguments: Arguments) -> None:
 def _chat_orders(spark: SparkSession, arguments: Arguments) -> None:
     """Replay a command log into the order store."""
     log, store = read_table(spark, arguments.log, "chat_commands"), OrderStore(spark, arguments.store)
-    store_chat_orders(log, store, arguments.seller_contact, arguments.whole_word)
+    store_chat_orders(log, store, arguments.seller_contact, arguments.whole_word, arguments.link_base)
 
 
 def _stream_orders(spark: SparkSession, arguments: Arguments) -> None:
     """Store the orders of the command files that arrive in a folder."""
     store, lateness = OrderStore(spark, arguments.store), timedelta(seconds=arguments.lateness_seconds)
-    publish = orders_into(store, arguments.seller_contact)
+    publish = orders_into(store, arguments.seller_contact, link_base=arguments.link_base)
     job = SessionJob(spark, publish, arguments.checkpoint, lateness, arguments.whole_word)
-    job.start(read_stream(spark, arguments.inbox, "chat_commands"), arguments.interval).awaitTermination()
-    if arguments.flush:
-        job.flush()
-    index_orders(store)
+    job.run(read_stream(spark, arguments.inbox, "chat_commands"), arguments.interval)
 
 
 def _load_orders(spark: SparkSession, arguments: Arguments) -> None:
     """Apply a load of order writes to the order store."""
     store = OrderStore(spark, arguments.store)
     store.apply_writes(read_table(spark, arguments.writes, "order_writes"))
-    index_orders(store)
+    store.update_indexes()
 
 
 def _list_orders(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -131,9 +151,10 @@ def _list_orders(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 
 def _show_orders(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Look stored orders up by their ids."""
+    """Show stored orders in full, by their ids."""
     requests = spark.createDataFrame(list(enumerate(arguments.ids, start=1)), "command_id bigint, order_id string")
-    return order_reports.order_lookup(requests, OrderStore(spark, arguments.store).read()).orderBy("command_id")
+    lines = order_reports.order_lookup_lines(requests, OrderStore(spark, arguments.store).read())
+    return lines.orderBy("command_id", "line_no")
 
 
 def _order_stats(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -142,9 +163,9 @@ def _order_stats(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 
 def _audit(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Check the published search tables and the order store."""
-    items = SearchStore(spark, arguments.published).items()
-    return order_reports.store_audit(items, OrderStore(spark, arguments.store).read())
+    """Check the published search tables and the order store, and show the latest order's items."""
+    items = SearchStore(spark, arguments.published).current().items()
+    return order_reports.store_check(items, OrderStore(spark, arguments.store).read()).orderBy("line_no")
 
 
 def _rules(arguments: Arguments) -> CatalogRules:
@@ -170,10 +191,12 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--tables", metavar="PATH")
     source.add_argument("--connection", type=Path, help="JSON file with the JDBC url, options and relations")
 
+    add("learn-words", _learn_words, "log", "output")
     export = add("export-catalog", _export_catalog, "tables", "output")
     publish = add("publish-catalog", _publish_catalog, "csv", "output")
     build = add("build-index", _build_index, "csv", "output")
-    build.add_argument("--cells", type=int, default=DEFAULT_CELLS)
+    build.add_argument("--cells", type=int, default=MAX_CELLS, help="the most cells of the vector index")
+    build.add_argument("--lexicon", metavar="PATH", help="a table that learn-words wrote")
     for command in (publish, build):
         command.add_argument("--layout", choices=["feed", "export"], default="feed")
     for command in (export, add("refresh", _refresh, "tables", "output")):
@@ -184,16 +207,16 @@ def _parser() -> argparse.ArgumentParser:
     find = add("find", _find, "published")
     find.add_argument("texts", nargs="+")
     find.add_argument("--top-k", type=int, default=DEFAULT_TOP_K)
-    find.add_argument("--probes", type=int, default=DEFAULT_PROBES, help="how many index cells to search")
+    find.add_argument("--probes", type=int, help="how many index cells to search")
     add("answer-requests", _answer_requests, "products", "requests", "output")
 
     replay = add("chat-orders", _chat_orders, "log", "store")
     stream = add("stream-orders", _stream_orders, "inbox", "store", "checkpoint")
     stream.add_argument("--interval", help='keep running, with a batch every "1 minute" for instance')
     stream.add_argument("--lateness-seconds", type=float, default=DEFAULT_LATENESS.total_seconds())
-    stream.add_argument("--flush", action="store_true", help="at the end, stop waiting for late commands")
     for command in (replay, stream):
         command.add_argument("--seller-contact", required=True)
+        command.add_argument("--link-base", metavar="URL", help="write each order's receipt, with a link that starts so")
         command.add_argument("--whole-word", action="store_true", help="a word inside another confirms no order")
 
     add("load-orders", _load_orders, "writes", "store")

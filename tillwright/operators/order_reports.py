@@ -1,5 +1,6 @@
 """Listings, lookups, statistics and indexes over current orders, one row per order."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -8,12 +9,15 @@ from pyspark.sql import functions as F
 from tillwright.functions.numbers import AMOUNT, TOTAL, or_zero
 from tillwright.functions.text import strip
 from tillwright.operators.orders import (
+    ITEM_FIELDS,
     ORDER_PREFIX,
     confirmed_only,
     customer_key,
     document_values,
     flat_values,
     item_value,
+    order_details,
+    order_lines,
     order_summaries,
     with_document,
     with_item_rows,
@@ -24,6 +28,8 @@ from tillwright.operators.serving import records_of
 from tillwright.operators.skew import hot_keys, narrowed_to, salted_join, with_group_size
 from tillwright.sources.scratch import materialize
 
+INDEX_SCHEMA = f"index_name string, order_id string, index_key string, total_amount {AMOUNT}, order_date date"
+
 
 def order_listing(orders: DataFrame) -> DataFrame:
     """Every order with its customer, total and time, numbered from the newest id."""
@@ -35,12 +41,14 @@ def order_listing(orders: DataFrame) -> DataFrame:
 
 def order_lookup(requests: DataFrame, orders: DataFrame) -> DataFrame:
     """The order for each `command_id` and typed `order_id`, which may lack its prefix. A miss has source 'missing'."""
-    typed = strip(F.coalesce("order_id", F.lit("")))
-    full_id = F.when(typed.startswith(ORDER_PREFIX), typed).otherwise(F.concat(F.lit(ORDER_PREFIX), typed))
-    wanted = materialize(requests.select("command_id", full_id.alias("order_id")))
-    found = order_summaries(narrowed_to(orders, wanted, "order_id"))
-    answers = salted_join(wanted, found, "order_id", spread_by="command_id", how="left")
-    return answers.select("command_id", *found.columns).fillna({"source": "missing"})
+    return _looked_up(requests, orders, order_summaries)
+
+
+def order_lookup_lines(requests: DataFrame, orders: DataFrame) -> DataFrame:
+    """`order_lookup` in full: one row per item. A miss, or an order without readable items, has one row numbered 0."""
+    customer, state = ("customer_name", "customer_phone", "customer_email"), ("total_amount", "status", "created_text")
+    lines = _looked_up(requests, orders, order_details).fillna({"line_no": 0})
+    return lines.select("command_id", "line_no", "order_id", "source", *customer, "item_count", *ITEM_FIELDS, *state)
 
 
 def order_stats(orders: DataFrame, today: date) -> DataFrame:
@@ -84,6 +92,46 @@ def orders_by_amount(orders: DataFrame) -> DataFrame:
     return numbered.select("order_id", "position", "total_amount")
 
 
+def index_entries(orders: DataFrame) -> DataFrame:
+    """Each stored order's entries in the indexes 'day', 'customer' and 'amount', with its `order_date`.
+
+    An entry says nothing of other orders, so it only changes with its own. An order without a time
+    or a name is left out of that index, and a missing amount counts as 0.
+    """
+    day, customer = F.col("order_date"), customer_key("customer_name")
+
+    def entry(name: str, key: Column | None = None, amount: Column | None = None) -> Column:
+        key, amount = F.lit(key).cast("string").alias("index_key"), F.lit(amount).cast(AMOUNT).alias("total_amount")
+        return F.struct(F.lit(name).alias("index_name"), "order_id", key, amount)
+
+    entries = F.array(entry("day", day), entry("customer", customer), entry("amount", amount=or_zero("total_amount")))
+    listed = orders.select(F.inline(entries), day)
+    return listed.where(F.isnotnull("index_key") | F.isnotnull("total_amount"))
+
+
+def relinked_lines(orders: DataFrame, old_items: DataFrame, new_items: DataFrame) -> DataFrame:
+    """Each order line with its product, and that product's item id after a rebuild has numbered the items anew.
+
+    Both tables of items have a unique `item_id` and a `product_id`, which alone links the two.
+    """
+    lines = order_lines(orders).where(F.col("line_no") > 0)
+    lines = materialize(lines.select("order_id", "line_no", F.col("item_id").alias("old_item_id"), "quantity", "subtotal"))
+    old, new = (
+        records_of(items).select(F.col("item_id").alias(name), "product_id")
+        for items, name in ((old_items, "old_item_id"), (new_items, "new_item_id"))
+    )
+    links = salted_join(old, new, "product_id", "old_item_id", "left")
+    status = (
+        F.when(F.isnull("old_item_id"), "no_item")
+        .when(F.isnull("product_id"), "no_record")
+        .when(F.isnull("new_item_id"), "not_in_catalog")
+        .otherwise("linked")
+    )
+    return salted_join(lines, links, "old_item_id", "order_id", "left").select(
+        "order_id", "line_no", "old_item_id", "product_id", "new_item_id", status.alias("status"), "quantity", "subtotal"
+    )
+
+
 def latest_order(orders: DataFrame) -> DataFrame:
     """The most recent order, one row per item."""
     # Found by its id first, so that only this one document is shuffled.
@@ -154,6 +202,23 @@ def store_audit(store: DataFrame, orders: DataFrame, listed_ids: int = 10) -> Da
     )
 
 
+def store_check(store: DataFrame, orders: DataFrame) -> DataFrame:
+    """The figures of `store_audit` beside each item of the latest order. Without any order, one row numbered 0."""
+    figures = store_audit(store, orders).drop("lowest_ids").withColumnRenamed("latest_order_id", "order_id")
+    items = latest_order(orders)
+    checked = figures.join(items, "order_id", "left").fillna({"line_no": 0})
+    return checked.select("line_no", *figures.columns, *items.drop("order_id", "line_no").columns)
+
+
+def _looked_up(requests: DataFrame, orders: DataFrame, display: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    typed = strip(F.coalesce("order_id", F.lit("")))
+    full_id = F.when(typed.startswith(ORDER_PREFIX), typed).otherwise(F.concat(F.lit(ORDER_PREFIX), typed))
+    wanted = materialize(requests.select("command_id", full_id.alias("order_id")))
+    found = display(narrowed_to(orders, wanted, "order_id"))
+    answers = salted_join(wanted, found, "order_id", spread_by="command_id", how="left")
+    return answers.select("command_id", *found.columns).fillna({"source": "missing"})
+
+
 def _newest_id() -> Column:
     """Orders without a time count as oldest, and ties go to the greatest id."""
     return F.max(F.struct("created_at", "order_id"))["order_id"]

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.functions.json_values import enclose, enclosed_object, member, typed
+from tillwright.functions.json_values import accepting_repeated_keys, enclose, enclosed_object, member, typed
 from tillwright.functions.numbers import AMOUNT, PRICE, or_zero
 from tillwright.functions.text import or_not_available
 from tillwright.functions.times import SECONDS_WIDTH, iso_seconds
@@ -83,7 +83,7 @@ def assemble_orders(lines: DataFrame, seller_contact: str) -> DataFrame:
 def with_document(orders: DataFrame) -> DataFrame:
     """Add `document`, the members of a valid `order_json` and otherwise null, and its untyped `items`."""
     # Spark would copy a plain column's parsing into every later filter. It can't do so across a generator.
-    parsed = orders.withColumn("document", F.explode_outer(F.array(enclose("order_json"))))
+    parsed = accepting_repeated_keys(orders).withColumn("document", F.explode_outer(F.array(enclose("order_json"))))
     opened = parsed.withColumn("document", enclosed_object("document"))
     return opened.withColumn("items", F.col("document")["items"].try_cast("array<variant>"))
 
@@ -121,12 +121,16 @@ def item_value(item: Column, field: str) -> Column:
 
 def order_summaries(orders: DataFrame) -> DataFrame:
     """Each order for display: from its document if that is valid, else from its flat fields, as `source` says."""
-    valid, flat = F.isnotnull("document"), flat_values()
-    return with_document(orders).select(
-        "order_id",
-        F.when(valid, "document").otherwise("flat").alias("source"),
-        *(F.when(valid, value).otherwise(flat[name]).alias(name) for name, value in document_values().items()),
-    )
+    summary = _summary()
+    return with_document(orders).withColumns(summary).select("order_id", *summary)
+
+
+def order_details(orders: DataFrame) -> DataFrame:
+    """`order_summaries` with the customer's email, null if it is empty, and with a row per item."""
+    documented = typed(member(F.col("document")["customer"], "email"), "string")
+    email = F.when(F.isnotnull("document"), documented).otherwise(F.col("customer_email"))
+    shown = _summary() | {"customer_email": F.nullif(email, F.lit(""))}
+    return with_item_rows(with_document(orders).withColumns(shown)).select("order_id", "line_no", *shown, *ITEM_FIELDS)
 
 
 def with_item_rows(documented: DataFrame) -> DataFrame:
@@ -162,6 +166,12 @@ def stored_chat_lines(orders: DataFrame) -> DataFrame:
     )
 
 
+def _summary() -> dict[str, Column]:
+    valid, flat = F.isnotnull("document"), flat_values()
+    values = {name: F.when(valid, value).otherwise(flat[name]) for name, value in document_values().items()}
+    return {"source": F.when(valid, "document").otherwise("flat"), **values}
+
+
 def _for_display(
     name: Column, phone: Column, item_count: Column, amount: Column, status: Column, created: Column
 ) -> dict[str, Column]:

@@ -9,12 +9,13 @@ from tillwright.operators import customers, notifications, order_reports, orders
 from tillwright.operators.commands import LOOKUP, ok_commands
 from tillwright.operators.orders import ORDER_FIELDS
 from tillwright.plans.chat_orders import merge_chat_orders
-from tillwright.queries import CHAT_LINK_BASE, RULES, SELLER_CONTACT, open_tables
+from tillwright.queries import CHAT_LINK_BASE, RULES, SELLER_CONTACT, catalog, open_tables
 from tillwright.sources.order_store import OrderStore
 from tillwright.sources.scratch import scratch_folder
 from tillwright.sources.tables import replace_table
 from tillwright.streaming.orders import DailyOrderStats
 from tillwright.streaming.runner import backfill, batch_numbers
+from tillwright.streaming.sessions import SessionJob, orders_into
 
 
 def order_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +29,12 @@ def order_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_reports.order_lookup(lookups, _orders(spark, data_dir))
 
 
+def order_lookup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order that staff looked up, in full: its customer and every item."""
+    lookups = ok_commands(open_tables(spark, data_dir)["chat_commands"], LOOKUP)
+    return order_reports.order_lookup_lines(lookups, _orders(spark, data_dir))
+
+
 def order_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, today's orders, total sales and the average ticket."""
     return order_reports.order_stats(_orders(spark, data_dir), RULES.as_of.date())
@@ -57,11 +64,29 @@ def order_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the orders of the shopper log into the store of the written ones, and return the store."""
-    tables, store = open_tables(spark, data_dir), OrderStore(spark, scratch_folder(spark, "orders"))
-    store.apply_writes(tables["order_writes"])
-    merge_chat_orders(tables["chat_commands"], store, SELLER_CONTACT)
     origin = F.when(F.isnull("session_id"), "stored").otherwise("chat")
-    return store.read().select(*ORDER_FIELDS, origin.alias("origin"))
+    return _merged_store(spark, data_dir).read().select(*ORDER_FIELDS, origin.alias("origin"))
+
+
+def order_indexes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the shopper log into the store of the written orders, and return its indexes by day, customer and amount."""
+    store = _written_store(spark, data_dir)
+    job = SessionJob(spark, orders_into(store, SELLER_CONTACT), scratch_folder(spark, "checkpoint"))
+    backfill(open_tables(spark, data_dir)["chat_commands"], "received_at", job.start)
+    job.flush()
+    return store.indexes().drop("order_date")
+
+
+def store_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the product store, merge the chat's orders into the order store, and check both, showing the latest order."""
+    items = replace_table(open_tables(spark, data_dir)["product_store"], scratch_folder(spark, "products"))
+    return order_reports.store_check(items, _merged_store(spark, data_dir).read())
+
+
+def order_item_relink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored order line with its product, and the item id that a new index build gives that product."""
+    old_items = open_tables(spark, data_dir)["product_store"]
+    return order_reports.relinked_lines(_orders(spark, data_dir), old_items, catalog.item_id_map(spark, data_dir))
 
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,5 +131,17 @@ def customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_identities(_orders(spark, data_dir))
 
 
+def _written_store(spark: SparkSession, data_dir: str) -> OrderStore:
+    store = OrderStore(spark, scratch_folder(spark, "orders"))
+    store.apply_writes(open_tables(spark, data_dir)["order_writes"])
+    return store
+
+
+def _merged_store(spark: SparkSession, data_dir: str) -> OrderStore:
+    store = _written_store(spark, data_dir)
+    merge_chat_orders(open_tables(spark, data_dir)["chat_commands"], store, SELLER_CONTACT)
+    return store
+
+
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.current_orders(open_tables(spark, data_dir)["order_writes"])

@@ -8,9 +8,9 @@ from tillwright.operators import commands, session_reports, sessions
 from tillwright.operators.contacts import with_contact
 from tillwright.operators.orders import stored_chat_lines
 from tillwright.operators.sessions import cart_commands, order_commands, replay
-from tillwright.plans.chat_orders import merge_chat_orders, store_chat_orders
+from tillwright.plans.chat_orders import merge_chat_orders, read_receipts, store_chat_orders
 from tillwright.plans.product_search import with_live_hits
-from tillwright.queries import SELLER_CONTACT, open_tables, search
+from tillwright.queries import CHAT_LINK_BASE, SELLER_CONTACT, open_tables, search
 from tillwright.sources.order_store import OrderStore
 from tillwright.sources.scratch import scratch_folder
 from tillwright.streaming import sessions as session_streams
@@ -94,6 +94,13 @@ def chat_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_chat_lines(store.read())
 
 
+def chat_order_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the log's orders, and return the receipt and chat link written for each. Nothing is sent."""
+    store = _new_store(spark)
+    store_chat_orders(_log(spark, data_dir), store, SELLER_CONTACT, link_base=CHAT_LINK_BASE)
+    return read_receipts(store)
+
+
 def chat_orders_live_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored order lines when every logged search is answered from a freshly built index instead."""
     store = _new_store(spark)
@@ -105,7 +112,7 @@ def chat_orders_live_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into an order store, and return the stored order lines."""
     store = _new_store(spark)
-    _stream_sessions(spark, data_dir, session_streams.orders_into(store, SELLER_CONTACT)).flush()
+    _stream_sessions(spark, data_dir, session_streams.orders_into(store, SELLER_CONTACT, indexed=False)).flush()
     return stored_chat_lines(store.read())
 
 

@@ -27,6 +27,11 @@ def is_complete(spark: SparkSession, table: str) -> bool:
     return exists(spark, f"{table}/_SUCCESS")
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    file_system, location = resolve(spark, folder)
+    file_system.mkdirs(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it doesn't exist."""
     file_system, location = resolve(spark, folder)

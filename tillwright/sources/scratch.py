@@ -16,8 +16,7 @@ _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", defau
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder under `spark.checkpoint.dir`, which lasts until the application ends."""
     folder = f"{_shared_root(spark)}/tillwright-{purpose}-{uuid.uuid4().hex}"
-    file_system, location = files.resolve(spark, folder)
-    file_system.mkdirs(location)
+    files.make_folder(spark, folder)
     _remove_later(spark, folder)
     return folder
 

@@ -1,5 +1,6 @@
 """Parquet tables."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -52,3 +53,9 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet table, which is empty until it is first written."""
     return spark.read.schema(schema).parquet(path) if files.exists(spark, path) else empty_table(spark, schema)
+
+
+def read_partitions(spark: SparkSession, path: str, schema: str, folders: Collection[str]) -> DataFrame:
+    """Those of the named partition folders that a table has. The files of its other folders aren't even listed."""
+    present = [f"{path}/{name}" for name in files.list_names(spark, path) if name in folders]
+    return spark.read.schema(schema).option("basePath", path).parquet(*present) if present else empty_table(spark, schema)
