@@ -103,7 +103,7 @@ class LicenseModel:
             return pa.concat_arrays(parts)
 
         confirmed = F.filter("findings", lambda found: found["confirmed"])
-        ranked = F.transform(confirmed, lambda found: F.struct(-found["probability"], found["line"], found.alias("found")))
+        ranked = F.transform(confirmed, lambda each: F.struct(-each["probability"], each["line"], each.alias("found")))
         summary = {
             "licenses": F.sort_array(F.array_distinct(confirmed["family"])),
             "license": F.coalesce(F.array_min(ranked)["found"]["family"], F.lit(UNKNOWN)),

@@ -49,8 +49,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, those inside passages of test items, which items, and whether that spoils it."""
-    found = find_contamination(spread(read(spark, data_dir).select("doc_id", "text")), read(spark, data_dir, "benchmark"))
-    return found.select(
+    return find_contamination(_texts(spark, data_dir), read(spark, data_dir, "benchmark")).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -69,7 +68,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its probability of being toxic, the verdict, and the labelled examples nearest to it."""
-    scored = toxicity_model(spark, data_dir).score(spread(read(spark, data_dir).select("doc_id", "text")))
+    scored = toxicity_model(spark, data_dir).score(_texts(spark, data_dir))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "evidence")
 
@@ -99,8 +98,8 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its likeliest license family, all confirmed ones, and the lines that name them."""
-    docs = read(spark, data_dir).select("doc_id", "text")
-    return fit_licenses(docs).scan(spread(docs)).select("doc_id", "license", "licenses", "n_paragraphs", "findings")
+    docs = _texts(spark, data_dir)
+    return fit_licenses(docs).scan(docs).select("doc_id", "license", "licenses", "n_paragraphs", "findings")
 
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +116,7 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its byte-level BPE tokens, and how many of them each of its lines holds."""
-    counted = count_tokens(spread(read(spark, data_dir).select("doc_id", "text")))
+    counted = count_tokens(_texts(spark, data_dir))
     return counted.select("doc_id", "n_tokens", "n_crossing", "n_unassigned", "sections")
 
 
@@ -130,3 +129,7 @@ def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read(spark, data_dir).select("doc_id", "text"))

@@ -24,7 +24,7 @@ from tillwright.llm.columns import let, or_empty, with_fields
 # characters (the first if they tie), or each of them by its share of those characters.
 RULES = ("first", "majority", "proportional")
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
-# The pieces within which byte-level BPE merges. White space is taken in strides, or a long run would overflow the stack.
+# The pieces within which byte-level BPE merges. White space is taken in strides, or a long run overflows the stack.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{64})*\s{1,64}(?!\S)|\s+"""
 
 _MAX_VOCABULARY_BYTES = 64 << 20

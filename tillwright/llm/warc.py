@@ -109,18 +109,19 @@ def page_index(entries: DataFrame) -> DataFrame:
     captures = materialize(entries.where(F.col("record_type").isin("response", "revisit")).drop("payload"))
     responses, revisits = (captures.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
     named = revisits.select(F.col("refers_to_record").alias("record_id")).distinct()
-    targets = responses.join(named, "record_id", "left_semi").groupBy(F.col("record_id").alias("refers_to_record"))
-    targets = materialize(targets.agg(F.min("page_id").alias("refers_to"), F.min("payload_bytes").alias("payload_bytes")))
+    originals = responses.join(named, "record_id", "left_semi").groupBy("record_id").min("page_id", "payload_bytes")
+    targets = materialize(originals.toDF("refers_to_record", "refers_to", "payload_bytes"))
     resolved = lookup_join(revisits.drop("payload_bytes"), targets, "refers_to_record", "start", "left")
-    columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "archive", "start", "stop"
-    return responses.unionByName(resolved, allowMissingColumns=True).select(*columns)
+    columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+    return responses.unionByName(resolved, allowMissingColumns=True).select(*columns, "archive", "start", "stop")
 
 
 def _members(batches: Iterator[pa.RecordBatch], date: str) -> Iterator[pa.RecordBatch]:
     """Each page as a gzip member without its last byte, the highest of its length."""
     for batch in batches:
         for part in text_slices(batch["payload"]):
-            packed = (gzip.compress(_record(page, date), _COMPRESSION_LEVEL, mtime=0) for page in batch[part].to_pylist())
+            pages = batch[part].to_pylist()
+            packed = (gzip.compress(_record(page, date), _COMPRESSION_LEVEL, mtime=0) for page in pages)
             # From 16 MiB on that byte isn't zero, so an empty member follows.
             ended = (member + gzip.compress(b"", mtime=0) if member[-1] else member for member in packed)
             yield pa.record_batch({"member": pa.array([member[:-1] for member in ended], pa.binary())})
