@@ -11,7 +11,12 @@ from tillwright.session import BROADCAST_ROWS, HOT_KEY_ROWS
 
 
 def product(product_id: int, price: str | None, cost: str | None, **fields) -> dict:
-    return {"product_id": product_id, "list_price": price and Decimal(price), "standard_cost": cost and Decimal(cost), **fields}
+    return {
+        "product_id": product_id,
+        "list_price": price and Decimal(price),
+        "standard_cost": cost and Decimal(cost),
+        **fields,
+    }
 
 
 def lines(*rows: tuple) -> list[dict]:
@@ -139,8 +144,18 @@ def test_products_bought_together_count_each_basket_once(spark, configure, tmp_p
     if limit:
         configure(HOT_KEY_ROWS, limit)
         configure(BROADCAST_ROWS, limit)
-    bought = [*((1, product_id, 1) for product_id in range(1, 8)), (2, 1, 1), (2, 1, 4), (2, 7, 1), (2, 2, 0), (3, 7, 1), (4, 1, -1)]
-    folder = write_tables(tmp_path, order_header=[(n, datetime(2025, 1, 1)) for n in range(5)], order_detail=lines(*bought))
+    bought = [
+        *((1, product_id, 1) for product_id in range(1, 8)),
+        (2, 1, 1),
+        (2, 1, 4),
+        (2, 7, 1),
+        (2, 2, 0),
+        (3, 7, 1),
+        (4, 1, -1),
+    ]
+    folder = write_tables(
+        tmp_path, order_header=[(n, datetime(2025, 1, 1)) for n in range(5)], order_detail=lines(*bought)
+    )
     offers = values(warehouse.bought_together(spark, folder), "*")
     assert offers[:5] == [(1, 1, 7, 2, 1, 1), *((1, other, other, 1, 0.5, 1.5) for other in range(2, 6))]
     assert len(offers) == 35
@@ -148,7 +163,9 @@ def test_products_bought_together_count_each_basket_once(spark, configure, tmp_p
 
 def test_browsing_indexes_and_gaps_of_the_store(spark, tmp_path):
     names = ("item_id", "product_id", "category", "subcategory", "list_price")
-    rows = [(0, 7, "Bikes", "Road", Decimal(5)), (1, None, "Bikes", "Road", Decimal(1)), (3, 7, "Bikes", None, Decimal(5))]
+    rows = [
+        (0, 7, "Bikes", "Road", Decimal(5)), (1, None, "Bikes", "Road", Decimal(1)), (3, 7, "Bikes", None, Decimal(5))
+    ]
     rows += [(4, 8, "bikes", "Road", None), (9, 9, None, None, Decimal(-2))]
     folder = write_tables(tmp_path, product_store=[dict(zip(names, row, strict=True)) for row in rows])
     assert values(catalog.missing_items(spark, folder), "*") == [(1, "no_record"), (2, "no_row")]

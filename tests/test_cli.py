@@ -39,7 +39,8 @@ def test_from_the_warehouse_to_a_search_and_an_audited_order(spark, tmp_path):
     assert values(report("order-stats", store, "--today", "2025-11-02"), "*") == [(2, 1, 30, 15)]
     assert values(report("show-orders", store, " 1 ", "2"), "command_id", "source") == [(1, "flat"), (2, "missing")]
     audit = report("audit", store, "--published", published)
-    assert values(audit, "product_count", "missing_count", "order_id", "name") == [(2, 0, "ORD-20251102090400-1-4", "Casco")]
+    actual = values(audit, "product_count", "missing_count", "order_id", "name")
+    assert actual == [(2, 0, "ORD-20251102090400-1-4", "Casco")]
 
 
 def test_a_report_is_printed_whole(spark, tmp_path, capsys):

@@ -132,7 +132,9 @@ def test_a_small_load_reads_and_indexes_only_its_own_days(spark, tmp_path):
     store = OrderStore(spark, str(tmp_path))
     store.apply_writes(frame(spark, "order_writes", [monthly(month, month) for month in range(1, 10)]))
     store.update_indexes()
-    others = {path: path.read_bytes() for path in tmp_path.glob("*/order_date=*/*.parquet") if "2025-03" not in str(path)}
+    others = {
+        path: path.read_bytes() for path in tmp_path.glob("*/order_date=*/*.parquet") if "2025-03" not in str(path)
+    }
     for path in others:
         path.write_bytes(b"spoiled on purpose")
 
@@ -158,7 +160,9 @@ def test_a_lookup_shows_every_item_of_the_current_version(spark):
     items = [{"item_id": 3, "name": "Aero", "quantity": 2, "subtotal": 9}] * 2
     document = json.dumps({"customer": {"email": "a@shop.invalid"}, "items": items})
     writes = [write(1, "ORD-1", order_json=document), write(2, "ORD-2", order_json=document)]
-    writes += [write(3, "ORD-2", order_json="{", customer_email=""), write(4, "ORD-3", order_json='{"customer": {"email": 5}}')]
+    writes += [
+        write(3, "ORD-2", order_json="{", customer_email=""), write(4, "ORD-3", order_json='{"customer": {"email": 5}}')
+    ]
     requests = frame(spark, "command_id bigint, order_id string", enumerate([" 1", "ORD-2", "3", "ord-1"]))
     found = order_reports.order_lookup_lines(requests, orders.current_orders(frame(spark, "order_writes", writes)))
     assert values(found, "command_id", "line_no", "source", "customer_email", "item_count", "name", "subtotal") == [
@@ -172,18 +176,26 @@ def test_a_lookup_shows_every_item_of_the_current_version(spark):
 
 def test_the_store_check_shows_the_items_of_the_latest_order(spark):
     document = json.dumps({"items": [{"name": "Aero", "quantity": 2, "subtotal": 9}, {}]})
-    writes = [write(1, "ORD-Z", None), write(2, "ORD-B", 5), write(3, "ORD-a", 5, order_json=document), write(4, "TMP", 4)]
-    stored, items = frame(spark, "order_writes", writes), frame(spark, "product_store", [{"item_id": 1, "product_id": 5}])
+    writes = [
+        write(1, "ORD-Z", None), write(2, "ORD-B", 5), write(3, "ORD-a", 5, order_json=document), write(4, "TMP", 4)
+    ]
+    stored = frame(spark, "order_writes", writes)
+    items = frame(spark, "product_store", [{"item_id": 1, "product_id": 5}])
     columns = "line_no", "missing_count", "order_count", "order_id", "name", "quantity"
-    assert values(order_reports.store_check(items, stored), *columns) == [(1, 1, 4, "ORD-a", "Aero", 2), (2, 1, 4, "ORD-a", "N/A", None)]
+    actual = values(order_reports.store_check(items, stored), *columns)
+    assert actual == [(1, 1, 4, "ORD-a", "Aero", 2), (2, 1, 4, "ORD-a", "N/A", None)]
     assert values(order_reports.store_check(items, stored.limit(0)), *columns) == [(0, 1, 0, None, None, None)]
-    assert values(order_reports.latest_order(stored.where("write_id < 3")), "order_id", "line_no", "name") == [("ORD-B", 0, None)]
+    actual = values(order_reports.latest_order(stored.where("write_id < 3")), "order_id", "line_no", "name")
+    assert actual == [("ORD-B", 0, None)]
 
 
 def test_only_the_product_links_an_old_item_to_a_new_one(spark):
     document = json.dumps({"items": [{"item_id": item_id} for item_id in (None, 1, 9, 2, 3, 4)]})
     stored = frame(spark, "order_writes", [write(1, "ORD-1", order_json=document), write(2, "ORD-2", order_json="{}")])
-    old, new = (frame(spark, "item_id bigint, product_id bigint", rows) for rows in ([(1, None), (2, 50), (3, 60), (4, 60)], [(2, 60)]))
+    old, new = (
+        frame(spark, "item_id bigint, product_id bigint", rows)
+        for rows in ([(1, None), (2, 50), (3, 60), (4, 60)], [(2, 60)])
+    )
     assert values(order_reports.relinked_lines(stored, old, new), "line_no", "product_id", "new_item_id", "status") == [
         (1, None, None, "no_item"),
         (2, None, None, "no_record"),
@@ -209,7 +221,8 @@ def test_reconciliation_names_the_first_disagreement_beyond_a_cent(spark):
         "ok": order(subtotal=9.99, flat="10.01"),
     }
     stored = frame(spark, "order_writes", [write(1, verdict, **fields) for verdict, fields in cases.items()])
-    assert values(order_reports.order_reconciliation(stored), "order_id", "verdict") == [(name, name) for name in sorted(cases)]
+    actual = values(order_reports.order_reconciliation(stored), "order_id", "verdict")
+    assert actual == [(name, name) for name in sorted(cases)]
 
 
 def test_a_chat_order_is_stored_once_with_its_document_indexes_and_receipt(spark, tmp_path):

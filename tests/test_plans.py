@@ -44,6 +44,8 @@ def test_browsing_indexes_never_read_embeddings(spark, tiny_tables):
 def test_sales_reports_look_for_best_sellers_in_the_order_lines_alone(spark, tiny_tables, monkeypatch, name):
     frames, sampled = type(spark.range(0)), []
     sample = frames.sample
-    monkeypatch.setattr(frames, "sample", lambda rows, *args, **named: sampled.append(rows) or sample(rows, *args, **named))
+    monkeypatch.setattr(
+        frames, "sample", lambda rows, *args, **named: sampled.append(rows) or sample(rows, *args, **named)
+    )
     getattr(warehouse, name)(spark, tiny_tables)
     assert [[path.rpartition("/")[2] for path in rows.inputFiles()] for rows in sampled] == [["order_detail.parquet"]]

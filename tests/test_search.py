@@ -55,14 +55,29 @@ def test_query_vectors_have_length_one_or_say_what_is_wrong(spark, tmp_path):
     requests = [request(1, 30, 40), request(2), request(3, float("nan"), top_k=0), request(4, 1, top_k=0)]
     requests += [request(5, None, query_text="\u3000"), request(6, 1) | {"text_vector": [1.0]}]
     found = values(search.query_vectors(spark, write_tables(tmp_path, search_requests=requests)), "*")
-    assert [row[1:3] for row in found] == [(5, "ok"), (5, "ok"), (0, "bad_vector"), (0, "bad_k"), (5, "blank"), (5, "bad_vector")]
+    actual = [row[1:3] for row in found]
+    assert actual == [(5, "ok"), (5, "ok"), (0, "bad_vector"), (0, "bad_k"), (5, "blank"), (5, "bad_vector")]
     assert [row[3] for row in found] == [pytest.approx(embedding(0.6, 0.8)), embedding(), None, None, None, None]
 
 
 def test_items_that_cannot_be_bought_never_shorten_a_list(spark, tmp_path):
-    offers = [(None, 1, 1, 0.9), (1, 0, 1, 0.9), (1, None, 1, 0.9), (1, 1, 0, 0.9), (1, 1, 1, 0.5), (2, 7, 3, 0.5), (3, 1, 1, 0.25)]
+    offers = [
+        (None, 1, 1, 0.9),
+        (1, 0, 1, 0.9),
+        (1, None, 1, 0.9),
+        (1, 1, 0, 0.9),
+        (1, 1, 1, 0.5),
+        (2, 7, 3, 0.5),
+        (3, 1, 1, 0.25),
+    ]
     store = [
-        {"item_id": n, "product_id": product_id, "stock": stock, "list_price": Decimal(price), "embedding": embedding(score)}
+        {
+            "item_id": n,
+            "product_id": product_id,
+            "stock": stock,
+            "list_price": Decimal(price),
+            "embedding": embedding(score),
+        }
         for n, (product_id, stock, price, score) in enumerate(offers)
     ]
     folder = write_tables(tmp_path, product_store=store, search_requests=[request(1, 2, top_k=2)])

@@ -57,7 +57,8 @@ def test_an_abandoned_cart_dates_from_its_last_accepted_add(spark, folder):
 
 
 def test_search_terms_ignore_case_and_spacing(spark, folder):
-    assert values(shopping.search_term_report(spark, folder), "*") == [("", 1, 1, 1, 0, None), ("casco rojo", 2, 2, 0, 2, 1.75)]
+    actual = values(shopping.search_term_report(spark, folder), "*")
+    assert actual == [("", 1, 1, 1, 0, None), ("casco rojo", 2, 2, 0, 2, 1.75)]
 
 
 def test_an_item_is_oversold_only_beyond_its_stock(spark, folder):
@@ -75,7 +76,9 @@ def test_confirmation_words_count_anywhere_or_on_their_own(spark, tmp_path):
 
 def test_history_is_the_last_twenty_messages_since_a_reset(spark, tmp_path):
     log = [command(number, "user_message", minute=0, text=f"m{number}") for number in range(21)]
-    log += [command(30, "user_message", 2, text="gone"), command(31, "reset", 2), command(29, "assistant_message", 2, 40)]
+    log += [
+        command(30, "user_message", 2, text="gone"), command(31, "reset", 2), command(29, "assistant_message", 2, 40)
+    ]
     history = shopping.recent_history(spark, write_tables(tmp_path, chat_commands=log + log[-1:]))
     expected = [*((1, number, "user", f"m{number}") for number in range(1, 21)), (2, 1, "assistant", None)]
     assert values(history, "session_id", "position", "role", "text") == expected

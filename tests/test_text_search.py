@@ -23,7 +23,14 @@ PRODUCTS = [("aero glove", "Gloves", "7"), ("dome helmet", "Helmets", "30"), ("b
 def feed(products: list[tuple]) -> list[dict]:
     shared = {"product_code": "C", "category": "Accessories", "stock": "9"}
     return [
-        {"row_no": place, "product_id": int(price), "product_name": name, "subcategory": kind, "list_price": price, **shared}
+        {
+            "row_no": place,
+            "product_id": int(price),
+            "product_name": name,
+            "subcategory": kind,
+            "list_price": price,
+            **shared,
+        }
         for place, (name, kind, price) in enumerate(products)
     ]
 
@@ -37,7 +44,10 @@ def best_names(store: SearchStore, *texts: str | None, top_k: int = 1) -> list[s
 
 @pytest.fixture(scope="module")
 def store(spark, tmp_path_factory) -> SearchStore:
-    log = [command(number, "search_products", query="linterna", hits=[hit(5, "1", 1, f"{brand} Lamp")]) for number, brand in enumerate(["Ax", "Bo", "Cy"])]
+    log = [
+        command(number, "search_products", query="linterna", hits=[hit(5, "1", 1, f"{brand} Lamp")])
+        for number, brand in enumerate(["Ax", "Bo", "Cy"])
+    ]
     published = SearchStore(spark, str(tmp_path_factory.mktemp("store")))
     lexicon = learn_lexicon(logged_searches(frame(spark, "chat_commands", log)))
     published.publish(clean_products(frame(spark, "catalog_feed", feed(PRODUCTS))), lexicon=lexicon)
@@ -66,7 +76,9 @@ def test_a_failed_publish_leaves_the_earlier_answers(spark, tmp_path):
         raise OSError("no model")
 
     store = SearchStore(spark, str(tmp_path))
-    first, reordered = (clean_products(frame(spark, "catalog_feed", feed(rows))) for rows in (PRODUCTS[:2], PRODUCTS[1:]))
+    first, reordered = (
+        clean_products(frame(spark, "catalog_feed", feed(rows))) for rows in (PRODUCTS[:2], PRODUCTS[1:])
+    )
     store.publish(first)
     with pytest.raises(PythonException, match="no model"):
         store.publish(reordered, TextEncoder(fail))
@@ -87,7 +99,11 @@ def test_searches_of_unseen_sessions_find_the_subcategory_that_they_were_shown(s
 
 
 def test_requests_get_products_of_the_subcategory_that_their_vectors_find(spark, small_tables):
-    targets = {row["query_id"]: row["subcategory"].lower() for row in run_sql(small_tables, statement("search_hits")) if row["rank"] == 1}
+    targets = {
+        row["query_id"]: row["subcategory"].lower()
+        for row in run_sql(small_tables, statement("search_hits"))
+        if row["rank"] == 1
+    }
     sizes = Counter(row["subcategory"].lower() for row in run_sql(small_tables, statement("catalog_clean_publish")))
     wanted = {row["query_id"]: row["k"] for row in run_sql(small_tables, statement("query_vectors"))}
     found = records(search.store_text_search(spark, small_tables))
@@ -113,5 +129,8 @@ def test_live_search_keeps_what_shoppers_chose(spark, tmp_path):
         command(10, "collect_customer_data", raw_input="ana ruiz, 000111222"),
         command(11, "confirm_order"),
     ]
-    lines = shopping.chat_orders_live_search(spark, write_tables(tmp_path, catalog_feed=feed(products), chat_commands=log + log[:2]))
-    assert values(lines, "line_no", "item_id", "name", "quantity") == [(1, 2, "Cool Wide Visor", 2), (2, 1, "Dome", 113)]
+    lines = shopping.chat_orders_live_search(
+        spark, write_tables(tmp_path, catalog_feed=feed(products), chat_commands=log + log[:2])
+    )
+    actual = values(lines, "line_no", "item_id", "name", "quantity")
+    assert actual == [(1, 2, "Cool Wide Visor", 2), (2, 1, "Dome", 113)]

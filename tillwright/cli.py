@@ -216,7 +216,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--lateness-seconds", type=float, default=DEFAULT_LATENESS.total_seconds())
     for command in (replay, stream):
         command.add_argument("--seller-contact", required=True)
-        command.add_argument("--link-base", metavar="URL", help="write each order's receipt, with a link that starts so")
+        command.add_argument("--link-base", metavar="URL", help="write receipts, with links that start so")
         command.add_argument("--whole-word", action="store_true", help="a word inside another confirms no order")
 
     add("load-orders", _load_orders, "writes", "store")

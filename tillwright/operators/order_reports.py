@@ -114,8 +114,8 @@ def relinked_lines(orders: DataFrame, old_items: DataFrame, new_items: DataFrame
 
     Both tables of items have a unique `item_id` and a `product_id`, which alone links the two.
     """
-    lines = order_lines(orders).where(F.col("line_no") > 0)
-    lines = materialize(lines.select("order_id", "line_no", F.col("item_id").alias("old_item_id"), "quantity", "subtotal"))
+    lines = order_lines(orders).where(F.col("line_no") > 0).withColumnRenamed("item_id", "old_item_id")
+    lines = materialize(lines.select("order_id", "line_no", "old_item_id", "quantity", "subtotal"))
     old, new = (
         records_of(items).select(F.col("item_id").alias(name), "product_id")
         for items, name in ((old_items, "old_item_id"), (new_items, "new_item_id"))
@@ -127,8 +127,9 @@ def relinked_lines(orders: DataFrame, old_items: DataFrame, new_items: DataFrame
         .when(F.isnull("new_item_id"), "not_in_catalog")
         .otherwise("linked")
     )
-    return salted_join(lines, links, "old_item_id", "order_id", "left").select(
-        "order_id", "line_no", "old_item_id", "product_id", "new_item_id", status.alias("status"), "quantity", "subtotal"
+    linked = salted_join(lines, links, "old_item_id", "order_id", "left").withColumn("status", status)
+    return linked.select(
+        "order_id", "line_no", "old_item_id", "product_id", "new_item_id", "status", "quantity", "subtotal"
     )
 
 

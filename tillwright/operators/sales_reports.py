@@ -100,7 +100,9 @@ def bought_together(lines: DataFrame, count: int = 5) -> DataFrame:
 
     pairs = salted_join(baskets, baskets.toDF("order_id", "other_id"), "order_id", "product_id", hot=largest)
     shared = pairs.where(F.col("product_id") < F.col("other_id")).groupBy("product_id", "other_id").count()
-    both_ways = shared.selectExpr("stack(2, product_id, other_id, other_id, product_id) as (product_id, other_id)", "count")
+    both_ways = shared.selectExpr(
+        "stack(2, product_id, other_id, other_id, product_id) as (product_id, other_id)", "count"
+    )
     best = materialize(top_per_group(both_ways, ["product_id"], [F.desc("count"), "other_id"], count))
 
     offered = lookup_join(best, popularity.toDF("other_id", "other_orders"), "other_id", "product_id")

@@ -69,7 +69,7 @@ def order_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_indexes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the shopper log into the store of the written orders, and return its indexes by day, customer and amount."""
+    """Stream the shopper log into the store of the written orders, and return its three indexes."""
     store = _written_store(spark, data_dir)
     job = SessionJob(spark, orders_into(store, SELLER_CONTACT), scratch_folder(spark, "checkpoint"))
     backfill(open_tables(spark, data_dir)["chat_commands"], "received_at", job.start)
@@ -78,7 +78,7 @@ def order_indexes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the product store, merge the chat's orders into the order store, and check both, showing the latest order."""
+    """Save the product store and the order store with the chat's orders, check both, and show the latest order."""
     items = replace_table(open_tables(spark, data_dir)["product_store"], scratch_folder(spark, "products"))
     return order_reports.store_check(items, _merged_store(spark, data_dir).read())
 

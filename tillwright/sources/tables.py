@@ -58,4 +58,5 @@ def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def read_partitions(spark: SparkSession, path: str, schema: str, folders: Collection[str]) -> DataFrame:
     """Those of the named partition folders that a table has. The files of its other folders aren't even listed."""
     present = [f"{path}/{name}" for name in files.list_names(spark, path) if name in folders]
-    return spark.read.schema(schema).option("basePath", path).parquet(*present) if present else empty_table(spark, schema)
+    reader = spark.read.schema(schema).option("basePath", path)
+    return reader.parquet(*present) if present else empty_table(spark, schema)
