@@ -44,19 +44,24 @@ class BlockMaxIndex:
 
         rows, scores, wave = np.empty(0, np.int64), np.empty(0), _FIRST_WAVE
         while len(unread):
-            is_due = np.zeros(len(bounds), bool)
-            is_due[unread[:wave]] = True
-            due = is_due[blocks]
-            found_rows, found_scores = self._scores(segments[due], factors[due])
-            rows, scores = np.append(rows, found_rows), np.append(scores, found_scores)
+            slots = np.full(len(bounds), -1)
+            slots[unread[:wave]] = np.arange(len(unread[:wave]))
+            due = slots[blocks] >= 0
+            found = self._scores(segments[due], factors[due], slots[blocks[due]])
+            rivals = np.flatnonzero(found >= scores[-1] if len(rows) == count else found)
+            slot, within = np.divmod(rivals, self.block_rows)
+            rows = np.append(rows, self.rows[unread[slot] * self.block_rows + within])
+            scores = np.append(scores, found[rivals])
+
             best = np.lexsort((rows, -scores))[:count]
             rows, scores, unread, wave = rows[best], scores[best], unread[wave:], 4 * wave
             if len(rows) == count:
                 unread = unread[bounds[unread] >= scores[-1]]
         return rows, scores
 
-    def _scores(self, segments: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _scores(self, segments: np.ndarray, factors: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        """The products for all rows of some blocks, one block after another in the order of their `slots`."""
         sizes = self.segment_size[segments]
         postings = ranges(self.segment_start[segments], sizes)
-        places, owner = np.unique(self.place[postings], return_inverse=True)
-        return self.rows[places], np.bincount(owner, np.repeat(factors, sizes) * self.weight[postings])
+        owner = np.repeat(slots * self.block_rows, sizes) + self.place[postings] % self.block_rows
+        return np.bincount(owner, np.repeat(factors, sizes) * self.weight[postings])

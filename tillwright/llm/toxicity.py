@@ -32,9 +32,14 @@ _FEWEST_EXAMPLES = 3
 
 @dataclass(frozen=True)
 class Settings:
-    """`max_examples` labelled documents, `max_terms` words and `max_postings` index entries bound the model."""
+    """`max_examples` labelled documents, `max_terms` words and `max_postings` index entries bound the model.
+
+    A word must multiply or divide the odds of toxicity by `min_odds_ratio`. Significance alone would let in
+    ever more everyday words as the examples grow.
+    """
 
     neighbors: int = 15
+    min_odds_ratio: float = 4
     max_examples: int = 50_000
     max_terms: int = 20_000
     max_postings: int = 5_000_000
@@ -108,14 +113,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Settin
     """
     texts = spread(docs.select(F.col("doc_id").cast("long"), or_empty().alias("text")))
     examples = materialize(_examples(texts, labels, settings.max_examples))
-    vocabulary = _telling_words(examples, settings.max_terms)
+    vocabulary = _telling_words(examples, settings)
     idf = _inverse_frequencies(texts.select("text"), vocabulary)
 
     counted = examples.mapInArrow(partial(_postings, vocabulary), "doc_id long, toxic int, term int, count long")
-    postings = counted.limit(settings.max_postings + 1).toArrow().sort_by([("doc_id", "ascending"), ("term", "ascending")])
+    postings = counted.limit(settings.max_postings + 1).toArrow()
     if postings.num_rows > settings.max_postings:
         raise ValueError("The index would exceed max_postings. Raise it, or lower max_examples or max_terms.")
-    doc_id, toxic, term, count = (column.to_numpy() for column in postings.columns)
+    ordered = postings.sort_by([("doc_id", "ascending"), ("term", "ascending")])
+    doc_id, toxic, term, count = (column.to_numpy() for column in ordered.columns)
     ids, first, row = np.unique(doc_id, return_index=True, return_inverse=True)
     index = BlockMaxIndex(row, term, _unit_weights(row, term, count, idf), len(vocabulary))
     return ToxicityModel(vocabulary, idf, index, ids, toxic[first], settings.neighbors).calibrated(examples)
@@ -128,14 +134,15 @@ def _examples(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     labelled = first_per_group(texts.join(F.broadcast(sample), "doc_id"), ["doc_id"], ["text"])
 
     def lowest_hash(words: Column) -> Column:
-        return F.array_min(F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2))))
+        hashes = F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2)))
+        return F.array_min(hashes)
 
     kin = labelled.withColumn("kin", let(F.split("text", " "), lowest_hash))
     return first_per_group(kin, ["kin", "toxic"], ["doc_id"]).drop("kin")
 
 
-def _telling_words(examples: DataFrame, limit: int) -> pa.Array:
-    """The words whose link to the label is too strong to be chance, by a likelihood ratio test (Dunning, 1993)."""
+def _telling_words(examples: DataFrame, settings: Settings) -> pa.Array:
+    """The words that change the odds of the label much, and not by chance (the likelihood ratio of Dunning, 1993)."""
     partial_counts = examples.mapInArrow(_label_counts, "word binary, holders long, toxic long")
     totals = partial_counts.groupBy("word").agg(F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic"))
     tested = materialize(totals.where(F.col("holders") >= _FEWEST_EXAMPLES))
@@ -144,10 +151,16 @@ def _telling_words(examples: DataFrame, limit: int) -> pa.Array:
     def likelihood(toxic: Column, size: Column) -> Column:
         return sum(F.when(part > 0, part * F.log(part / size)).otherwise(0.0) for part in (toxic, size - toxic))
 
-    holders, toxic = F.col("holders"), F.col("toxic")
-    gain = likelihood(toxic, holders) + likelihood(all_toxic - toxic, everyone - holders) - likelihood(all_toxic, everyone)
+    def log_odds(toxic: Column, size: Column) -> Column:
+        return F.log((toxic + 0.5) / (size - toxic + 0.5))
+
+    with_word = F.col("toxic"), F.col("holders")
+    without = all_toxic - F.col("toxic"), everyone - F.col("holders")
+    gain = likelihood(*with_word) + likelihood(*without) - likelihood(all_toxic, everyone)
     # Among n unrelated words, less than one is expected to gain ln n.
-    best = tested.where(gain > math.log(tested.count() + 1)).orderBy(gain.desc(), "word").limit(limit)
+    significant = tested.where(gain > math.log(tested.count() + 1))
+    strong = significant.where(F.abs(log_odds(*with_word) - log_odds(*without)) >= math.log(settings.min_odds_ratio))
+    best = strong.orderBy(gain.desc(), "word").limit(settings.max_terms)
     return pa.array(sorted(bytes(row["word"]) for row in best.collect()), pa.binary())
 
 
