@@ -77,7 +77,7 @@ def test_plain_records_and_members_of_several_records_may_alternate():
     assert [entry.payload for entry in salvaged(archive)] == [inner, b"", b"b", b"c"] and salvaged(b"") == []
 
 
-def test_a_damaged_archive_gives_its_other_pages_and_a_quarantine_log(spark, tmp_path):
+def test_a_damaged_archive_gives_its_other_pages_and_a_quarantine_log(spark, tmp_path, caplog):
     write_archives(
         frame(spark, PAGES, [(1, "u", "same"), (2, "u", "same"), (3, "u", "own")]), f"{tmp_path}/whole", NOON
     )
@@ -90,7 +90,7 @@ def test_a_damaged_archive_gives_its_other_pages_and_a_quarantine_log(spark, tmp
     found, ends = read_archives(spark, f"{tmp_path}/cut up"), list(accumulate(map(len, members)))
     assert values(quarantine_log(found), "start", "lost_bytes") == [(0, ends[0]), (ends[2], 30)]
     indexed = values(page_index(found), "page_id", "record_type", "payload_bytes", "refers_to")
-    assert indexed == [(2, "revisit", None, None), (3, "response", 3, None)]
+    assert indexed == [(2, "revisit", None, None), (3, "response", 3, None)] and "in 2 gaps" in caplog.text
 
 
 def test_odd_rows_and_columns_survive_the_round_trip(spark, configure, tmp_path):

@@ -70,11 +70,17 @@ def find_contamination(docs: DataFrame, items: DataFrame, limits: Limits = Limit
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """Drop contaminated documents, and cut the hits out of the others' `text`. Texts without hits stay as they are."""
-    whole = F.struct(*(docs[place] for place in range(len(docs.columns)))).alias("whole")
-    kept = find_contamination(docs.select("text", whole), items, limits).where(~F.col("contaminated"))
-    text = F.when(F.col("text").isNotNull(), without_spans(utf8(), F.col("hit_spans")).cast("string"))
-    return kept.select(F.col("whole").withField("text", text).alias("whole")).select("whole.*")
+    """Drop contaminated documents, and cut the hits out of the others' `text`. Rows without hits stay as they are.
+
+    If the table has `n_chars`, it is counted again for the texts that were cut.
+    """
+    found = find_contamination(docs.select("text", F.struct("*").alias("whole")), items, limits)
+    text = without_spans(utf8(), F.col("hit_spans")).cast("string")
+    cut = F.col("whole").withField("text", text)
+    if "n_chars" in docs.columns:
+        cut = cut.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
+    row = F.when(F.col("n_hit") > 0, cut).otherwise(F.col("whole"))
+    return found.where(~F.col("contaminated")).select(row.alias("whole")).select("whole.*")
 
 
 def _item_blocks(items: DataFrame) -> Iterator[pa.Table]:

@@ -50,9 +50,8 @@ def plan_mix(
     source = F.coalesce(F.concat(F.lit("named "), "source"), F.lit("unnamed"))
     identity = F.when(F.isnull("doc_id"), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
     draw = F.shiftrightunsigned(F.xxhash64(identity, F.lit(seed)), 64 - _HASH_BITS)
-    counted = F.greatest(size, F.lit(0)).cast("long")
 
-    sized = materialize(docs.select(source.alias("key"), draw.alias("draw"), counted.alias("size")))
+    sized = materialize(docs.select(source.alias("key"), draw.alias("draw"), _counted(size).alias("size")))
     sources = _weighted(sized.groupBy("key").agg(F.sum("size").alias("source_size")), weights)
     cuts = _thresholds(sized, _targets(sources, budgets, max_passes))
     per_budget = F.sort_array(F.collect_list(F.struct("budget", "target", "passes", "threshold")))
@@ -68,12 +67,15 @@ def mix_sources(
     docs: DataFrame, size: Column | str, weights: Weights, budget: float = 1.0, max_passes: float = 3, seed: int = 0
 ) -> DataFrame:
     """The mix itself: every row, unchanged, as often as `plan_mix` takes it."""
-    whole = F.struct(*(docs[place] for place in range(len(docs.columns)))).alias("whole")
-    packed = docs.select("doc_id", "text", "source", F.coalesce(size).alias("size"), whole)
+    packed = docs.select("doc_id", "text", "source", _counted(size).alias("size"), F.struct("*").alias("whole"))
     planned = plan_mix(packed, "size", weights, [budget], max_passes, seed)
     return planned.select("whole", F.explode(F.array_repeat(F.lit(0), F.col("copies")[0]))).select("whole.*")
 
 
+def _counted(size: Column | str) -> Column:
+    return F.greatest(size, F.lit(0)).cast("long")
+
+
 def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
     """The sources as a stored table, each with its `weight`."""
     if isinstance(weights, Mapping):

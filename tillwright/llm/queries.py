@@ -75,7 +75,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, its source's words and target, and the words that a mix as large as the corpus takes."""
-    docs = spread(read(spark, data_dir).select("doc_id", "source", "text"))
+    docs = read(spark, data_dir)
     # Words are counted once. The mix needs a text only where there is no id to draw by.
     unnamed_text = F.when(F.isnull("doc_id"), F.col("text")).alias("text")
     sized = materialize(docs.select("doc_id", "source", unnamed_text, word_count().alias("size")))

@@ -41,8 +41,8 @@ def even_tree(shards: int, shards_per_rack: int = 4, racks_per_region: int = 2)
     return [Shard(number, f"region-{rack // racks_per_region}", f"rack-{rack}") for number, rack in enumerate(racks)]
 
 
-def shard_of(key: Column | str, tree: Sequence[Shard]) -> Column:
-    """The number of the shard that holds a key. Null is a key like any other, and ids of any width agree."""
+def shard_of(key: str, tree: Sequence[Shard]) -> Column:
+    """The shard that holds each value of a column. Null is a key like any other, and ids of any width agree."""
 
     def winner(seed: Column, children: Column) -> Column:
         def straw(child: Column) -> Column:
@@ -57,7 +57,7 @@ def shard_of(key: Column | str, tree: Sequence[Shard]) -> Column:
             node = winner(seed, F.from_json(F.lit(json.dumps(level)), _CHILDREN)[node])
         return node
 
-    return let(F.xxhash64(F.coalesce(key).cast("string")), descend)
+    return let(F.xxhash64(F.col(key).cast("string")), descend)
 
 
 def assign_shards(docs: DataFrame, tree: Sequence[Shard], key: str = "doc_id") -> DataFrame:

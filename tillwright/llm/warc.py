@@ -1,6 +1,7 @@
 """Web archives: writing pages with repeated payloads stored once, and reading whatever of an archive is intact."""
 
 import gzip
+import logging
 import re
 import uuid
 from collections.abc import Iterator
@@ -22,6 +23,8 @@ from tillwright.session import Limit
 from tillwright.sources import files
 from tillwright.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # Largest remote archive that Spark reads in one piece. A larger one is streamed through Arrow's file systems.
 WHOLE_ARCHIVE_BYTES = Limit("spark.tillwright.llm.maxWholeArchiveBytes", 128 << 20)
 
@@ -104,9 +107,12 @@ def page_index(entries: DataFrame) -> DataFrame:
     """Per response and revisit that was read: the size and digest of its full payload, and where it lies.
 
     A revisit takes `payload_bytes` from its response, whose `page_id` it names as `refers_to`.
-    Both are null if that response was lost.
+    Both are null if that response was lost. Quarantined gaps are logged as a warning.
     """
-    captures = materialize(entries.where(F.col("record_type").isin("response", "revisit")).drop("payload"))
+    captures = materialize(entries.drop("payload"))
+    gaps, lost_bytes = quarantine_log(captures).agg(F.count("*"), F.sum("lost_bytes")).first()
+    if gaps:
+        logger.warning("Quarantined %d bytes in %d gaps of the archives.", lost_bytes, gaps)
     responses, revisits = (captures.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
     named = revisits.select(F.col("refers_to_record").alias("record_id")).distinct()
     originals = responses.join(named, "record_id", "left_semi").groupBy("record_id").min("page_id", "payload_bytes")
