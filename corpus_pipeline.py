@@ -6,7 +6,6 @@ each operator's docstring says what it makes of nulls, ties and repeated rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwright.llm.columns import word_count
 from tillwright.llm.decontamination import decontaminate
@@ -29,9 +28,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop contaminated documents, cut stray test passages from the others, and count `n_chars` again."""
-    clean = decontaminate(docs, read(spark, sf_dir, "benchmark"))
-    return clean.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    """Drop contaminated documents, and cut stray test passages from the others. Null texts are clean."""
+    return decontaminate(docs, read(spark, sf_dir, "benchmark"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
