@@ -112,6 +112,22 @@ def test_requests_get_products_of_the_subcategory_that_their_vectors_find(spark,
     assert on_target >= 0.85 * sum(min(wanted[query_id], sizes[target]) for query_id, target in targets.items())
 
 
+def test_stored_vectors_answer_each_search_that_has_a_usable_one(spark, tmp_path):
+    def vector(*start: float) -> list[float]:
+        return [*start, *[0.0] * (384 - len(start))]
+
+    log = [command(number, "search_products", query="luz", top_k=k) for number, k in enumerate([1, 5, 0, 5, 5, 5])]
+    folder = write_tables(
+        tmp_path,
+        catalog_feed=feed(PRODUCTS),
+        catalog_vectors=[(7, vector(0.6, 0.8)), (30, vector()), (12, vector(1)), (99, vector(1))],
+        chat_commands=log + log[:1],
+        command_vectors=[(0, vector(2)), (1, vector(2)), (2, vector(2)), (3, vector(float("nan"))), (4, [1.0])],
+    )
+    found = values(search.encoded_text_search(spark, folder), "command_id", "rank", "name", "score")
+    assert found == [(0, 1, "Beam Lamp", 1), (1, 1, "Beam Lamp", 1), (1, 2, "Aero Glove", 0.6)]
+
+
 def test_live_search_keeps_what_shoppers_chose(spark, tmp_path):
     products = [("aero glove", "Gloves", "7"), ("dome", "Helmets", "30"), ("cool wide visor", "Helmets", "40")]
     # The live list is Dome (item 1), then Cool Wide Visor (item 2). The old id 1 is also a rank and a new id.

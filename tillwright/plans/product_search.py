@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.text import is_blank, squeeze
-from tillwright.functions.vectors import has_direction, with_zero_features
+from tillwright.functions.vectors import TEXT_WIDTH, has_direction, is_usable, with_zero_features
 from tillwright.operators import search, sessions
 from tillwright.operators.commands import ADD, SEARCH, ok_commands
 from tillwright.operators.encoding import DEFAULT_ENCODER, TextEncoder
@@ -14,7 +14,7 @@ from tillwright.operators.word_search import in_catalog_terms
 from tillwright.plans.index_build import Edition, SearchStore
 from tillwright.session import concurrently
 from tillwright.sources.scratch import checkpoint, materialize
-from tillwright.sources.vector_index import warn_of_wrong_dimensions
+from tillwright.sources.vector_index import VectorIndex, warn_of_wrong_dimensions
 
 
 def answer_requests(store: DataFrame, requests: DataFrame, output_folder: str) -> DataFrame:
@@ -79,11 +79,26 @@ def answer_searches(
 ) -> DataFrame:
     """The hits of every logged search. Each distinct text is searched once, for the most hits that it was asked for."""
     texts = materialize(searches.groupBy("query").agg(F.min("command_id").alias("query_id"), F.max("top_k").alias("k")))
-    hits = text_hits(store.current(), texts, encoder, probes)
-    by_text = hits.join(texts.select("query_id", "query"), "query_id")
-    answered = salted_join(searches.drop("hits"), by_text, "query", spread_by="command_id")
-    wanted = answered.where(F.col("rank") <= F.col("top_k"))
-    return wanted.select("command_id", "session_id", "query", *hits.drop("query_id").columns)
+    return _hits_per_search(searches, texts, text_hits(store.current(), texts, encoder, probes), "query")
+
+
+def answer_encoded_searches(
+    index: VectorIndex, records: DataFrame, searches: DataFrame, vectors: DataFrame
+) -> DataFrame:
+    """Like `answer_searches`, by the `text_vector` that a model has already given each `command_id`.
+
+    Each distinct vector is searched once. A search without a usable vector has no hits.
+    """
+    usable = vectors.where(is_usable("text_vector", TEXT_WIDTH) & has_direction("text_vector"))
+    keyed = usable.withColumn("content", F.xxhash64("text_vector"))
+    asked = materialize(searches.where("top_k >= 1").drop("hits").join(keyed.drop("text_vector"), "command_id"))
+    distinct = materialize(
+        asked.groupBy("content").agg(F.min("command_id").alias("query_id"), F.max("top_k").alias("k"))
+    )
+    by_id = usable.select(F.col("command_id").alias("query_id"), with_zero_features("text_vector").alias("vector"))
+    queries = checkpoint(distinct.join(by_id, "query_id"))
+    hits = search.hits_from(index.search(search.with_spare_candidates(queries)), queries, records)
+    return _hits_per_search(asked, distinct, hits, "content")
 
 
 def with_live_hits(log: DataFrame, hits: DataFrame) -> DataFrame:
@@ -102,6 +117,14 @@ def with_live_hits(log: DataFrame, hits: DataFrame) -> DataFrame:
     return log.where(F.isnull("tool") | ~F.col("tool").isin(SEARCH, ADD)).unionByName(changed)
 
 
+def _hits_per_search(searches: DataFrame, queries: DataFrame, hits: DataFrame, shared: str) -> DataFrame:
+    """Give the hits of each query to all the searches with its value of `shared`, as many as each asked for."""
+    by_content = hits.join(queries.select("query_id", shared), "query_id")
+    answered = salted_join(searches.drop("hits"), by_content, shared, spread_by="command_id")
+    wanted = answered.where(F.col("rank") <= F.col("top_k"))
+    return wanted.select("command_id", "session_id", "query", *hits.drop("query_id").columns)
+
+
 def _request_texts(requests: DataFrame) -> DataFrame:
     return requests.select("query_id", F.col("query_text").alias("query"), search.wanted_hits().alias("k"))
 

@@ -7,15 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.functions.numbers import or_zero
+from tillwright.functions.vectors import has_direction, with_zero_features
 from tillwright.operators import cells, recommendations, search, word_search
 from tillwright.operators.cleaning import clean_products
 from tillwright.operators.commands import SEARCH, ok_commands
 from tillwright.operators.descriptions import with_description
+from tillwright.operators.serving import with_item_ids
 from tillwright.plans.index_build import SearchStore
-from tillwright.plans.product_search import answer_requests, answer_searches, find_products, logged_searches
+from tillwright.plans.product_search import (
+    answer_encoded_searches,
+    answer_requests,
+    answer_searches,
+    find_products,
+    logged_searches,
+)
 from tillwright.queries import FIXED_CELLS, open_tables
 from tillwright.session import concurrently
-from tillwright.sources.scratch import materialize, scratch_folder
+from tillwright.sources.scratch import checkpoint, materialize, scratch_folder
 from tillwright.sources.vector_index import VectorIndex
 from tillwright.streaming.runner import backfill
 from tillwright.streaming.search import answer_stream, read_hits
@@ -57,8 +65,8 @@ def product_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_hits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the requests as a stream, and return the written hits."""
     requests, store = _requests_and_store(spark, data_dir)
-    hits, checkpoint = scratch_folder(spark, "hits"), scratch_folder(spark, "checkpoint")
-    answer = partial(answer_stream, store=store, output_folder=hits, checkpoint_folder=checkpoint)
+    hits, progress = scratch_folder(spark, "hits"), scratch_folder(spark, "checkpoint")
+    answer = partial(answer_stream, store=store, output_folder=hits, checkpoint_folder=progress)
     backfill(requests, "query_id", answer)
     return read_hits(spark, hits)
 
@@ -81,6 +89,20 @@ def semantic_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_searches(_taught_store(spark, data_dir, searches), searches)
 
 
+def encoded_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like `semantic_text_search`, by a pretrained model's stored vectors of the descriptions and the searches."""
+    tables, index = open_tables(spark, data_dir), _new_index(spark)
+    records = with_item_ids(clean_products(tables["catalog_feed"]))
+    encoded = records.join(tables["catalog_vectors"].where(has_direction("text_vector")), "product_id")
+    items = checkpoint(search.searchable_items(encoded.withColumn("embedding", with_zero_features("text_vector"))))
+    _, searches = concurrently(
+        spark,
+        lambda: index.save(items, cells.train_search_cells(items)),
+        lambda: logged_searches(tables["chat_commands"]),
+    )
+    return answer_encoded_searches(index, records, searches, tables["command_vectors"])
+
+
 def store_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a store that has learned the shoppers' words, and answer each request's plain text from it."""
     tables = open_tables(spark, data_dir)

@@ -40,6 +40,8 @@ SHOP_TABLES = {
         write_id bigint, order_id string, customer_name string, customer_phone string,
         customer_email string, customer_address string, total_amount decimal(28,4), total_items int,
         status string, created_at timestamp_ntz, order_json string""",
+    "catalog_vectors": "product_id bigint, text_vector array<float>",
+    "command_vectors": "command_id bigint, text_vector array<float>",
 }
 
 TABLES = WAREHOUSE_TABLES | SHOP_TABLES
