@@ -79,6 +79,11 @@ def test_odd_rows_and_columns(spark, spans_of):
     assert keeps_clashing_columns(counted) and count_tokens(docs.limit(0)).count() == 0
 
 
+def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark, spans_of):
+    docs = spark.range(1).selectExpr("id as doc_id", "cast(x'61ff62' as string) as text")
+    assert values(count_tokens(docs), "n_tokens") == [(len(spans_of("a\ufffdb")),)]
+
+
 def test_very_long_runs_of_one_character_are_counted(spark):
     texts = [" " * 1_500_000 + "x", "\n" * 1_500_000, "z" * 1_500_000]
     actual = values(count_tokens(frame(spark, DOCS, enumerate(texts))), "doc_id", "n_tokens")

@@ -20,6 +20,11 @@ def or_empty(text: Column | str = "text") -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def decodable(text: Column | str = "text") -> Column:
+    """The text for code that reads characters: null as empty, and U+FFFD for bytes that aren't UTF-8."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def utf8(text: Column | str = "text") -> Column:
     """The bytes of a text; none for null."""
     return or_empty(text).cast("binary")

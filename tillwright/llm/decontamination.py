@@ -21,7 +21,7 @@ from tillwright.session import Limit
 from tillwright.sources.scratch import materialize
 
 # About how many bytes of test items one automaton holds. More items take one pass over the corpus per automaton.
-AUTOMATON_BYTES = Limit("spark.tillwright.llm.maxAutomatonBytes", 4 << 20)
+AUTOMATON_BYTES = Limit("spark.tillwright.llm.maxAutomatonBytes", 2 << 20)
 
 _FINDINGS = f"n_words: long, longest: int, hit_words: {SPANS}, hit_bytes: {SPANS}, items: array<string>"
 

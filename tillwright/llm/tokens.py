@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillwright.llm.batches import nested, offsets_of, ranges, raw_bytes, records, run_starts, text_slices
-from tillwright.llm.columns import let, or_empty, with_fields
+from tillwright.llm.columns import decodable, let, or_empty, with_fields
 
 # Who gets a token that overlaps several sections: the first of them, the one that holds most of its
 # characters (the first if they tie), or each of them by its share of those characters.
@@ -73,7 +73,7 @@ def count_tokens(
     given = F.array().cast(_SECTIONS) if by_line else F.coalesce(sections.cast(_SECTIONS), F.array())
     bounded = F.filter(given, lambda section: section["start"].isNotNull() & section["stop"].isNotNull())
     # Declared so that a filter on the counts doesn't encode the texts a second time.
-    return with_fields(docs, counts.asNondeterministic()(or_empty(), bounded))
+    return with_fields(docs, counts.asNondeterministic()(decodable(), bounded))
 
 
 def count_field_tokens(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillwright.llm.batches import Words, nested, records, split_words, text_slices, word_ids
 from tillwright.llm.block_max import BlockMaxIndex
-from tillwright.llm.columns import let, or_empty, with_fields
+from tillwright.llm.columns import decodable, let, with_fields
 from tillwright.operators.ranking import first_per_group
 from tillwright.operators.skew import spread
 from tillwright.sources.scratch import materialize
@@ -82,7 +82,7 @@ class ToxicityModel:
             return pa.concat_arrays([self._judge(texts[part], ids[part].to_pylist()) for part in text_slices(texts)])
 
         # Declared so that a filter on the score doesn't search a second time.
-        return verdicts.asNondeterministic()(or_empty(), left_out)
+        return verdicts.asNondeterministic()(decodable(), left_out)
 
     def _judge(self, texts: pa.Array, left_out: list[int | None]) -> pa.StructArray:
         text, term, count = _term_counts(texts, self.vocabulary)
@@ -111,7 +111,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Settin
     come from all of `docs`. Null labels and ids are ignored, and of conflicting labels 1 wins.
     Without any example, every text scores 0.5.
     """
-    texts = spread(docs.select(F.col("doc_id").cast("long"), or_empty().alias("text")))
+    texts = spread(docs.select(F.col("doc_id").cast("long"), decodable().alias("text")))
     examples = materialize(_examples(texts, labels, settings.max_examples))
     vocabulary = _telling_words(examples, settings)
     idf = _inverse_frequencies(texts.select("text"), vocabulary)
