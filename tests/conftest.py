@@ -12,6 +12,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     conf = {
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
+        # The plans of thousands of small jobs would otherwise fill the heap.
+        "spark.driver.memory": "4g",
+        "spark.sql.ui.retainedExecutions": "10",
         # A zone with daylight saving, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/Santiago",
     }
