@@ -20,7 +20,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwright.functions.sql import free_name
@@ -75,14 +75,15 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, anchor_bytes: int = 32
 
     with releasing_shuffles(docs.sparkSession):
         candidates = materialize(_candidates(texts, min_bytes, min(anchor_bytes, min_bytes)))
-        fragments = _uncrowded(materialize(_fragments(texts, candidates, min_bytes)), min_bytes)
+        fragments = materialize(_fragments(texts, candidates, min_bytes))
+        fragments = _uncrowded(materialize(_earliest_copies(fragments)), min_bytes)
         blocks = fragments.repartition(shuffle_width(docs.sparkSession), "anchor").sortWithinPartitions("anchor")
         originals = blocks.mapInArrow(partial(_original_runs, min_bytes=min_bytes), _RUNS)
         spans = materialize(_repeated_spans(candidates, originals, min_bytes))
 
     keys = [free_name(docs, name) for name in _DOCUMENT]
     keyed = docs.drop("removed_spans").withColumns(dict(zip(keys, (rank, tie), strict=True)))
-    marked = keyed.join(spans.toDF(*keys, "removed_spans").hint("shuffle_hash"), keys, "left").drop(*keys)
+    marked = keyed.join(spans.toDF(*keys, "removed_spans"), keys, "left").drop(*keys)
     marked = marked.withColumn("removed_spans", F.coalesce("removed_spans", F.array().cast(SPANS)))
     return marked.withColumn("kept", without_spans(utf8(), F.col("removed_spans")))
 
@@ -96,7 +97,9 @@ def _candidates(texts: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFram
     )
     counted = runs.withColumn("seen", F.count("*").over(Window.partitionBy("anchor", "lane")))
     repeated = counted.where((F.col("seen") > 1) | (F.col("lane") > 0))
-    return repeated.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("runs"))
+    # A set, since a repeated row reports its runs again. In order, overlapping fragments are stored in little space.
+    distinct_runs = F.sort_array(F.collect_set(F.struct("start", "windows", "anchor")))
+    return repeated.groupBy(*_DOCUMENT).agg(distinct_runs.alias("runs"))
 
 
 def _anchored_runs(batches: Iterator[pa.RecordBatch], min_bytes: int, anchor_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -166,7 +169,7 @@ def _lanes(anchors: np.ndarray) -> np.ndarray:
 def _fragments(texts: DataFrame, candidates: DataFrame, min_bytes: int) -> DataFrame:
     """The text under each run of candidates."""
 
-    def cut(data):
+    def cut(data: Column) -> Column:
         return F.transform(
             "runs",
             lambda run: F.struct(
@@ -176,8 +179,8 @@ def _fragments(texts: DataFrame, candidates: DataFrame, min_bytes: int) -> DataF
             ),
         )
 
-    joined = texts.join(candidates.hint("shuffle_hash"), _DOCUMENT)
-    return _earliest_copies(joined.select(*_DOCUMENT, F.inline_outer(let(F.col("data"), cut))))
+    joined = texts.join(candidates, _DOCUMENT)
+    return joined.select(*_DOCUMENT, F.inline_outer(let(F.col("data"), cut)))
 
 
 def _earliest_copies(fragments: DataFrame) -> DataFrame:
@@ -248,8 +251,7 @@ def _repeated_spans(candidates: DataFrame, originals: DataFrame, min_bytes: int)
         start, stop = merge_spans(edges[repeated], edges[repeated + 1] + min_bytes - 1)
         return nested(records(start=start.astype(np.int32), stop=stop.astype(np.int32)), start >> 32, len(changes))
 
-    # An original outweighs its candidates, of which a repeated row has several.
     suspected = candidates.select(*_DOCUMENT, F.inline("runs")).drop("anchor").withColumn("weight", F.lit(1))
-    runs = suspected.unionByName(originals.withColumn("weight", F.lit(1 - 2**31)))
+    runs = suspected.unionByName(originals.withColumn("weight", F.lit(-1)))
     changes = runs.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("start", "windows", "weight")).alias("changes"))
     return changes.select(*_DOCUMENT, covered("changes").alias("spans"))
