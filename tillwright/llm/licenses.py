@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tillwright.llm.batches import nested, records, run_starts, split_words, text_slices, word_ids
 from tillwright.llm.columns import or_empty, with_fields
 from tillwright.llm.license_templates import LOOKALIKES, NOTICE_FORMS, standard_templates
+from tillwright.llm.sampling import lowest_hashes
 
 UNKNOWN = "unknown"
 
@@ -161,7 +162,8 @@ def fit_licenses(
 
 
 def _sampled_paragraphs(docs: DataFrame, limit: int, seed: int) -> list[str]:
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    drawn = lowest_hashes(docs, F.xxhash64("doc_id", "text", F.lit(seed)), limit)
+    lines = drawn.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     usable = lines.where(F.length("line").between(1, _MAX_SAMPLED_CHARACTERS))
     chosen = usable.select(F.xxhash64("doc_id", "number", F.lit(seed)).alias("draw"), "line").orderBy("draw", "line")
     return sorted({row["line"] for row in chosen.take(limit)})
