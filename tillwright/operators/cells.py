@@ -13,8 +13,8 @@ from tillwright.operators.matching import Metric, top_matches
 from tillwright.operators.matrices import unit_rows
 from tillwright.sources.scratch import materialize
 
-# Centroids travel to every task. This many take 12 MB.
-MAX_CELLS = 8_192
+# Centroids travel to every task. This many take 6 MB.
+MAX_CELLS = 4_096
 # Below this many items one cell holds everything, which makes search exact.
 MIN_ITEMS_FOR_CELLS = 1_000
 MIN_ITEMS_PER_CELL = 10
