@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tillwright.llm.batches import Words, nested, records, split_words, text_slices, word_ids
 from tillwright.llm.block_max import BlockMaxIndex
 from tillwright.llm.columns import decodable, let, with_fields
+from tillwright.llm.sampling import lowest_hashes
 from tillwright.operators.ranking import first_per_group
 from tillwright.operators.skew import spread
 from tillwright.sources.scratch import materialize
@@ -130,7 +131,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Settin
 def _examples(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """At most `limit` labelled texts: one per id, and one per label of those that share their lowest shingle hash."""
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
-    sample = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(limit)
+    draw = F.xxhash64("doc_id")
+    drawn = lowest_hashes(known, draw, 2 * limit).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    sample = drawn.orderBy(draw).limit(limit)
     labelled = first_per_group(texts.join(F.broadcast(sample), "doc_id"), ["doc_id"], ["text"])
 
     def lowest_hash(words: Column) -> Column:
