@@ -1,6 +1,6 @@
 """Toxicity scores from the nearest labelled examples, which are also the evidence for each score.
 
-Texts are TF-IDF vectors over the words that tell the labels apart. With all words, a text's neighbors would
+Texts are TF-IDF vectors over the terms that tell the labels apart. With all words, a text's neighbors would
 share its topic, and a few insults among hundreds of words would go unnoticed. Each text finds its exact
 nearest examples by cosine, they vote by closeness, and a logistic curve turns the vote into a probability.
 
@@ -14,28 +14,28 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.llm.batches import Words, nested, records, split_words, text_slices, word_ids
+from tillwright.llm.batches import nested, records, text_slices
 from tillwright.llm.block_max import BlockMaxIndex
 from tillwright.llm.columns import decodable, let, with_fields
 from tillwright.llm.sampling import lowest_hashes
+from tillwright.llm.terms import Terms
 from tillwright.operators.ranking import first_per_group
 from tillwright.operators.skew import spread
 from tillwright.sources.scratch import materialize
 
 _VERDICT = "score double, vote double, evidence array<struct<doc_id: long, toxic: int, cosine: double>>"
-# No word in fewer examples can be significant.
+# No term in fewer examples can be significant.
 _FEWEST_EXAMPLES = 3
 
 
 @dataclass(frozen=True)
 class Settings:
-    """`max_examples` labelled documents, `max_terms` words and `max_postings` index entries bound the model.
+    """`max_examples` labelled documents, `max_terms` terms and `max_postings` index entries bound the model.
 
-    A word must multiply or divide the odds of toxicity by `min_odds_ratio`. Significance alone would let in
+    A term must multiply or divide the odds of toxicity by `min_odds_ratio`. Significance alone would let in
     ever more everyday words as the examples grow.
     """
 
@@ -62,7 +62,7 @@ class ToxicityModel:
         """Add each whole text's `score` from 0 to 1, the `vote` behind it, and its nearest examples as `evidence`.
 
         Nothing but the text counts, so equal texts get equal scores; examples that tie are taken by id.
-        A null or empty text, like any without a telling word, has no evidence and the score of a vote of 0.
+        A null or empty text, like any without a telling term, has no evidence and the score of a vote of 0.
         """
         return with_fields(docs, self._verdict(F.lit(None).cast("long")))
 
@@ -86,7 +86,7 @@ class ToxicityModel:
         return verdicts.asNondeterministic()(decodable(), left_out)
 
     def _judge(self, texts: pa.Array, left_out: list[int | None]) -> pa.StructArray:
-        text, term, count = _term_counts(texts, self.vocabulary)
+        text, term, count = Terms(texts).counts(self.vocabulary)
         weight = _unit_weights(text, term, count, self.idf)
         bounds = np.searchsorted(text, np.arange(len(texts) + 1))
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
@@ -114,7 +114,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Settin
     """
     texts = spread(docs.select(F.col("doc_id").cast("long"), decodable().alias("text")))
     examples = materialize(_examples(texts, labels, settings.max_examples))
-    vocabulary = _telling_words(examples, settings)
+    vocabulary = _telling_terms(examples, settings)
     idf = _inverse_frequencies(texts.select("text"), vocabulary)
 
     counted = examples.mapInArrow(partial(_postings, vocabulary), "doc_id long, toxic int, term int, count long")
@@ -144,10 +144,10 @@ def _examples(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return first_per_group(kin, ["kin", "toxic"], ["doc_id"]).drop("kin")
 
 
-def _telling_words(examples: DataFrame, settings: Settings) -> pa.Array:
-    """The words that change the odds of the label much, and not by chance (the likelihood ratio of Dunning, 1993)."""
-    partial_counts = examples.mapInArrow(_label_counts, "word binary, holders long, toxic long")
-    totals = partial_counts.groupBy("word").agg(F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic"))
+def _telling_terms(examples: DataFrame, settings: Settings) -> pa.Array:
+    """The terms that change the odds of the label much, and not by chance (the likelihood ratio of Dunning, 1993)."""
+    partial_counts = examples.mapInArrow(_label_counts, "term binary, holders long, toxic long")
+    totals = partial_counts.groupBy("term").agg(F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic"))
     tested = materialize(totals.where(F.col("holders") >= _FEWEST_EXAMPLES))
     everyone, all_toxic = (F.lit(value or 0) for value in examples.agg(F.count("*"), F.sum("toxic")).first())
 
@@ -157,35 +157,36 @@ def _telling_words(examples: DataFrame, settings: Settings) -> pa.Array:
     def log_odds(toxic: Column, size: Column) -> Column:
         return F.log((toxic + 0.5) / (size - toxic + 0.5))
 
-    with_word = F.col("toxic"), F.col("holders")
+    with_term = F.col("toxic"), F.col("holders")
     without = all_toxic - F.col("toxic"), everyone - F.col("holders")
-    gain = likelihood(*with_word) + likelihood(*without) - likelihood(all_toxic, everyone)
+    gain = likelihood(*with_term) + likelihood(*without) - likelihood(all_toxic, everyone)
     # Among n unrelated words, less than one is expected to gain ln n.
     significant = tested.where(gain > math.log(tested.count() + 1))
-    strong = significant.where(F.abs(log_odds(*with_word) - log_odds(*without)) >= math.log(settings.min_odds_ratio))
-    best = strong.orderBy(gain.desc(), "word").limit(settings.max_terms)
-    return pa.array(sorted(bytes(row["word"]) for row in best.collect()), pa.binary())
+    strong = significant.where(F.abs(log_odds(*with_term) - log_odds(*without)) >= math.log(settings.min_odds_ratio))
+    best = strong.orderBy(gain.desc(), "term").limit(settings.max_terms)
+    return pa.array(sorted(bytes(row["term"]) for row in best.collect()), pa.binary())
 
 
 def _label_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch["text"]):
-            words = _words(batch["text"][part])
-            coded = words.values.dictionary_encode()
-            text, term, _ = _count_pairs(words.text, coded.indices.to_numpy())
+            terms = Terms(batch["text"][part])
+            vocabulary = terms.vocabulary()
+            text, term, _ = terms.counts(vocabulary)
             toxic = np.bincount(term, batch["toxic"][part].to_numpy()[text]).astype(np.int64)
-            yield pa.record_batch({"word": coded.dictionary, "holders": np.bincount(term), "toxic": toxic})
+            held, holders = np.unique(term, return_counts=True)
+            yield pa.record_batch({"term": vocabulary.take(held), "holders": holders, "toxic": toxic[held]})
 
 
 def _inverse_frequencies(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
-    """Smoothed IDF over all texts. Each task sends one count per word, and the number of its texts after them."""
+    """Smoothed IDF over all texts. Each task sends one count per term, and the number of its texts after them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holders = np.zeros(len(vocabulary) + 1, np.int64)
         for batch in batches:
             holders[-1] += batch.num_rows
             for part in text_slices(batch["text"]):
-                holders += np.bincount(_term_counts(batch["text"][part], vocabulary)[1], minlength=len(holders))
+                holders += np.bincount(Terms(batch["text"][part]).counts(vocabulary)[1], minlength=len(holders))
         yield pa.record_batch({"term": np.flatnonzero(holders), "holders": holders[holders > 0]})
 
     totals = np.zeros(len(vocabulary) + 1)
@@ -197,28 +198,11 @@ def _inverse_frequencies(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
 def _postings(vocabulary: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch["text"]):
-            text, term, count = _term_counts(batch["text"][part], vocabulary)
+            text, term, count = Terms(batch["text"][part]).counts(vocabulary)
             owners = {name: batch[name][part].take(text) for name in ("doc_id", "toxic")}
             yield pa.record_batch({**owners, "term": term.astype(np.int32), "count": count})
 
 
-def _words(texts: pa.Array) -> Words:
-    """Runs of letters and digits of any script, in lower case."""
-    return split_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN\x00-\x7F]", " "))
-
-
-def _term_counts(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    words = _words(texts)
-    term = word_ids(words.values, vocabulary)
-    return _count_pairs(words.text[term >= 0], term[term >= 0])
-
-
-def _count_pairs(text: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of text and term in order, and how often each occurs."""
-    pairs, count = np.unique((text << 32) + term, return_counts=True)
-    return pairs >> 32, pairs & 0xFFFFFFFF, count
-
-
 def _unit_weights(text: np.ndarray, term: np.ndarray, count: np.ndarray, idf: np.ndarray) -> np.ndarray:
     weight = (1 + np.log(count)) * idf[term]
     return weight / np.sqrt(np.bincount(text, weight**2))[text]
