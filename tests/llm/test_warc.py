@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import random
+import tracemalloc
 from datetime import datetime
 from itertools import accumulate
 from pathlib import Path
@@ -77,6 +78,41 @@ def test_plain_records_and_members_of_several_records_may_alternate():
     assert [entry.payload for entry in salvaged(archive)] == [inner, b"", b"b", b"c"] and salvaged(b"") == []
 
 
+def test_a_bad_record_inside_a_member_costs_only_itself():
+    member = gzip.compress(record(0, b"a") + record(1, b"hello").replace(b"hello", b"jello") + record(2, b"c"))
+    first, third, gap, last = salvaged(member + record(3, b"d"))
+    assert (first.payload, third.payload, last.payload) == (b"a", b"c", b"d")
+    assert gap == Gap(0, len(member), "bad_digest")
+
+
+@settings(deadline=None, database=None, max_examples=40)
+@given(st.sampled_from([0, 6]), st.floats(0.2, 0.95), st.booleans())
+def test_an_archive_gzipped_as_a_whole_keeps_its_records_up_to_a_cut(level, share, continued):
+    blocks = [prose(random.Random(number), 400).encode() for number in range(100)]
+    whole = gzip.compress(b"".join(record(*each) for each in enumerate(blocks)), level, mtime=0)
+    cut, later = whole[: int(share * len(whole))], [b"next"] * continued
+
+    entries = salvaged(cut + b"".join(gzip.compress(record(100, block), mtime=0) for block in later))
+    payloads = [entry.payload for entry in entries if isinstance(entry, Record)]
+    recovered = len(payloads) - len(later)
+    assert payloads == blocks[:recovered] + later and recovered >= 100 * share - 10
+    assert [(entry.start, entry.stop) for entry in entries if isinstance(entry, Gap)] == [(0, len(cut))]
+
+
+def test_a_broken_member_gives_no_record_without_a_digest():
+    member = gzip.compress(record(0, b"unchecked").replace(b"WARC-Block-Digest", b"Comment") * 3)[:-4]
+    assert salvaged(member) == [Gap(0, len(member), "truncated")]
+
+
+def test_a_member_far_larger_than_a_record_is_read_in_bounded_memory():
+    archive = pa.BufferReader(gzip.compress((record(0, bytes(90_000)) + b"junk") * 500, 1))
+    tracemalloc.start()
+    sizes = [len(entry.payload) for entry in salvage(archive, 100_000) if isinstance(entry, Record)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sizes == [90_000] * 500 and peak < 8 << 20
+
+
 def test_a_damaged_archive_gives_its_other_pages_and_a_quarantine_log(spark, tmp_path, caplog):
     write_archives(
         frame(spark, PAGES, [(1, "u", "same"), (2, "u", "same"), (3, "u", "own")]), f"{tmp_path}/whole", NOON

@@ -86,7 +86,8 @@ def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = 256
 
     A record must pass the checks of its gzip member, version line, header, length and digests. Bytes
     that don't are quarantined: their row has the `archive`, `start` and `stop` to fetch them by, and the
-    failed check as `problem`, which is null for records. Each archive is read by one task.
+    failed check as `problem`, which is null for records. A broken member of several records still gives
+    those before the damage that have a block digest. Each archive is read by one task, in bounded memory.
     """
     listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
     sources = listed.select("path", F.lit(None).cast("binary").alias("content"))

@@ -3,20 +3,22 @@
 import base64
 import hashlib
 import re
-import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Generator, Iterator, Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
 
+from tillwright.llm.gzip_members import MAGIC, Member
+
 BLANK_LINE = b"\r\n\r\n"
 
-_GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
-_RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
+_RECORD_START = re.compile(re.escape(MAGIC) + b"|" + _VERSION_LINE.pattern)
 _REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
+_ALGORITHMS = {"md5", "sha1", "sha256", "sha512"}
 _MAX_HEADER_BYTES = 1 << 20
 _READ_BYTES = 1 << 14
+_MARKER_BYTES = 16
 
 
 class Record(NamedTuple):
@@ -30,7 +32,7 @@ class Record(NamedTuple):
 
 
 class Gap(NamedTuple):
-    """Bytes in which no valid record starts, with the check that failed at the first of them."""
+    """Bytes of the archive that hold damage, with the first check that failed in them."""
 
     start: int
     stop: int
@@ -57,63 +59,69 @@ def salvage(archive: pa.NativeFile, max_record_bytes: int) -> Iterator[Record |
     """The records of a plain or gzipped archive and the gaps between them, in order.
 
     After a failed check, reading resumes at the next gzip member or version line that passes them all.
+    That holds inside a member of several records too, such as an archive that was gzipped as a whole.
+    Its records and its gap then share the member's bytes, since no part of them can be read alone.
     """
-    position, size, open_gap = 0, archive.size(), None
-    while position < size:
-        try:
-            found, stop = _records_at(archive, position, max_record_bytes)
-        except _Damage as damage:
-            open_gap = open_gap or Gap(position, size, str(damage))
-            position = _next_start(archive, position + 1, size)
+    open_gap = None
+    for entry in _entries(archive, max_record_bytes):
+        if isinstance(entry, Gap):
+            open_gap = (open_gap or entry)._replace(stop=entry.stop)
             continue
         if open_gap:
-            yield open_gap._replace(stop=position)
-        yield from found
-        position, open_gap = stop, None
+            yield open_gap
+        open_gap = None
+        yield entry
     if open_gap:
         yield open_gap
 
 
-def _next_start(archive: pa.NativeFile, position: int, size: int) -> int:
-    for origin in range(position, size, _READ_BYTES):
+def _entries(source: pa.NativeFile | Member, limit: int) -> Iterator[Record | Gap]:
+    """Every record, and a gap for every place where one should have started."""
+    position, size = 0, source.size()
+    while position < size:
+        if not isinstance(source, Member) and source.read_at(len(MAGIC), position) == MAGIC:
+            position = yield from _member_entries(source, position, limit)
+            continue
+        try:
+            entry = _parse(source, position, limit)
+        except _Damage as damage:
+            entry = Gap(position, _next_start(source, position + 1), str(damage))
+        yield entry
+        position = entry.stop
+
+
+def _member_entries(archive: pa.NativeFile, start: int, limit: int) -> Generator[Record | Gap, None, int]:
+    """The sound records of a gzip member, and then one gap if it held anything else. Returns where to go on."""
+    member = Member(archive, start, window=limit + 2 * _MAX_HEADER_BYTES)
+    problem, recovered = member.problem, 0
+    for entry in _entries(member, limit):
+        if isinstance(entry, Gap):
+            problem = problem or entry.problem
+        elif not member.problem or _is_sound_alone(entry, member):
+            recovered = entry.stop
+            yield entry._replace(start=start, stop=member.stop)
+    # A member that was cut short runs on into the next one, which may so start before `member.stop`.
+    stop = _next_start(archive, member.position_after(recovered) + 1) if member.problem else member.stop
+    if problem:
+        yield Gap(start, stop, problem)
+    return stop
+
+
+def _is_sound_alone(record: Record, member: Member) -> bool:
+    """Whether a record can do without its member's CRC: its block had a digest to check, and another one follows."""
+    algorithm = record.fields.get("warc-block-digest", "").lower().partition(":")[0]
+    return algorithm in _ALGORITHMS and bool(_VERSION_LINE.match(member.read_at(_MARKER_BYTES, record.stop)))
+
+
+def _next_start(source: pa.NativeFile | Member, position: int) -> int:
+    for origin in range(position, source.size(), _READ_BYTES):
         # Reads overlap, so that a marker on their border is found too.
-        if marker := _RECORD_START.search(archive.read_at(_READ_BYTES + 16, origin)):
+        if marker := _RECORD_START.search(source.read_at(_READ_BYTES + _MARKER_BYTES, origin)):
             return origin + marker.start()
-    return size
-
-
-def _records_at(archive: pa.NativeFile, start: int, limit: int) -> tuple[list[Record], int]:
-    """The plain record, or the records of the gzip member, that starts here; and where it ends."""
-    if archive.read_at(len(_GZIP_MAGIC), start) != _GZIP_MAGIC:
-        record = _parse(archive, start, limit)
-        return [record], record.stop
-    content, stop = _inflate(archive, start, limit)
-    member, position, found = pa.BufferReader(content), 0, []
-    while position < len(content):
-        record = _parse(member, position, limit)
-        found.append(record._replace(start=start, stop=stop))
-        position = record.stop
-    return found, stop
-
-
-def _inflate(archive: pa.NativeFile, start: int, limit: int) -> tuple[bytes, int]:
-    """The content of a gzip member, checked against its CRC and length, and where the member ends."""
-    inflater, content, position = zlib.decompressobj(wbits=31), bytearray(), start
-    while not inflater.eof:
-        packed = archive.read_at(_READ_BYTES, position)
-        if not packed:
-            raise _Damage("truncated")
-        position += len(packed)
-        try:
-            content += inflater.decompress(packed)
-        except zlib.error as error:
-            raise _Damage("bad_gzip") from error
-        if len(content) > limit + _MAX_HEADER_BYTES:
-            raise _Damage("too_large")
-    return bytes(content), position - len(inflater.unused_data)
+    return source.size()
 
 
-def _parse(source: pa.NativeFile, start: int, limit: int) -> Record:
+def _parse(source: pa.NativeFile | Member, start: int, limit: int) -> Record:
     head = source.read_at(_READ_BYTES, start)
     if not _VERSION_LINE.match(head):
         raise _Damage("bad_version")
@@ -159,7 +167,7 @@ def _header_fields(header: bytes) -> dict[str, str]:
 def _verify(content: bytes, labelled_digest: str) -> None:
     """Check a digest such as `sha1:VALUE`, in base32 or hex. An absent one or an unknown algorithm passes."""
     algorithm, _, stated = labelled_digest.lower().partition(":")
-    if algorithm in ("md5", "sha1", "sha256", "sha512"):
+    if algorithm in _ALGORITHMS:
         actual = hashlib.new(algorithm, content).digest()
         if stated != actual.hex() and stated.rstrip("=") != base64.b32encode(actual).decode().lower().rstrip("="):
             raise _Damage("bad_digest")
