@@ -3,6 +3,7 @@ import random
 
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import DOCS, ODD_TEXTS, keeps_clashing_columns, with_clashing_columns
@@ -62,6 +63,19 @@ def test_a_token_across_two_fields_is_counted_once(spark):
     assert actual == [("title", 0, 5, 0), ("note", 5, 5, 0), ("text", 5, 13, 1)]
 
 
+def test_pieces_without_a_width_go_to_the_section_of_their_character(spark):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    # The hieroglyph isn't in the vocabulary, and falls back to its four bytes.
+    rows = frame(spark, "title string, text string", [("ñ", "𓀀")])
+    (row,) = records(count_field_tokens(rows, ["title", "text"], separator="", vocabulary=model))
+    assert [section["tokens"] for section in row["sections"]] == [2, 4]
+
+    encode = SentencePieceProcessor(model_file=model).encode
+    counted = count_tokens(frame(spark, DOCS, enumerate(ODD_TEXTS)), vocabulary=model)
+    expected = [(number, len(encode(text or "")), 0) for number, text in enumerate(ODD_TEXTS)]
+    assert values(counted, "doc_id", "n_tokens", "n_unassigned") == expected
+
+
 def test_sections_are_ordered_and_cut_to_the_text_and_to_each_other(spark):
     parts = [("late", 5, 99), ("early", -3, 7), None, ("open", None, 4), ("backward", 9, 2)]
     rows = frame(spark, SECTIONED, [(0, "one two three", parts), (1, "one", None), (2, None, parts[:1])])

@@ -15,6 +15,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tillwright.llm.batches import nested, offsets_of, ranges, raw_bytes, records, run_starts, text_slices
@@ -45,8 +46,8 @@ def count_tokens(
 
     `sections` is an array of (name, start, stop), half-open in characters from 0; by default each line is
     a section, with its line break. They may leave gaps and come in any order. They are cut to the text, and
-    of two that overlap, the one that starts first keeps the overlap. `vocabulary` is a `.tiktoken` or
-    `tokenizers` `.json` file that the submitting side can read, by default in the folder TOKENIZER_DIR.
+    of two that overlap, the one that starts first keeps the overlap. `vocabulary` is a `.tiktoken`, `tokenizers`
+    `.json` or SentencePiece `.model` file that the submitting side can read, by default in the folder TOKENIZER_DIR.
 
     Adds `n_tokens`; `sections` in order, each with its `tokens`; `n_crossing`, the tokens that the rule
     decided; and `n_unassigned`, those in no section. Sections and unassigned tokens add up to `n_tokens`.
@@ -57,9 +58,10 @@ def count_tokens(
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}.")
     path = Path(vocabulary) if vocabulary else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-    load = {".tiktoken": _rank_file_encoder, ".json": _tokenizer_file_encoder}.get(path.suffix)
+    loaders = {".tiktoken": _rank_file_encoder, ".json": _tokenizer_file_encoder, ".model": _piece_encoder}
+    load = loaders.get(path.suffix)
     if load is None or path.stat().st_size > _MAX_VOCABULARY_BYTES:
-        raise ValueError(f"{path} is not a .tiktoken or .json vocabulary of up to 64 MiB.")
+        raise ValueError(f"{path} is not a .tiktoken, .json or .model vocabulary of up to 64 MiB.")
     content = docs.sparkSession.sparkContext.broadcast(path.read_bytes())
     by_line = sections is None
 
@@ -176,13 +178,23 @@ def _tokenizer_file_encoder(content: bytes) -> Encoder:
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    return partial(_encode_each, lambda text: tokenizer.encode(text, add_special_tokens=False).offsets)
 
-    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        spans, origin = [], 0
-        for text in texts.to_pylist():
-            offsets = tokenizer.encode(text, add_special_tokens=False).offsets
-            spans.append(origin + np.array(offsets, np.int64).reshape(-1, 2))
-            origin += len(text)
-        return np.array(list(map(len, spans))), *np.concatenate(spans).T
 
-    return encode
+def _piece_encoder(content: bytes) -> Encoder:
+    processor = SentencePieceProcessor(model_proto=content)
+
+    def spans_of(text: str) -> list[tuple[int, int]]:
+        # The mark before the first word, and a character's leading bytes, have no width. They span that character.
+        offsets = processor.encode(text, return_type="offset_mapping")["offsets"]
+        return [(start, max(stop, start + 1)) for start, stop in offsets]
+
+    return partial(_encode_each, spans_of)
+
+
+def _encode_each(spans_of: Callable[[str], list], texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    spans, origin = [], 0
+    for text in texts.to_pylist():
+        spans.append(origin + np.array(spans_of(text), np.int64).reshape(-1, 2).clip(max=len(text)))
+        origin += len(text)
+    return np.array(list(map(len, spans))), *np.concatenate(spans).T
