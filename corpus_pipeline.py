@@ -7,6 +7,7 @@ each operator's docstring says what it makes of nulls, ties and repeated rows.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwright.llm.chains import TableChain
 from tillwright.llm.columns import word_count
 from tillwright.llm.decontamination import decontaminate
 from tillwright.llm.mixing import mix_sources
@@ -14,7 +15,6 @@ from tillwright.llm.queries import SHARDS, SOURCE_WEIGHTS, TOXIC_FROM, read, tox
 from tillwright.llm.sharding import assign_shards, even_tree
 from tillwright.llm.simhash import drop_near_duplicates
 from tillwright.operators.skew import spread
-from tillwright.sources.scratch import materialize
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +52,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`, storing each result as Parquet in the shared folder."""
-    docs = read(spark, sf_dir)
+    """Apply the stages to the folder's `documents`, storing each result as Parquet in the shared folder.
+
+    A stage's own intermediate tables go when it ends, and its result replaces that of the last stage but one.
+    """
+    docs, results = read(spark, sf_dir), TableChain(spark)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = results.store(stage, spark, docs, sf_dir)
     return docs

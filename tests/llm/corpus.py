@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Iterable
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,12 @@ def prose(dice: random.Random, words: int, vocabulary: int = 5_000) -> str:
     return " ".join(f"w{dice.randrange(vocabulary)}" for _ in range(words))
 
 
+def stored_tables(spark: SparkSession) -> set[Path]:
+    """The intermediate tables that lie in the session's shared folder."""
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return {mark.parent for mark in Path(shared.removeprefix("file:")).glob("tillwright-*/*/_SUCCESS")}
+
+
 def with_clashing_columns(docs: DataFrame, *results: str) -> DataFrame:
     """Add a column under every working name and under these result names."""
     return docs.withColumns({name: F.lit("mine") for name in (*WORKING_NAMES, *results)})

@@ -7,7 +7,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import DOCS, ODD_TEXTS, documents, keeps_clashing_columns, prose, with_clashing_columns
+from tests.llm.corpus import (
+    DOCS,
+    ODD_TEXTS,
+    documents,
+    keeps_clashing_columns,
+    prose,
+    stored_tables,
+    with_clashing_columns,
+)
 from tests.support import frame, plan_of, records, values
 from tillwright.llm import queries
 from tillwright.llm.automaton import SuffixAutomaton
@@ -99,3 +107,11 @@ def test_the_report_covers_the_sample_corpus(spark, tiny_tables):
         for words, hit, ids, verdict in brute_force(texts, items, 13)
     ]
     assert [row[1:6] for row in values(queries.benchmark_contamination(spark, tiny_tables), "*")] == expected
+
+
+def test_many_passes_take_the_space_of_two(spark, configure):
+    configure(AUTOMATON_BYTES, 10)
+    items = frame(spark, ITEMS, [(number, f"item{number}") for number in range(5)])
+    before = stored_tables(spark)
+    found = find_contamination(frame(spark, DOCS, [(0, "item0 item1 item2 item3 item4 other")]), items)
+    assert values(found, "n_hit", "item_ids") == [(5, list("01234"))] and len(stored_tables(spark) - before) == 2

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import keeps_clashing_columns, prose, with_clashing_columns
+from tests.llm.corpus import keeps_clashing_columns, prose, stored_tables, with_clashing_columns
 from tests.support import frame, values
 from tillwright.sources.scratch import materialize
 
@@ -57,6 +57,12 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, folder)
     assert len(set(values(tables[-1], "shard", "slot"))) == sharded.total()
 
 
+def test_a_run_leaves_two_tables_and_a_readable_result(spark, folder):
+    before = stored_tables(spark)
+    placed = values(corpus_pipeline.run(spark, folder), "shard", "slot")
+    assert len(set(placed)) == len(placed) > 0 and len(stored_tables(spark) - before) == 2
+
+
 def test_an_empty_corpus_passes_through(spark, folder, tmp_path):
     for table in ("documents", "labels", "benchmark"):
         spark.read.parquet(f"{folder}/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from tillwright.functions.sql import free_name
 from tillwright.llm.automaton import SuffixAutomaton
 from tillwright.llm.batches import Words, merge_spans, nested, records, run_starts, split_words, text_slices, word_ids
+from tillwright.llm.chains import TableChain
 from tillwright.llm.columns import SPANS, or_empty, span_total, utf8, without_spans
 from tillwright.session import Limit
-from tillwright.sources.scratch import materialize
 
 # About how many bytes of test items one automaton holds. More items take one pass over the corpus per automaton.
 AUTOMATON_BYTES = Limit("spark.tillwright.llm.maxAutomatonBytes", 2 << 20)
@@ -51,10 +51,10 @@ def find_contamination(docs: DataFrame, items: DataFrame, limits: Limits = Limit
     name = free_name(docs, "findings")
     found = F.col(name)
     nothing = F.struct(F.lit(0), F.lit(0), F.array(), F.array(), F.array()).cast(f"struct<{_FINDINGS}>")
-    scanned = docs.withColumn(name, nothing)
+    scanned, passes = docs.withColumn(name, nothing), TableChain(docs.sparkSession)
     for number, block in enumerate(_item_blocks(items)):
         # Storing each pass keeps one automaton in a task's memory at a time.
-        scanned = materialize(scanned) if number else scanned
+        scanned = passes.store(scanned.select, "*") if number else scanned
         scanned = scanned.withColumn(name, _scan(_Scanner(block, limits.window), found))
 
     n_hit = span_total(found["hit_words"])
