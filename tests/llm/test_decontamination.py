@@ -1,8 +1,11 @@
 import hashlib
+import pickle
 import random
 import re
 from collections import defaultdict
+from itertools import product
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -44,23 +47,46 @@ def brute_force(texts: list[str | None], items: list[tuple], window: int) -> lis
     return results
 
 
-@settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.lists(st.integers(0, 2), max_size=9), max_size=5), st.lists(st.integers(0, 3), max_size=25))
-def test_the_automaton_tracks_longest_matches_and_the_items_behind_windows(items, stream):
+@settings(deadline=None, database=None, max_examples=500)
+@given(
+    items=st.lists(st.lists(st.integers(0, 2), max_size=9), max_size=5),
+    stream=st.lists(st.integers(-1, 3), max_size=25),
+    lane_words=st.integers(1, 30),
+)
+def test_the_automaton_tracks_longest_matches_and_the_items_behind_windows(items, stream, lane_words):
     def holds(item: list[int], run: list[int]) -> bool:
         return any(item[start : start + len(run)] == run for start in range(len(item)))
 
     automaton = SuffixAutomaton(items, window=4)
     assert len(automaton.link) <= 1 + 2 * sum(map(len, items))
-    for stop, (state, matched) in enumerate(automaton.matches(stream), 1):
-        runs = [stream[start:stop] for start in range(stop)]
-        assert matched == max((len(run) for run in runs for item in items if holds(item, run)), default=0)
+    states, lengths = automaton.matches(np.array(stream, np.int64), lane_words)
+    place, holder = automaton.items_behind(*automaton.windows_in(states, lengths))
+    for last in range(len(stream)):
+        runs = [stream[start : last + 1] for start in range(last + 1)]
+        assert lengths[last] == max((len(run) for run in runs for item in items if holds(item, run)), default=0)
         expected = {
             n for n, item in enumerate(items) for run in runs if len(run) == min(4, len(item)) and holds(item, run)
         }
-        assert {
-            item for window in automaton.windows_at(state, matched) for item in automaton.holders[window]
-        } == expected
+        assert holder[place == last].tolist() == sorted(expected)
+
+
+@pytest.mark.parametrize("item", [range(1_000), [7] * 1_000], ids=["different words", "one word"])
+def test_a_match_is_followed_across_many_lanes(item):
+    _, lengths = SuffixAutomaton([item], window=13).matches(np.array([-1, *item, -1, *item[:40]]))
+    assert lengths.tolist() == [*range(1_001), *range(41)]
+
+
+def test_items_that_share_a_preamble_are_each_listed_once():
+    preamble = list(range(100))
+    automaton = SuffixAutomaton([[*preamble, 100 + number] for number in range(600)], window=13)
+    places, windows = automaton.windows_in(*automaton.matches(np.array([*preamble, -1] * 50)))
+    text, item = automaton.items_behind(places // 101, windows)
+    assert list(zip(text.tolist(), item.tolist(), strict=True)) == list(product(range(50), range(600)))
+
+
+def test_an_automaton_travels_in_a_few_dozen_bytes_per_word():
+    words = np.random.default_rng(0).zipf(1.3, (500, 100)) % 50_000
+    assert len(pickle.dumps(SuffixAutomaton(words, window=13))) < 64 * words.size
 
 
 @pytest.mark.parametrize("automaton_bytes", [AUTOMATON_BYTES.default, 200], ids=["one automaton", "several"])

@@ -1,8 +1,23 @@
-"""A generalised suffix automaton (Blumer et al., 1985) over the words of several test items."""
+"""A generalised suffix automaton (Blumer et al., 1985) over the words of several test items.
 
-from collections.abc import Iterable, Iterator, Sequence
+It is built word by word, and then kept in a few flat arrays, so that one automaton holds millions of words
+and a task loads it by copying memory. Words are numbers from 0, and -1 is a word that no item holds.
+"""
 
+from array import array
+from collections.abc import Sequence
+from itertools import accumulate, chain
+
+import numpy as np
+
+from tillwright.llm.batches import ranges, weighted_slices
+
+# No edge leads to the root, so it also stands for "no such state".
 _ROOT = 0
+# Words of a stream that one reader starts on, and pairs of a text and an item that are listed at a time.
+_LANE_WORDS = 32
+_LISTED_PAIRS = 1 << 20
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class SuffixAutomaton:
@@ -13,63 +28,129 @@ class SuffixAutomaton:
     """
 
     def __init__(self, items: Sequence[Sequence[int]], window: int) -> None:
-        self.edges: list[dict[int, int]] = [{}]
-        self.link = [_ROOT]
-        self.longest = [0]
-        for item in items:
-            state = _ROOT
-            for word in item:
-                state = self._extend(state, word)
-
-        # By state: the length of its window, and the items that hold it.
-        self.window_words: dict[int, int] = {}
-        self.holders: dict[int, set[int]] = {}
-        for number, item in enumerate(items):
-            size = min(window, len(item))
-            for state, matched in self.matches(item):
-                if matched >= size:
-                    self._mark(state, size, number)
+        builder = _Builder()
+        prefix_states = np.fromiter(chain.from_iterable(map(builder.add_item, items)), np.int32)
+        self.link, self.longest, self.window = np.array(builder.link), np.array(builder.longest), window
+        self.edges = builder.edges()
 
+        sizes, states = np.array(list(map(len, items)), np.int64), np.arange(len(self.link), dtype=np.int32)
+        item = np.repeat(np.arange(len(items)), sizes)
+        ends_window = self.longest[prefix_states] >= np.minimum(sizes[item], window)
+        last_window = _path_ends(np.where(self.longest[self.link] >= window, self.link, states))
+        # Each window's state, paired with every item that holds it.
+        self.holders = np.unique(_paired(last_window[prefix_states], item)[ends_window])
         # By state: the closest one that has a window, going up the suffix links from itself.
-        self.closest = [_ROOT] * len(self.link)
-        for state in sorted(range(len(self.link)), key=self.longest.__getitem__):
-            self.closest[state] = state if state in self.holders else self.closest[self.link[state]]
-
-    def matches(self, words: Iterable[int]) -> Iterator[tuple[int, int]]:
-        """After each word: the state, and the length of the longest run ending there that an item holds."""
-        edges, link, longest = self.edges, self.link, self.longest
-        state = matched = _ROOT
-        for word in words:
-            while state and word not in edges[state]:
-                state = link[state]
-                matched = longest[state]
-            if word in edges[state]:
-                state = edges[state][word]
-                matched += 1
-            yield state, matched
-
-    def windows_at(self, state: int, matched: int) -> Iterator[int]:
-        """The states of the windows in which a match ends, longest first."""
-        state = self.closest[state]
-        while state:
-            if self.window_words[state] <= matched:
-                yield state
+        self.closest = _path_ends(np.where(np.isin(states, _unpaired(self.holders)[0]), states, self.link))
+
+    def matches(self, words: np.ndarray, lane_words: int = _LANE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+        """After each word: the state, and the length of the longest run ending there that an item holds.
+
+        The stream is cut into lanes, whose readers all take a step at once. A reader starts one word ahead
+        of its lane, and can't tell the length of a match that reaches back to that word. The reader who
+        comes from the lane before can, and reads on until the match no longer does.
+        """
+        states, lengths = np.zeros((2, len(words)), np.int32)
+        at = home = np.arange(0, len(words), lane_words)
+        state = self.edges.follow(np.zeros_like(at), np.append(-1, words)[at])
+        matched = np.minimum(self.longest[state], 1)
+        while len(at):
+            successor = self.edges.follow(state, words[at])
+            has_read = (successor != _ROOT) | (state == _ROOT)
+            state = np.where(successor, successor, self.link[state])
+            matched = np.where(successor, matched + 1, self.longest[state])
+
+            place = at % lane_words
+            at_home, reaches_back = at - place == home, matched > place + 1
+            is_exact = has_read & (at_home != reaches_back)
+            states[at[is_exact]], lengths[at[is_exact]] = state[is_exact], matched[is_exact]
+
+            at = at + has_read
+            goes_on = (is_exact | ~has_read | (at < home + lane_words)) & (at < len(words))
+            at, home, state, matched = at[goes_on], home[goes_on], state[goes_on], matched[goes_on]
+        return states, lengths
+
+    def windows_in(self, states: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For every window in which one of some `matches` ends: that match's place, and the window's state."""
+        at = np.flatnonzero(self.closest[states])
+        state = self.closest[states[at]]
+        found = [(at[:0], state[:0])]
+        while len(at):
+            whole = self.window_words(state) <= lengths[at]
+            found.append((at[whole], state[whole]))
             state = self.closest[self.link[state]]
+            at, state = at[state != _ROOT], state[state != _ROOT]
+        places, windows = map(np.concatenate, zip(*found, strict=True))
+        return places, windows
 
-    def _mark(self, state: int, size: int, item: int) -> None:
-        while self.longest[self.link[state]] >= size:
-            state = self.link[state]
-        self.window_words[state] = size
-        self.holders.setdefault(state, set()).add(item)
+    def window_words(self, windows: np.ndarray) -> np.ndarray:
+        """The length of each of some states' windows."""
+        return np.minimum(self.longest[windows], self.window)
+
+    def items_behind(self, text: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Given the windows found in some texts: in order, each text with each item that holds one of them."""
+        text, windows = _unpaired(np.unique(_paired(text, windows)))
+        first, stop = (np.searchsorted(self.holders, _paired(state, 0)) for state in (windows, windows + 1))
+        counts, listed = stop - first, [text[:0]]
+        # Thousands of items may share a preamble, and with it many windows.
+        for part in weighted_slices(counts, _LISTED_PAIRS):
+            _, item = _unpaired(self.holders[ranges(first[part], counts[part])])
+            listed.append(np.unique(_paired(np.repeat(text[part], counts[part]), item)))
+        return _unpaired(np.unique(np.concatenate(listed)))
+
+
+class _Edges:
+    """A hash table from state and word to the next state. Keys are scrambled one to one, so lookups are exact."""
+
+    def __init__(self, state: np.ndarray, word: np.ndarray, target: np.ndarray) -> None:
+        # The highest key ends every search.
+        keys, targets = np.append(self._key(state, word), ~np.uint64(0)), np.append(target, np.int32(_ROOT))
+        order, bits = np.argsort(keys), len(keys).bit_length()
+        self.keys, self.targets, self.shift = keys[order], targets[order], 64 - bits
+        self.buckets = np.searchsorted(self.keys, np.arange(1 << bits, dtype=np.uint64) << self.shift).astype(np.int32)
+
+    def follow(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
+        wanted = self._key(states, words)
+        edge = self.buckets[(wanted >> self.shift).view(np.int64)].astype(np.int64)
+        short = np.flatnonzero(self.keys[edge] < wanted)
+        while len(short):
+            edge[short] += 1
+            short = short[self.keys[edge[short]] < wanted[short]]
+        return np.where(self.keys[edge] == wanted, self.targets[edge], _ROOT)
+
+    @staticmethod
+    def _key(state: np.ndarray, word: np.ndarray) -> np.ndarray:
+        return _paired(state, word).view(np.uint64) * _MIXER
+
+
+class _Builder:
+    """The automaton while it grows. Most states have one edge, and only the others get a dictionary for more."""
+
+    def __init__(self) -> None:
+        self.link, self.longest, self.first_word, self.first_target = (array("i") for _ in range(4))
+        self.further: dict[int, dict[int, int]] = {}
+        self._add_state(_ROOT, 0)
+
+    def add_item(self, words: Sequence[int]) -> list[int]:
+        """Take in an item, and return the state of each of its prefixes."""
+        return list(accumulate(map(int, words), self._extend, initial=_ROOT))[1:]
+
+    def edges(self) -> _Edges:
+        with_edge, more = np.flatnonzero(self.first_target), self.further.values()
+        state = np.append(with_edge, np.repeat(np.fromiter(self.further, np.int64), list(map(len, more))))
+        word, target = (
+            np.append(np.array(first)[with_edge], np.fromiter(chain.from_iterable(rest), np.int32))
+            for first, rest in ((self.first_word, more), (self.first_target, map(dict.values, more)))
+        )
+        return _Edges(state, word, target)
 
     def _extend(self, last: int, word: int) -> int:
         """The state of an item's next prefix, which an earlier item may already have made."""
-        if word in self.edges[last]:
+        if self._successor(last, word):
             return self._exact_successor(last, word)
-        added = self._add_state({}, _ROOT, self.longest[last] + 1)
+        added = self._add_state(_ROOT, self.longest[last] + 1)
         state = last
-        while word not in self.edges[state]:
-            self.edges[state][word] = added
+        while not self._successor(state, word):
+            self._connect(state, word, added)
             if state == _ROOT:
                 return added
             state = self.link[state]
@@ -78,18 +159,49 @@ class SuffixAutomaton:
 
     def _exact_successor(self, state: int, word: int) -> int:
         """The state whose longest run is that of `state` plus the word, split off from longer runs if need be."""
-        target = self.edges[state][word]
+        target = self._successor(state, word)
         if self.longest[target] == self.longest[state] + 1:
             return target
-        clone = self._add_state(dict(self.edges[target]), self.link[target], self.longest[state] + 1)
+        clone = self._add_state(self.link[target], self.longest[state] + 1)
+        self.first_word[clone], self.first_target[clone] = self.first_word[target], self.first_target[target]
+        if target in self.further:
+            self.further[clone] = dict(self.further[target])
         self.link[target] = clone
-        while self.edges[state].get(word) == target:
-            self.edges[state][word] = clone
+        while self._successor(state, word) == target:
+            self._connect(state, word, clone)
             state = self.link[state]
         return clone
 
-    def _add_state(self, edges: dict[int, int], link: int, longest: int) -> int:
-        self.edges.append(edges)
+    def _successor(self, state: int, word: int) -> int:
+        if self.first_word[state] == word:
+            return self.first_target[state]
+        return self.further[state].get(word, _ROOT) if state in self.further else _ROOT
+
+    def _connect(self, state: int, word: int, target: int) -> None:
+        if self.first_word[state] in (-1, word):
+            self.first_word[state], self.first_target[state] = word, target
+        else:
+            self.further.setdefault(state, {})[word] = target
+
+    def _add_state(self, link: int, longest: int) -> int:
         self.link.append(link)
         self.longest.append(longest)
+        self.first_word.append(-1)
+        self.first_target.append(_ROOT)
         return len(self.link) - 1
+
+
+def _path_ends(parent: np.ndarray) -> np.ndarray:
+    """For each node, the ancestor that is its own parent."""
+    while (parent != parent[parent]).any():
+        parent = parent[parent]
+    return parent
+
+
+def _paired(high: np.ndarray, low: np.ndarray | int) -> np.ndarray:
+    """Two numbers as one, which sorts by the first and then by the second."""
+    return (high.astype(np.int64) << 32) + low
+
+
+def _unpaired(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return pairs >> 32, pairs & 0xFFFFFFFF

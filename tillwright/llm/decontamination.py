@@ -21,7 +21,7 @@ from tillwright.llm.columns import SPANS, or_empty, span_total, utf8, without_sp
 from tillwright.session import Limit
 
 # About how many bytes of test items one automaton holds. More items take one pass over the corpus per automaton.
-AUTOMATON_BYTES = Limit("spark.tillwright.llm.maxAutomatonBytes", 2 << 20)
+AUTOMATON_BYTES = Limit("spark.tillwright.llm.maxAutomatonBytes", 8 << 20)
 
 _FINDINGS = f"n_words: long, longest: int, hit_words: {SPANS}, hit_bytes: {SPANS}, items: array<string>"
 
@@ -106,14 +106,14 @@ class _Scanner:
         coded = words.values.dictionary_encode()
         by_item = np.split(coded.indices.to_numpy(), np.searchsorted(words.text, np.arange(1, items.num_rows)))
         self.vocabulary = coded.dictionary
-        self.item_ids = items["item_id"].to_pylist()
-        self.automaton = SuffixAutomaton([item.tolist() for item in by_item], window)
+        self.item_ids = items["item_id"].combine_chunks()
+        self.automaton = SuffixAutomaton(by_item, window)
 
     def findings(self, texts: pa.Array, earlier: pa.StructArray) -> pa.StructArray:
         """What the texts share with these items, added to what they shared with earlier blocks."""
         words = split_words(texts)
         longest, last_word, window = self._stream(words, len(texts))
-        sizes = np.array([self.automaton.window_words[state] for state in window], np.int64)
+        sizes = self.automaton.window_words(window)
         first_word = np.searchsorted(words.text, np.arange(len(texts) + 1))
 
         # A gap of one word between texts keeps the hits of neighboring texts from merging.
@@ -129,18 +129,22 @@ class _Scanner:
         def spans(start: np.ndarray, stop: np.ndarray) -> pa.ListArray:
             return nested(records(start=start.astype(np.int32), stop=stop.astype(np.int32)), text, len(texts))
 
-        items = [set(listed) for listed in earlier.field("items").to_pylist()]
-        for number, state in set(zip(words.text[last_word].tolist(), window, strict=True)):
-            items[number].update(self.item_ids[item] for item in self.automaton.holders[state])
         return records(
             n_words=np.diff(first_word),
             longest=np.maximum(longest, earlier.field("longest").to_numpy()),
             hit_words=spans(start - first_word[text], stop - first_word[text]),
             hit_bytes=spans(words.start[start], words.stop[stop - 1]),
-            items=pa.array([list(listed - {None}) for listed in items], pa.list_(pa.string())),
+            items=self._listed(words.text[last_word], window, earlier.field("items")),
         )
 
-    def _stream(self, words: Words, texts: int) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    def _listed(self, text: np.ndarray, window: np.ndarray, earlier: pa.ListArray) -> pa.ListArray:
+        """Each text's earlier item ids, and then those of the items whose windows it holds."""
+        text, item = self.automaton.items_behind(text, window)
+        ids = pa.concat_arrays([earlier.flatten(), self.item_ids.take(item)])
+        listed = pa.record_batch({"text": np.append(_parents(earlier), text), "id": ids}).drop_null().sort_by("text")
+        return nested(listed["id"], listed["text"].to_numpy(), len(earlier))
+
+    def _stream(self, words: Words, texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's longest match, and the last word and the state of every window that occurs."""
         # Words that no item has all do the same, so one -1 stands for a run of them, and for the end of a text.
         ids = word_ids(words.values, self.vocabulary)
@@ -150,16 +154,10 @@ class _Scanner:
         stream = np.full(steps[-1] + 1 if len(steps) else 0, -1)
         stream[steps] = ids[known]
 
-        lengths, ends, windows = [], [], []
-        closest = self.automaton.closest
-        for state, matched in self.automaton.matches(stream.tolist()):
-            if closest[state]:
-                for window in self.automaton.windows_at(state, matched):
-                    ends.append(len(lengths))
-                    windows.append(window)
-            lengths.append(matched)
+        states, lengths = self.automaton.matches(stream)
+        ends, windows = self.automaton.windows_in(states, lengths)
         longest = np.zeros(texts, np.int32)
-        np.maximum.at(longest, words.text[known], np.array(lengths, np.int32)[steps])
+        np.maximum.at(longest, words.text[known], lengths[steps])
         return longest, known[np.searchsorted(steps, ends)], windows
 
 
