@@ -5,6 +5,9 @@ All but the last return the columns that they were given. An empty table passes
 each operator's docstring says what it makes of nulls, ties and repeated rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.llm.chains import TableChain
@@ -12,9 +15,12 @@ from tillwright.llm.columns import word_count
 from tillwright.llm.decontamination import decontaminate
 from tillwright.llm.mixing import mix_sources
 from tillwright.llm.queries import SHARDS, SOURCE_WEIGHTS, TOXIC_FROM, read, toxicity_model
-from tillwright.llm.sharding import assign_shards, even_tree
+from tillwright.llm.sharding import assign_shards, even_tree, write_shards
 from tillwright.llm.simhash import drop_near_duplicates
 from tillwright.operators.skew import spread
+from tillwright.session import build_session
+from tillwright.sources import files
+from tillwright.sources.scratch import scratch_scope
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +66,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = results.store(stage, spark, docs, sf_dir)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run all stages on a folder of tables, and write the shards to a new folder."""
+    parser = argparse.ArgumentParser("corpus_pipeline", description=main.__doc__)
+    parser.add_argument("--tables", required=True, metavar="PATH")
+    parser.add_argument("--output", required=True, metavar="PATH")
+    arguments = parser.parse_args(argv)
+    spark = build_session()
+    if files.exists(spark, arguments.output):
+        parser.error(f"{arguments.output} exists already.")
+    with scratch_scope(spark):
+        write_shards(run(spark, arguments.tables), arguments.output)
+
+
+if __name__ == "__main__":
+    main()

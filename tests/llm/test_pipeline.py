@@ -63,6 +63,15 @@ def test_a_run_leaves_two_tables_and_a_readable_result(spark, folder):
     assert len(set(placed)) == len(placed) > 0 and len(stored_tables(spark) - before) == 2
 
 
+def test_the_command_writes_shards_to_a_new_folder_and_leaves_no_other_table(spark, folder, tmp_path):
+    before, command = stored_tables(spark), ["--tables", folder, "--output", f"{tmp_path}/shards"]
+    corpus_pipeline.main(command)
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(command)
+    placed = values(spark.read.parquet(f"{tmp_path}/shards"), "shard", "slot")
+    assert len(set(placed)) == len(placed) > 0 and stored_tables(spark) == before
+
+
 def test_an_empty_corpus_passes_through(spark, folder, tmp_path):
     for table in ("documents", "labels", "benchmark"):
         spark.read.parquet(f"{folder}/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
