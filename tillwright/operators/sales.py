@@ -2,11 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwright.functions.numbers import or_zero, quotient_to_cents, to_cents
 from tillwright.functions.times import local_time
+from tillwright.operators.skew import in_bounded_tasks
 
 SALES_START = datetime(2013, 1, 1)
 
@@ -49,10 +50,15 @@ TOTALS_SCHEMA = "product_id bigint, order_count bigint, " + ", ".join(
 def sales_lines(
     details: DataFrame, headers: DataFrame, since: datetime = SALES_START, before: datetime | None = None
 ) -> DataFrame:
-    """Order lines with their header's date, for the orders placed in a period."""
+    """Order lines with their header's date, for the orders placed in a period.
+
+    Both tables are counted first, so that large ones are joined in tasks of bounded size, each with whole orders.
+    """
     dated = headers.where(F.col("order_date") >= local_time(since))
     if before is not None:
         dated = dated.where(F.col("order_date") < local_time(before))
+    size = 0 if details.isStreaming or headers.isStreaming else details.select().union(headers.select()).count()
+    details, dated = (in_bounded_tasks(side, size, "order_id") for side in (details, dated))
     return details.join(dated, "order_id").select(*LINE_COLUMNS)
 
 
@@ -60,7 +66,10 @@ def sales_totals(details: DataFrame, headers: DataFrame, since: datetime = SALES
     """Exact totals per product. Nothing is rounded yet, so totals of separate loads can be merged."""
     # The join's shuffle brings each order's lines together, so counting distinct orders needs none of its own.
     lines = sales_lines(details, headers.hint("merge"), since)
-    return lines.groupBy("product_id").agg(F.count_distinct("order_id").alias("order_count"), *line_totals())
+    # Beside a distinct count, Spark would keep all the totals once per order and product.
+    place = F.row_number().over(Window.partitionBy("order_id", "product_id").orderBy("order_date"))
+    placed = lines.withColumn("place", place)
+    return placed.groupBy("product_id").agg(F.count_if(F.col("place") == 1).alias("order_count"), *line_totals())
 
 
 def line_totals() -> list[Column]:
