@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.support import assert_matches_statement, plan_of
-from tillwright.queries import warehouse
+from tillwright.queries import catalog, warehouse
 from tillwright.session import TASK_ROWS
 from tillwright.sources.tables import Tables
 
@@ -41,3 +41,9 @@ def capacity(plans: list[str], *keys: str) -> int:
 def test_the_export_joins_and_totals_sales_in_bounded_tasks(spark, tiny_tables, written_plans, line_count):
     assert_matches_statement(warehouse.catalog_export(spark, tiny_tables), "catalog_export", tiny_tables)
     assert capacity(written_plans, "order_id") >= line_count
+
+
+def test_a_full_refresh_joins_and_totals_sales_in_bounded_tasks(spark, tiny_tables, written_plans, line_count):
+    published = catalog.warehouse_to_search_index(spark, tiny_tables)
+    assert_matches_statement(published, "warehouse_to_search_index", tiny_tables)
+    assert capacity(written_plans, "order_id") >= line_count
