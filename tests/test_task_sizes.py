@@ -47,3 +47,9 @@ def test_a_full_refresh_joins_and_totals_sales_in_bounded_tasks(spark, tiny_tabl
     published = catalog.warehouse_to_search_index(spark, tiny_tables)
     assert_matches_statement(published, "warehouse_to_search_index", tiny_tables)
     assert capacity(written_plans, "order_id") >= line_count
+
+
+def test_the_catalog_joins_and_totals_sales_in_bounded_tasks(spark, tiny_tables, line_count):
+    products = warehouse.product_catalog(spark, tiny_tables)
+    assert capacity([plan_of(products)], "order_id") >= line_count
+    assert_matches_statement(products, "product_catalog", tiny_tables)
