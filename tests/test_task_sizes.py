@@ -53,3 +53,11 @@ def test_the_catalog_joins_and_totals_sales_in_bounded_tasks(spark, tiny_tables,
     products = warehouse.product_catalog(spark, tiny_tables)
     assert capacity([plan_of(products)], "order_id") >= line_count
     assert_matches_statement(products, "product_catalog", tiny_tables)
+
+
+def test_sales_history_keeps_no_totals_per_order(spark, tiny_tables, line_count):
+    history = warehouse.sales_history(spark, tiny_tables)
+    plan = plan_of(history)
+    assert capacity([plan], "order_id") >= line_count and plan.count("Exchange") == 3
+    assert not re.search(r"Aggregate\(keys?=\[[^\]]*order_id", plan)
+    assert_matches_statement(history, "sales_history", tiny_tables)
