@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import assert_matches_statement, plan_of
 from tillwright.queries import catalog, warehouse
-from tillwright.session import TASK_ROWS
+from tillwright.session import HOT_KEY_ROWS, TASK_ROWS
 from tillwright.sources.tables import Tables
 
 ROWS_PER_TASK = 400
@@ -61,3 +61,12 @@ def test_sales_history_keeps_no_totals_per_order(spark, tiny_tables, line_count)
     assert capacity([plan], "order_id") >= line_count and plan.count("Exchange") == 3
     assert not re.search(r"Aggregate\(keys?=\[[^\]]*order_id", plan)
     assert_matches_statement(history, "sales_history", tiny_tables)
+
+
+@pytest.mark.parametrize("hot_rows", [HOT_KEY_ROWS.default, 100])
+def test_pairs_are_counted_in_as_many_tasks_as_they_need(spark, configure, tiny_tables, written_plans, hot_rows):
+    configure(HOT_KEY_ROWS, hot_rows)
+    assert_matches_statement(warehouse.bought_together(spark, tiny_tables), "bought_together", tiny_tables)
+    baskets = warehouse.sales_lines(spark, tiny_tables).where("quantity > 0").select("order_id", "product_id")
+    pair_count = sum(size * (size - 1) for _, size in baskets.distinct().groupBy("order_id").count().collect())
+    assert capacity(written_plans, "product_id", "salt") >= pair_count

@@ -13,8 +13,8 @@ from tillwright.functions.numbers import or_zero
 from tillwright.functions.text import or_not_available
 from tillwright.operators.catalog_reports import ALL
 from tillwright.operators.ranking import top_per_group
-from tillwright.operators.skew import MAX_HOT_KEYS, lookup_join, salted_join
-from tillwright.session import HOT_KEY_ROWS
+from tillwright.operators.skew import MAX_HOT_KEYS, in_bounded_tasks, lookup_join, salted_join
+from tillwright.session import HOT_KEY_ROWS, TASK_ROWS
 from tillwright.sources.scratch import materialize
 
 # 2**14 registers give a standard error of 0.8%.
@@ -89,20 +89,13 @@ def order_reach(lines: DataFrame, products: DataFrame, best_sellers: Sequence[in
 def bought_together(lines: DataFrame, count: int = 5) -> DataFrame:
     """For each product, those that most orders hold beside it, with the confidence and lift of offering them.
 
-    A basket is an order's distinct products with a positive quantity. Each pair is counted in one direction,
-    ahead of the shuffle, and the pairs of a very large basket are made by many tasks.
+    A basket is an order's distinct products with a positive quantity. A product's pairs are counted and cut down to
+    the best in one task of bounded size. Those of a best seller, or of a very large basket, are spread over many.
     """
     baskets = materialize(lines.where(F.col("quantity") > 0).select("order_id", "product_id").distinct())
     popularity = materialize(baskets.groupBy("product_id").agg(F.count("*").alias("orders")))
     sizes = materialize(baskets.groupBy("order_id").count())
-    crowded = sizes.where(F.col("count") ** 2 > HOT_KEY_ROWS.of(lines.sparkSession)).orderBy(F.desc("count"))
-    largest = [order_id for order_id, _ in crowded.take(MAX_HOT_KEYS)]
-
-    pairs = salted_join(baskets, baskets.toDF("order_id", "other_id"), "order_id", "product_id", hot=largest)
-    shared = pairs.where(F.col("product_id") < F.col("other_id")).groupBy("product_id", "other_id").count()
-    both_ways = shared.selectExpr(
-        "stack(2, product_id, other_id, other_id, product_id) as (product_id, other_id)", "count"
-    )
+    both_ways = _shared_orders(baskets, sizes, popularity)
     best = materialize(top_per_group(both_ways, ["product_id"], [F.desc("count"), "other_id"], count))
 
     offered = lookup_join(best, popularity.toDF("other_id", "other_orders"), "other_id", "product_id")
@@ -117,6 +110,31 @@ def bought_together(lines: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
+def _shared_orders(baskets: DataFrame, sizes: DataFrame, popularity: DataFrame) -> DataFrame:
+    """The `count` of the baskets that hold both `product_id` and a different `other_id`."""
+    spark, size = baskets.sparkSession, F.col("count")
+    crowded = sizes.where(size**2 > HOT_KEY_ROWS.of(spark)).orderBy(F.desc("count"))
+    largest = [order_id for order_id, _ in crowded.take(MAX_HOT_KEYS)]
+    entries, pair_count = sizes.dropna().agg(or_zero(F.sum(size)), or_zero(F.sum(size * (size - 1)))).first()
+
+    others = baskets.toDF("order_id", "other_id")
+    pairs = salted_join(baskets, others, "order_id", "product_id", hot=largest, size=entries)
+    pairs = pairs.where(F.col("product_id") != F.col("other_id")).select("product_id", "other_id")
+
+    # A staple is in so many baskets that its pairs would fill half a task.
+    frequent = popularity.dropna().where(F.col("orders") * (pair_count / max(entries, 1)) > TASK_ROWS.of(spark) / 2)
+    staples = [product_id for product_id, _ in frequent.orderBy(F.desc("orders")).take(MAX_HOT_KEYS)]
+    if not staples:
+        return in_bounded_tasks(pairs, pair_count, "product_id").groupBy(*pairs.columns).count()
+
+    is_staple = F.col("product_id").isin(staples)
+    of_staples = is_staple & F.col("other_id").isin(staples)
+    salted = pairs.where(~of_staples).withColumn("salt", F.when(is_staple, F.col("other_id")))
+    counted = in_bounded_tasks(salted, pair_count, "product_id", "salt").groupBy(*salted.columns).count()
+    # No salt parts the copies of a pair of staples. There are few such pairs, so they are counted before the shuffle.
+    return counted.drop("salt").union(pairs.where(of_staples).groupBy(*pairs.columns).count())
+
+
 def _with_label(lines: DataFrame, products: DataFrame, label: str, best_sellers: Sequence[int]) -> DataFrame:
     labelled = salted_join(lines, products.select("product_id", label), "product_id", "line_id", "left", best_sellers)
     return labelled.withColumn(label, or_not_available(label))
