@@ -1,10 +1,12 @@
 """Larger tables get more tasks rather than larger ones, with the same results."""
 
 import re
+from datetime import datetime
 
 import pytest
 
-from tests.support import assert_matches_statement, plan_of
+from tests.support import assert_matches_statement, frame, plan_of, values
+from tillwright.plans.sales_refresh import SalesLedger
 from tillwright.queries import catalog, warehouse
 from tillwright.session import HOT_KEY_ROWS, TASK_ROWS
 from tillwright.sources.tables import Tables
@@ -70,3 +72,15 @@ def test_pairs_are_counted_in_as_many_tasks_as_they_need(spark, configure, tiny_
     baskets = warehouse.sales_lines(spark, tiny_tables).where("quantity > 0").select("order_id", "product_id")
     pair_count = sum(size * (size - 1) for _, size in baskets.distinct().groupBy("order_id").count().collect())
     assert capacity(written_plans, "product_id", "salt") >= pair_count
+
+
+def test_a_load_meets_the_counted_orders_in_bounded_tasks(spark, tmp_path, written_plans):
+    count = 10 * ROWS_PER_TASK
+    headers = frame(spark, "order_header", [(number, datetime(2025, 1, 1)) for number in range(count)])
+    lines = frame(spark, "order_detail", [{"line_id": n, "order_id": n, "product_id": 7} for n in range(count)])
+    ledger = SalesLedger(spark, str(tmp_path))
+    for load_no in range(2):
+        ledger.merge(lines, headers, load_no)
+    assert values(ledger.totals.read(), "order_count", "line_count") == [(count, 2 * count)]
+    assert capacity(written_plans, "order_id") >= 2 * count
+    assert capacity(written_plans, "product_id", "order_id") >= 2 * count

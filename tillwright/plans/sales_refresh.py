@@ -10,6 +10,7 @@ from tillwright.functions.numbers import or_zero
 from tillwright.operators import catalog
 from tillwright.operators.catalog import CatalogRules
 from tillwright.operators.sales import SALES_START, TOTALS_SCHEMA, line_totals, merge_totals, sales_lines
+from tillwright.operators.skew import in_bounded_tasks
 from tillwright.session import concurrently
 from tillwright.sources.change_log import ChangeLog
 from tillwright.sources.scratch import materialize
@@ -39,7 +40,11 @@ class SalesLedger:
         counted_orders = f"{self.folder}/counted_orders"
         counted = read_if_present(self.spark, counted_orders, "product_id bigint, order_id bigint, load_no bigint")
         pairs = lines.select("product_id", "order_id").distinct()
-        unseen = pairs.join(counted.where(in_range & (F.col("load_no") < load_no)), pairs.columns, "left_anti")
+        earlier = counted.where(in_range & (F.col("load_no") < load_no))
+        if earlier_count := earlier.count():
+            size = earlier_count + details.count()
+            pairs, earlier = (in_bounded_tasks(side, size, "product_id", "order_id") for side in (pairs, earlier))
+        unseen = pairs.join(earlier, pairs.columns, "left_anti")
         newly_counted, added = concurrently(
             self.spark,
             lambda: replace_table(unseen, f"{counted_orders}/load_no={load_no}"),
