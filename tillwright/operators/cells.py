@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.vectors import FEATURE_WIDTH, VECTOR_WIDTH, text_part
-from tillwright.operators.clustering import best_cells, train_centroids
+from tillwright.operators.clustering import best_cells, cluster_sample, train_centroids
 from tillwright.operators.matching import Metric, top_matches
-from tillwright.operators.matrices import unit_rows
+from tillwright.operators.matrices import squared_distances, unit_rows
 from tillwright.sources.scratch import materialize
 
 # Centroids travel to every task. This many take 6 MB.
@@ -18,6 +18,7 @@ MAX_CELLS = 4_096
 # Below this many items one cell holds everything, which makes search exact.
 MIN_ITEMS_FOR_CELLS = 1_000
 MIN_ITEMS_PER_CELL = 10
+_MAX_REGIONS = 64
 
 
 def cell_count_for(item_count: int, max_cells: int = MAX_CELLS, min_items: int = MIN_ITEMS_FOR_CELLS) -> int:
@@ -66,14 +67,17 @@ def search_cells(
     probes: int | None = None,
     metric: Metric = "inner_product",
 ) -> DataFrame:
-    """Each query's best of all the items in its `probes` best cells. Other queries have no part in its answer."""
+    """Each query's best of all the items in its `probes` best cells. Other queries have no part in its answer.
+
+    Tasks read `celled_items` a few cells at a time, so the table should be stored by `cell_id`.
+    """
     probes = probes_for(len(centroids)) if probes is None else probes
     if probes < 1:
         raise ValueError(f"A search looks in at least one cell, not {probes}.")
     if len(centroids) <= probes:
         return top_matches(queries, celled_items, metric)
     probing = queries.withColumn("cells", best_cells("vector", centroids, probes))
-    return top_matches(probing, celled_items.withColumnRenamed("cell_id", "cell"), metric)
+    return top_matches(probing, celled_items.withColumnRenamed("cell_id", "cell"), metric, _regions(centroids, probes))
 
 
 def recall_by_probes(
@@ -104,3 +108,10 @@ def recall_by_probes(
         for probes in probe_counts
     )
     return outcomes.agg(F.array(*curve).alias("curve")).select(F.inline("curve"))
+
+
+def _regions(centroids: np.ndarray, probes: int) -> list[int]:
+    """Each cell's group of neighbors. Groups grow with `probes`, so that a query's cells always lie in few of them."""
+    cells = centroids.astype(np.float64)
+    centers = cluster_sample(cells, min(_MAX_REGIONS, len(cells), 2 * len(cells) // probes))
+    return squared_distances(cells, centers).argmin(axis=1).tolist()

@@ -7,7 +7,9 @@ sides have an `owner`, a query never matches an item of its own owner. Vectors a
 Pairs never become rows: a task multiplies two blocks of vectors and emits only each query's best k.
 """
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import product
 from typing import Literal, NamedTuple
 
 import numpy as np
@@ -30,13 +32,18 @@ _NO_MATCHES = pa.schema({"query_id": "int64", "k": "int64", "item_id": "int64",
 # Scores are compared at six decimals, so that the order in which products were added can't change a rank.
 _SCORE_UNITS = 1e6
 _SCORES_AT_ONCE = 1 << 20
+# A task that lets its items stream past has room for this many blocks of queries.
+_HELD_BLOCKS = 16
 
 
-def top_matches(queries: DataFrame, items: DataFrame, metric: Metric = "inner_product") -> DataFrame:
+def top_matches(
+    queries: DataFrame, items: DataFrame, metric: Metric = "inner_product", regions: Sequence[int] | None = None
+) -> DataFrame:
     """`query_id`, `rank` from 1, `item_id` and `score`; ties go to the lower item.
 
     A side that is checked to be small is broadcast, and the other is scored where it lies.
-    Otherwise both are shuffled in blocks of bounded size.
+    Otherwise both are shuffled in blocks of bounded size. For items that are stored by cell, `regions` may give each
+    cell, counted from 0, the number of a group of cells that tend to be searched together. Then no vector is shuffled.
     """
     owned = ["owner"] if "owner" in queries.columns and "owner" in items.columns else []
     queries, items = with_cells(queries, items)
@@ -48,6 +55,8 @@ def top_matches(queries: DataFrame, items: DataFrame, metric: Metric = "inner_pr
         candidates = _scan_items(queries.toArrow(), items, metric)
     elif has_at_most(items, limit):
         candidates = _scan_queries(queries, items.toArrow(), metric)
+    elif regions is not None:
+        candidates = _match_regions(queries, items, metric, limit, regions)
     else:
         candidates = _match_blocks(queries, items, metric, limit)
 
@@ -73,7 +82,7 @@ def _scan_items(queries: pa.Table, items: DataFrame, metric: Metric) -> DataFram
         asked, best = None, []
         for batch in batches:
             asked = asked or _query_block(shared.value)
-            best = [_keep_best([*best, *_candidates(asked, _item_block(batch, metric), metric)], asked.k)]
+            best = [_keep_best([*best, *_candidates(asked, _item_block(batch), metric)], asked.k)]
         yield from (_as_batch(asked, found) for found in best)
 
     # The filter prunes an index that is stored by cell. Fewer tasks mean fewer partial lists to merge.
@@ -88,7 +97,7 @@ def _scan_queries(queries: DataFrame, items: pa.Table, metric: Metric) -> DataFr
     def match_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offered = None
         for batch in batches:
-            offered = offered or _item_block(shared.value, metric)
+            offered = offered or _item_block(shared.value)
             yield _match(_query_block(batch), offered, metric)
 
     return queries.where(F.lit(items.num_rows > 0)).mapInArrow(match_partition, _MATCHES)
@@ -115,14 +124,73 @@ def _match_blocks(queries: DataFrame, items: DataFrame, metric: Metric, limit: i
     def match_pair(asked: pa.Table, offered: pa.Table) -> pa.Table:
         if not asked.num_rows or not offered.num_rows:
             return _NO_MATCHES
-        return pa.Table.from_batches([_match(_query_block(asked), _item_block(offered, metric), metric)])
+        return pa.Table.from_batches([_match(_query_block(asked), _item_block(offered), metric)])
 
     asking = dealt(probes.withColumn("cells", F.array("cell")), "query", "item")
     return asking.cogroup(dealt(items, "item", "query")).applyInArrow(match_pair, _MATCHES)
 
 
+def _match_regions(
+    queries: DataFrame, items: DataFrame, metric: Metric, limit: int, regions: Sequence[int]
+) -> DataFrame:
+    """Write a query once for each region that it searches, and score the items where they are stored.
+
+    A task holds a bounded number of one region's queries, and that region's items stream past them. A region
+    with more queries than that, or with more than one core's share of the items, becomes several tasks.
+    """
+    spark, region_of = items.sparkSession, F.expr(f"array({', '.join(map(str, regions))})")
+    visited = F.array_distinct(F.transform("cells", lambda cell: F.get(region_of, cell)))
+    visits = queries.withColumn("region", F.explode(visited))
+    visits = visits.withColumn("cells", F.filter("cells", lambda cell: F.get(region_of, cell) == F.col("region")))
+    visits = materialize(visits, partition_by="region")
+
+    asking = dict(visits.groupBy("region").count().collect())
+    offering = dict(items.select(F.get(region_of, "cell").alias("region")).dropna().groupBy("region").count().collect())
+    share = max(limit, sum(offering.values()) / spark.sparkContext.defaultParallelism)
+
+    def blocks(side: DataFrame, key: str, count: int) -> list[DataFrame]:
+        return [side.where(f"pmod(xxhash64({key}), {count}) = {block}") for block in range(count)]
+
+    def tasks(region: int) -> Iterator[DataFrame]:
+        cells = ", ".join(str(cell) for cell, home in enumerate(regions) if home == region)
+        asked, offered = visits.where(f"region = {region}"), items.where(f"cell in ({cells})")
+        for some_queries, some_items in product(
+            blocks(asked, "query_id", math.ceil(asking[region] / (_HELD_BLOCKS * limit))),
+            blocks(offered, "item_id", math.ceil(offering[region] / share)),
+        ):
+            both = some_queries.unionByName(some_items, allowMissingColumns=True)
+            yield both.coalesce(1).sortWithinPartitions("cell").mapInArrow(match_partition, _MATCHES)
+
+    def match_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, best = [], []
+        for batch in batches:
+            # Queries have no `cell` of their own, and so are sorted ahead of all items.
+            if query_count := batch["cell"].null_count:
+                held.append(_query_block(batch.slice(0, query_count)))
+                best.append(_keep_best([], held[-1].k))
+            if query_count < batch.num_rows:
+                offered = _item_block(batch.slice(query_count))
+                for number, asked in enumerate(held):
+                    best[number] = _keep_best([best[number], *_candidates(asked, offered, metric)], asked.k)
+        yield from map(_as_batch, held, best)
+
+    busiest_first = sorted(asking.keys() & offering.keys(), key=lambda region: -asking[region] * offering[region])
+    # Without the empty table in front, Spark would run a union of single partitions as one task.
+    parts = [spark.createDataFrame([], _MATCHES), *(task for region in busiest_first for task in tasks(region))]
+    return _union(parts)
+
+
+def _union(parts: Sequence[DataFrame]) -> DataFrame:
+    """By halves, so that the plan of many parts isn't analyzed once for each."""
+    half = len(parts) // 2
+    return _union(parts[:half]).union(_union(parts[half:])) if half else parts[0]
+
+
 class _Block(NamedTuple):
-    """The vectors of one side in a task, with the row numbers that each cell holds or is searched by."""
+    """The vectors of one side in a task, with the row numbers that each cell holds or is searched by.
+
+    They stay as they arrived. Only those being scored are widened to double precision and scaled.
+    """
 
     ids: np.ndarray
     vectors: np.ndarray
@@ -143,14 +211,14 @@ def _query_block(batch: pa.Table | pa.RecordBatch) -> _Block:
     askers = np.asarray(pc.list_parent_indices(batch["cells"]))
     probes = rows_by_label(np.asarray(pc.list_flatten(batch["cells"])))
     cells = {cell: askers[numbers] for cell, numbers in probes.items()}
-    vectors = unit_rows(to_matrix(batch["vector"]))
+    vectors = to_matrix(batch["vector"], None)
     return _Block(np.asarray(batch["query_id"]), vectors, cells, _owners(batch), np.asarray(batch["k"]))
 
 
-def _item_block(batch: pa.Table | pa.RecordBatch, metric: Metric) -> _Block:
-    ids, vectors = np.asarray(batch["item_id"]), to_matrix(batch["vector"])
+def _item_block(batch: pa.Table | pa.RecordBatch) -> _Block:
+    ids, vectors = np.asarray(batch["item_id"]), to_matrix(batch["vector"], None)
     cells = {cell: rows[np.argsort(ids[rows])] for cell, rows in rows_by_label(np.asarray(batch["cell"])).items()}
-    return _Block(ids, unit_rows(vectors) if metric == "cosine" else vectors, cells, _owners(batch))
+    return _Block(ids, vectors, cells, _owners(batch))
 
 
 def _owners(batch: pa.Table | pa.RecordBatch) -> np.ndarray | None:
@@ -164,11 +232,12 @@ def _match(queries: _Block, items: _Block, metric: Metric) -> pa.RecordBatch:
 def _candidates(queries: _Block, items: _Block, metric: Metric) -> Iterator[_Found]:
     for cell in items.cells.keys() & queries.cells.keys():
         members, askers = items.cells[cell], queries.cells[cell]
-        offered = items.vectors[members]
-        step = max(1, _SCORES_AT_ONCE // len(members))
+        offered = items.vectors[members].astype(np.float64)
+        offered = unit_rows(offered) if metric == "cosine" else offered
+        step = max(1, _SCORES_AT_ONCE // max(offered.shape))
         for start in range(0, len(askers), step):
             rows = askers[start : start + step]
-            asked = queries.vectors[rows]
+            asked = unit_rows(queries.vectors[rows].astype(np.float64))
             scores = -squared_distances(asked, offered) if metric == "distance" else asked @ offered.T
             if queries.owners is not None:
                 scores[queries.owners[rows, None] == items.owners[members]] = -np.inf

@@ -5,8 +5,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
-    """One or more lists of equal length as the rows of a matrix."""
+def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type | None = np.float64) -> np.ndarray:
+    """One or more lists of equal length as the rows of a matrix. Without a `dtype`, an array's values aren't copied."""
     return np.asarray(pc.list_flatten(vectors), dtype=dtype).reshape(len(vectors), -1)
 
 
