@@ -1,12 +1,15 @@
 """What vector search moves between tasks, and what it holds in them. Vectors and texts are made up for the tests."""
 
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import frame, plan_of, values
-from tillwright.operators.matrices import unit_rows
+from tillwright.operators.clustering import best_cells
+from tillwright.operators.matrices import to_lists, unit_rows
 from tillwright.queries import search
 from tillwright.session import BLOCK_VECTORS
 from tillwright.sources.vector_index import VectorIndex
@@ -37,3 +40,25 @@ def test_logged_searches_find_the_same_hits_region_by_region(spark, configure, m
     configure(BLOCK_VECTORS, 100)
     monkeypatch.delattr("pyspark.sql.pandas.group_ops.PandasGroupedOpsMixin.cogroup")
     assert values(search.semantic_text_search(spark, small_tables), *columns) == when_broadcast
+
+
+@pytest.fixture
+def plain_functions(spark, monkeypatch):
+    """Building an Arrow column gives its Python function instead, whose memory can be traced."""
+    monkeypatch.setattr(F, "arrow_udf", lambda data_type: lambda function: lambda column: function)
+
+
+def with_peak_bytes(work):
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_choosing_cells_never_copies_a_whole_batch(plain_functions):
+    vectors = np.random.default_rng(4).normal(size=(10_000, 389)).astype(np.float32)
+    choose, batch = best_cells("vector", vectors[:20]), to_lists(vectors)
+    chosen, peak = with_peak_bytes(lambda: choose(batch))
+    assert chosen.flatten().to_pylist() == (vectors.astype(float) @ vectors[:20].T).argmax(axis=1).tolist()
+    assert peak < vectors.nbytes

@@ -54,7 +54,7 @@ def best_cells(vector: Column | str, centroids: np.ndarray, count: int = 1) -> C
 
     @F.arrow_udf("array<int>")
     def rank_cells(vectors: pa.Array) -> pa.Array:
-        return to_lists(np.concatenate([best(part @ centroids.T) for part in _parts(to_matrix(vectors))]))
+        return to_lists(np.concatenate([best(part @ centroids.T) for part in _parts(to_matrix(vectors, None))]))
 
     return rank_cells(vector)
 
@@ -86,8 +86,10 @@ def cluster_sample(sample: np.ndarray, cell_count: int) -> np.ndarray:
     return centroids
 
 
-def _parts(vectors: np.ndarray) -> list[np.ndarray]:
-    return np.split(vectors, range(_VECTORS_AT_ONCE, len(vectors), _VECTORS_AT_ONCE))
+def _parts(vectors: np.ndarray) -> Iterator[np.ndarray]:
+    """A few vectors at a time in double precision, so that a whole batch is never copied."""
+    for start in range(0, len(vectors), _VECTORS_AT_ONCE):
+        yield vectors[start : start + _VECTORS_AT_ONCE].astype(np.float64, copy=False)
 
 
 def _improve(items: DataFrame, centroids: np.ndarray) -> tuple[np.ndarray, float]:
@@ -96,7 +98,7 @@ def _improve(items: DataFrame, centroids: np.ndarray) -> tuple[np.ndarray, float
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes, costs, reaches = np.zeros((3, len(centroids)))
         sums, farthest = np.zeros((2, *centroids.shape))
-        for vectors in (part for batch in batches for part in _parts(to_matrix(batch["vector"]))):
+        for vectors in (part for batch in batches for part in _parts(to_matrix(batch["vector"], None))):
             distances = squared_distances(centroids, vectors)
             for cell, members in rows_by_label(distances.argmin(axis=0)).items():
                 errors = distances[cell, members]
