@@ -4,11 +4,13 @@ import re
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, plan_of, values
 from tillwright.operators.clustering import best_cells
+from tillwright.operators.encoding import DEFAULT_ENCODER
 from tillwright.operators.matrices import to_lists, unit_rows
 from tillwright.queries import search
 from tillwright.session import BLOCK_VECTORS
@@ -62,3 +64,9 @@ def test_choosing_cells_never_copies_a_whole_batch(plain_functions):
     chosen, peak = with_peak_bytes(lambda: choose(batch))
     assert chosen.flatten().to_pylist() == (vectors.astype(float) @ vectors[:20].T).argmax(axis=1).tolist()
     assert peak < vectors.nbytes
+
+
+def test_encoding_never_holds_the_vectors_of_a_whole_batch(plain_functions):
+    encode, texts = DEFAULT_ENCODER.encode("text"), pa.array([f"casco {number % 50}" for number in range(10_000)])
+    count, peak = with_peak_bytes(lambda: sum(map(len, encode(iter([texts])))))
+    assert count == len(texts) and peak < len(texts) * 384 * 4

@@ -21,6 +21,8 @@ from tillwright.operators.scaling import FEATURES
 MAX_TOKENS = 128
 
 _WORD = r"[^\W_]+"
+# A vector is far larger than its text, so a batch of texts is encoded and handed on in parts of about this many.
+_TEXTS_AT_ONCE = 512
 
 Model = Callable[[list[str]], np.ndarray]
 
@@ -80,12 +82,13 @@ class TextEncoder:
         """
         load, batch_size, max_tokens = self.load, self.batch_size, self.max_tokens
         window = re.compile(rf"(?:{_WORD}+[\W_]*+){{1,{max_tokens}}}")
+        step = batch_size * max(1, _TEXTS_AT_ONCE // batch_size)
 
         @F.arrow_udf("array<float>")
         def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             model = load(max_tokens)
-            for batch in batches:
-                windows = [(window.findall(text) if whole else None) or [text] for text in batch.to_pylist()]
+            for part in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+                windows = [(window.findall(text) if whole else None) or [text] for text in part.to_pylist()]
                 texts = list(chain.from_iterable(windows))
                 starts = range(0, len(texts), batch_size)
                 vectors = np.concatenate([model(texts[start : start + batch_size]) for start in starts])
