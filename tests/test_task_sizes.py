@@ -84,3 +84,13 @@ def test_a_load_meets_the_counted_orders_in_bounded_tasks(spark, tmp_path, writt
     assert values(ledger.totals.read(), "order_count", "line_count") == [(count, 2 * count)]
     assert capacity(written_plans, "order_id") >= 2 * count
     assert capacity(written_plans, "product_id", "order_id") >= 2 * count
+
+
+@pytest.mark.parametrize(("hot_rows", "salt"), [(HOT_KEY_ROWS.default, []), (100, ["_*salt"])])
+def test_months_are_summed_in_bounded_tasks(spark, configure, tiny_tables, line_count, hot_rows, salt):
+    configure(HOT_KEY_ROWS, hot_rows)
+    monthly = warehouse.monthly_category_sales(spark, tiny_tables)
+    plans = [plan_of(monthly)]
+    assert capacity(plans, "product_id", *salt) >= line_count
+    assert capacity(plans, "month", "order_id", "product_id", "salt") >= 2 * line_count
+    assert_matches_statement(monthly, "monthly_category_sales", tiny_tables)

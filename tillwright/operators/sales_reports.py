@@ -14,7 +14,7 @@ from tillwright.functions.text import or_not_available
 from tillwright.operators.catalog_reports import ALL
 from tillwright.operators.ranking import top_per_group
 from tillwright.operators.skew import MAX_HOT_KEYS, in_bounded_tasks, lookup_join, salted_join
-from tillwright.session import HOT_KEY_ROWS, TASK_ROWS
+from tillwright.session import HOT_KEY_ROWS, TASK_ROWS, shuffle_width
 from tillwright.sources.scratch import materialize
 
 # 2**14 registers give a standard error of 0.8%.
@@ -43,14 +43,37 @@ def discount_band_breaches(lines: DataFrame, priced_products: DataFrame, best_se
     )
 
 
-def monthly_category_sales(lines: DataFrame, products: DataFrame, best_sellers: Sequence[int]) -> DataFrame:
-    """Orders, products, units and revenue per category and month, and the change from the month before."""
+def monthly_category_sales(
+    lines: DataFrame, products: DataFrame, best_sellers: Sequence[int], line_count: int | None = None
+) -> DataFrame:
+    """Orders, products, units and revenue per category and month, and the change from the month before.
+
+    Each line gives one entry for its order and one for its product, and equal entries meet in tasks of bounded size.
+    `line_count` only sizes those tasks. Pass that of the order lines as stored, to spare counting `lines`.
+    """
+    line_count = lines.count() if line_count is None else line_count
+    part = F.pmod(F.xxhash64("line_id"), F.lit(shuffle_width(lines.sparkSession)))
+    entries = (
+        _with_label(lines, products, "category", best_sellers, line_count)
+        .withColumn("salt", F.when(F.col("product_id").isin(list(best_sellers)), part))
+        .selectExpr(
+            "category",
+            "trunc(date(order_date), 'month') as month",
+            """stack(2, order_id, quantity, line_total, null, null, null, null, null, product_id, salt)
+               as (order_id, quantity, line_total, product_id, salt)""",
+        )
+    )
+    keys = "month", "order_id", "product_id", "salt"
+    # A best seller is left with one entry per salt, and any other product with just one.
+    salted, unsalted = (F.when(test("salt"), F.col("product_id")) for test in (F.isnotnull, F.isnull))
     monthly = (
-        _with_label(lines, products, "category", best_sellers)
-        .groupBy("category", F.trunc(F.col("order_date").cast("date"), "month").alias("month"))
+        in_bounded_tasks(entries, 2 * line_count, *keys)
+        .groupBy("category", *keys)
+        .agg(F.sum("quantity").alias("quantity"), F.sum("line_total").alias("line_total"))
+        .groupBy("category", "month")
         .agg(
-            F.count_distinct("order_id").alias("order_count"),
-            F.count_distinct("product_id").alias("product_count"),
+            F.count("order_id").alias("order_count"),
+            (F.count(unsalted) + F.count_distinct(salted)).alias("product_count"),
             or_zero(F.sum("quantity")).alias("units_sold"),
             or_zero(F.sum("line_total")).alias("revenue"),
         )
@@ -135,6 +158,9 @@ def _shared_orders(baskets: DataFrame, sizes: DataFrame, popularity: DataFrame)
     return counted.drop("salt").union(pairs.where(of_staples).groupBy(*pairs.columns).count())
 
 
-def _with_label(lines: DataFrame, products: DataFrame, label: str, best_sellers: Sequence[int]) -> DataFrame:
-    labelled = salted_join(lines, products.select("product_id", label), "product_id", "line_id", "left", best_sellers)
+def _with_label(
+    lines: DataFrame, products: DataFrame, label: str, best_sellers: Sequence[int], line_count: int = 0
+) -> DataFrame:
+    labels = products.select("product_id", label)
+    labelled = salted_join(lines, labels, "product_id", "line_id", "left", best_sellers, line_count)
     return labelled.withColumn(label, or_not_available(label))

@@ -165,7 +165,8 @@ def monthly_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, units and revenue per category and month."""
     tables = open_tables(spark, data_dir)
     products = with_labels(tables["product"], tables)
-    return sales_reports.monthly_category_sales(sales_lines(spark, data_dir), products, _best_sellers(spark, data_dir))
+    lines, line_count = sales_lines(spark, data_dir), tables["order_detail"].count()
+    return sales_reports.monthly_category_sales(lines, products, _best_sellers(spark, data_dir), line_count)
 
 
 def order_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
