@@ -8,11 +8,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, plan_of, values
+from tests.support import frame, plan_of, records, values
 from tillwright.operators.clustering import best_cells
 from tillwright.operators.encoding import DEFAULT_ENCODER
 from tillwright.operators.matrices import to_lists, unit_rows
-from tillwright.queries import search
+from tillwright.queries import search, shopping
 from tillwright.session import BLOCK_VECTORS
 from tillwright.sources.vector_index import VectorIndex
 
@@ -44,6 +44,14 @@ def test_logged_searches_find_the_same_hits_region_by_region(spark, configure, m
     assert values(search.semantic_text_search(spark, small_tables), *columns) == when_broadcast
 
 
+def test_live_orders_are_the_same_when_searched_region_by_region(spark, configure, monkeypatch, small_tables):
+    when_broadcast = records(shopping.chat_orders_live_search(spark, small_tables), "order_id", "line_no")
+    configure(BLOCK_VECTORS, 100)
+    monkeypatch.delattr("pyspark.sql.pandas.group_ops.PandasGroupedOpsMixin.cogroup")
+    by_region = records(shopping.chat_orders_live_search(spark, small_tables), "order_id", "line_no")
+    assert by_region and by_region == when_broadcast
+
+
 @pytest.fixture
 def plain_functions(spark, monkeypatch):
     """Building an Arrow column gives its Python function instead, whose memory can be traced."""
