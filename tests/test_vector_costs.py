@@ -2,6 +2,7 @@
 
 import re
 import tracemalloc
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,9 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, plan_of, records, values
+from tillwright.operators import matching
+from tillwright.operators.cleaning import clean_products
 from tillwright.operators.clustering import best_cells
-from tillwright.operators.encoding import DEFAULT_ENCODER
+from tillwright.operators.encoding import DEFAULT_ENCODER, TextEncoder, load_hashing_model
 from tillwright.operators.matrices import to_lists, unit_rows
+from tillwright.plans.index_build import SearchStore
 from tillwright.queries import search, shopping
 from tillwright.session import BLOCK_VECTORS
 from tillwright.sources.vector_index import VectorIndex
@@ -36,6 +40,40 @@ def test_many_queries_search_an_index_without_shuffling_vectors(spark, configure
     assert values(matches, *columns) == when_broadcast
 
 
+def test_a_query_is_written_once_however_many_regions_it_searches(spark, configure, monkeypatch, tmp_path):
+    dice = np.random.default_rng(5)
+    items = frame(spark, "item_id bigint, vector array<float>", enumerate(dice.normal(size=(200, 8)).tolist()))
+    queries = items.selectExpr("item_id as query_id", "3 as k", "vector")
+    index = VectorIndex(spark, str(tmp_path))
+    index.save(items, unit_rows(dice.normal(size=(12, 8))).astype(np.float32))
+    when_broadcast = records(index.search(queries, 4), "query_id", "rank")
+
+    written, materialize = [], matching.materialize
+    monkeypatch.setattr(matching, "materialize", lambda rows, **how: written.append(rows) or materialize(rows, **how))
+    configure(BLOCK_VECTORS, 3)
+    assert records(index.search(queries, 4), "query_id", "rank") == when_broadcast
+    assert [rows.count() for rows in written] == [200]
+
+
+def test_publishing_shuffles_descriptions_rather_than_word_vectors(spark, configure, monkeypatch, tmp_path):
+    names = ["Casco" if number % 2 else f"Bolso {number % 90}" for number in range(1_200)]
+    alike = {"product_code": "B1", "category": "Gear", "subcategory": "Bags", "standard_cost": "2", "list_price": "3"}
+    alike |= {"stock": "4", "margin_pct": "33.33", "units_sold": "5"}
+    feed = [alike | {"row_no": n, "product_id": n, "product_name": name} for n, name in enumerate(names, 1)]
+    products, store = clean_products(frame(spark, "catalog_feed", feed)), SearchStore(spark, str(tmp_path))
+    encoded_once = store.publish(products, TextEncoder(partial(load_hashing_model))).index.vectors()
+
+    plans, write = [], type(products).write.fget
+    monkeypatch.setattr(type(products), "write", property(lambda rows: plans.append(plan_of(rows)) or write(rows)))
+    configure(BLOCK_VECTORS, 15)
+    stored = store.publish(products).index.vectors()
+    by_cell = re.compile(r"Exchange \w+\(cell_id#")
+    ((after_shuffle, _),) = (by_cell.split(plan) for plan in plans if by_cell.search(plan))
+    assert "encode_texts" in after_shuffle
+    assert stored.count() == len(feed) and records(stored, "item_id") == records(encoded_once, "item_id")
+    assert max(count for _, count in stored.groupBy("_metadata.file_path").count().collect()) < 200
+
+
 def test_logged_searches_find_the_same_hits_region_by_region(spark, configure, monkeypatch, small_tables):
     columns = "command_id", "rank", "item_id", "score"
     when_broadcast = values(search.semantic_text_search(spark, small_tables), *columns)

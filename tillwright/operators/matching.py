@@ -133,31 +133,36 @@ def _match_blocks(queries: DataFrame, items: DataFrame, metric: Metric, limit: i
 def _match_regions(
     queries: DataFrame, items: DataFrame, metric: Metric, limit: int, regions: Sequence[int]
 ) -> DataFrame:
-    """Write a query once for each region that it searches, and score the items where they are stored.
+    """Write each query once, however many regions it searches, and score the items where they are stored.
 
-    A task holds a bounded number of one region's queries, and that region's items stream past them. A region
+    A task picks out a bounded number of one region's queries, and that region's items stream past them. A region
     with more queries than that, or with more than one core's share of the items, becomes several tasks.
     """
     spark, region_of = items.sparkSession, F.expr(f"array({', '.join(map(str, regions))})")
+    room = _HELD_BLOCKS * limit
+    # Queries lie in piles that each fit into a task, so that a task reads only the piles that it picks from.
+    piles = range(math.ceil(queries.count() / room))
     visited = F.array_distinct(F.transform("cells", lambda cell: F.get(region_of, cell)))
-    visits = queries.withColumn("region", F.explode(visited))
-    visits = visits.withColumn("cells", F.filter("cells", lambda cell: F.get(region_of, cell) == F.col("region")))
-    visits = materialize(visits, partition_by="region")
+    piled = queries.withColumns({"regions": visited, "pile": F.pmod(F.xxhash64("query_id"), F.lit(len(piles)))})
+    piled = materialize(piled, partition_by="pile")
 
-    asking = dict(visits.groupBy("region").count().collect())
+    asking = dict(piled.select(F.explode("regions").alias("region")).groupBy("region").count().collect())
     offering = dict(items.select(F.get(region_of, "cell").alias("region")).dropna().groupBy("region").count().collect())
     share = max(limit, sum(offering.values()) / spark.sparkContext.defaultParallelism)
 
-    def blocks(side: DataFrame, key: str, count: int) -> list[DataFrame]:
-        return [side.where(f"pmod(xxhash64({key}), {count}) = {block}") for block in range(count)]
+    def query_blocks(region: int, cells: str) -> list[DataFrame]:
+        asked = piled.where(F.array_contains("regions", region)).drop("regions")
+        asked = asked.withColumn("cells", F.expr(f"array_intersect(cells, cast(array({cells}) as array<bigint>))"))
+        step = room * len(piles) // asking[region]
+        return [asked.where(F.col("pile").between(first, first + step - 1)).drop("pile") for first in piles[::step]]
+
+    def item_blocks(region: int, cells: str) -> list[DataFrame]:
+        offered, count = items.where(f"cell in ({cells})"), math.ceil(offering[region] / share)
+        return [offered.where(f"pmod(xxhash64(item_id), {count}) = {block}") for block in range(count)]
 
     def tasks(region: int) -> Iterator[DataFrame]:
         cells = ", ".join(str(cell) for cell, home in enumerate(regions) if home == region)
-        asked, offered = visits.where(f"region = {region}"), items.where(f"cell in ({cells})")
-        for some_queries, some_items in product(
-            blocks(asked, "query_id", math.ceil(asking[region] / (_HELD_BLOCKS * limit))),
-            blocks(offered, "item_id", math.ceil(offering[region] / share)),
-        ):
+        for some_queries, some_items in product(query_blocks(region, cells), item_blocks(region, cells)):
             both = some_queries.unionByName(some_items, allowMissingColumns=True)
             yield both.coalesce(1).sortWithinPartitions("cell").mapInArrow(match_partition, _MATCHES)
 

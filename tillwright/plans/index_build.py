@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,9 +121,11 @@ def _write_tables(
     records = scaler.standardize(items).select(*StructType.fromDDL(_RECORDS_SCHEMA).names)
 
     def write_vectors() -> None:
+        encode = partial(with_search_vector, encoder=encoder)
         # Encoding is the costly step with a real model, and training reads its result several times.
-        vectors = checkpoint(with_search_vector(records, encoder).select("item_id", "vector"))
-        edition.index.save(vectors, train_search_cells(vectors, max_cells))
+        vectors = checkpoint(encode(records.select("item_id", "description", *FEATURES.values())))
+        # Word vectors are cheap to make again, so the far smaller descriptions are shuffled in their place.
+        edition.index.save(vectors, train_search_cells(vectors, max_cells), None if encoder.knows_meaning else encode)
 
     concurrently(
         edition.spark,

@@ -1,6 +1,8 @@
 """The saved search index: vectors stored by cell, their centroids, and the fitted scaler."""
 
 import logging
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,14 +16,20 @@ from tillwright.operators.cells import search_cells, with_cell
 from tillwright.operators.matching import Metric
 from tillwright.operators.matrices import to_lists, to_matrix
 from tillwright.operators.scaling import SCALER_SCHEMA, Scaler
-from tillwright.session import concurrently
+from tillwright.session import BLOCK_VECTORS, concurrently
 from tillwright.sources import files
+from tillwright.sources.scratch import materialize
 from tillwright.sources.tables import partitioned_writer, replace_table
 
 logger = logging.getLogger(__name__)
 
 _VECTORS_SCHEMA = "item_id bigint, vector array<float>, cell_id int"
 _CENTROIDS_SCHEMA = "cell_id int, centroid array<float>"
+# A task encodes and writes about this many blocks of vectors.
+_WRITTEN_BLOCKS = 8
+
+# Adds `vector` to items, from their other columns.
+Encode = Callable[[DataFrame], DataFrame]
 
 
 class LoadedIndex(NamedTuple):
@@ -36,15 +44,21 @@ class VectorIndex:
     spark: SparkSession
     folder: str
 
-    def save(self, items: DataFrame, centroids: np.ndarray) -> None:
-        """Replace the index by these centroids, and these items in the cells that they belong to."""
+    def save(self, items: DataFrame, centroids: np.ndarray, encode: Encode | None = None) -> None:
+        """Replace the index by these centroids, and these items in the cells that they belong to.
+
+        With `encode`, which must give the same vectors again, items travel to their cells without them.
+        """
         table = pa.table({"cell_id": np.arange(len(centroids), dtype=np.int32), "centroid": to_lists(centroids)})
         cells = self.spark.createDataFrame(table, _CENTROIDS_SCHEMA).coalesce(1)
-        celled = with_cell(items.select("item_id", "vector"), centroids)
+        if encode is None:
+            celled = with_cell(items.select("item_id", "vector"), centroids)
+        else:
+            celled = _encoded_by_cell(items, centroids, encode)
         concurrently(
             self.spark,
             lambda: replace_table(cells, f"{self.folder}/centroids"),
-            lambda: replace_table(celled, f"{self.folder}/vectors", partition_by="cell_id"),
+            lambda: replace_table(celled, f"{self.folder}/vectors", partition_by="cell_id", rebalance=encode is None),
         )
 
     def save_unclustered(self, items: DataFrame) -> None:
@@ -99,3 +113,12 @@ def warn_of_wrong_dimensions(items: DataFrame, column: str) -> None:
     wrong = items.where(F.array_size(column) != VECTOR_WIDTH).count()
     if wrong:
         logger.warning("%d vectors don't have %d values and can't be found; rebuild the index.", wrong, VECTOR_WIDTH)
+
+
+def _encoded_by_cell(items: DataFrame, centroids: np.ndarray, encode: Encode) -> DataFrame:
+    """Deal the items out by cell to tasks of bounded size, which splits a hot cell, and encode them there."""
+    spark = items.sparkSession
+    homes = materialize(with_cell(items, centroids).drop("vector"))
+    room, cores = _WRITTEN_BLOCKS * BLOCK_VECTORS.of(spark), spark.sparkContext.defaultParallelism
+    dealt = homes.repartitionByRange(max(cores, math.ceil(homes.count() / room)), "cell_id", "item_id")
+    return encode(dealt).select("item_id", "vector", "cell_id")
