@@ -3,12 +3,14 @@
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.functions.numbers import or_zero
 from tillwright.operators import catalog
 from tillwright.operators.catalog import CatalogRules
+from tillwright.operators.ranking import first_per_group
 from tillwright.operators.sales import SALES_START, TOTALS_SCHEMA, line_totals, merge_totals, sales_lines
 from tillwright.operators.skew import in_bounded_tasks
 from tillwright.session import concurrently
@@ -33,23 +35,24 @@ class SalesLedger:
 
     def merge(self, details: DataFrame, headers: DataFrame, load_no: int) -> None:
         """Add a load of order lines. Numbers rise from load to load, and repeating a load changes nothing."""
+        first_id, last_id, line_count = details.agg(F.min("order_id"), F.max("order_id"), F.count("*")).first()
         # A load holds recent orders, so their id range skips most files of headers and of counted orders.
-        in_range = F.col("order_id").between(*details.agg(F.min("order_id"), F.max("order_id")).first())
-        lines = sales_lines(details, headers.where(in_range), self.since)
+        in_range = F.col("order_id").between(first_id, last_id)
+        lines = sales_lines(details, headers.where(in_range), self.since, line_count=line_count).drop("line_id")
 
         counted_orders = f"{self.folder}/counted_orders"
         counted = read_if_present(self.spark, counted_orders, "product_id bigint, order_id bigint, load_no bigint")
-        pairs = lines.select("product_id", "order_id").distinct()
         earlier = counted.where(in_range & (F.col("load_no") < load_no))
-        if earlier_count := earlier.count():
-            size = earlier_count + details.count()
-            pairs, earlier = (in_bounded_tasks(side, size, "product_id", "order_id") for side in (pairs, earlier))
-        unseen = pairs.join(earlier, pairs.columns, "left_anti")
-        newly_counted, added = concurrently(
-            self.spark,
-            lambda: replace_table(unseen, f"{counted_orders}/load_no={load_no}"),
-            lambda: materialize(lines.groupBy("product_id").agg(*line_totals())),
-        )
+        # The totals and the count of orders share one join. A load of any size fits on disk.
+        lines.persist(StorageLevel.DISK_ONLY)
+        try:
+            added, earlier_count = concurrently(
+                self.spark, lambda: materialize(lines.groupBy("product_id").agg(*line_totals())), earlier.count
+            )
+            unseen = _unseen_pairs(lines, line_count, earlier, earlier_count)
+            newly_counted = replace_table(unseen, f"{counted_orders}/load_no={load_no}")
+        finally:
+            lines.unpersist()
 
         new_orders = newly_counted.groupBy("product_id").agg(F.count("*").alias("order_count"))
         parts = added.unionByName(new_orders, allowMissingColumns=True)
@@ -65,3 +68,16 @@ class SalesLedger:
         new_lines = F.col("line_count") - or_zero("old_line_count")
         figures = (column for name in _MOVING_FIGURES for column in (f"old_{name}", name))
         return after.select("product_id", new_lines.alias("new_lines"), *figures).where(F.col("new_lines") > 0)
+
+
+def _unseen_pairs(lines: DataFrame, line_count: int, earlier: DataFrame, earlier_count: int) -> DataFrame:
+    """The distinct pairs of product and order in `lines` that match no `earlier` pair.
+
+    They come sorted by order in each task, so that the id range of a later load skips most of them.
+    """
+    pair = ["product_id", "order_id"]
+    pairs = lines.select(*pair, F.lit(False).alias("seen"))
+    if earlier_count:
+        seen = earlier.select(*pair, F.lit(True).alias("seen")).dropna()
+        pairs = in_bounded_tasks(pairs.union(seen), line_count + earlier_count, *pair)
+    return first_per_group(pairs, ["order_id", "product_id"], [F.desc("seen")]).where(~F.col("seen")).select(*pair)
