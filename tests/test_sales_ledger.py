@@ -5,9 +5,12 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, values
+from tests.support import frame, plan_of, values, write_file
 from tillwright.plans.sales_refresh import SalesLedger
 from tillwright.session import TASK_ROWS
+from tillwright.sources.change_log import ChangeLog
+from tillwright.streaming.runner import read_stream
+from tillwright.streaming.sales import track_sales
 
 DAY = datetime(2025, 1, 1)
 
@@ -51,3 +54,48 @@ def test_a_merge_leaves_nothing_cached(spark, tmp_path):
     before = set(cached())
     SalesLedger(spark, str(tmp_path)).merge(load(spark, (1, 7)), frame(spark, "order_header", [(1, DAY)]), 0)
     assert set(cached()) <= before
+
+
+def test_a_streamed_load_is_read_from_its_source_once_and_not_kept(spark, tmp_path):
+    write_file(tmp_path / "in" / "load.parquet", "order_detail", [{"order_id": 1, "product_id": 7}] * 10)
+    ledger, cached = SalesLedger(spark, str(tmp_path / "ledger")), spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+    details = read_stream(spark, str(tmp_path / "in"), "order_detail")
+    job = track_sales(details, frame(spark, "order_header", [(1, DAY)]), ledger, str(tmp_path / "job"))
+    job.awaitTermination()
+    assert sum(progress.numInputRows for progress in job.recentProgress) == 10
+    assert values(ledger.totals.read(), "order_count", "line_count") == [(1, 10)]
+    assert set(cached()) <= before
+
+
+@pytest.mark.parametrize(("step", "passes"), [(1, 1), (10**15, 2)], ids=["close", "far apart"])
+def test_headers_are_counted_only_if_the_order_ids_lie_far_apart(spark, tmp_path, step, passes):
+    order_ids, rows_read = range(0, 10 * step, step), spark.sparkContext.accumulator(0)
+    headers = frame(spark, "order_header", [(order, DAY) for order in order_ids])
+    watched = headers.rdd.map(lambda row: rows_read.add(1) or row).toDF(headers.schema)
+    ledger = SalesLedger(spark, str(tmp_path))
+    ledger.merge(load(spark, *((order, 7) for order in order_ids)), watched, 0)
+    assert rows_read.value == passes * 10
+    assert values(ledger.totals.read(), "order_count") == [(10,)]
+
+
+def test_stored_totals_are_scanned_once(spark, tmp_path):
+    totals = SalesLedger(spark, str(tmp_path)).totals
+    rows = frame(spark, totals.schema, [{"product_id": 7}])
+    for load_no in range(2):
+        totals.upsert(rows, load_no)
+    assert plan_of(totals.read()).count("FileScan") == plan_of(totals.read(keys=rows)).count("FileScan") == 1
+
+
+def test_one_scan_finds_the_same_rows_despite_null_keys_empty_batches_and_compaction(spark, tmp_path):
+    schema = "key bigint, value int"
+    logs = [
+        ChangeLog(spark, f"{tmp_path}/{single}", "key", schema, compact_after=2, one_row_per_key=single)
+        for single in (False, True)
+    ]
+    wanted = frame(spark, "key bigint", [(1,), (1,), (3,), (None,)])
+    for number, keys in enumerate([[1, 2, None], [2, 3, None], [], [1]]):
+        for log in logs:
+            log.upsert(frame(spark, schema, [(key, number) for key in keys]), number)
+        expected, found = ([values(log.read(keys=only), "*") for only in (None, wanted)] for log in logs)
+        assert found == expected

@@ -52,20 +52,18 @@ def sales_lines(
     headers: DataFrame,
     since: datetime = SALES_START,
     before: datetime | None = None,
-    line_count: int | None = None,
+    size: int | None = None,
 ) -> DataFrame:
     """Order lines with their header's date, for the orders placed in a period.
 
     Both tables are counted first, so that large ones are joined in tasks of bounded size, each with whole orders.
-    Pass `line_count` if `details` are counted already.
+    Pass `size`, the rows of both together, if it is known already. It only sizes those tasks.
     """
     dated = headers.where(F.col("order_date") >= local_time(since))
     if before is not None:
         dated = dated.where(F.col("order_date") < local_time(before))
-    if line_count is None:
+    if size is None:
         size = 0 if details.isStreaming or headers.isStreaming else details.select().union(headers.select()).count()
-    else:
-        size = line_count + headers.count()
     details, dated = (in_bounded_tasks(side, size, "order_id") for side in (details, dated))
     return details.join(dated, "order_id").select(*LINE_COLUMNS)
 

@@ -31,14 +31,18 @@ class SalesLedger:
 
     @property
     def totals(self) -> ChangeLog:
-        return ChangeLog(self.spark, f"{self.folder}/totals", "product_id", TOTALS_SCHEMA)
+        return ChangeLog(self.spark, f"{self.folder}/totals", "product_id", TOTALS_SCHEMA, one_row_per_key=True)
 
     def merge(self, details: DataFrame, headers: DataFrame, load_no: int) -> None:
         """Add a load of order lines. Numbers rise from load to load, and repeating a load changes nothing."""
         first_id, last_id, line_count = details.agg(F.min("order_id"), F.max("order_id"), F.count("*")).first()
         # A load holds recent orders, so their id range skips most files of headers and of counted orders.
         in_range = F.col("order_id").between(first_id, last_id)
-        lines = sales_lines(details, headers.where(in_range), self.since, line_count=line_count).drop("line_id")
+        headers = headers.where(in_range)
+        # An order has one header, so they need counting only if the range has room for more of them than of lines.
+        id_count = 0 if first_id is None else last_id - first_id + 1
+        header_count = id_count if id_count <= line_count else headers.count()
+        lines = sales_lines(details, headers, self.since, size=line_count + header_count).drop("line_id")
 
         counted_orders = f"{self.folder}/counted_orders"
         counted = read_if_present(self.spark, counted_orders, "product_id bigint, order_id bigint, load_no bigint")

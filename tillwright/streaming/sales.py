@@ -1,5 +1,6 @@
 """Each product's sales totals, kept current as order lines load."""
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,4 +12,13 @@ def track_sales(
     details: DataFrame, headers: DataFrame, ledger: SalesLedger, checkpoint_folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Merge every batch of order lines into the ledger. There is no watermark: a line counts however late it loads."""
-    return start_job(details, lambda batch, number: ledger.merge(batch, headers, number), checkpoint_folder, interval)
+
+    def merge(batch: DataFrame, number: int) -> None:
+        # Every action on a batch would read all its columns from the source again, however few it needs.
+        batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            ledger.merge(batch, headers, number)
+        finally:
+            batch.unpersist()
+
+    return start_job(details.drop("loaded_at"), merge, checkpoint_folder, interval)
