@@ -3,7 +3,8 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,6 +12,7 @@ from tillwright.functions.numbers import float_to_cents, or_zero, quotient_to_ce
 from tillwright.functions.times import local_time
 from tillwright.operators.ranking import number_rows
 from tillwright.operators.sales import SALES_START, with_sales_metrics
+from tillwright.sources.scratch import materialize
 
 CATALOG_SCHEMA = """
     product_id bigint, product_code string, product_name string, category string, subcategory string,
@@ -194,5 +196,21 @@ def ranked_catalog(products: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFra
     """The published columns, each product's place in the catalog from 0, and its export chunk from 1."""
     if chunk_rows < 1:
         raise ValueError(f"A chunk needs at least one row, not {chunk_rows}.")
-    numbered = number_rows(catalog_columns(products, "exact_revenue"), catalog_order(), "catalog_pos")
-    return numbered.drop("exact_revenue").withColumn("chunk_no", F.expr(f"int(catalog_pos div {chunk_rows} + 1)"))
+    # Kept on disk, the rows are computed once and stay in the partitions that their joins left them in.
+    rows = catalog_columns(products, "exact_revenue").persist(StorageLevel.DISK_ONLY)
+    try:
+        numbered = materialize(_with_catalog_pos(rows).drop("exact_revenue"))
+    finally:
+        rows.unpersist()
+    return numbered.withColumn("chunk_no", F.expr(f"int(catalog_pos div {chunk_rows} + 1)"))
+
+
+def _with_catalog_pos(rows: DataFrame) -> DataFrame:
+    """Sort and number the keys of `catalog_order` alone, and bring the places to the wide rows."""
+    places = number_rows(rows.select("product_id", "exact_revenue", "stock"), catalog_order(), "place")
+    first_places = places.groupBy("product_id").agg(F.min("place").alias("place"))
+    # Rows with the same id, or without one, have the same revenue and stock, so they follow one another.
+    without_id = first_places.where(F.isnull("product_id")).select("place").scalar()
+    repeat = F.row_number().over(Window.partitionBy("product_id").orderBy(F.lit(0))) - 1
+    placed = rows.join(first_places, "product_id", "left")
+    return placed.select(*rows.columns, (F.coalesce("place", without_id) + repeat).alias("catalog_pos"))
