Count monthly_category_sales' products inside the category join

Symptom: monthly_category_sales wrote and read 294 MB of shuffle for 0.05 GB of input.
Evidence: Its last large shuffle held two entries per line (6,305,496 rows, 118 MB), and both joins carried line ids only to salt best sellers.
Fix: Salt by order, with more salts as tasks grow, and keep the salt, so that a product's first line of a month counts it in the join's own task; only best sellers still send entries of their own.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 593 -> 492 s, shuffle 3.25 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.38 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 235 -> 118 MB; at 6 GB of input CPU 2273 -> 1655 s, shuffle 20.03 -> 14.87 GB, spill 0.00 -> 0.00 GB, read 2.82 -> 2.29 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 538 -> 470 MB; with hot keys, at 1 GB of input CPU 552 -> 461 s, shuffle 3.02 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.38 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 707 -> 673 MB.

@@ -14,7 +14,7 @@ from tillwright.functions.text import or_not_available
 from tillwright.operators.catalog_reports import ALL
 from tillwright.operators.ranking import top_per_group
 from tillwright.operators.skew import MAX_HOT_KEYS, in_bounded_tasks, lookup_join, salted_join
-from tillwright.session import HOT_KEY_ROWS, TASK_ROWS, shuffle_width
+from tillwright.session import HOT_KEY_ROWS, TASK_ROWS
 from tillwright.sources.scratch import materialize
 
 # 2**14 registers give a standard error of 0.8%.
@@ -48,32 +48,41 @@ def monthly_category_sales(
 ) -> DataFrame:
     """Orders, products, units and revenue per category and month, and the change from the month before.
 
-    Each line gives one entry for its order and one for its product, and equal entries meet in tasks of bounded size.
+    The join with the categories brings a product's lines together, so its first line of a month counts it there.
+    Each line then gives an entry for its order, and equal entries meet in tasks of bounded size.
     `line_count` only sizes those tasks. Pass that of the order lines as stored, to spare counting `lines`.
     """
-    line_count = lines.count() if line_count is None else line_count
-    part = F.pmod(F.xxhash64("line_id"), F.lit(shuffle_width(lines.sparkSession)))
+    # A line is sorted twice in the join's task, and gives two entries at most.
+    size = 2 * (lines.count() if line_count is None else line_count)
+    dated = lines.withColumn("month", F.expr("trunc(date(order_date), 'month')"))
+    # Salted by order, the lines needn't carry their own id through both joins.
+    labelled = _with_label(dated, products, "category", best_sellers, size, spread_by="order_id", keep_salt="salt")
+
+    product_month = Window.partitionBy("product_id", "salt", "category", "month").orderBy("order_id")
+    is_first = (F.col("place") == 1) & F.isnotnull("product_id")
+    # A best seller has a first line per salt, so each gives an entry of its own. Any other product has just one.
+    is_salted = F.col("product_id").isin(list(best_sellers))
     entries = (
-        _with_label(lines, products, "category", best_sellers, line_count)
-        .withColumn("salt", F.when(F.col("product_id").isin(list(best_sellers)), part))
+        labelled.withColumn("place", F.row_number().over(product_month))
+        .withColumns({"products": (is_first & ~is_salted).cast("int"), "first_of_salt": is_first & is_salted})
         .selectExpr(
             "category",
-            "trunc(date(order_date), 'month') as month",
-            """stack(2, order_id, quantity, line_total, null, null, null, null, null, product_id, salt)
-               as (order_id, quantity, line_total, product_id, salt)""",
+            "month",
+            """stack(2, true, order_id, quantity, line_total, products, null, null,
+                        first_of_salt, null, null, null, 0, product_id, salt)
+               as (needed, order_id, quantity, line_total, products, product_id, salt)""",
         )
+        .where("needed")
     )
     keys = "month", "order_id", "product_id", "salt"
-    # A best seller is left with one entry per salt, and any other product with just one.
-    salted, unsalted = (F.when(test("salt"), F.col("product_id")) for test in (F.isnotnull, F.isnull))
     monthly = (
-        in_bounded_tasks(entries, 2 * line_count, *keys)
+        in_bounded_tasks(entries, size, *keys)
         .groupBy("category", *keys)
-        .agg(F.sum("quantity").alias("quantity"), F.sum("line_total").alias("line_total"))
+        .agg(*(F.sum(name).alias(name) for name in ("quantity", "line_total", "products")))
         .groupBy("category", "month")
         .agg(
             F.count("order_id").alias("order_count"),
-            (F.count(unsalted) + F.count_distinct(salted)).alias("product_count"),
+            (or_zero(F.sum("products")) + F.count_distinct("product_id")).alias("product_count"),
             or_zero(F.sum("quantity")).alias("units_sold"),
             or_zero(F.sum("line_total")).alias("revenue"),
         )
@@ -159,8 +168,14 @@ def _shared_orders(baskets: DataFrame, sizes: DataFrame, popularity: DataFrame)
 
 
 def _with_label(
-    lines: DataFrame, products: DataFrame, label: str, best_sellers: Sequence[int], line_count: int = 0
+    lines: DataFrame,
+    products: DataFrame,
+    label: str,
+    best_sellers: Sequence[int],
+    size: int = 0,
+    spread_by: str = "line_id",
+    keep_salt: str | None = None,
 ) -> DataFrame:
     labels = products.select("product_id", label)
-    labelled = salted_join(lines, labels, "product_id", "line_id", "left", best_sellers, line_count)
+    labelled = salted_join(lines, labels, "product_id", spread_by, "left", best_sellers, size, keep_salt)
     return labelled.withColumn(label, or_not_available(label))

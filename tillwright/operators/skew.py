@@ -70,22 +70,30 @@ def salted_join(
     how: str = "inner",
     hot: Sequence[Any] | None = None,
     size: int = 0,
+    keep_salt: str | None = None,
 ) -> DataFrame:
     """Inner, left, semi or anti join in which the facts of a hot key are spread over all tasks.
 
     Hot facts are salted by their `spread_by` column, and only their lookup rows are repeated.
     `hot` names the hot keys if the caller has already looked for them.
     With `size`, the number of rows to join, there are as many tasks as those need.
+    `keep_salt` names a column for the salt, 0 for other keys. A next step by key and salt then needs no shuffle.
     """
     hot = hot_keys(facts, key) if hot is None else hot
     if not hot:
-        return in_bounded_tasks(facts, size, key).join(in_bounded_tasks(lookup, size, key), key, how)
-    salt = free_name(facts, "salt")
-    salts = F.when(F.col(key).isin(list(hot)), shuffle_width(facts.sparkSession)).otherwise(1)
+        joined = in_bounded_tasks(facts, size, key).join(in_bounded_tasks(lookup, size, key), key, how)
+        return joined.withColumn(keep_salt, F.lit(0)) if keep_salt else joined
+    salt = keep_salt or free_name(facts, "salt")
+    width = shuffle_width(facts.sparkSession)
+    if keep_salt:
+        # The next step shares these tasks, so each gets several small parts of a hot key and none far more than others.
+        width = max(width, 8 * size // TASK_ROWS.of(facts.sparkSession))
+    salts = F.when(F.col(key).isin(list(hot)), width).otherwise(1)
     salted = facts.withColumn(salt, F.pmod(F.xxhash64(spread_by), salts).cast("int"))
     repeated = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
     salted, repeated = (in_bounded_tasks(side, size, key, salt) for side in (salted, repeated))
-    return salted.join(repeated, [key, salt], how).drop(salt)
+    joined = salted.join(repeated, [key, salt], how)
+    return joined if keep_salt else joined.drop(salt)
 
 
 def lookup_join(
